@@ -1,0 +1,91 @@
+"""Publishing the standard reports as tables and as CSV."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.errors import require
+from crewlens.operators import reports
+from crewlens.operators.identity import with_hiring_record
+from crewlens.operators.tickets import with_ticket_count
+from crewlens.runtime.scratch import checkpointed, materialized
+from crewlens.runtime.frames import literal_table
+from crewlens.runtime.session import concurrently
+from crewlens.schemas import LONG, TEXT, schema_of
+from crewlens.sinks.releases import OutputFolder, Release
+from crewlens.sources.tables import CORE_TABLES, read_tables
+
+_TOTALS = schema_of(report=TEXT, row_count=LONG, people=LONG, missing_people=LONG)
+_PEOPLE_COLUMNS = {"total_employees", "headcount", "hires", "total_hires", "employees"}
+
+
+def publish_sql_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the ten standard reports as tables and CSV, and return their checked totals."""
+    tables = read_tables(spark, data_dir, *CORE_TABLES)
+    return publish_reports(*tables, OutputFolder(spark, output_dir))
+
+
+def publish_reports(
+    employees: DataFrame, bridge: DataFrame, ats: DataFrame, cases: DataFrame, output: OutputFolder
+) -> DataFrame:
+    """Publish all ten reports together, provided that each accounts for all its people.
+
+    The two hiring reports cover the employees with a hiring record; the others cover everyone.
+    """
+    hires = materialized(
+        with_hiring_record(employees, bridge, ats, "inner").select(
+            "department", "attrition", "hire_source", "time_to_hire_days"
+        )
+    )
+    with_tickets = with_ticket_count(employees, bridge, cases, measure="ticket_rows")
+    on_everyone = {
+        "ticket_vs_attrition": reports.ticket_attrition(with_tickets, zero_band=False),
+        "turnover_overall": reports.overall_turnover(employees),
+        "turnover_by_dept": reports.department_turnover(employees),
+        "turnover_by_tenure": reports.tenure_turnover(employees),
+        "comp_analysis": reports.compensation(employees),
+        "engagement_by_dept": reports.engagement(employees),
+        "overtime_by_dept": reports.overtime(employees),
+        "promotion_gap": reports.promotion_gaps(employees),
+    }
+    on_hires = {
+        "time_to_hire": reports.hiring_speed(hires),
+        "hire_source_effectiveness": reports.source_attrition(hires),
+    }
+    headcount, hired = employees.count(), hires.count()
+    with output.publish() as release:
+        writes = [partial(_write_report, release, *item) for item in (on_everyone | on_hires).items()]
+        totals = concurrently(output.spark, writes)
+        for name, _, people in totals:
+            expected = hired if name in on_hires else headcount
+            require(people == expected, f"{name} covers {people} people instead of {expected}")
+    summary = ((name, rows, people, headcount - people) for name, rows, people in totals)
+    return literal_table(output.spark, summary, _TOTALS)
+
+
+def department_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one wide table of the department metrics, as a table and as CSV."""
+    employees = with_hiring_record(*read_tables(spark, data_dir, "hris", "id_bridge", "ats"))
+    with OutputFolder(spark, output_dir).publish() as release:
+        table, _ = write_twice(release, "department_summary", reports.department_overview(employees))
+    return table
+
+
+def write_twice(release: Release, name: str, report: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute a report once, write it as a table and as CSV, and return both as read back."""
+    computed = checkpointed(report)
+    return release.write(name, computed), release.write_csv(name, computed)
+
+
+def _write_report(release: Release, name: str, report: DataFrame) -> tuple[str, int, int]:
+    """Write a report and return its name, its rows and the people in it."""
+    table, text = write_twice(release, name, report)
+    (people_column,) = _PEOPLE_COLUMNS.intersection(report.columns)
+    rows, people = table.agg(F.count("*"), F.zeroifnull(F.sum(people_column))).first()
+    require(text.count() == rows, f"the table and the CSV of {name} differ in length")
+    return name, rows, people

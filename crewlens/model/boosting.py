@@ -21,9 +21,9 @@ from crewlens.runtime.scratch import checkpointed, materialized
 from crewlens.runtime.session import concurrently
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth scheduling.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
-TREES_PER_CHECKPOINT = 5
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,8 @@ class TreeSettings:
 
 
 STANDARD_TREES = TreeSettings()
-# Five models are fitted, so each takes fewer and larger steps.
-FOLD_TREES = TreeSettings(trees=40, learning_rate=0.25)
+# Five models are fitted and every tree level is a pass over the rows, so these stay small.
+FOLD_TREES = TreeSettings(trees=20, depth=2, learning_rate=0.5)
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,29 @@
-"""The risk that someone who is employed on a cutoff day resigns within the next six months."""
+"""The risk that someone who is employed on a cutoff day resigns within the next six months.
+
+The learner is an unweighted logistic regression, so that a score can be read as a probability.
+"""
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.functions.bands import risk_segment
 from crewlens.functions.dates import utc_date
-from crewlens.model.boosting import TreeSettings, train
+from crewlens.functions.rules import SIGNALS, signal
+from crewlens.model.splits import stratified_holdout
 from crewlens.operators.joins import lookup
 from crewlens.operators.periods import WARNING_SPAN_DAYS
 from crewlens.runtime.scratch import materialized
+from crewlens.schemas import TEXT
 
-# Unweighted, so that the score can be read as a probability of resigning.
-RESIGNATION_TREES = TreeSettings(trees=40, learning_rate=0.25, min_leaf_rows=20, balanced=False)
+# Categories are hashed, so the model keeps this size however many departments and roles there are.
+HASHED_FEATURES = 4096
+RIDGE_PENALTY = 0.01
+TOLERANCE = 1e-5
 
 
 def resignation_examples(
@@ -23,15 +34,15 @@ def resignation_examples(
     cutoff: date,
     horizon: date,
 ) -> DataFrame:
-    """The employees active on `cutoff` with their features, and `label` 1 if they resign by `horizon`.
+    """The employees active on `cutoff`: their features, and `label` 1 if they resign by `horizon`.
 
     The attrition flag and tickets opened after the cutoff would give the outcome away, so neither
     is among the features.
     """
-    end = F.col("end_date")
-    resigned = (end <= F.lit(horizon)) & (F.col("separation_type") == "Voluntary")
+    start, end = F.col("start_date"), F.col("end_date")
+    resigned = (end <= horizon) & (F.col("separation_type") == "Voluntary")
     outcomes = (
-        spells.where((F.col("start_date") <= F.lit(cutoff)) & (end.isNull() | (end > F.lit(cutoff))))
+        spells.where((start <= cutoff) & (end.isNull() | (end > cutoff)))
         .groupBy("employee_id")
         .agg(F.max(F.when(resigned, 1).otherwise(0)).alias("label"))
     )
@@ -45,12 +56,33 @@ def resignation_examples(
     )
 
 
-def resignation_scores(examples: DataFrame, settings: TreeSettings = RESIGNATION_TREES) -> DataFrame:
+def resignation_scores(examples: DataFrame) -> DataFrame:
     """Train on a stratified four fifths of the `resignation_examples` and score all of them."""
-    features = examples.drop("employee_id", "label").columns
-    training = train(materialized(examples), features, settings)
-    scored = training.model.score(training.rows)
-    return scored.select("employee_id", "label", "is_train", "risk_score", "risk_segment")
+    stored = materialized(examples)
+    holdout = stratified_holdout(stored)
+    if holdout.training.total == 0:
+        raise ValueError("there are no employees to train on")
+    rows = _with_features(stored).withColumn("is_train", holdout.is_train)
+    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(rows.where("is_train"))
+    score = vector_to_array(F.col("probability"))[1].alias("risk_score")
+    scored = model.transform(rows).select("employee_id", "label", "is_train", score)
+    return scored.withColumn("risk_segment", risk_segment())
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    """Add `features`: the rule's signals, each text as a category and each number's logarithm.
+
+    Logarithms keep a mistyped salary or a shared mailbox from outweighing everything else.
+    """
+    inputs = {f"{name}_signal": signal(name).cast("double") for name in SIGNALS}
+    for column in examples.drop("employee_id", "label").schema:
+        value = F.col(column.name)
+        inputs[column.name] = value if column.dataType == TEXT else F.asinh(value)
+    # Declared as two classes, so that training data without any resignation still gives a model.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
+    rows = examples.select("employee_id", label, *(v.alias(name) for name, v in inputs.items()))
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*inputs], outputCol="features")
+    return hasher.transform(rows)
 
 
 def _ticket_history(cases: DataFrame, cutoff: date) -> DataFrame:

@@ -1,39 +1,81 @@
-"""Learning from the data how much each signal of the risk rule really matters."""
+"""Learning from the data how much each signal of the risk rule really matters.
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+Eight signals and a label have at most 512 combinations, whose counts are all that a logistic
+likelihood depends on. So the employees are scanned once, and the fit iterates over the counts.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.bands import attrition_label
-from crewlens.functions.rules import SIGNALS, signal
-from crewlens.model.splits import LabelCounts
-from crewlens.runtime.scratch import checkpointed
+from crewlens.functions.bands import has_left
+from crewlens.functions.rules import RISK_POINTS, SIGNALS, signal
 from crewlens.runtime.frames import literal_table
-from crewlens.schemas import DOUBLE, TEXT, schema_of
+from crewlens.schemas import DOUBLE, INT, TEXT, schema_of
+
+TOLERANCE = 1e-12
+MAX_ITERATIONS = 100
 
-TOLERANCE = 1e-10
-MAX_ITERATIONS = 30
+_WEIGHTS = schema_of(term=TEXT, coefficient=DOUBLE)
+_IMPORTANCE = schema_of(
+    feature=TEXT, rule_points=INT, coefficient=DOUBLE, mean_abs_shap=DOUBLE, importance_rank=INT
+)
 
 
 def signal_weights(employees: DataFrame) -> DataFrame:
     """The log-odds of leaving that each signal adds, by class-balanced logistic regression.
 
-    Eight signals and a label have at most 512 combinations, whose counts are all that the
-    likelihood depends on. So the employees are scanned once and the fit iterates over the counts.
     The coefficients are null unless there are both leavers and stayers.
     """
-    flags = (signal(name).cast("double").alias(name) for name in SIGNALS)
-    cells = checkpointed(employees.groupBy(attrition_label(), *flags).count())
-    sizes = dict(cells.groupBy("label").sum("count").collect())
-    coefficients = [None] * (len(SIGNALS) + 1)
-    if len(sizes) == 2:
-        weight = F.col("count") * LabelCounts(sizes[0], sizes[1]).balancing_weight()
-        assembler = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS
-        )
-        fitted = regression.fit(assembler.transform(cells.withColumn("weight", weight)))
-        coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    terms = zip(["intercept", *SIGNALS], coefficients, strict=True)
-    return literal_table(employees.sparkSession, terms, schema_of(term=TEXT, coefficient=DOUBLE))
+    design, leavers, stayers = _count_combinations(employees)
+    terms = ["intercept", *SIGNALS]
+    coefficients = [None] * len(terms)
+    if leavers.any() and stayers.any():
+        coefficients = _balanced_fit(design, leavers, stayers).tolist()
+    return literal_table(employees.sparkSession, zip(terms, coefficients, strict=True), _WEIGHTS)
+
+
+def signal_importance(employees: DataFrame) -> DataFrame:
+    """The signals ranked by their mean absolute Shapley value in the model of `signal_weights`.
+
+    For a coefficient w and a signal that holds for a share p of the staff, that is 2|w|p(1 - p).
+    There are no rows unless there are both leavers and stayers.
+    """
+    design, leavers, stayers = _count_combinations(employees)
+    rows = []
+    if leavers.any() and stayers.any():
+        weights = _balanced_fit(design, leavers, stayers)[1:]
+        shares = np.average(design[:, 1:], axis=0, weights=leavers + stayers)
+        impacts = 2 * np.abs(weights) * shares * (1 - shares)
+        ranked = sorted(zip(SIGNALS, weights, impacts, strict=True), key=lambda s: (-s[2], s[0]))
+        rows = [
+            (name, RISK_POINTS[name], weight, impact, rank)
+            for rank, (name, weight, impact) in enumerate(ranked, start=1)
+        ]
+    return literal_table(employees.sparkSession, rows, _IMPORTANCE)
+
+
+def _count_combinations(employees: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The combinations of signals that occur, each after a 1, and their leavers and stayers."""
+    cells = employees.groupBy(*(signal(name).alias(name) for name in SIGNALS)).agg(
+        F.count_if(has_left()), F.count_if(~has_left())
+    )
+    table = np.array([(1, *cell) for cell in cells.collect()], float).reshape(-1, len(SIGNALS) + 3)
+    return table[:, :-2], table[:, -2], table[:, -1]
+
+
+def _balanced_fit(design: np.ndarray, leavers: np.ndarray, stayers: np.ndarray) -> np.ndarray:
+    """Newton's method, with least squares so that a signal which never varies does no harm."""
+    leavers, stayers = leavers / leavers.sum(), stayers / stayers.sum()
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(MAX_ITERATIONS):
+        chance = (1 + np.tanh(design @ coefficients / 2)) / 2
+        slope = design.T @ (leavers * (1 - chance) - stayers * chance)
+        curvature = design.T * ((leavers + stayers) * chance * (1 - chance)) @ design
+        step = np.linalg.lstsq(curvature, slope, rcond=None)[0]
+        length = np.abs(step).max()
+        # A full step can overshoot where a signal nearly separates the labels.
+        coefficients += step / max(1.0, length)
+        if length < TOLERANCE:
+            break
+    return coefficients

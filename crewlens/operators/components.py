@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from crewlens.operators.joins import lookup
 from crewlens.runtime.scratch import materialized
 
+# About 100 MB of working memory in a task.
+EDGES_PER_CHUNK = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Map each linked `node` to its `root`, the smallest node that it can reach.
 
     `links` has two node columns. Roots themselves are not listed. Every pass hooks each node to
     its smallest neighbour and skips one level of those hooks (Liu and Tarjan, "Simple Concurrent
-    Labeling Algorithms for Connected Components"), so chains halve and no task ever holds a whole
+    Labeling Algorithms for Connected Components"), so chains halve and no task needs a whole
     component. Each pass is written to shared storage.
     """
     edges = materialized(_oriented(links))
     if not _is_star_forest(edges):
-        edges = materialized(_collapse_neighbourhoods(edges))
+        edges = materialized(_collapse_neighbourhoods(edges, edges_per_chunk))
         while not _is_star_forest(edges):
             edges = materialized(_hook_and_shortcut(edges))
     return edges.toDF("node", "root")
@@ -50,22 +53,33 @@ def _hook_and_shortcut(edges: DataFrame) -> DataFrame:
     return _oriented(hooked.select(source.alias("source"), target.alias("target")))
 
 
-def _collapse_neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of sorted edges by stars over the same nodes.
+def _collapse_neighbourhoods(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Replace each chunk of sorted edges by stars over the same nodes.
 
     Tangled records tend to have nearby ids, so this settles most chains before any pass runs.
+    Sorting by both ends spreads the edges of a hub over many tasks.
     """
 
+    def stars(chunk: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.hstack(chunk), return_inverse=True)
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        hangs = nodes != nodes[root]
+        return pa.record_batch({"high": nodes[hangs], "low": nodes[root][hangs]})
+
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
         for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            hangs = nodes != nodes[root]
-            yield pa.record_batch({"high": nodes[hangs], "low": nodes[root][hangs]})
-
-    return edges.orderBy("low").mapInArrow(collapse, "high long, low long")
+            chunk.append(np.stack(batch.columns))
+            size += batch.num_rows
+            if size >= edges_per_chunk:
+                yield stars(chunk)
+                chunk, size = [], 0
+        if size:
+            yield stars(chunk)
+
+    return edges.orderBy("low", "high").mapInArrow(collapse, "high long, low long").distinct()

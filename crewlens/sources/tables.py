@@ -1,13 +1,17 @@
 """The source tables of a data folder, read under their declared schemas.
 
-A table lives at `<data_dir>/<name>.parquet`, which is one Parquet file or a folder of them. Its
-files are listed when it is read, so everything computed from one DataFrame sees one version.
+A data folder holds each table as `<name>.parquet`, which is one Parquet file or a folder of them.
+The output folder of a load job serves as a data folder too, and then stands for its latest load.
+Files are listed when a table is read, so everything computed from one DataFrame sees one version.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens import schemas
 from crewlens.runtime import files
+from crewlens.sinks.releases import OutputFolder
 
 # The three systems and their crosswalk, in the order that the integration takes them.
 CORE_TABLES = ("hris", "id_bridge", "ats", "case_log")
@@ -15,17 +19,17 @@ CORE_TABLES = ("hris", "id_bridge", "ats", "case_log")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table."""
-    location = files.child(data_dir, f"{name}.parquet")
-    return spark.read.schema(schemas.TABLES[name]).parquet(location)
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several source tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    locations = _locations(spark, data_dir, names)
+    return [spark.read.schema(schemas.TABLES[name]).parquet(locations[name]) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A source table as a stream of its files, oldest first."""
+    """The files that land at `<data_dir>/<name>.parquet` as a stream, oldest first."""
     # A file stream refuses a single file by name, but accepts a glob that matches it.
     pattern = files.child(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(schemas.TABLES[name])
@@ -34,8 +38,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make the folder's source tables available to `spark.sql` and return their names."""
-    entries = files.list_names(spark, data_dir)
-    present = [name for name in schemas.TABLES if f"{name}.parquet" in entries]
-    for name in present:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    locations = _locations(spark, data_dir, schemas.TABLES)
+    present = [name for name, location in locations.items() if files.exists(spark, location)]
+    for name, table in zip(present, read_tables(spark, data_dir, *present), strict=True):
+        table.createOrReplaceTempView(name)
     return present
+
+
+def _locations(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
+    if loads := OutputFolder(spark, data_dir).releases:
+        return {name: loads[-1].location(name) for name in names}
+    return {name: files.child(data_dir, f"{name}.parquet") for name in names}

@@ -1,4 +1,9 @@
-"""Daily ticket counts from a feed with late and repeated rows."""
+"""Daily ticket counts from a feed with late and repeated rows.
+
+A repeat may come at any time, so every counted case has to be remembered for good. They are kept
+in a Parquet ledger rather than in the stream's state: `dropDuplicates` would send all copies of a
+case to one task, and would have to carry a state that never shrinks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from crewlens.streaming.runner import FILES_PER_BATCH, drain
 
 LATE_AFTER_HOURS = 48
 DAILY_COUNTS = "daily_case_volume"
+LEDGER = "counted_cases"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _GROUP = ("opened_date", "ticket_category")
@@ -24,33 +30,21 @@ def stream_daily_case_volume(
 ) -> DataFrame:
     """Keep ticket counts per UTC day and category current, counting every case once."""
     output = OutputFolder(spark, output_dir)
-    cases = stream_table(spark, data_dir, "case_log", files_per_batch)
-    drain(_first_arrivals(cases), output, _add_to_daily_counts)
-    return output.read(DAILY_COUNTS)
-
-
-def _first_arrivals(cases: DataFrame) -> DataFrame:
-    """Each case once, in the batch that first holds it.
-
-    `dropDuplicates` would shuffle every copy of a case to one task, whereas an aggregate collapses
-    them first. The current timestamp of a stream is that of its batch, also when it is replayed.
-    """
     delay = F.unix_micros("logged_at") - F.unix_micros("opened_at")
-    return (
-        cases.withColumn("batch_time", F.current_timestamp())
-        .groupBy(
-            "case_id",
-            utc_date("opened_at").alias("opened_date"),
-            "ticket_category",
-            (F.col("escalated") == 1).alias("is_escalated"),
-            (delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("is_late"),
-        )
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+    cases = stream_table(spark, data_dir, "case_log", files_per_batch).select(
+        "case_id",
+        utc_date("logged_at").alias("logged_date"),
+        utc_date("opened_at").alias("opened_date"),
+        "ticket_category",
+        (F.col("escalated") == 1).alias("is_escalated"),
+        (delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("is_late"),
     )
+    drain(cases, output, _add_to_daily_counts)
+    return output.read(DAILY_COUNTS)
 
 
-def _add_to_daily_counts(new_cases: DataFrame, release: Release) -> None:
+def _add_to_daily_counts(batch: DataFrame, release: Release) -> None:
+    new_cases = release.write(LEDGER, _uncounted(batch, release.folder))
     counts = new_cases.groupBy(*_GROUP).agg(
         F.count("*").alias("tickets"),
         F.count_if("is_escalated").alias("escalated_tickets"),
@@ -60,3 +54,15 @@ def _add_to_daily_counts(new_cases: DataFrame, release: Release) -> None:
         both = counts.unionByName(release.folder.read(DAILY_COUNTS))
         counts = both.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS))
     release.write(DAILY_COUNTS, counts)
+
+
+def _uncounted(batch: DataFrame, output: OutputFolder) -> DataFrame:
+    """The batch's cases that the ledger lacks, once each.
+
+    A copy has the log date of its original, so only the batch's span of the ledger is read.
+    """
+    if not output.releases:
+        return batch.distinct()
+    first, last = batch.agg(F.min("logged_date"), F.max("logged_date")).first()
+    counted = output.read_all(LEDGER).where(F.col("logged_date").between(first, last))
+    return batch.distinct().join(counted, "case_id", "left_anti")

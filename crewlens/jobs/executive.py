@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.errors import require
 from crewlens.jobs.modelling import SCORED
-from crewlens.jobs.reports import write_twice
 from crewlens.operators import sheets
 from crewlens.operators.anomalies import assess_departments
 from crewlens.operators.risk import with_risk
@@ -46,7 +45,7 @@ def publish_sheets(scored: DataFrame, output: OutputFolder) -> DataFrame:
         HIGH_RISK_LIST: sheets.high_risk_sheet(scored),
     }
     with output.publish() as release:
-        concurrently(output.spark, [partial(write_twice, release, *s) for s in contents.items()])
+        concurrently(output.spark, [partial(release.write_with_csv, *s) for s in contents.items()])
         summary = release.read(SUMMARY)
         reported = dict(summary.select("metric", "value").collect())[sheets.HIGH_RISK_METRIC]
         listed = release.read(HIGH_RISK_LIST).count()

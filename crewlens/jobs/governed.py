@@ -36,3 +36,11 @@ def analytics_ready_governed(
     """Publish the analytics-ready table without compensation or any crosswalk column."""
     table = governance.governed_table(integrate(*read_tables(spark, data_dir, *CORE_TABLES)))
     return publish_for(Tier.HR_PARTNERS, "analytics_ready", table, output_dir)
+
+
+def employee_directory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish who is behind each employee id, for the few people who must follow up on a flag."""
+    view = governance.directory(*read_tables(spark, data_dir, "hris", "id_bridge"))
+    return publish_for(Tier.RESTRICTED, "employee_directory", view, output_dir)

@@ -13,8 +13,8 @@ from crewlens.operators.anomalies import alerts_for, anomaly_flags, assess_depar
 from crewlens.operators.changes import latest_updates
 from crewlens.operators.integration import integrate
 from crewlens.plans.models import stored_analytics_ready
-from crewlens.runtime.scratch import materialized
 from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import materialized
 from crewlens.sinks.outbox import Notifier, post_alerts
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import CORE_TABLES, read_tables
@@ -113,6 +113,28 @@ def shap_feature_importance(
     return OutputFolder(spark, output_dir).replace(IMPORTANCE, importance)
 
 
+def employee_risk_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: TreeSettings = STANDARD_TREES,
+) -> DataFrame:
+    """Publish each employee's model score split up by feature, so HR partners see why it is high.
+
+    `model_dir` is the output folder of `model_and_anomalies`. Without it, a model is trained.
+    """
+    ready = stored_analytics_ready(spark, data_dir)
+    if model_dir:
+        model = published_model(OutputFolder(spark, model_dir))
+    else:
+        model = train_attrition_model(ready, settings).model
+    drivers = model.explain(ready).select(
+        "employee_id", "risk_score", "base_value", "contributions", "top_driver"
+    )
+    return OutputFolder(spark, output_dir).replace("hr_partners/risk_drivers", drivers)
+
+
 def score_updates_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -131,9 +153,13 @@ def score_updates_with_saved_model(
         training = train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
         with models.publish() as release:
             training.model.save(release.location(MODEL))
-    model = RiskModel.load(spark, models.latest().location(MODEL))
     tables = read_tables(spark, data_dir, "hris_updates", *CORE_TABLES)
-    return output.replace("rescored", rescore(model, *tables))
+    return output.replace("rescored", rescore(published_model(models), *tables))
+
+
+def published_model(output: OutputFolder) -> RiskModel:
+    """The model that was last published in an output folder, with its category codes."""
+    return RiskModel.load(output.spark, output.latest().location(MODEL))
 
 
 def rescore(

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from crewlens.errors import require
-from crewlens.jobs import executive, integration, modelling, pulls, reports
+from crewlens.jobs import executive, integration, modelling, publishing, pulls, snapshot
 from crewlens.model.boosting import STANDARD_TREES, TreeSettings
-from crewlens.runtime.frames import literal_table
+from crewlens.runtime.frames import literal_table, row_counts
 from crewlens.schemas import INSTANT, LONG, TEXT, schema_of
 from crewlens.sinks.outbox import Notifier
 from crewlens.sinks.releases import OutputFolder
@@ -125,12 +124,7 @@ def _run_stages(run: Run) -> None:
 
 
 def _load_sources(run: Run, folder: OutputFolder) -> RowCounts:
-    sources = {name: read_table(folder.spark, run.data_dir, name) for name in CORE_TABLES}
-    with folder.publish() as release:
-        counts = {name: table.count() for name, table in release.write_all(sources).items()}
-        for name, table in sources.items():
-            require(counts[name] == table.count(), f"rows of {name} were lost in loading")
-    return counts
+    return snapshot.publish_snapshot(run.data_dir, folder)
 
 
 def _stage_pulls(run: Run, folder: OutputFolder) -> RowCounts:
@@ -139,7 +133,7 @@ def _stage_pulls(run: Run, folder: OutputFolder) -> RowCounts:
 
 
 def _publish_reports(run: Run, folder: OutputFolder) -> RowCounts:
-    totals = reports.publish_reports(*run.loaded_sources(), folder)
+    totals = publishing.publish_reports(*run.loaded_sources(), folder)
     return {"sql_reports": _total(totals, "row_count")}
 
 
@@ -162,7 +156,7 @@ def _publish_sheets(run: Run, folder: OutputFolder) -> RowCounts:
 
 
 def _row_counts(folder: OutputFolder, *tables: str) -> RowCounts:
-    return {table.rpartition("/")[2]: folder.read(table).count() for table in tables}
+    return row_counts({table.rpartition("/")[2]: folder.read(table) for table in tables})
 
 
 def _total(table: DataFrame, column: str) -> int:

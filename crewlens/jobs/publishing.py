@@ -9,8 +9,8 @@ from crewlens.errors import require
 from crewlens.operators import reports
 from crewlens.operators.identity import with_hiring_record
 from crewlens.operators.tickets import with_ticket_count
-from crewlens.runtime.scratch import checkpointed, materialized
-from crewlens.runtime.frames import literal_table
+from crewlens.runtime.frames import literal_table, stacked
+from crewlens.runtime.scratch import materialized
 from crewlens.runtime.session import concurrently
 from crewlens.schemas import LONG, TEXT, schema_of
 from crewlens.sinks.releases import OutputFolder, Release
@@ -57,8 +57,8 @@ def publish_reports(
     }
     headcount, hired = employees.count(), hires.count()
     with output.publish() as release:
-        writes = [partial(_write_report, release, *item) for item in (on_everyone | on_hires).items()]
-        totals = concurrently(output.spark, writes)
+        named = (on_everyone | on_hires).items()
+        totals = concurrently(output.spark, [partial(_write_report, release, *n) for n in named])
         for name, _, people in totals:
             expected = hired if name in on_hires else headcount
             require(people == expected, f"{name} covers {people} people instead of {expected}")
@@ -72,20 +72,15 @@ def department_summary(
     """Publish one wide table of the department metrics, as a table and as CSV."""
     employees = with_hiring_record(*read_tables(spark, data_dir, "hris", "id_bridge", "ats"))
     with OutputFolder(spark, output_dir).publish() as release:
-        table, _ = write_twice(release, "department_summary", reports.department_overview(employees))
-    return table
-
-
-def write_twice(release: Release, name: str, report: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute a report once, write it as a table and as CSV, and return both as read back."""
-    computed = checkpointed(report)
-    return release.write(name, computed), release.write_csv(name, computed)
+        return release.write_with_csv("department_summary", reports.department_overview(employees))
 
 
 def _write_report(release: Release, name: str, report: DataFrame) -> tuple[str, int, int]:
     """Write a report and return its name, its rows and the people in it."""
-    table, text = write_twice(release, name, report)
     (people_column,) = _PEOPLE_COLUMNS.intersection(report.columns)
-    rows, people = table.agg(F.count("*"), F.zeroifnull(F.sum(people_column))).first()
-    require(text.count() == rows, f"the table and the CSV of {name} differ in length")
+    table = release.write_with_csv(name, report).select(people_column, F.lit(1).alias("in_table"))
+    text = release.read_csv(name).select(F.lit(1).alias("in_csv"))
+    totals = F.count("in_table"), F.count("in_csv"), F.zeroifnull(F.sum(people_column))
+    rows, csv_rows, people = stacked([table, text]).agg(*totals).first()
+    require(csv_rows == rows, f"the table and the CSV of {name} differ in length")
     return name, rows, people

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.jobs.integration import QUALITY_REPORT
-from crewlens.operators.audits import audit_values
+from crewlens.operators.audits import audit_spells, audit_values
 from crewlens.operators.identity import doubtful_matches, validate_identities
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import read_tables
@@ -26,6 +26,12 @@ def domain_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return OutputFolder(spark, output_dir).replace("domain_audit", findings)
 
 
+def spell_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the flaws in the employment history, which headcount and turnover pass over."""
+    findings = audit_spells(*read_tables(spark, data_dir, "employment_spells", "hris"))
+    return OutputFolder(spark, output_dir).replace("spell_audit", findings)
+
+
 def quality_audit_trail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -197,3 +197,30 @@ UNION ALL SELECT 'anomaly_flags', count(DISTINCT department) FROM hris
 UNION ALL SELECT 'department_breakdown', count(DISTINCT department) FROM hris
 UNION ALL SELECT 'alerts', count(*) FROM ({ANOMALY_ALERTS})
 UNION ALL SELECT 'executive_summary', 6"""
+
+SOURCE_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in EXPORT_TYPES
+)
+
+EMPLOYEE_DIRECTORY = """
+SELECT employee_id, true_name, email, department, job_role
+FROM hris JOIN id_bridge USING (employee_id)"""
+
+SPELL_AUDIT = """
+WITH spells AS (SELECT *, coalesce(end_date, DATE '9999-12-31') AS until FROM employment_spells)
+SELECT 'spell_without_start' AS issue, spell_id AS record_id FROM spells WHERE start_date IS NULL
+UNION SELECT 'spell_ends_before_start', spell_id FROM spells WHERE end_date < start_date
+UNION SELECT 'spell_without_worker_type', spell_id FROM spells WHERE worker_type IS NULL
+UNION SELECT 'spell_without_separation_type', spell_id FROM spells
+      WHERE end_date IS NOT NULL AND separation_type IS NULL
+UNION SELECT 'spell_with_regretted_dismissal', spell_id FROM spells
+      WHERE separation_type = 'Involuntary' AND regretted = 1
+UNION SELECT 'employee_without_spell', employee_id FROM hris ANTI JOIN spells USING (employee_id)
+UNION SELECT 'employee_not_in_hris', employee_id FROM spells ANTI JOIN hris USING (employee_id)
+UNION SELECT 'employee_with_overlapping_spells', employee_id
+      FROM spells a JOIN spells b USING (employee_id)
+      WHERE a.spell_id < b.spell_id AND a.start_date < least(a.until, b.until)
+        AND b.start_date < least(a.until, b.until)
+UNION SELECT 'employee_status_contradicts_spells', employee_id
+      FROM hris JOIN spells USING (employee_id) GROUP BY employee_id, attrition
+      HAVING bool_or(end_date IS NULL) = (attrition IS NOT DISTINCT FROM 'Yes')"""

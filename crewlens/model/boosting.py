@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,14 +27,13 @@ TREES_PER_CHECKPOINT = 10
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How a model is boosted. `balanced` weighs leavers up until both labels count the same."""
+    """How a model is boosted. Leavers are always weighted up until both labels count the same."""
 
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05
     min_leaf_rows: int = 10
     bins: int = 64
-    balanced: bool = True
 
 
 STANDARD_TREES = TreeSettings()
@@ -111,20 +109,16 @@ class Training:
         return self.rows.where(~F.col("is_train"))
 
 
-def train(labelled: DataFrame, features: Sequence[str], settings: TreeSettings) -> Training:
-    """Fit a model on a stratified four fifths of a stored table with employee_id and `label`."""
-    encoder = FeatureEncoder.fit(labelled, features)
+def train_attrition_model(ready: DataFrame, settings: TreeSettings = STANDARD_TREES) -> Training:
+    """Fit the attrition model on a stratified four fifths of a stored analytics-ready table."""
+    labelled = ready.select("*", attrition_label())
+    encoder = FeatureEncoder.fit(labelled, ATTRITION_FEATURES)
     holdout = splits.stratified_holdout(labelled)
     rows = labelled.withColumn("is_train", holdout.is_train)
     trees = _fit(encoder.with_features(rows.where("is_train")), holdout.training, settings)
     return Training(RiskModel(encoder, trees), rows)
 
 
-def train_attrition_model(ready: DataFrame, settings: TreeSettings = STANDARD_TREES) -> Training:
-    """Fit the attrition model on a stored analytics-ready table."""
-    return train(ready.select("*", attrition_label()), ATTRITION_FEATURES, settings)
-
-
 def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES) -> DataFrame:
     """Score each fifth of a stored analytics-ready table with a model of the other four."""
     labelled = ready.select("*", attrition_label())
@@ -146,7 +140,7 @@ def _fit(
 ) -> GBTClassificationModel:
     if counts.total == 0:
         raise ValueError("there are no employees to train on")
-    weight = counts.balancing_weight() if settings.balanced and counts.negatives else F.lit(1.0)
+    weight = counts.balancing_weight() if counts.negatives else F.lit(1.0)
     # Spark samples its split candidates per partition; a fixed layout makes the fit repeatable.
     examples = checkpointed(
         rows.select("employee_id", "label", "features")

@@ -1,10 +1,12 @@
 """Findings about broken keys and implausible values. Records are listed, never corrected."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewlens.functions.bands import has_left
 from crewlens.operators.identity import link_candidates
 from crewlens.operators.joins import lookup
 from crewlens.runtime.frames import stacked
@@ -49,6 +51,30 @@ def audit_values(employees: DataFrame, ats: DataFrame, cases: DataFrame) -> Data
     return stacked(findings)
 
 
+def audit_spells(spells: DataFrame, employees: DataFrame) -> DataFrame:
+    """One row per `issue` and `record_id`, which is a spell_id or an employee_id as it says."""
+    start, end, kind = F.col("start_date"), F.col("end_date"), F.col("separation_type")
+    of_spells = {
+        "spell_without_start": start.isNull(),
+        "spell_ends_before_start": end < start,
+        "spell_without_worker_type": F.col("worker_type").isNull(),
+        "spell_without_separation_type": end.isNotNull() & kind.isNull(),
+        "spell_with_regretted_dismissal": (kind == "Involuntary") & (F.col("regretted") == 1),
+    }
+    left, employed = F.col("has_left"), F.col("is_employed")
+    of_employees = {
+        "employee_without_spell": employed.isNull(),
+        "employee_not_in_hris": left.isNull(),
+        "employee_with_overlapping_spells": F.col("overlaps"),
+        "employee_status_contradicts_spells": left == employed,
+    }
+    statuses = employees.select("employee_id", has_left().alias("has_left"))
+    careers = statuses.join(_careers(spells), "employee_id", "full")
+    return _issues(spells, of_spells, "spell_id").union(
+        _issues(careers, of_employees, "employee_id")
+    )
+
+
 def value_findings(table: DataFrame, source: str, allowed: Mapping[str, str]) -> DataFrame:
     """Check columns against SQL predicates in one scan. The first column identifies a record."""
     problems = {
@@ -73,19 +99,20 @@ def value_findings(table: DataFrame, source: str, allowed: Mapping[str, str]) ->
 def _employee_issues(employees: DataFrame, bridge: DataFrame, ats: DataFrame) -> DataFrame:
     known = employees.select("employee_id", F.lit(True).alias("in_hris"))
     links = link_candidates(bridge, ats.select("candidate_id")).withColumn("in_bridge", F.lit(True))
-    issue = (
-        F.when(F.col("in_bridge").isNull(), "employee_not_in_bridge")
-        .when(F.col("in_hris").isNull(), "bridge_unknown_employee")
-        .when(F.col("has_candidate").isNull(), "employee_without_candidate")
-    )
-    return _issues(known.join(links, "employee_id", "full"), issue, "employee_id")
+    in_hris, in_bridge = F.col("in_hris"), F.col("in_bridge")
+    issues = {
+        "employee_not_in_bridge": in_bridge.isNull(),
+        "bridge_unknown_employee": in_hris.isNull(),
+        "employee_without_candidate": in_hris & in_bridge & F.col("has_candidate").isNull(),
+    }
+    return _issues(known.join(links, "employee_id", "full"), issues, "employee_id")
 
 
 def _candidate_issues(bridge: DataFrame, ats: DataFrame) -> DataFrame:
     claims = bridge.where(F.col("candidate_id").isNotNull()).groupBy("candidate_id").count()
     holders = F.col("count")
-    issue = F.when(holders.isNull(), "candidate_not_in_bridge").when(holders > 1, "candidate_shared")
-    return _issues(ats.join(claims, "candidate_id", "full"), issue, "candidate_id")
+    issues = {"candidate_not_in_bridge": holders.isNull(), "candidate_shared": holders > 1}
+    return _issues(ats.join(claims, "candidate_id", "full"), issues, "candidate_id")
 
 
 def _ticket_issues(bridge: DataFrame, cases: DataFrame) -> DataFrame:
@@ -93,9 +120,37 @@ def _ticket_issues(bridge: DataFrame, cases: DataFrame) -> DataFrame:
     unknown = lookup(
         tickets, addresses.distinct(), "email", "left_anti", spread_by="case_id", keys_like=cases
     )
-    return _issues(unknown, F.lit("case_unknown_email"), "case_id")
+    return _issues(unknown, {"case_unknown_email": F.lit(True)}, "case_id")
+
 
+def _careers(spells: DataFrame) -> DataFrame:
+    """Per employee, whether a spell is still open and whether two spells share a day.
 
-def _issues(rows: DataFrame, issue: Column, record_id: str) -> DataFrame:
-    named = rows.select(issue.alias("issue"), F.col(record_id).alias("record_id"))
-    return named.where(F.col("issue").isNotNull())
+    Spells are first merged per start day, so the calendar bounds the window.
+    """
+    start, until = F.col("start_date"), F.coalesce("end_date", F.lit(date.max))
+    lasting_until = F.when(until > start, until)
+    by_start = Window.partitionBy("employee_id").orderBy(start)
+    busy_until = F.max("until").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    running = F.col("starts") + F.when(busy_until > start, 1).otherwise(0)
+    return (
+        spells.groupBy("employee_id", start)
+        .agg(
+            F.count(lasting_until).alias("starts"),
+            F.max(lasting_until).alias("until"),
+            F.some(F.col("end_date").isNull()).alias("is_open"),
+        )
+        .withColumn("overlaps", running > 1)
+        .groupBy("employee_id")
+        .agg(F.some("is_open").alias("is_employed"), F.some("overlaps").alias("overlaps"))
+    )
+
+
+def _issues(rows: DataFrame, issues: Mapping[str, Column], record_id: str) -> DataFrame:
+    """One row for each of the named conditions that holds for a record."""
+    found = [F.when(holds, name) for name, holds in issues.items()]
+    return (
+        rows.where(F.coalesce(*found).isNotNull())
+        .select(F.explode(F.array(*found)).alias("issue"), F.col(record_id).alias("record_id"))
+        .where(F.col("issue").isNotNull())
+    )

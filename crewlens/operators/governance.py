@@ -87,6 +87,12 @@ def governed_table(integrated: DataFrame) -> DataFrame:
     return integrated.select(*allowed, (F.col("ticket_rows") > 0).alias("has_tickets"))
 
 
+def directory(employees: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The name, address, department and role of every employee who is in the crosswalk."""
+    listed = employees.join(bridge, "employee_id")
+    return listed.select("employee_id", "true_name", "email", "department", "job_role")
+
+
 def _has_enough_scores() -> Column:
     return F.count("engagement_score") >= MIN_GROUP_SIZE
 

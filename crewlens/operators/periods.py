@@ -20,6 +20,7 @@ from crewlens.runtime.frames import stacked
 # The worker types that do not count towards headcount.
 NON_STAFF = ("Contractor", "Intern")
 WARNING_SPAN_DAYS = 90
+RETENTION_MONTHS = 12
 
 # Each kind of separation that is counted, with the name of its rate.
 _TURNOVER_RATES = {
@@ -102,6 +103,25 @@ def monthly_turnover(spells: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def retention_by_source(spells: DataFrame, hires: DataFrame, as_of: date) -> DataFrame:
+    """Per hire_source of `hires`, the share whose first counted spell outlasted twelve months.
+
+    People whose first anniversary is after `as_of` are left out, as their outcome is still open.
+    """
+    anniversary, end = F.add_months("start_date", RETENTION_MONTHS), F.col("end_date")
+    left_early = F.coalesce(end <= anniversary, F.lit(False))
+    outcome = F.struct("start_date", left_early.alias("left_early"))
+    first_spells = counted_spells(spells).groupBy("employee_id").agg(F.min(outcome).alias("first"))
+    return (
+        first_spells.select("employee_id", "first.*")
+        .where(anniversary <= as_of)
+        .join(hires.select("employee_id", "hire_source"), "employee_id")
+        .groupBy("hire_source")
+        .agg(F.count("*").alias("hires"), F.count_if(~F.col("left_early")).alias("retained"))
+        .withColumn("retention_rate", F.col("retained") / F.col("hires"))
+    )
+
+
 def monthly_case_volume(cases: DataFrame, spells: DataFrame) -> DataFrame:
     """Distinct tickets, month-end headcount and their ratio, for each month with a ticket."""
     tickets = _distinct_tickets(cases, _opened_month()).select("month", F.lit(1).alias("tickets"))
@@ -166,17 +186,15 @@ def department_signals(
     )
 
 
-def tickets_before_separation(
-    spells: DataFrame, bridge: DataFrame, cases: DataFrame
-) -> DataFrame:
+def tickets_before_separation(spells: DataFrame, bridge: DataFrame, cases: DataFrame) -> DataFrame:
     """Per separation type, tickets in the last 90 days of a spell against the 90 days before.
 
     Tickets and separations are counted per address and day and laid on one timeline, so a mailbox
     that many leavers share never pairs each of them with each of its tickets.
     """
     ended = spells.where(F.col("end_date").isNotNull())
-    leavers = lookup(ended, bridge.select("employee_id", "email"), "employee_id", spread_by="spell_id")
-    separations = leavers.select(
+    addresses = bridge.select("employee_id", "email")
+    separations = lookup(ended, addresses, "employee_id", spread_by="spell_id").select(
         "email", F.unix_date("end_date").alias("day"), "separation_type", F.lit(1).alias("spells")
     )
     opened_day = F.unix_date(utc_date("opened_at")).alias("day")

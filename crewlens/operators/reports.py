@@ -58,6 +58,16 @@ def department_turnover(employees: DataFrame) -> DataFrame:
     )
 
 
+def department_sizes(employees: DataFrame) -> DataFrame:
+    """Employee records per named department, largest first."""
+    return (
+        employees.where(F.col("department").isNotNull())
+        .groupBy("department")
+        .agg(headcount())
+        .orderBy(F.desc("headcount"), "department")
+    )
+
+
 def tenure_turnover(employees: DataFrame) -> DataFrame:
     """Turnover per tenure band, highest first."""
     return (

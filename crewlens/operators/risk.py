@@ -3,7 +3,7 @@
 The measures take any table with a `risk_score`, whether the rule or a trained model gave it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions import rules
@@ -121,10 +121,24 @@ def salary_risk_histogram(scored: DataFrame) -> DataFrame:
     """Employees per salary band and tenth of the score: a scatter chart of any size as a grid."""
     salary = F.col("annual_salary")
     salary_from = F.try_subtract(salary, F.pmod(salary, F.lit(SALARY_BIN_WIDTH)))
-    tenth = F.floor(F.col("risk_score") * RISK_BINS).cast("int")
-    risk_bin = F.when(tenth == RISK_BINS, RISK_BINS - 1).otherwise(tenth)
-    return scored.groupBy(salary_from.alias("salary_from"), risk_bin.alias("risk_bin")).agg(
-        _employees(), _avg_risk_score()
+    cells = scored.groupBy(salary_from.alias("salary_from"), _risk_bin())
+    return cells.agg(_employees(), _avg_risk_score())
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Mean score against actual attrition for each tenth of the score, riskiest first.
+
+    `leavers_reached` is the share of all leavers that acting on this and all higher bins reaches.
+    """
+    from_the_top = Window.orderBy(F.desc("risk_bin"))
+    all_bins = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leavers = F.sum(F.count_if(has_left()))
+    reached = F.try_divide(leavers.over(from_the_top), leavers.over(all_bins))
+    return (
+        scored.withColumn("risk_bin", _risk_bin())
+        .groupBy("risk_bin")
+        .agg(_employees(), _avg_risk_score(), attrition_rate(), reached.alias("leavers_reached"))
+        .orderBy(F.desc("risk_bin"))
     )
 
 
@@ -135,6 +149,11 @@ def risk_by_source(scored: DataFrame) -> DataFrame:
     )
 
 
+def _risk_bin() -> Column:
+    tenth = F.floor(F.col("risk_score") * RISK_BINS).cast("int")
+    return F.when(tenth == RISK_BINS, RISK_BINS - 1).otherwise(tenth).alias("risk_bin")
+
+
 def _employees() -> Column:
     return F.count("*").alias("employees")
 

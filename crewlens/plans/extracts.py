@@ -16,7 +16,8 @@ def employee_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pulled_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the accepted responses of the employee endpoint, retries included."""
-    return endpoint_records(check_payloads(read_table(spark, data_dir, "api_payloads")), "employees")
+    checked = check_payloads(read_table(spark, data_dir, "api_payloads"))
+    return endpoint_records(checked, "employees")
 
 
 def payload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

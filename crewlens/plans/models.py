@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewlens.functions.bands import attrition_label
 from crewlens.model import boosting, resignation
 from crewlens.model.features import encoded_features
-from crewlens.model.signals import signal_weights
+from crewlens.model.signals import signal_importance, signal_weights
 from crewlens.model.splits import with_split
 from crewlens.operators.integration import analytics_ready, integrate
 from crewlens.plans.periods import REPORTING_DATE
@@ -38,14 +38,9 @@ def logistic_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_weights(read_table(spark, data_dir, "hris"))
 
 
-def employee_risk_drivers(
-    spark: SparkSession, data_dir: str, settings: boosting.TreeSettings = boosting.STANDARD_TREES
-) -> DataFrame:
-    """Each employee's model score split up by feature, so HR partners see why it is high."""
-    training = boosting.train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
-    return training.model.explain(training.rows).select(
-        "employee_id", "risk_score", "base_value", "contributions", "top_driver"
-    )
+def logistic_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals ranked by their learned impact, beside the points that the rule gives them."""
+    return signal_importance(read_table(spark, data_dir, "hris"))
 
 
 def out_of_fold_risk_scores(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.operators import periods
+from crewlens.operators.identity import link_candidates
 from crewlens.sources.tables import read_table, read_tables
 
 # The day whose state the employee records show.
@@ -26,6 +27,14 @@ def turnover_by_month(
     return periods.monthly_turnover(read_table(spark, data_dir, "employment_spells"), as_of)
 
 
+def first_year_retention(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Hiring channels compared over the same span: the share of hires who stayed a year."""
+    spells, bridge, ats = read_tables(spark, data_dir, "employment_spells", "id_bridge", "ats")
+    return periods.retention_by_source(spells, link_candidates(bridge, ats, "inner"), as_of)
+
+
 def case_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets opened per employee per month, the leading indicator of disengagement."""
     tables = read_tables(spark, data_dir, "case_log", "employment_spells")

@@ -76,3 +76,13 @@ FROM (SELECT *, unnest((SELECT list(month_start) FROM months)) AS month_start FR
 LEFT JOIN staffing USING (employee_id, month_start)
 LEFT JOIN opened USING (employee_id, month_start)
 GROUP BY month_start, department"""
+
+FIRST_YEAR_RETENTION = f"""
+SELECT hire_source, count(*) AS hires,
+       count(*) FILTER (end_date IS NULL OR end_date > anniversary) AS retained,
+       retained / hires AS retention_rate
+FROM (SELECT *, start_date + INTERVAL 1 YEAR AS anniversary FROM {_SPELLS}
+      QUALIFY row_number() OVER (
+          PARTITION BY employee_id ORDER BY start_date, end_date DESC NULLS FIRST) = 1)
+JOIN id_bridge USING (employee_id) JOIN ats USING (candidate_id)
+WHERE anniversary <= DATE '2025-12-31' GROUP BY hire_source"""

@@ -23,6 +23,11 @@ def turnover_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tenure_turnover(read_table(spark, data_dir, "hris"))
 
 
+def department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each department; misspelled names show up as small ones at the end."""
+    return reports.department_sizes(read_table(spark, data_dir, "hris"))
+
+
 def comp_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest, mean and highest salary and the salary spread of each department."""
     return reports.compensation(read_table(spark, data_dir, "hris"))

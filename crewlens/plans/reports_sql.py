@@ -97,3 +97,7 @@ SELECT CASE WHEN ticket_rows = 0 THEN '0 tickets' WHEN ticket_rows <= 3 THEN '1-
        count(*) AS employees, {TURNOVER_RATE} AS attrition_rate_pct
 FROM hris JOIN {EMPLOYEE_TICKETS} USING (employee_id)
 GROUP BY ticket_band ORDER BY attrition_rate_pct DESC, ticket_band"""
+
+DEPARTMENT_COUNTS = """
+SELECT department, count(*) AS headcount FROM hris WHERE department IS NOT NULL
+GROUP BY department ORDER BY headcount DESC, department"""

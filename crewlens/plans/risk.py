@@ -31,6 +31,11 @@ def rule_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_at_top(_scored(spark, data_dir).select("*", attrition_label()))
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual attrition for each tenth of the score, to choose the score from which HR acts."""
+    return risk.calibration(_scored(spark, data_dir))
+
+
 def risk_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees fall in each risk segment, and how many of them left."""
     return risk.segment_counts(_scored(spark, data_dir))

@@ -102,3 +102,10 @@ FROM (SELECT department, count(*) AS headcount, {LEAVERS} / count(*) AS attritio
              {HIGH_RISK} AS high_risk_count
       FROM {SCORED} JOIN {EMPLOYEE_TICKETS} USING (employee_id)
       WHERE department IS NOT NULL GROUP BY department)"""
+
+RISK_CALIBRATION = f"""
+SELECT least(risk_points * 10 // 102, 9)::INTEGER AS risk_bin, count(*) AS employees,
+       avg(risk_score) AS avg_risk_score, {LEAVERS} / count(*) AS attrition_rate,
+       sum({LEAVERS}) OVER (ORDER BY risk_bin DESC) / nullif(sum({LEAVERS}) OVER (), 0)
+           AS leavers_reached
+FROM {SCORED} GROUP BY risk_bin ORDER BY risk_bin DESC"""

@@ -1,10 +1,11 @@
 """Putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,3 +19,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each named table, counted in one query."""
+    names = stacked(table.select(F.lit(name).alias("name")) for name, table in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from crewlens.errors import NothingPublished
 from crewlens.runtime import files
-from crewlens.runtime.scratch import scratch_dir
+from crewlens.runtime.scratch import checkpointed, scratch_dir
 from crewlens.runtime.session import concurrently
 
 MARKER_FOLDER = "_published"
@@ -147,11 +147,16 @@ class Release:
         writes = [partial(self.write, name, table, partition_by) for name, table in tables.items()]
         return dict(zip(tables, concurrently(self.folder.spark, writes), strict=True))
 
-    def write_csv(self, name: str, table: DataFrame) -> DataFrame:
-        """Write a table as `<name>_csv`, with headers and in its sort order, and read it back."""
-        location = self.location(f"{name}_csv")
-        table.write.options(**CSV_OPTIONS).csv(location)
-        return self.folder.spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(location)
+    def write_with_csv(self, name: str, report: DataFrame) -> DataFrame:
+        """Like `write`, with a copy in `<name>_csv` that has headers and the report's order."""
+        computed = checkpointed(report)
+        computed.write.options(**CSV_OPTIONS).csv(self.location(f"{name}_csv"))
+        return self.write(name, computed)
+
+    def read_csv(self, name: str) -> DataFrame:
+        """The CSV copy of a table, under the table's schema."""
+        reader = self.folder.spark.read.schema(self.read(name).schema).options(**CSV_OPTIONS)
+        return reader.csv(self.location(f"{name}_csv"))
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table of this release."""

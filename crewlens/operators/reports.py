@@ -248,7 +248,7 @@ def _avg_days_to_hire() -> Column:
 def _mean_as_printed(value: Column, weight: Column) -> Column:
     """Aggregate: a weighted mean to 2 decimals, taking each double as the decimal it prints as.
 
-    Only thousandths of the sum decide how it rounds. Values in the millions fall back to doubles.
+    Only thousandths of the sum affect the result. Values in the millions fall back to doubles.
     """
     known = F.sum(F.when(value.isNotNull(), weight))
     exact = value.try_cast("decimal(24,18)")

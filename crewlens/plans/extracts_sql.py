@@ -27,7 +27,8 @@ FROM (SELECT p.employee_id, payload_id, h.employee_id IS NULL AS is_new,
       FROM ({PULLED_EMPLOYEE_RECORDS}) p LEFT JOIN hris h ON h.employee_id = p.employee_id
       WHERE p.employee_id IS NOT NULL
       QUALIFY row_number() OVER (
-          PARTITION BY p.employee_id ORDER BY pulled_at DESC, payload_id DESC, position DESC) = 1)"""
+          PARTITION BY p.employee_id
+          ORDER BY pulled_at DESC, payload_id DESC, position DESC) = 1)"""
 
 EMPLOYEES_FILTERED = """
 SELECT *, count(*) OVER () AS total_records

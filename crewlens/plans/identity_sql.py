@@ -40,7 +40,8 @@ SELECT employee_id,
        if(len(words) = 1, words[1], words[1] || '.' || words[-1]) || '@corp.example'
            AS derived_email,
        coalesce(derived_email = email, false) AS matches_stored
-FROM (SELECT *, regexp_extract_all(lower(regexp_replace(true_name, '[^A-Za-z ]', '', 'g')), '[a-z]+')
+FROM (SELECT *,
+             regexp_extract_all(lower(regexp_replace(true_name, '[^A-Za-z ]', '', 'g')), '[a-z]+')
                 AS words
       FROM id_bridge)"""
 
@@ -49,7 +50,8 @@ SELECT 'employee_not_in_bridge' AS issue, employee_id AS record_id
       FROM hris ANTI JOIN id_bridge USING (employee_id)
 UNION SELECT 'employee_without_candidate', employee_id
       FROM hris JOIN id_bridge USING (employee_id) ANTI JOIN ats USING (candidate_id)
-UNION SELECT 'bridge_unknown_employee', employee_id FROM id_bridge ANTI JOIN hris USING (employee_id)
+UNION SELECT 'bridge_unknown_employee', employee_id
+      FROM id_bridge ANTI JOIN hris USING (employee_id)
 UNION SELECT 'candidate_not_in_bridge', candidate_id
       FROM ats ANTI JOIN id_bridge USING (candidate_id)
 UNION SELECT 'candidate_shared', candidate_id

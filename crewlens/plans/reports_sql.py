@@ -86,14 +86,16 @@ FROM ats WHERE hire_source IS NOT NULL GROUP BY hire_source"""
 
 TICKET_VS_ATTRITION = f"""
 SELECT CASE WHEN ticket_rows BETWEEN 1 AND 3 THEN '1-3 tickets'
-            WHEN ticket_rows BETWEEN 4 AND 7 THEN '4-7 tickets' ELSE '8+ tickets' END AS ticket_band,
+            WHEN ticket_rows BETWEEN 4 AND 7 THEN '4-7 tickets'
+            ELSE '8+ tickets' END AS ticket_band,
        count(*) AS employees, {TURNOVER_RATE} AS attrition_rate_pct
 FROM hris JOIN {EMPLOYEE_TICKETS} USING (employee_id)
 GROUP BY ticket_band ORDER BY attrition_rate_pct DESC, ticket_band"""
 
 TICKET_VS_ATTRITION_NULL_SAFE = f"""
 SELECT CASE WHEN ticket_rows = 0 THEN '0 tickets' WHEN ticket_rows <= 3 THEN '1-3 tickets'
-            WHEN ticket_rows <= 7 THEN '4-7 tickets' ELSE '8+ tickets' END AS ticket_band,
+            WHEN ticket_rows <= 7 THEN '4-7 tickets'
+            ELSE '8+ tickets' END AS ticket_band,
        count(*) AS employees, {TURNOVER_RATE} AS attrition_rate_pct
 FROM hris JOIN {EMPLOYEE_TICKETS} USING (employee_id)
 GROUP BY ticket_band ORDER BY attrition_rate_pct DESC, ticket_band"""

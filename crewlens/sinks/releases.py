@@ -156,7 +156,8 @@ class Release:
     def read_csv(self, name: str) -> DataFrame:
         """The CSV copy of a table, under the table's schema."""
         reader = self.folder.spark.read.schema(self.read(name).schema).options(**CSV_OPTIONS)
-        return reader.csv(self.location(f"{name}_csv"))
+        # With its default null value, Spark would also take a quoted empty text for null.
+        return reader.csv(self.location(f"{name}_csv"), nullValue="\0")
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table of this release."""

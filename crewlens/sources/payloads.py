@@ -21,7 +21,12 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_FRAME = "items array<struct<total_records: variant, data: array<string>>>, unreadable string"
+# from_json ignores whatever follows the first value. So a body is parsed as the first of two array
+# items, and counts as exactly one complete value only if the end mark turns up as the second.
+_BEFORE_BODY, _AFTER_BODY = '{"framed_body":[', ',{"end_of_frame":true}]}'
+_FRAME = """
+    framed_body array<struct<total_records: variant, data: array<string>, end_of_frame: boolean>>,
+    unreadable string"""
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -31,13 +36,10 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     'mismatch' and 'ok' payloads are accepted, and differ in how their declared count holds up.
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    # from_json ignores whatever follows the first value. As the first of two array items, a body
-    # parses only if it is exactly one complete value.
-    framed = F.concat(F.lit('{"items":['), F.when(answered, F.col("body")), F.lit(",null]}"))
-    frame = F.col("frame")
-    envelope = F.when(
-        frame["unreadable"].isNull() & (F.size(frame["items"]) == 2), F.get(frame["items"], 0)
-    )
+    framed = F.concat(F.lit(_BEFORE_BODY), F.when(answered, F.col("body")), F.lit(_AFTER_BODY))
+    items = F.col("frame.framed_body")
+    is_complete = F.col("frame.unreadable").isNull() & F.get(items, 1)["end_of_frame"]
+    envelope = F.when(is_complete, F.get(items, 0))
     records, total = envelope["data"], envelope["total_records"]
     has_total = records.isNotNull() & (F.schema_of_variant(total) == "BIGINT")
     declared, received = F.col("declared_records"), F.col("received_records")

@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewlens import schemas
@@ -39,6 +40,26 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a data folder's table."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def pairwise_auc(scored: Iterable[Row]) -> float:
+    """ROC-AUC by comparing the `risk_score` of every `label` 1 with that of every `label` 0."""
+    labels, scores = np.array([(row.label, row.risk_score) for row in scored]).T
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*_: object, **__: object) -> None:
+    """A replacement for any step, which crashes instead."""
+    raise Stopped
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:

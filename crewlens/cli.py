@@ -20,6 +20,8 @@ _OPTIONS = {
     "output_dir": (str, "the folder in which this job publishes its tables"),
     "statement": (str, "the SQL text"),
     "model_dir": (str, "use the model that model_and_anomalies published in this folder"),
+    "database": (str, "also name the tables as views in this database of the catalog"),
+    "run_number": (int, "record only this run, over the current staff"),
     "run_id": (str, "names the run, so that a retry resumes it; by default the UTC date"),
     "pull_date": (date.fromisoformat, "stage only this UTC date"),
     "as_of": (date.fromisoformat, "the reporting date"),

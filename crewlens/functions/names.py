@@ -1,20 +1,11 @@
-"""Tokens, similarity and email keys of people's names."""
+"""Tokens, match verdicts and email keys of people's names."""
 
-from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import lru_cache
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewlens.schemas import DOUBLE
-
 MATCH_THRESHOLD = 0.6
 EMAIL_DOMAIN = "corp.example"
 
-_CACHED_PAIRS = 1 << 16
 _SPACE = r"\p{IsWhite_Space}"
 _NON_SPACE = r"\P{IsWhite_Space}"
 
@@ -30,18 +21,6 @@ def last_token(name: Column | str) -> Column:
     return F.lower(F.regexp_substr(name, F.lit(pattern)))
 
 
-def similarity(known: Column, typed: Column) -> Column:
-    """The Ratcliff-Obershelp ratio of two tokens, from 0 to 1; 0 if either is null.
-
-    The measure is not symmetric: pass the name on record first. Most pairs are equal and are
-    settled in the JVM, so only the text of differing pairs travels to Python.
-    """
-    differ = known != typed
-    # The ratio is deterministic; the mark keeps Catalyst from computing it again inside filters.
-    ratio = _matching_ratio.asNondeterministic()(F.when(differ, known), F.when(differ, typed))
-    return F.when(known == typed, 1.0).otherwise(ratio)
-
-
 def is_match(score: str = "name_match_score") -> Column:
     """Whether a similarity is high enough to take two names for the same person."""
     return F.col(score) >= MATCH_THRESHOLD
@@ -62,17 +41,3 @@ def email_key(name: Column | str, domain: str = EMAIL_DOMAIN) -> Column:
 def loose_email(email: Column | str) -> Column:
     """An address without its case and padding."""
     return F.lower(F.trim(email))
-
-
-@F.arrow_udf(DOUBLE)
-def _matching_ratio(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    @lru_cache(_CACHED_PAIRS)
-    def ratio(known: str, typed: str) -> float:
-        return SequenceMatcher(a=known, b=typed, autojunk=False).ratio()
-
-    for known, typed in batches:
-        scores = np.zeros(len(known))
-        scores[known.is_valid().to_numpy(zero_copy_only=False)] = list(
-            map(ratio, known.drop_null().to_pylist(), typed.drop_null().to_pylist())
-        )
-        yield pa.array(scores)

@@ -24,12 +24,3 @@ def strict_cast(text: Column, kind: DataType) -> Column:
 def finite(number: Column) -> Column:
     """The number, or null if it overflowed to infinity."""
     return F.when(F.abs(number) < float("inf"), number)
-
-
-def computed_once(value: Column) -> Column:
-    """A costly value that later filters reuse.
-
-    Catalyst copies a projected expression into every filter term that mentions it, but it does
-    not look through a generator.
-    """
-    return F.explode_outer(F.array(value))

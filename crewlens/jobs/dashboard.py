@@ -12,6 +12,7 @@ from crewlens.operators.integration import ANALYTICS_READY_COLUMNS, integrate
 from crewlens.operators.joins import lookup
 from crewlens.operators.risk import rule_importance, with_risk
 from crewlens.sinks.releases import OutputFolder, Release
+from crewlens.sinks.views import point_views_at
 from crewlens.sources.tables import CORE_TABLES, read_tables
 
 FACT = "fact_employee"
@@ -21,11 +22,16 @@ DIMENSION_KEYS = {DEPARTMENTS: "department", HIRE_SOURCES: "hire_source"}
 
 
 def dashboard_dataset_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace all dashboard tables as one version, and return the fact with its dimensions.
 
     Risk comes from the rule, or from the model that `model_and_anomalies` left in `model_dir`.
+    With a `database`, each table is also a view there.
     """
     employees, *others = read_tables(spark, data_dir, *CORE_TABLES)
     scores, importance = None, rule_importance(employees)
@@ -49,6 +55,8 @@ def dashboard_dataset_refresh(
         for name, key in DIMENSION_KEYS.items():
             repeated = written[name].groupBy(key).count().where(F.col("count") > 1)
             require(repeated.isEmpty(), f"{name} has more than one row for a {key}")
+    if database:
+        point_views_at(release, [FACT, *written], database)
     return fact_with_dimensions(release)
 
 

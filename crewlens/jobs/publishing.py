@@ -14,6 +14,7 @@ from crewlens.runtime.scratch import materialized
 from crewlens.runtime.session import concurrently
 from crewlens.schemas import LONG, TEXT, schema_of
 from crewlens.sinks.releases import OutputFolder, Release
+from crewlens.sinks.views import point_views_at
 from crewlens.sources.tables import CORE_TABLES, read_tables
 
 _TOTALS = schema_of(report=TEXT, row_count=LONG, people=LONG, missing_people=LONG)
@@ -21,11 +22,17 @@ _PEOPLE_COLUMNS = {"total_employees", "headcount", "hires", "total_hires", "empl
 
 
 def publish_sql_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish the ten standard reports as tables and CSV, and return their checked totals."""
-    tables = read_tables(spark, data_dir, *CORE_TABLES)
-    return publish_reports(*tables, OutputFolder(spark, output_dir))
+    """Publish the ten standard reports as tables and CSV, and return their checked totals.
+
+    With a `database`, each report is also a view there.
+    """
+    output = OutputFolder(spark, output_dir)
+    totals = publish_reports(*read_tables(spark, data_dir, *CORE_TABLES), output)
+    if database:
+        point_views_at(output.latest(), (row.report for row in totals.collect()), database)
+    return totals
 
 
 def publish_reports(

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.functions.names import is_match
 from crewlens.jobs.integration import QUALITY_REPORT
 from crewlens.operators.audits import audit_spells, audit_values
 from crewlens.operators.identity import doubtful_matches, validate_identities
+from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import checkpointed
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import read_tables
 
@@ -33,16 +36,26 @@ def spell_audit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def quality_audit_trail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_number: int | None = None
 ) -> DataFrame:
-    """Record the doubtful matches before (run 1) and after (run 2) the record updates."""
+    """Add validation runs to the audit trail of doubtful matches, and return the whole trail.
+
+    A trail starts with the staff before (run 1) and after (run 2) the record updates. With a
+    `run_number`, only that run is recorded, over the staff after the updates.
+    """
     tables = read_tables(spark, data_dir, "hris", "hris_updates", "id_bridge", "ats")
     employees, updates, bridge, ats = tables
-    loaded = employees.select("employee_id")
-    with_new_hires = loaded.union(updates.select("employee_id")).distinct()
+    staff = (
+        stacked([employees.withColumn("is_loaded", F.lit(True)), updates])
+        .groupBy("employee_id")
+        .agg(F.some("is_loaded").alias("is_loaded"))
+    )
+    validated = validate_identities(staff, bridge, ats).select(*staff.columns, "name_match_score")
+    doubtful = checkpointed(validated.where(~is_match()))
+    runs = {1: doubtful.where("is_loaded"), 2: doubtful}
     output = OutputFolder(spark, output_dir)
-    for run_id, staff in enumerate((loaded, with_new_hires), start=1):
-        record_validation_run(output, run_id, validate_identities(staff, bridge, ats))
+    for run_id, flagged in (runs if run_number is None else {run_number: doubtful}).items():
+        record_validation_run(output, run_id, flagged)
     return output.read_all(AUDIT_TRAIL)
 
 
@@ -51,7 +64,7 @@ def record_validation_run(output: OutputFolder, run_id: int, validated: DataFram
 
     A run that is already in the trail is left as it is.
     """
-    flagged = doubtful_matches(validated)
+    flagged = validated.where(~is_match())
     first_run = this_run = F.lit(run_id)
     if output.releases:
         earlier = output.read_all(AUDIT_TRAIL).groupBy("employee_id")

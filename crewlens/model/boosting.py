@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.bands import attrition_label, risk_segment
@@ -16,7 +16,7 @@ from crewlens.model import shapley, splits
 from crewlens.model.features import ATTRITION_FEATURES, FeatureEncoder
 from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
-from crewlens.runtime.scratch import checkpointed, materialized
+from crewlens.runtime.scratch import checkpointed
 from crewlens.runtime.session import concurrently
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth scheduling.
@@ -115,8 +115,8 @@ def train_attrition_model(ready: DataFrame, settings: TreeSettings = STANDARD_TR
     encoder = FeatureEncoder.fit(labelled, ATTRITION_FEATURES)
     holdout = splits.stratified_holdout(labelled)
     rows = labelled.withColumn("is_train", holdout.is_train)
-    trees = _fit(encoder.with_features(rows.where("is_train")), holdout.training, settings)
-    return Training(RiskModel(encoder, trees), rows)
+    examples = _examples(encoder.with_features(rows.where("is_train")), holdout.training)
+    return Training(RiskModel(encoder, _learner(settings).fit(examples)), rows)
 
 
 def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES) -> DataFrame:
@@ -124,31 +124,37 @@ def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES
     labelled = ready.select("*", attrition_label())
     counts = splits.count_labels(labelled)
     encoded = FeatureEncoder.fit(labelled, ATTRITION_FEATURES).with_features(labelled)
-    fold = splits.stratified_fold(labelled, counts).alias("fold")
-    rows = materialized(encoded.select("employee_id", "label", fold, "features"))
+    examples = _examples(encoded, counts, splits.stratified_fold(labelled, counts).alias("fold"))
 
     def score_fold(number: int) -> DataFrame:
-        trees = _fit(rows.where(F.col("fold") != number), counts, settings)
-        return _with_score(trees, rows.where(F.col("fold") == number)).drop("features")
+        trees = _learner(settings).fit(examples.where(F.col("fold") != number))
+        predicted = trees.transform(examples.where(F.col("fold") == number))
+        return predicted.select("employee_id", "label", "fold", _risk_score())
 
     folds = [partial(score_fold, number) for number in range(1, splits.FOLDS + 1)]
-    return stacked(concurrently(ready.sparkSession, folds))
+    scores = stacked(concurrently(ready.sparkSession, folds))
+    return scores.withColumn("risk_segment", risk_segment())
 
 
-def _fit(
-    rows: DataFrame, counts: splits.LabelCounts, settings: TreeSettings
-) -> GBTClassificationModel:
+def _examples(rows: DataFrame, counts: splits.LabelCounts, *kept: Column) -> DataFrame:
+    """Stored rows of employee_id, `label`, the `kept` columns, a `vector` and a class `weight`.
+
+    Spark samples its split candidates per partition, so a fixed layout makes a fit repeatable.
+    """
     if counts.total == 0:
         raise ValueError("there are no employees to train on")
     weight = counts.balancing_weight() if counts.negatives else F.lit(1.0)
-    # Spark samples its split candidates per partition; a fixed layout makes the fit repeatable.
-    examples = checkpointed(
-        rows.select("employee_id", "label", "features")
+    return checkpointed(
+        rows.select("employee_id", "label", *kept, "features")
         .repartition(_training_tasks(rows.sparkSession, counts.total), "employee_id")
         .sortWithinPartitions("employee_id")
-        .select("label", array_to_vector("features").alias("vector"), weight.alias("weight"))
+        .withColumns({"vector": array_to_vector("features"), "weight": weight})
+        .drop("features")
     )
-    learner = GBTClassifier(
+
+
+def _learner(settings: TreeSettings) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="vector",
         weightCol="weight",
         maxIter=settings.trees,
@@ -159,7 +165,6 @@ def _fit(
         checkpointInterval=TREES_PER_CHECKPOINT,
         seed=splits.SEED,
     )
-    return learner.fit(examples)
 
 
 def _training_tasks(spark: SparkSession, rows: int) -> int:
@@ -169,5 +174,8 @@ def _training_tasks(spark: SparkSession, rows: int) -> int:
 
 def _with_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     predicted = trees.transform(rows.withColumn("vector", array_to_vector("features")))
-    score = vector_to_array(F.col("probability"))[1].alias("risk_score")
-    return predicted.select(*rows.columns, score).withColumn("risk_segment", risk_segment())
+    return predicted.select(*rows.columns, _risk_score()).withColumn("risk_segment", risk_segment())
+
+
+def _risk_score() -> Column:
+    return vector_to_array(F.col("probability"))[1].alias("risk_score")

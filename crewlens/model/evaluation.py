@@ -45,7 +45,8 @@ def precision_at_top(scored: DataFrame, percent: int = TOP_PERCENT) -> DataFrame
     hits = cutoff.leavers_above + cutoff.leavers
     if (places := k - cutoff.employees_above) < cutoff.employees:
         at_cutoff, employee_id = F.col("risk_score") == cutoff.risk_score, F.col("employee_id")
-        (last_taken,) = values_at_ranks(scored, employee_id, [(at_cutoff, places)])
+        ids = cutoff.first_id, cutoff.last_id
+        (last_taken,) = values_at_ranks(scored, employee_id, [(at_cutoff, places)], within=ids)
         hits -= scored.where(at_cutoff & (employee_id > last_taken) & (F.col("label") == 1)).count()
     return literal_table(spark, [(employees, k, hits, hits / k, cutoff.risk_score)], _PRECISION)
 
@@ -63,7 +64,10 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
 def _score_levels(scored: DataFrame) -> DataFrame:
     """The employees and leavers at each distinct score, and those above it."""
     levels = scored.groupBy("risk_score").agg(
-        F.count("*").alias("employees"), F.sum("label").alias("leavers")
+        F.count("*").alias("employees"),
+        F.sum("label").alias("leavers"),
+        F.min("employee_id").alias("first_id"),
+        F.max("employee_id").alias("last_id"),
     )
     totals = {"employees_above": F.col("employees"), "leavers_above": F.col("leavers")}
     return with_preceding_totals(levels, F.desc("risk_score"), totals)

@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.names import (
-    EMAIL_DOMAIN,
-    email_key,
-    first_token,
-    is_match,
-    match_status,
-    similarity,
-)
+from crewlens.functions.names import EMAIL_DOMAIN, email_key, first_token, is_match, match_status
+from crewlens.functions.reuse import computed_once
+from crewlens.functions.similarity import similarity
 from crewlens.operators.components import connected_components
 from crewlens.operators.joins import lookup
 
@@ -39,18 +34,16 @@ def with_hiring_record(
 def with_name_score(links: DataFrame) -> DataFrame:
     """Add `name_match_score`: how alike the first names on record and from recruiting are."""
     tokens = {"_known": first_token("true_name"), "_typed": first_token("candidate_name")}
-    score = similarity(F.col("_known"), F.col("_typed"))
+    score = computed_once(similarity("_known", "_typed"))
     return links.withColumns(tokens).withColumn("name_match_score", score).drop(*tokens)
 
 
 def validate_identities(employees: DataFrame, bridge: DataFrame, ats: DataFrame) -> DataFrame:
-    """One row per employee with both names and their score, which is 0 for a missing link."""
-    links = with_name_score(link_candidates(bridge, ats))
-    return (
-        employees.select("employee_id")
-        .join(links.select(*QUALITY_REPORT_COLUMNS, "has_candidate"), "employee_id", "left")
-        .fillna({"name_match_score": 0.0, "has_candidate": False})
-    )
+    """Every employee row with both names and their score, which is 0 for a missing link."""
+    scored = with_name_score(link_candidates(bridge, ats))
+    links = scored.select(*QUALITY_REPORT_COLUMNS, "has_candidate")
+    unlinked = {"name_match_score": 0.0, "has_candidate": False}
+    return employees.join(links, "employee_id", "left").fillna(unlinked)
 
 
 def doubtful_matches(validated: DataFrame) -> DataFrame:
@@ -79,12 +72,13 @@ def resolve_nicknames(
     )
     known, typed = first_token("true_name"), first_token("candidate_name").alias("typed")
     names = link_candidates(bridge, ats, "inner").select("employee_id", known.alias("known"), typed)
+    may_improve = F.col("known") != F.col("typed")
     best = (
         lookup(names, spellings.dropna().distinct(), "typed")
         .select(
             "employee_id",
-            similarity(F.col("known"), F.col("typed")).alias("as_typed"),
-            similarity(F.col("known"), F.col("spelled_out")).alias("as_spelled_out"),
+            similarity("known", "typed").alias("as_typed"),
+            F.when(may_improve, similarity("known", "spelled_out")).alias("as_spelled_out"),
         )
         .groupBy("employee_id")
         .agg(

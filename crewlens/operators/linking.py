@@ -9,7 +9,9 @@ both lengths together, so the rarest common letter cannot come late in either na
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.names import MATCH_THRESHOLD, first_token, is_match, last_token, similarity
+from crewlens.functions.names import MATCH_THRESHOLD, first_token, is_match, last_token
+from crewlens.functions.reuse import computed_once
+from crewlens.functions.similarity import similarity
 from crewlens.operators.joins import lookup
 from crewlens.runtime.scratch import materialized
 
@@ -41,7 +43,7 @@ def suggest_links(
     )
     best = (
         _plausible_pairs(_with_tiles(names, names_per_tile))
-        .withColumn("name_match_score", similarity(F.col("given"), F.col("typed")))
+        .withColumn("name_match_score", computed_once(similarity("given", "typed")))
         .where(is_match())
         .groupBy(_full_name())
         .agg(

@@ -45,15 +45,18 @@ def with_preceding_totals(
 
 
 def values_at_ranks(
-    rows: DataFrame, value: Column, targets: Sequence[tuple[Column, int]]
+    rows: DataFrame,
+    value: Column,
+    targets: Sequence[tuple[Column, int]],
+    within: tuple[int, int] = (-(2**63), 2**63 - 1),
 ) -> list[int]:
     """For each (condition, rank), the rank-th smallest bigint `value` among the matching rows.
 
     Ranks count from 1 and must not exceed the matching rows. Each pass narrows every search to one
     of about a thousand histogram buckets, so a trillion evenly spread values take five scans and
-    no rows are shuffled.
+    no rows are shuffled. Knowing bounds that all values lie `within` saves a pass or two.
     """
-    searches = [_Search(condition, rank) for condition, rank in targets]
+    searches = [_Search(condition, rank, *within) for condition, rank in targets]
     while unsettled := [search for search in searches if search.low < search.high]:
         buckets = F.array(*(search.bucket(value) for search in unsettled))
         counted = (
@@ -80,8 +83,8 @@ class _Search:
 
     condition: Column
     rank: int
-    low: int = -(2**63)
-    high: int = 2**63 - 1
+    low: int
+    high: int
 
     def bucket(self, value: Column) -> Column:
         shift = max(0, (self.high - self.low).bit_length() - HISTOGRAM_BITS)

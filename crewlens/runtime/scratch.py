@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="crewlens-")
+        root = _temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -31,13 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as this Spark application."""
-    folder = files.child(checkpoint_root(spark), f"crewlens-{uuid4().hex}")
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return _temporary_folder(spark, checkpoint_root(spark))
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
-    """Compute a table once, keeping its partitions and their order. Suits aggregates."""
+    """Compute a table once, keeping its partitions and their order. Suits narrow rows."""
     checkpoint_root(table.sparkSession)
     return table.checkpoint()
 
@@ -61,3 +59,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = files.child(parent, f"crewlens-{uuid4().hex}")
+    files.create_temporary_folder(spark, folder)
+    return folder

@@ -5,20 +5,30 @@ Records about people must be set aside instead, so lines are split and checked w
 expressions. Nothing here shuffles or leaves the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewlens.functions.parsing import computed_once, strict_cast
-from crewlens.schemas import EXPORT_LINES, EXPORT_RECORDS, TEXT
+from crewlens.functions.parsing import strict_cast
+from crewlens.functions.reuse import computed_once
+from crewlens.schemas import DATE, DOUBLE, EXPORT_LINES, EXPORT_RECORDS, INT, LONG, TEXT
 
 HEADER_LINE = 1
 
 # One field and its closing comma; commas between a pair of quotes belong to the field.
 _FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 
+# Fields that are valid at a glance. A line of only these is spared the field-by-field check.
+_PLAIN_FIELDS = {
+    TEXT: '(?:"[^"]*+"|[^,"]*+)',
+    INT: "[0-9]{0,9}+",
+    LONG: "[0-9]{0,18}+",
+    DOUBLE: r"(?:[0-9]{1,18}+(?:\.[0-9]++)?)?",
+    DATE: "(?:[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]))?",
+}
+
 
 def is_data_line() -> Column:
     """Whether a line is neither its file's header nor empty."""
@@ -33,10 +43,8 @@ def check_lines(lines: DataFrame, exports: Sequence[str] = tuple(EXPORT_RECORDS)
     for which `bad_column` names the leftmost invalid number or date.
     """
     export, line, fields = F.col("export_name"), F.col("line"), F.col("fields")
-    width = F.coalesce(*(F.when(export == name, len(EXPORT_RECORDS[name])) for name in exports))
-    invalid_column = F.coalesce(
-        *(F.when(export == name, _first_invalid(fields, EXPORT_RECORDS[name])) for name in exports)
-    )
+    width = _by_export(exports, len)
+    invalid_column = _by_export(exports, lambda r: F.when(~_is_plain(r), _first_invalid(fields, r)))
     broken = F.when(fields.isNull() | (F.size(fields) != width), "bad_shape").when(
         F.get(fields, 0).isNull(), "missing_id"
     )
@@ -62,12 +70,23 @@ def typed_rows(lines: DataFrame, export: str) -> DataFrame:
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with their reason."""
     return (
-        check_lines(lines)
+        check_lines(lines.where(~_by_export(EXPORT_RECORDS, _is_plain)))
         .where(F.col("reason").isNotNull())
         .select(*EXPORT_LINES.names, "reason", "bad_column")
     )
 
 
+def _by_export(exports: Iterable[str], rule: Callable[[StructType], Column | int]) -> Column:
+    """A rule applied to each line with the record layout of its own export."""
+    export = F.col("export_name")
+    return F.coalesce(*(F.when(export == name, rule(EXPORT_RECORDS[name])) for name in exports))
+
+
+def _is_plain(record: StructType) -> Column:
+    fields = ",".join(_PLAIN_FIELDS[column.dataType] for column in record)
+    return F.col("line").rlike(rf"\A(?!,){fields}\z")
+
+
 def _split_fields(line: Column) -> Column:
     """A line's values, with null for an empty field; null altogether if a quote stays open."""
     quotes_pair_up = F.regexp_count(line, F.lit('"')) % 2 == 0

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from crewlens.functions.parsing import computed_once, finite, strict_cast
+from crewlens.functions.parsing import finite, strict_cast
+from crewlens.functions.reuse import computed_once
 from crewlens.schemas import API_PAYLOADS, DATE, DOUBLE, ENDPOINT_RECORDS, TEXT, schema_of
 
 HTTP_OK = 200

@@ -1,12 +1,15 @@
 """The shared column expressions, at their edges."""
 
 from datetime import date
+from difflib import SequenceMatcher
 from fractions import Fraction
 from itertools import product
+from random import Random
 
 from pyspark.sql import functions as F
 
 from crewlens.functions import bands, dates, names, rounding, rules
+from crewlens.functions.similarity import similarity
 from tests.support import assert_rows, instant, rows_of, table
 
 
@@ -84,11 +87,23 @@ def test_similarity_counts_code_points_and_depends_on_order(spark):
         ("ann", None): 0.0,
         (None, None): 0.0,
     }
-    score = names.similarity(F.col("known"), F.col("typed"))
+    score = similarity("known", "typed")
     found = evaluate(spark, "known string, typed string", list(expected), score)
     assert [value for (value,) in found] == list(expected.values())
 
 
+def test_similarity_equals_the_standard_librarys_on_random_words(spark):
+    random = Random(1)
+
+    def word(letters, longest):
+        return "".join(random.choices(letters, k=random.randint(0, longest)))
+
+    kinds = [("ab", 8), ("abc", 14), ("aéж𠮷e", 9)] * 2000 + [("abcdefghij", 2000)]
+    pairs = [(word(*kind), word(*kind)) for kind in kinds]
+    found = evaluate(spark, "known string, typed string", pairs, similarity("known", "typed"))
+    assert found == [(SequenceMatcher(None, *pair, autojunk=False).ratio(),) for pair in pairs]
+
+
 def test_email_keys_keep_only_ascii_letters_of_the_outer_words(spark):
     expected = {
         " Dr. Ana  María O'Neil-Díaz ": "dr.oneildaz@corp.example",

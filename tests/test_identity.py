@@ -107,3 +107,11 @@ def test_a_repeated_run_leaves_the_audit_trail_alone(spark, output_dir):
         quality.record_validation_run(OutputFolder(spark, output_dir), run_id, validated)
     trail = OutputFolder(spark, output_dir).read_all(quality.AUDIT_TRAIL)
     assert_rows(trail, [(1, 2, 4 / 9, 1), (2, 2, 4 / 9, 1), (2, 4, 0.0, 2)])
+
+
+def test_a_later_run_can_be_added_to_the_audit_trail(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, hris=[(1,)], hris_updates=[{"employee_id": 2}])
+    quality.quality_audit_trail(spark, data_dir, output_dir)
+    trail = quality.quality_audit_trail(spark, data_dir, output_dir, run_number=3)
+    expected = [(1, 1, 1), (2, 1, 1), (2, 2, 2), (3, 1, 1), (3, 2, 2)]
+    assert_rows(trail.drop("name_match_score"), expected)

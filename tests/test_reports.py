@@ -134,3 +134,12 @@ def test_a_dimension_with_repeated_keys_is_not_published(spark, odd_data, output
     with pytest.raises(CheckFailed, match=dashboard.HIRE_SOURCES):
         dashboard.dashboard_dataset_refresh(spark, odd_data, output_dir)
     assert not OutputFolder(spark, output_dir).releases
+
+
+def test_views_move_on_to_each_new_release(spark, odd_data, small_data, tmp_path):
+    for data_dir in (odd_data, small_data):
+        dashboard.dashboard_dataset_refresh(spark, data_dir, str(tmp_path / "a"), database="people")
+    publishing.publish_sql_reports(spark, small_data, str(tmp_path / "b"), database="people")
+    employees = len(read_rows(small_data, "hris"))
+    assert spark.table(f"people.{dashboard.FACT}").count() == employees
+    assert spark.table("people.turnover_overall").first().total_employees == employees

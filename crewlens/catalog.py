@@ -81,6 +81,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         identity.match_pass_rate,
         identity.nickname_resolved_match,
         identity.missing_link_suggestions,
+        identity.duplicate_candidates,
         identity.email_key_check,
         identity.key_audit,
         identity.identity_clusters,

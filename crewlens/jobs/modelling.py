@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 MODEL = "model"
 SCORED = "attrition_scored"
+METRICS = "metrics"
 IMPORTANCE = "feature_importance"
 FLAGS = "anomaly_flags"
 ALERTS = "alerts"
@@ -59,14 +60,9 @@ def publish_model(ready: DataFrame, output: OutputFolder, settings: TreeSettings
         scored = release.write(SCORED, training.model.score(training.rows))
         require_same_employees(scored, ready)
         departments = assess_departments(scored)
-        release.write_all(
-            {
-                "metrics": holdout_metrics(scored),
-                IMPORTANCE: training.model.importance(training.holdout),
-                FLAGS: anomaly_flags(departments),
-                ALERTS: alerts_for(departments),
-            }
-        )
+        release.write_all({METRICS: holdout_metrics(scored), ALERTS: alerts_for(departments)})
+        release.write_with_csv(IMPORTANCE, training.model.importance(training.holdout))
+        release.write_with_csv(FLAGS, anomaly_flags(departments))
     return scored
 
 
@@ -77,7 +73,7 @@ def announce_model(
 
     The scores are already published, so trouble with alerts is reported and fails nothing.
     """
-    log_metrics(history, run_id, output.read("metrics"))
+    log_metrics(history, run_id, output.read(METRICS))
     try:
         post_alerts(history.subfolder(OUTBOX), output.read(ALERTS), notify)
     except Exception:

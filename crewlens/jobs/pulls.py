@@ -14,16 +14,14 @@ from crewlens.functions.dates import utc_date
 from crewlens.operators.latest import latest_per_key
 from crewlens.operators.tickets import summarize_requesters
 from crewlens.runtime.frames import stacked
-from crewlens.runtime.scratch import checkpointed
 from crewlens.schemas import ENDPOINT_RECORDS
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.payloads import (
     PULL_ORDER,
-    check_payloads,
+    check_and_store,
     endpoint_records,
     is_rejected,
     rejected_payloads,
-    without_accepted_bodies,
 )
 from crewlens.sources.tables import read_table
 
@@ -50,8 +48,8 @@ def stage_pulls(payloads: DataFrame, output: OutputFolder) -> DataFrame:
     `ticket_summary` of each date's cases, the `quarantine` of rejected payloads, and
     `miscounted_payloads` for those whose declared total is wrong.
     """
-    checked = check_payloads(payloads.where(F.col("endpoint").isin(*ENDPOINT_RECORDS)))
-    verdicts = checkpointed(without_accepted_bodies(checked).drop("records"))
+    checked = check_and_store(payloads.where(F.col("endpoint").isin(*ENDPOINT_RECORDS)))
+    verdicts = checked.drop("records")
     tables = {
         **{endpoint: endpoint_records(checked, endpoint) for endpoint in ENDPOINT_RECORDS},
         "quarantine": rejected_payloads(verdicts),

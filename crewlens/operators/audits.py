@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.bands import has_left
 from crewlens.operators.identity import link_candidates
-from crewlens.operators.joins import lookup
+from crewlens.operators.joins import lookup_by_split
 from crewlens.runtime.frames import stacked
 
 # What each checked column may hold, by source table.
@@ -116,11 +116,10 @@ def _candidate_issues(bridge: DataFrame, ats: DataFrame) -> DataFrame:
 
 
 def _ticket_issues(bridge: DataFrame, cases: DataFrame) -> DataFrame:
-    tickets, addresses = cases.select("case_id", "email").distinct(), bridge.select("email")
-    unknown = lookup(
-        tickets, addresses.distinct(), "email", "left_anti", spread_by="case_id", keys_like=cases
-    )
-    return _issues(unknown, {"case_unknown_email": F.lit(True)}, "case_id")
+    addresses = bridge.select("email").distinct()
+    unknown = lookup_by_split(cases.select("case_id", "email"), addresses, "email", "left_anti")
+    tickets = unknown.select("case_id").distinct()
+    return _issues(tickets, {"case_unknown_email": F.lit(True)}, "case_id")
 
 
 def _careers(spells: DataFrame) -> DataFrame:

@@ -22,11 +22,9 @@ def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Labeling Algorithms for Connected Components"), so chains halve and no task needs a whole
     component. Each pass is written to shared storage.
     """
-    edges = materialized(_oriented(links))
-    if not _is_star_forest(edges):
-        edges = materialized(_collapse_neighbourhoods(edges, edges_per_chunk))
-        while not _is_star_forest(edges):
-            edges = materialized(_hook_and_shortcut(edges))
+    edges = materialized(_collapse_neighbourhoods(_oriented(links), edges_per_chunk))
+    while not _is_star_forest(edges):
+        edges = materialized(_hook_and_shortcut(edges))
     return edges.toDF("node", "root")
 
 

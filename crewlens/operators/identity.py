@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.names import EMAIL_DOMAIN, email_key, first_token, is_match, match_status
+from crewlens.functions.names import (
+    EMAIL_DOMAIN,
+    email_key,
+    first_token,
+    is_match,
+    last_token,
+    match_status,
+)
 from crewlens.functions.reuse import computed_once
 from crewlens.functions.similarity import similarity
 from crewlens.operators.components import connected_components
 from crewlens.operators.joins import lookup
+from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import materialized
 
 QUALITY_REPORT_COLUMNS = ("employee_id", "true_name", "candidate_name", "name_match_score")
 
@@ -102,10 +111,24 @@ def check_email_keys(bridge: DataFrame, domain: str = EMAIL_DOMAIN) -> DataFrame
     )
 
 
+def repeated_hires(ats: DataFrame) -> DataFrame:
+    """Hiring records that share first name, last name, hire date, department and role.
+
+    Each comes with the smallest candidate_id of its group and the group's number of `records`.
+    """
+    given, surname = first_token("candidate_name"), last_token("candidate_name")
+    hire = F.struct(given, surname, "hire_date", "department", "role_hired_for")
+    keyed = ats.where(given.isNotNull() & F.col("hire_date").isNotNull()).select(
+        "candidate_id", F.to_json(hire).alias("hire")
+    )
+    groups = _sharing(materialized(keyed), "hire", "candidate_id")
+    return groups.toDF("candidate_id", "first_candidate_id", "records")
+
+
 def cluster_identities(bridge: DataFrame) -> DataFrame:
     """Each crosswalk row's cluster: all rows tied to it by chains of shared ids or emails."""
-    links = _links_by(bridge, "candidate_id").union(_links_by(bridge, "email"))
-    members = connected_components(links).toDF("employee_id", "cluster_id")
+    links = stacked(_sharing(bridge, key, "employee_id") for key in ("candidate_id", "email"))
+    members = connected_components(links.drop("holders")).toDF("employee_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = lookup(members, sizes, "cluster_id").unionByName(
         sizes.withColumn("employee_id", F.col("cluster_id"))
@@ -117,12 +140,13 @@ def cluster_identities(bridge: DataFrame) -> DataFrame:
     )
 
 
-def _links_by(bridge: DataFrame, key: str) -> DataFrame:
+def _sharing(rows: DataFrame, key: str, id_column: str) -> DataFrame:
     """Link every holder of a shared key to its first holder: n links instead of all pairs."""
     shared = (
-        bridge.where(F.col(key).isNotNull())
+        rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min("employee_id").alias("first_holder"), F.count("*").alias("holders"))
+        .agg(F.min(id_column).alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return lookup(bridge, shared, key, "inner").select("employee_id", "first_holder")
+    linked = lookup(rows, shared, key, "inner", spread_by=id_column)
+    return linked.select(id_column, "first_holder", "holders")

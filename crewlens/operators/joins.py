@@ -1,11 +1,15 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot from about 2,000 rows. The sample only steers partitioning, never results.
+from crewlens.runtime.sizes import fits_broadcast, fits_hash_tables, shuffle_partitions
+
+# A key is hot if it has some 2,000 rows and would fill half a partition by itself. The sample that
+# finds such keys only steers partitioning, never results.
 KEY_SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
+MIN_PARTITION_SHARE = 0.5
 MAX_HOT_KEYS = 500
 MIN_SALTS = 64
 
@@ -16,39 +20,48 @@ def lookup(
     key: str,
     how: str = "left",
     *,
-    spread_by: str = "employee_id",
+    spread_by: Column | str = "employee_id",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key (null too) may be hot, to a `table` with few rows per key.
 
-    A table within the session's broadcast limit is left to Spark to broadcast. Beyond it, the rows
-    of the hottest keys are salted by `spread_by`, and only those keys' table rows are replicated.
-    Adaptive execution cannot do this alone, since it splits no join that is fed by an aggregate.
+    A table within the session's broadcast limit is broadcast. Beyond it, the rows of the hottest
+    keys are salted by `spread_by`, and only those keys' table rows are replicated. Adaptive
+    execution cannot do this alone, since it splits no join that is fed by an aggregate. Sorting
+    is skipped where the table's partitions fit in memory.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `keys_like` names a table that is cheaper
     to scan than `rows` and has the same hot keys.
     """
-    hot = [] if fits_broadcast(table) else hot_keys(rows if keys_like is None else keys_like, key)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    strategy = "shuffle_hash" if fits_hash_tables(table) else "merge"
+    hot = hot_keys(rows if keys_like is None else keys_like, key)
     if not hot:
-        return rows.join(table, key, how)
+        return rows.join(table.hint(strategy), key, how)
 
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(MIN_SALTS, shuffle_partitions(rows))
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     replicated = table.where(F.col(key).isNotNull()).withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", one_salt).join(replicated, [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", one_salt)
+    return salted.join(replicated.hint(strategy), [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, as far as they are frequent enough to matter."""
-    counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"), key)
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+def lookup_by_split(scanned: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """`lookup` for rows straight from files, where a hot key may be copies of a single row.
 
+    No column tells copies apart, so the salt is their input split, which a retried task shares.
+    """
+    return lookup(scanned, table, key, how, spread_by=F.spark_partition_id())
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark estimates the table within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of a column, as far as they are frequent enough to matter."""
+    counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).rollup(key).count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"), key)
+    # The rollup's grand total sorts first.
+    (_, total), *hottest = frequent.take(MAX_HOT_KEYS + 1) or [(None, 0)]
+    enough = MIN_PARTITION_SHARE * total / shuffle_partitions(rows)
+    return [value for value, count in hottest if count >= enough]

@@ -14,6 +14,7 @@ from crewlens.functions.reuse import computed_once
 from crewlens.functions.similarity import similarity
 from crewlens.operators.joins import lookup
 from crewlens.runtime.scratch import materialized
+from crewlens.runtime.sizes import shuffle_partitions
 
 # A common surname is cut into tiles of about this many distinct first names from each side.
 NAMES_PER_TILE = 1000
@@ -91,7 +92,7 @@ def _plausible_pairs(names: DataFrame) -> DataFrame:
     """Each pair of an employee's and a candidate's name that could match, exactly once."""
     block = ["surname", "employee_tile", "candidate_tile", "letter"]
     # The pairing is heavy on CPU rather than bytes, so its partitions must not be coalesced.
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(names)
     employees = _signatures(names.where(~F.col("is_candidate")), "employee", "candidate")
     candidates = _signatures(names.where(F.col("is_candidate")), "candidate", "employee")
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.dates import month_number, month_start, utc_date
 from crewlens.operators.governance import MIN_GROUP_SIZE
-from crewlens.operators.joins import lookup
+from crewlens.operators.joins import lookup, lookup_by_split
 from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import materialized
 
 # The worker types that do not count towards headcount.
 NON_STAFF = ("Contractor", "Intern")
@@ -194,13 +195,12 @@ def tickets_before_separation(spells: DataFrame, bridge: DataFrame, cases: DataF
     """
     ended = spells.where(F.col("end_date").isNotNull())
     addresses = bridge.select("employee_id", "email")
-    separations = lookup(ended, addresses, "employee_id", spread_by="spell_id").select(
-        "email", F.unix_date("end_date").alias("day"), "separation_type", F.lit(1).alias("spells")
-    )
-    opened_day = F.unix_date(utc_date("opened_at")).alias("day")
-    tickets = _distinct_tickets(cases.dropna(subset="email"), "email", opened_day).select(
-        "email", "day", F.lit(1).alias("tickets")
+    separations = materialized(
+        lookup(ended, addresses, "employee_id", spread_by="spell_id")
+        .select("email", F.unix_date("end_date").alias("day"), "separation_type")
+        .withColumn("spells", F.lit(1))
     )
+    tickets = _tickets_near(separations, cases).withColumn("tickets", F.lit(1))
     timeline, span = Window.partitionBy("email").orderBy("day"), WARNING_SPAN_DAYS
     spans = {"last": (1 - span, 0), "prior": (1 - 2 * span, -span)}
     count, last, prior = F.col("spells"), F.col("last"), F.col("prior")
@@ -225,6 +225,21 @@ def tickets_before_separation(spells: DataFrame, bridge: DataFrame, cases: DataF
     )
 
 
+def _tickets_near(separations: DataFrame, cases: DataFrame) -> DataFrame:
+    """The `email` and `day` of each distinct ticket that a separation's spans could hold."""
+    reach = separations.groupBy("email").agg(
+        (F.min("day") - 2 * WARNING_SPAN_DAYS).alias("since"), F.max("day").alias("until")
+    )
+    dated = cases.select("case_id", "email", F.unix_date(utc_date("opened_at")).alias("day"))
+    return (
+        lookup_by_split(dated, reach, "email", "inner")
+        .where(F.col("day").between(F.col("since"), F.col("until")))
+        .select(*dated.columns)
+        .distinct()
+        .drop("case_id")
+    )
+
+
 def _every_month(changes: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
     """Monthly changes with the resulting `headcount`, repeated as `each_month` until the next."""
     last_month = month_number(F.lit(as_of))

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, for histories too large to shuffle for one figure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import utc_date
@@ -60,8 +60,13 @@ def frequent_requesters(
     email = F.col("email")
     addressed = cases.where(email.isNotNull())
     suspects = addressed.freqItems(["email"], share / 2).first()[0]
-    total = addressed.select(F.count("*")).scalar()
-    tickets = cases.where(email.isin(suspects)).groupBy(email).agg(F.count("*").alias("tickets"))
-    holders = bridge.where(email.isin(suspects)).groupBy(email).agg(F.count("*").alias("holders"))
-    frequent = tickets.where(F.col("tickets") / total >= share)
-    return frequent.join(holders, "email", "left").fillna(0, ["holders"])
+    is_suspect = email.isin(suspects)
+    # All other addresses are counted as one, to give the total.
+    frequent = (
+        addressed.groupBy(F.when(is_suspect, email).alias("email"))
+        .agg(F.count("*").alias("tickets"))
+        .withColumn("total", F.sum("tickets").over(Window.partitionBy()))
+        .where(email.isNotNull() & (F.col("tickets") / F.col("total") >= share))
+    )
+    holders = bridge.where(is_suspect).groupBy(email).agg(F.count("*").alias("holders"))
+    return frequent.drop("total").join(holders, "email", "left").fillna(0, ["holders"])

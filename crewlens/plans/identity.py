@@ -26,6 +26,11 @@ def missing_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_links(*read_tables(spark, data_dir, "id_bridge", "ats"))
 
 
+def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires that seem to be recorded under several ids, which inflates the hiring figures."""
+    return identity.repeated_hires(read_table(spark, data_dir, "ats"))
+
+
 def email_key_check(spark: SparkSession, data_dir: str, domain: str = EMAIL_DOMAIN) -> DataFrame:
     """The standard address derived from each name, checked against the stored one."""
     return identity.check_email_keys(read_table(spark, data_dir, "id_bridge"), domain)

@@ -69,3 +69,12 @@ reached(employee_id, other) AS (
     SELECT r.employee_id, l.other FROM reached r JOIN links l ON l.employee_id = r.other)
 SELECT employee_id, min(other) AS cluster_id, count(*) AS cluster_size
 FROM reached GROUP BY employee_id"""
+
+DUPLICATE_CANDIDATES = f"""
+SELECT candidate_id, min(candidate_id) OVER hire AS first_candidate_id,
+       count(*) OVER hire AS records
+FROM (SELECT *, {token("candidate_name", 1)} AS given, {token("candidate_name", -1)} AS surname
+      FROM ats)
+WHERE given IS NOT NULL AND hire_date IS NOT NULL
+WINDOW hire AS (PARTITION BY given, surname, hire_date, department, role_hired_for)
+QUALIFY records > 1"""

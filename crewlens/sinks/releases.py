@@ -50,9 +50,8 @@ class OutputFolder:
         self.root = str(root) if root else scratch_dir(spark)
         self.schemas: dict[str, StructType] = {}
         markers = files.list_names(spark, files.child(self.root, MARKER_FOLDER))
-        self.releases = sorted(
-            (Release.from_marker(self, marker) for marker in markers), key=lambda r: r.number
-        )
+        releases = (Release.from_marker(self, name) for name in markers if name.startswith("v"))
+        self.releases = sorted(releases, key=lambda release: release.number)
 
     def subfolder(self, *names: str) -> OutputFolder:
         """An output folder inside this one, with releases of its own."""

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField
 
 from crewlens.functions.parsing import finite, strict_cast
 from crewlens.functions.reuse import computed_once
+from crewlens.runtime.scratch import materialized
+from crewlens.runtime.sizes import over_all_cores
 from crewlens.schemas import API_PAYLOADS, DATE, DOUBLE, ENDPOINT_RECORDS, TEXT, schema_of
 
 HTTP_OK = 200
@@ -45,7 +47,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     has_total = records.isNotNull() & (F.schema_of_variant(total) == "BIGINT")
     declared, received = F.col("declared_records"), F.col("received_records")
     return (
-        payloads.withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        over_all_cores(payloads, "payload_id")
+        .withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
         .select(
             *payloads.columns,
             records.alias("records"),
@@ -68,9 +71,10 @@ def is_rejected() -> Column:
     return F.col("received_records").isNull()
 
 
-def without_accepted_bodies(checked: DataFrame) -> DataFrame:
-    """Checked payloads that keep their body only where the quarantine needs it."""
-    return checked.withColumn("body", F.when(is_rejected(), F.col("body")))
+def check_and_store(payloads: DataFrame) -> DataFrame:
+    """`check_payloads`, computed once for several readers. Only rejected bodies are kept."""
+    body = F.when(is_rejected(), F.col("body"))
+    return materialized(check_payloads(payloads).withColumn("body", body))
 
 
 def rejected_payloads(checked: DataFrame) -> DataFrame:

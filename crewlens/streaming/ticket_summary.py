@@ -11,10 +11,9 @@ from crewlens.sinks.releases import OutputFolder, Release
 from crewlens.sinks.upserts import KeyedTable
 from crewlens.sources.payloads import (
     PULL_ORDER,
-    check_payloads,
+    check_and_store,
     endpoint_records,
     rejected_payloads,
-    without_accepted_bodies,
 )
 from crewlens.sources.tables import stream_table
 from crewlens.streaming.runner import FILES_PER_BATCH, drain
@@ -35,8 +34,7 @@ def stream_payload_ticket_summary(
     """
     output = OutputFolder(spark, output_dir)
     payloads = stream_table(spark, data_dir, "api_payloads", files_per_batch)
-    checked = check_payloads(payloads.where(F.col("endpoint") == "cases"))
-    drain(without_accepted_bodies(checked), output, _apply_payloads)
+    drain(payloads.where(F.col("endpoint") == "cases"), output, _apply_payloads)
     mean_days = F.try_divide("resolve_days", "resolved_tickets").alias("avg_resolve_days")
     totals = stored_totals(output).read().where(F.col("ticket_rows") > 0)
     return totals.select("email", "ticket_count", "escalated_count", mean_days)
@@ -54,7 +52,7 @@ def stored_totals(output: OutputFolder) -> KeyedTable:
 
 def _apply_payloads(batch: DataFrame, release: Release) -> None:
     cases, totals = stored_cases(release.folder), stored_totals(release.folder)
-    checked = materialized(batch)
+    checked = check_and_store(batch)
     release.write(QUARANTINE, rejected_payloads(checked))
     records = endpoint_records(checked, "cases").dropna(subset="case_id")
     current = materialized(latest_per_key(records, ["case_id"], PULL_ORDER))

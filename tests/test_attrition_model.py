@@ -113,7 +113,7 @@ def test_the_separate_jobs_train_the_same_model(spark, small_data, published):
     importance = modelling.shap_feature_importance(spark, small_data, settings=FEW_TREES)
     assert_rows(importance, published.read(modelling.IMPORTANCE).collect())
     again = modelling.attrition_model_metrics(spark, small_data, published.root, "first", FEW_TREES)
-    assert_rows(again, published.read("metrics").collect())
+    assert_rows(again, published.read(modelling.METRICS).collect())
     assert modelling.read_model_log(published).count() == 1
 
 
@@ -170,7 +170,7 @@ def test_the_full_model_finds_the_leavers_and_their_reasons(spark, medium_data,
     output = OutputFolder(spark, output_dir)
     assert modelling.published_model(output).trees.getNumTrees == 300
     assert 0.85 <= pairwise_auc(row for row in rows if not row.is_train) <= 0.98
-    assert output.read("metrics").first().precision_at_k >= 0.65
+    assert output.read(modelling.METRICS).first().precision_at_k >= 0.65
     rank = dict(output.read(modelling.IMPORTANCE).select("feature", "importance_rank").collect())
     causes = ("job_satisfaction", "engagement_score", "tenure_years", "over_time")
     noise = ("time_to_hire_days", "name_match_score", "match_status")

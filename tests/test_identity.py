@@ -1,5 +1,6 @@
 """Linking and clustering against brute force, and publishing the integrated table."""
 
+from datetime import date
 from difflib import SequenceMatcher
 from itertools import pairwise
 from random import Random
@@ -9,7 +10,7 @@ import pytest
 from crewlens.errors import CheckFailed
 from crewlens.jobs import integration, quality
 from crewlens.operators.components import connected_components
-from crewlens.operators.identity import cluster_identities, validate_identities
+from crewlens.operators.identity import cluster_identities, repeated_hires, validate_identities
 from crewlens.operators.linking import suggest_links
 from crewlens.sinks.releases import OutputFolder
 from tests.support import assert_rows, table, write_tables
@@ -46,6 +47,14 @@ def test_rows_pasted_one_off_form_one_cluster(spark):
     assert_rows(cluster_identities(bridge), expected)
 
 
+def test_a_hire_recorded_twice_is_found_despite_case_and_middle_names(spark):
+    day = date(2025, 3, 1)
+    hires = [("Ann Lee", day), ("ANN B. lee", day), ("Ann Lee", date(2025, 3, 2)), ("Al Lee", day)]
+    unusable = [("Bo Ray", None), (" ", day)] * 2
+    rows = [(key, name, *[None] * 4, hired) for key, (name, hired) in enumerate(hires + unusable)]
+    assert_rows(repeated_hires(table(spark, "ats", rows)), [(0, 0, 2), (1, 0, 2)])
+
+
 def test_link_suggestions_equal_comparing_all_pairs(spark):
     random = Random(3)
 

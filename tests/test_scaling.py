@@ -41,6 +41,22 @@ def test_a_salted_lookup_equals_the_plain_join(without_broadcasts, skewed, dimen
     assert_rows(joins.lookup(skewed, dimension, "key", how), expected)
 
 
+def test_only_keys_that_would_crowd_a_partition_are_hot(spark, skewed):
+    assert set(joins.hot_keys(skewed, "key")) == {7, None}
+    assert joins.hot_keys(skewed.where("key = 7"), "key") == [7]
+    assert joins.hot_keys(spark.range(10**6).selectExpr("id % 100 AS key"), "key") == []
+
+
+def test_copies_of_one_row_are_spread_by_their_split(
+    spark, without_broadcasts, configure, dimension
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = spark.range(0, 60_000, numPartitions=40).select(F.lit(7).alias("key"))
+    tasks = joins.lookup_by_split(copies, dimension, "key", "inner").groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 30_000
+
+
 def test_no_task_of_a_lookup_gets_a_whole_hot_key(without_broadcasts, configure, skewed, dimension):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     tasks = joins.lookup(skewed, dimension, "key").groupBy(F.spark_partition_id())
@@ -60,6 +76,7 @@ def test_no_task_of_a_lookup_gets_a_whole_hot_key(without_broadcasts, configure,
         "cases_before_separation",
         "department_monthly_signals",
         "feature_matrix",
+        "pulled_employee_records",
         "stream_department_alerts",
     ],
 )
@@ -68,6 +85,8 @@ def test_results_hold_on_the_path_for_large_tables(
 ):
     monkeypatch.setattr(joins, "KEY_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
+    monkeypatch.setattr(joins, "MIN_PARTITION_SHARE", 0)
+    monkeypatch.setattr("crewlens.runtime.sizes.MIN_TASK_BYTES", 1)
     monkeypatch.setattr("crewlens.model.features.MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[name](spark, odd_data), odd_data, STATEMENTS[name])
 

@@ -41,6 +41,7 @@ STATEMENTS = {
     "match_pass_rate": identity_sql.MATCH_PASS_RATE,
     "nickname_resolved_match": identity_sql.NICKNAME_RESOLVED_MATCH,
     "missing_link_suggestions": identity_sql.MISSING_LINK_SUGGESTIONS,
+    "duplicate_candidates": identity_sql.DUPLICATE_CANDIDATES,
     "email_key_check": identity_sql.EMAIL_KEY_CHECK,
     "key_audit": identity_sql.KEY_AUDIT,
     "identity_clusters": identity_sql.IDENTITY_CLUSTERS,

@@ -14,6 +14,7 @@ from crewlens.jobs import (
     merge,
     modelling,
     nightly,
+    onboarding,
     publishing,
     pulls,
     quality,
@@ -43,7 +44,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         dashboard.dashboard_dataset_refresh,
     ),
     "Loading and exporting": (
-        exports.load_csv_files,
+        onboarding.load_csv_files,
+        onboarding.onboard_business_unit,
         exports.load_source_exports,
         exports.export_quarantine,
         exports.case_listing,

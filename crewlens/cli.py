@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens import catalog
+from crewlens.errors import AccessViolation, CheckFailed, NothingPublished
 from crewlens.runtime.session import build_session
 from crewlens.sinks.releases import CSV_OPTIONS
 from crewlens.sources.tables import register_views
@@ -45,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crewlens").setLevel(logging.INFO)
     job, rows, csv_dir = arguments.pop("job"), arguments.pop("show"), arguments.pop("csv")
-    result = job(build_session(), **arguments)
+    try:
+        result = job(build_session(), **arguments)
+    except (AccessViolation, CheckFailed, NothingPublished) as refusal:
+        raise SystemExit(f"{job.__name__} stopped: {refusal}") from refusal
     if csv_dir:
         result.write.options(**CSV_OPTIONS).csv(csv_dir)
     elif rows:

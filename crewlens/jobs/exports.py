@@ -8,7 +8,6 @@ from crewlens.runtime.frames import stacked
 from crewlens.schemas import CASE_RECORD, EXPORT_RECORDS
 from crewlens.sinks.envelopes import write_envelopes
 from crewlens.sinks.releases import OutputFolder
-from crewlens.sources.csv_files import read_csv_lines
 from crewlens.sources.exports import bad_lines, is_data_line, typed_rows
 from crewlens.sources.tables import read_table
 
@@ -16,16 +15,15 @@ from crewlens.sources.tables import read_table
 def load_source_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the four CSV exports as typed tables, set bad lines aside and return the counts."""
+    """Load the four CSV exports as typed tables, set bad lines aside and return the counts.
+
+    The tables mirror the exports, repeated ids included. To report on them, use the jobs in
+    `onboarding` instead.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     return load_exports(lines, OutputFolder(spark, output_dir))
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of CSV files named `<export>*.csv`; the output serves as a data folder."""
-    return load_exports(read_csv_lines(spark, data_dir), OutputFolder(spark, output_dir))
-
-
 def load_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Publish one table per export, `quarantine` and `load_counts`, replacing the last load.
 

@@ -224,3 +224,23 @@ UNION SELECT 'employee_with_overlapping_spells', employee_id
 UNION SELECT 'employee_status_contradicts_spells', employee_id
       FROM hris JOIN spells USING (employee_id) GROUP BY employee_id, attrition
       HAVING bool_or(end_date IS NULL) = (attrition IS NOT DISTINCT FROM 'Yes')"""
+
+
+def _line_outcomes(export: str) -> str:
+    types = EXPORT_TYPES[export]
+    values = ", ".join(f"try_cast(fields[{i}] AS {t})" for i, t in enumerate(types.values(), 1))
+    return f"""
+        SELECT export_name,
+               CASE WHEN reason IS NOT NULL THEN reason
+                    WHEN id IN (SELECT {next(iter(types))} FROM {export}) THEN 'known_id'
+                    WHEN record IS DISTINCT FROM first(record) OVER claims THEN 'conflicting_id'
+                    WHEN row_number() OVER claims > 1 THEN 'repeated_line'
+                    ELSE 'added' END AS outcome
+        FROM (SELECT *, try_cast(fields[1] AS BIGINT) AS id, row({values}) AS record
+              FROM {checked_lines(export)})
+        WINDOW claims AS (PARTITION BY reason, id ORDER BY file_name, line_no, line_id)"""
+
+
+ONBOARDING_OUTCOMES = f"""
+SELECT export_name, outcome, count(*) AS lines
+FROM ({" UNION ALL ".join(map(_line_outcomes, EXPORT_TYPES))}) GROUP BY export_name, outcome"""

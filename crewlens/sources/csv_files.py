@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.runtime import files
 from crewlens.runtime.scratch import materialized
 from crewlens.schemas import EXPORT_LINES, EXPORT_RECORDS
 
@@ -14,9 +13,9 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in splits. Its line numbers come from the lengths of the earlier splits,
     so no file passes through one task.
     """
-    pattern = files.child(folder, "{" + ",".join(EXPORT_RECORDS) + "}*.csv")
+    pattern = "{" + ",".join(EXPORT_RECORDS) + "}*.csv"
     lines = materialized(
-        spark.read.text(pattern).select(
+        spark.read.text(folder, pathGlobFilter=pattern).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),

@@ -58,13 +58,13 @@ def check_lines(lines: DataFrame, exports: Sequence[str] = tuple(EXPORT_RECORDS)
     )
 
 
-def typed_rows(lines: DataFrame, export: str) -> DataFrame:
-    """The loadable lines of one export as `line_id` and the export's typed columns."""
+def typed_rows(lines: DataFrame, export: str, kept: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The loadable lines of one export: their `kept` columns and the export's typed columns."""
     values = [
         F.get("fields", index).try_cast(column.dataType).alias(column.name)
         for index, column in enumerate(EXPORT_RECORDS[export])
     ]
-    return check_lines(lines, [export]).where(F.col("reason").isNull()).select("line_id", *values)
+    return check_lines(lines, [export]).where(F.col("reason").isNull()).select(*kept, *values)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The source tables of a data folder, read under their declared schemas.
 
 A data folder holds each table as `<name>.parquet`, which is one Parquet file or a folder of them.
-The output folder of a load job serves as a data folder too, and then stands for its latest load.
+The output of a snapshot or onboarding job is a data folder too, standing for its latest release.
 Files are listed when a table is read, so everything computed from one DataFrame sees one version.
 """
 

@@ -34,6 +34,11 @@ def test_a_job_that_publishes_needs_an_output_folder(capsys):
     assert "--output-dir" in capsys.readouterr().err
 
 
+def test_a_failed_check_ends_with_its_reason(tmp_path, output_dir):
+    with pytest.raises(SystemExit, match="no CSV exports"):
+        cli.main(["load_csv_files", "--data-dir", str(tmp_path), "--output-dir", output_dir])
+
+
 def test_a_job_publishes_and_prints_its_result(spark, odd_data, output_dir, capsys):
     cli.main(["load_source_tables", "--data-dir", odd_data, "--output-dir", output_dir])
     assert "id_bridge" in capsys.readouterr().out

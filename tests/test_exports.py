@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.errors import CheckFailed
-from crewlens.jobs import exports
+from crewlens.jobs import exports, onboarding
 from crewlens.plans.reports import turnover_overall
 from crewlens.sinks.envelopes import write_envelopes
 from crewlens.sinks.releases import OutputFolder
@@ -86,12 +86,24 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
 
 def test_reports_run_on_loaded_csv_files(spark, tmp_path, output_dir):
     rows = [f"{key}{',' * 13}{left}" for key, left in enumerate(["Yes", "No", "No"])]
-    (tmp_path / "hris.csv").write_text("\n".join(["header", *rows, "broken"]))
-    counts = exports.load_csv_files(spark, str(tmp_path), output_dir)
-    assert_rows(counts, [("hris", 1, 4, 3, 1, 3, 36)])
+    (tmp_path / "hris.csv").write_text("\n".join(["header", *rows, rows[0], "broken"]))
+    outcomes = onboarding.load_csv_files(spark, str(tmp_path), output_dir).drop("export_name")
+    assert_rows(outcomes, [("added", 3), ("repeated_line", 1), ("bad_shape", 1)])
     assert_rows(turnover_overall(spark, output_dir), [(3, 1, 33.33)])
 
 
+def test_onboarding_keeps_one_record_per_id_and_sets_the_others_aside(spark, output_dir):
+    lines = lines_of(spark, "id_bridge", "1,,New,", "2,,Bo,", '2,,"Bo",', "2,,Al,", "2,,,")
+    current = {"id_bridge": table(spark, "id_bridge", [(1, None, "Old")])}
+    output = OutputFolder(spark, output_dir)
+    onboarding.add_exports(lines, current, output)
+    assert_rows(output.read("id_bridge"), [(1, None, "Old", None), (2, None, "Bo", None)])
+    assert_rows(
+        output.read(onboarding.QUARANTINE).select("line_no", "reason"),
+        [(2, "known_id"), (4, "repeated_line"), (5, "conflicting_id"), (6, "conflicting_id")],
+    )
+
+
 def test_envelopes_are_bounded_and_declare_their_size(spark, output_dir):
     copies = spark.range(0, 25, numPartitions=2).select(F.lit(7).alias("case_id"))
     write_envelopes(copies, "case_log", output_dir, page_size=10)

@@ -75,6 +75,7 @@ STATEMENTS = {
     "approx_frequent_requesters": tickets_sql.FREQUENT_REQUESTERS,
     "load_source_tables": jobs_sql.SOURCE_ROW_COUNTS,
     "load_source_exports": jobs_sql.EXPORT_LOAD_COUNTS,
+    "onboard_business_unit": jobs_sql.ONBOARDING_OUTCOMES,
     "export_quarantine": jobs_sql.EXPORT_QUARANTINE,
     "case_listing": jobs_sql.CASE_LISTING,
     "ingest_api_pulls": jobs_sql.PULL_COUNTS,

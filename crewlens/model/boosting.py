@@ -18,9 +18,10 @@ from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
 from crewlens.runtime.scratch import checkpointed
 from crewlens.runtime.session import concurrently
+from crewlens.runtime.sizes import over_all_cores
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth scheduling.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 TREES_PER_CHECKPOINT = 10
 
@@ -68,11 +69,11 @@ class RiskModel:
 
         The top driver is the feature that raises the log-odds most; null if none raises them.
         """
-        scored = _with_score(self.trees, self.encoder.with_features(rows))
+        encoded = self.encoder.with_features(over_all_cores(rows, "employee_id"))
         greatest = F.array_max("contributions")
         place = F.array_position("contributions", greatest).cast("int")
         top_driver = F.when(greatest > 0, F.element_at(F.lit(list(self.encoder.features)), place))
-        explained = shapley.with_contributions(scored, self.trees)
+        explained = shapley.with_contributions(_with_score(self.trees, encoded), self.trees)
         return explained.withColumn("top_driver", top_driver).drop("features")
 
     def importance(self, rows: DataFrame) -> DataFrame:

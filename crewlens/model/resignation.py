@@ -77,7 +77,8 @@ def _with_features(examples: DataFrame) -> DataFrame:
     inputs = {f"{name}_signal": signal(name).cast("double") for name in SIGNALS}
     for column in examples.drop("employee_id", "label").schema:
         value = F.col(column.name)
-        inputs[column.name] = value if column.dataType == TEXT else F.asinh(value)
+        is_number = column.dataType != TEXT
+        inputs[column.name] = F.signum(value) * F.log1p(F.abs(value * 1.0)) if is_number else value
     # Declared as two classes, so that training data without any resignation still gives a model.
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
     rows = examples.select("employee_id", label, *(v.alias(name) for name, v in inputs.items()))

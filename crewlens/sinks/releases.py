@@ -14,6 +14,7 @@ belongs to one job and has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from crewlens.runtime import files
 from crewlens.runtime.scratch import checkpointed, scratch_dir
 from crewlens.runtime.session import concurrently
 
+log = logging.getLogger(__name__)
+
 MARKER_FOLDER = "_published"
 SCHEMA_FILE = "_schema.json"
 
@@ -68,6 +71,7 @@ class OutputFolder:
         yield release
         files.create_file(self.spark, files.child(self.root, MARKER_FOLDER, release.marker))
         self.releases.append(release)
+        log.info("published %s in %s", release.version, self.root)
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
         """Publish a release of one table and return the table as written."""

@@ -12,7 +12,7 @@ from tests.support import instant
 EMPLOYEE_IDS = [-(2**63), -7, 0, *range(2**33, 2**33 + 66), 2**63 - 1]
 CANDIDATE_IDS = [-1, 0, *range(2**34, 2**34 + 88)]
 
-DEPARTMENTS = ["Live Desk", "Live Desk", "LIVE DESK", "Live Desk ", 'Arts, "Live"', "", "nan", None]
+DEPARTMENTS = [*["Live Desk"] * 2, "LIVE DESK", "Live Desk ", '#Art,\r"Live"\n', "", "nan", None]
 FLAGS = ["Yes", "Yes", "No", "No", "yes", "No ", None]
 ANSWERS = [1, 1, 2, 2, 3, 4, 0, -1, 2**31 - 1, None]
 FIRST_NAMES = ["Robert", "Bob", "ROBERT", "Kate", "Katherine", "Zoë", "Zoe\u0308", "Иван", "𠮷an"]
@@ -94,7 +94,7 @@ def _employee(random: Random, key: int) -> dict:
         department=DEPARTMENTS,
         job_role=["Editor", "Editor", "editor", "ｚEditor", "𠮷", None],
         tenure_years=[-1.0, 0.0, 0.1, 1.0, 1.5, 2.0, 5.0, 10.0, None],
-        annual_salary=[-1, 0, 34000, 44999, 45000, 61250, 220001, 10**14, None],
+        annual_salary=[-(10**12), -1, 0, 34000, 44999, 45000, 61250, 220001, 10**14, None],
         job_satisfaction=ANSWERS,
         engagement_score=ANSWERS,
         work_life_balance=ANSWERS,

@@ -1,4 +1,4 @@
-"""The shared column expressions, at their edges."""
+"""The shared column expressions, at their edges. All names are made up."""
 
 from datetime import date
 from difflib import SequenceMatcher

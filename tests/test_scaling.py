@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from crewlens.catalog import JOBS
 from crewlens.operators import joins
 from crewlens.operators.ranking import values_at_ranks, with_preceding_totals
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows, rows_of
-from tests.test_sql_agreement import STATEMENTS
 
 
 @pytest.fixture

@@ -13,8 +13,8 @@ from crewlens.catalog import JOBS
 from crewlens.runtime import files
 from crewlens.sinks.releases import OutputFolder
 from crewlens.streaming import department_alerts, ticket_summary
+from tests.statements import STATEMENTS
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, stop
-from tests.test_sql_agreement import STATEMENTS
 
 FEEDS = {
     "stream_daily_case_volume": "case_log",

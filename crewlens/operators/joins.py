@@ -35,18 +35,16 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    strategy = "shuffle_hash" if fits_hash_tables(table) else "merge"
-    hot = hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return rows.join(table.hint(strategy), key, how)
-
-    salts = max(MIN_SALTS, shuffle_partitions(rows))
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    replicated = table.where(F.col(key).isNotNull()).withColumn("_salt", every_salt)
-    salted = rows.withColumn("_salt", one_salt)
-    return salted.join(replicated.hint(strategy), [key, "_salt"], how).drop("_salt")
+    can_hash, keys = fits_hash_tables(table), [key]
+    if hot := hot_keys(rows if keys_like is None else keys_like, key):
+        salts = max(MIN_SALTS, shuffle_partitions(rows))
+        is_hot = F.col(key).isNull() | F.col(key).isin([v for v in hot if v is not None])
+        one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        rows = rows.withColumn("_salt", one_salt)
+        table = table.where(F.col(key).isNotNull()).withColumn("_salt", every_salt)
+        keys.append("_salt")
+    return rows.join(table.hint("shuffle_hash") if can_hash else table, keys, how).drop("_salt")
 
 
 def lookup_by_split(scanned: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:

@@ -129,6 +129,7 @@ def calibration(scored: DataFrame) -> DataFrame:
     """Mean score against actual attrition for each tenth of the score, riskiest first.
 
     `leavers_reached` is the share of all leavers that acting on this and all higher bins reaches.
+    The windows run over the ten bins, not over employees.
     """
     from_the_top = Window.orderBy(F.desc("risk_bin"))
     all_bins = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

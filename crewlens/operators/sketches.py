@@ -61,7 +61,7 @@ def frequent_requesters(
     addressed = cases.where(email.isNotNull())
     suspects = addressed.freqItems(["email"], share / 2).first()[0]
     is_suspect = email.isin(suspects)
-    # All other addresses are counted as one, to give the total.
+    # All other addresses are counted as one, so the window has a row per suspect and one more.
     frequent = (
         addressed.groupBy(F.when(is_suspect, email).alias("email"))
         .agg(F.count("*").alias("tickets"))

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -51,13 +53,13 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder that goes away when this Spark application ends."""
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder with a random name, which goes away when this Spark application ends."""
+    location = child(parent, f"crewlens-{uuid4().hex}")
     file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return location
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -7,7 +7,6 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _temporary_folder(spark, tempfile.gettempdir())
+        root = files.temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -31,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as this Spark application."""
-    return _temporary_folder(spark, checkpoint_root(spark))
+    return files.temporary_folder(spark, checkpoint_root(spark))
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
@@ -59,9 +58,3 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
-
-
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    folder = files.child(parent, f"crewlens-{uuid4().hex}")
-    files.create_temporary_folder(spark, folder)
-    return folder

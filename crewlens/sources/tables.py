@@ -16,6 +16,9 @@ from crewlens.sinks.releases import OutputFolder
 # The three systems and their crosswalk, in the order that the integration takes them.
 CORE_TABLES = ("hris", "id_bridge", "ats", "case_log")
 
+# By default a stream ignores a new file whose timestamp is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table."""
@@ -33,7 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # A file stream refuses a single file by name, but accepts a glob that matches it.
     pattern = files.child(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:

@@ -28,8 +28,9 @@ def stream_department_alerts(
 ) -> DataFrame:
     """Refresh the department flags as tickets arrive, and alert when one becomes flagged.
 
-    Only one running ticket total per department is carried from batch to batch. A batch's alerts
-    are published together with its flags; `OutputFolder.read_all(ALERTS)` gives all of them.
+    Only one running ticket total per department is carried from batch to batch, so a ticket stays
+    with the department that its requester was in when it arrived. A batch's alerts are published
+    together with its flags; `OutputFolder.read_all(ALERTS)` gives all of them.
     """
     employees, bridge = read_tables(spark, data_dir, "hris", "id_bridge")
     staff = employees.where(F.col("department").isNotNull())

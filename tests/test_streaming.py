@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the arrival order, batch cuts and crashes."""
 
+import os
 import shutil
 from pathlib import Path
 from random import Random
@@ -28,7 +29,9 @@ FEEDS = {
 def land(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid4()}.parquet")
+    path = folder / f"{uuid4()}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    return path
 
 
 @pytest.mark.parametrize("name", FEEDS)
@@ -62,6 +65,14 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(
     assert len(OutputFolder(spark, output_dir).releases) == 4
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path, output_dir):
+    count_tickets = JOBS["stream_daily_case_volume"]
+    land(tmp_path, "case_log", [{"case_id": 1, "logged_at": 0}])
+    count_tickets(spark, str(tmp_path), output_dir)
+    os.utime(land(tmp_path, "case_log", [{"case_id": 2, "logged_at": 0}]), (10**9, 10**9))
+    assert_rows(count_tickets(spark, str(tmp_path), output_dir).select("tickets"), [(2,)])
+
+
 def test_a_department_is_alerted_when_it_becomes_flagged_and_not_while_it_stays_so(
     spark, tmp_path, output_dir
 ):

@@ -89,8 +89,10 @@ def coverage(employees: DataFrame, bridge: DataFrame, cases: DataFrame) -> DataF
 
 def exact_and_loose_counts(bridge: DataFrame, cases: DataFrame) -> DataFrame:
     """Each crosswalk row's tickets by exact address, and ignoring case and padding."""
-    exact = ticket_totals(cases).select("email", F.col("ticket_rows").alias("exact_tickets"))
     loose_key = loose_email("email").alias("loose_email")
+    # The loose join implies this filter. Stated up front, it lets both counts share one scan.
+    totals = ticket_totals(cases.where(loose_key.isNotNull()))
+    exact = totals.select("email", F.col("ticket_rows").alias("exact_tickets"))
     loose = exact.groupBy(loose_key).agg(F.sum("exact_tickets").alias("loose_tickets"))
     holders = bridge.select("employee_id", "email", loose_key)
     counted = lookup(lookup(holders, exact, "email"), loose, "loose_email", keys_like=holders)

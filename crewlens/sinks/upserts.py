@@ -36,6 +36,12 @@ class KeyedTable:
         changes = latest_per_key(stacked(numbered), [self.key], ["release"])
         return self._overlay(full_copy.read(self.name), changes.drop("release"))
 
+    def rows_for(self, changes: DataFrame) -> DataFrame:
+        """The current rows with the keys of a stored table. Files outside its range are skipped."""
+        first, last = changes.agg(F.min(self.key), F.max(self.key)).first()
+        in_range = self.read().where(F.col(self.key).between(first, last))
+        return in_range.join(changes, self.key, "left_semi")
+
     def upsert(self, release: Release, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, as part of a release being written."""
         if self.folder.releases and release.number % FULL_COPY_EVERY == 1:

@@ -57,7 +57,7 @@ def _apply_payloads(batch: DataFrame, release: Release) -> None:
     records = endpoint_records(checked, "cases").dropna(subset="case_id")
     current = materialized(latest_per_key(records, ["case_id"], PULL_ORDER))
     if release.folder.releases:
-        known = materialized(cases.read().join(current, "case_id", "left_semi"))
+        known = materialized(cases.rows_for(current))
         current = materialized(latest_per_key(stacked([current, known]), ["case_id"], PULL_ORDER))
         totals.upsert(release, _adjusted(totals.read(), added=current, removed=known))
     else:

@@ -66,11 +66,8 @@ def similar_groups(
     named = docs.where(F.col("doc_id").isNotNull())
     profiles = materialized(_profiles(docs, shingle_words))
     distinct_sets = profiles.where(F.col("digest").isNotNull()).groupBy("digest")
-    originals = materialized(
-        distinct_sets.agg(
-            F.min("doc_id").alias("id"), F.min("n_shingles").alias("n"), F.min("point").alias("point")
-        )
-    )
+    originals = distinct_sets.agg(F.min("doc_id"), F.min("n_shingles"), F.min("point"))
+    originals = materialized(originals.toDF("digest", "id", "n", "point"))
 
     def by_bound(payloads: pa.Array, tiles: np.ndarray, joined: np.ndarray) -> np.ndarray:
         data, offsets = Texts.of(payloads)
@@ -168,12 +165,9 @@ def _cells(docs: DataFrame, width: int, percent: int, n_shingles: int) -> DataFr
             edges = arrays.run_offsets(routes[order])
             postings = np.empty(len(order), _POSTING)
             postings["token"], postings["id"] = tokens[order], ids[order]
-            yield pa.record_batch(
-                {
-                    "bucket": routes[order[edges[:-1]]].view(np.int64),
-                    "postings": Texts(postings.view(np.uint8), edges * postings.itemsize).to_arrow(),
-                }
-            )
+            packed = Texts(postings.view(np.uint8), edges * postings.itemsize).to_arrow()
+            numbers = routes[order[edges[:-1]]].view(np.int64)
+            yield pa.record_batch({"bucket": numbers, "postings": packed})
 
     def gather(bucket: pa.Table) -> pa.Table:
         postings = Texts.of(bucket["postings"].combine_chunks()).data.view(_POSTING)

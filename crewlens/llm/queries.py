@@ -1,9 +1,21 @@
 """The operators applied to the tables of a data folder, with texts reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.llm import jaccard_join, substring_dedup, suffix_dedup
+from crewlens.llm import (
+    bpe,
+    chat,
+    decontamination,
+    jaccard_join,
+    language,
+    pii,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+)
+from crewlens.llm.expressions import record
+from crewlens.llm.pii_candidates import BASE_KINDS, KINDS
 from crewlens.runtime import files
 
 
@@ -12,6 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return decontamination.contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 4-word shingles, Jaccard similarity of 85% or more."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -36,3 +54,89 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that did not see the quarter marked `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(
+            spans,
+            lambda span: record(
+                place=F.array_position(F.lit(list(KINDS)), span["kind"]),
+                start=span["start"],
+                entry=F.concat_ws(":", span["kind"], span["start"], span["end"]),
+            ),
+        )
+        return F.array_join(F.sort_array(entries)["entry"], ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.find_personal_data(docs, pii.default_span_model(spark)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of their decoded text."""
+    vocabulary = bpe.load_vocabulary(spark, tokenizer_path)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and perplexity, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.assess_quality(docs).drop("fingerprint")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of `conv_id`, `turn`, `role` and `text`, and digest what reads back from that.
+
+    SHA-256 cannot be combined from parts, so this check joins up each conversation's segments.
+    """
+    template, text = chat.Template(), F.col("text")
+    formatted = chat.format_conversations(conversations.withColumn("parts", chat.text_parts(text)))
+    newline = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    read_back = record(
+        segment=F.col("segment"),
+        turns=F.array_join(lines, ""),
+        loss=template.text_under(text, F.col("loss_spans")),
+    )
+    segments = formatted.withColumn("turns", template.turns(text))
+    whole = segments.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("segments"),
+        F.sum(F.length(text)).alias("formatted_chars"),
+    )
+    loss = F.array_join("segments.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("segments.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -1,8 +1,8 @@
 """Ratios of whole numbers, rounded and formatted from their exact value.
 
 Rounding a floating-point quotient gets ties wrong: 57 / 200 is stored just below 0.285. These
-helpers divide as decimals with 16 places, which tells a tie from a near miss for up to three
-rounded digits and any denominator below 10^13.
+helpers divide as decimals with 18 places, which tells a tie from a near miss for up to three
+rounded digits and any denominator below 10^14.
 """
 
 from pyspark.sql import Column
@@ -13,8 +13,11 @@ def rounded_ratio(
     numerator: Column, denominator: Column, digits: int, *, half_even: bool = False
 ) -> Column:
     """The quotient as a decimal, ties away from zero or to even; null if the denominator is 0."""
-    quotient = F.try_divide(numerator.cast("decimal(22,0)"), denominator.cast("decimal(19,0)"))
-    return F.bround(quotient, digits) if half_even else F.round(quotient, digits)
+    top, bottom = numerator.cast("decimal(38,0)"), denominator.cast("decimal(19,0)")
+    # Taking out an even whole part leaves a small quotient that rounds the same way.
+    rest = F.try_mod(top, bottom + bottom)
+    whole, fraction = F.try_divide(top - rest, bottom), F.try_divide(rest, bottom)
+    return whole.cast("decimal(32,0)") + (F.bround if half_even else F.round)(fraction, digits)
 
 
 def percent(part: Column, whole: Column, digits: int) -> Column:
@@ -35,7 +38,7 @@ def rounded_mean(column: str, digits: int, *, half_even: bool = False) -> Column
 
 def whole_mean(column: str, *, half_even: bool = False) -> Column:
     """Aggregate: the mean of a bigint column as a whole number. The sum may exceed 64 bits."""
-    total = F.sum(F.col(column).cast("decimal(19,0)"))
+    total = F.sum(F.col(column).cast("decimal(28,0)"))
     return rounded_ratio(total, F.count(column), 0, half_even=half_even).cast("long")
 
 

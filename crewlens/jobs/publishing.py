@@ -9,6 +9,7 @@ from crewlens.errors import require
 from crewlens.operators import reports
 from crewlens.operators.identity import with_hiring_record
 from crewlens.operators.tickets import with_ticket_count
+from crewlens.operators.totals import StaffTotals
 from crewlens.runtime.frames import literal_table, stacked
 from crewlens.runtime.scratch import materialized
 from crewlens.runtime.session import concurrently
@@ -48,21 +49,22 @@ def publish_reports(
         )
     )
     with_tickets = with_ticket_count(employees, bridge, cases, measure="ticket_rows")
+    staff = StaffTotals.of(employees)
     on_everyone = {
         "ticket_vs_attrition": reports.ticket_attrition(with_tickets, zero_band=False),
-        "turnover_overall": reports.overall_turnover(employees),
-        "turnover_by_dept": reports.department_turnover(employees),
-        "turnover_by_tenure": reports.tenure_turnover(employees),
-        "comp_analysis": reports.compensation(employees),
-        "engagement_by_dept": reports.engagement(employees),
-        "overtime_by_dept": reports.overtime(employees),
+        "turnover_overall": reports.overall_turnover(staff),
+        "turnover_by_dept": reports.department_turnover(staff),
+        "turnover_by_tenure": reports.tenure_turnover(staff),
+        "comp_analysis": reports.compensation(staff),
+        "engagement_by_dept": reports.engagement(staff),
+        "overtime_by_dept": reports.overtime(staff),
         "promotion_gap": reports.promotion_gaps(employees),
     }
     on_hires = {
         "time_to_hire": reports.hiring_speed(hires),
         "hire_source_effectiveness": reports.source_attrition(hires),
     }
-    headcount, hired = employees.count(), hires.count()
+    headcount, hired = on_everyone["turnover_overall"].first().total_employees, hires.count()
     with output.publish() as release:
         named = (on_everyone | on_hires).items()
         totals = concurrently(output.spark, [partial(_write_report, release, *n) for n in named])
@@ -85,7 +87,8 @@ def department_summary(
 def _write_report(release: Release, name: str, report: DataFrame) -> tuple[str, int, int]:
     """Write a report and return its name, its rows and the people in it."""
     (people_column,) = _PEOPLE_COLUMNS.intersection(report.columns)
-    table = release.write_with_csv(name, report).select(people_column, F.lit(1).alias("in_table"))
+    release.write_with_csv(name, report)
+    table = release.read(name).select(people_column, F.lit(1).alias("in_table"))
     text = release.read_csv(name).select(F.lit(1).alias("in_csv"))
     totals = F.count("in_table"), F.count("in_csv"), F.zeroifnull(F.sum(people_column))
     rows, csv_rows, people = stacked([table, text]).agg(*totals).first()

@@ -23,6 +23,7 @@ from crewlens.functions.rounding import (
     rounded_ratio,
     whole_mean,
 )
+from crewlens.operators.totals import Staff, totals
 
 
 def headcount() -> Column:
@@ -40,20 +41,20 @@ def avg_engagement() -> Column:
     return rounded_mean("engagement_score", 2).alias("avg_engagement")
 
 
-def overall_turnover(employees: DataFrame) -> DataFrame:
+def overall_turnover(staff: Staff) -> DataFrame:
     """One row: employees, leavers and the turnover rate."""
-    return employees.agg(
-        F.count("*").alias("total_employees"),
-        F.count_if(has_left()).alias("total_attrition"),
-        turnover_rate(),
+    return totals(staff, [], "headcount", "attritions").select(
+        F.col("headcount").alias("total_employees"),
+        F.col("attritions").alias("total_attrition"),
+        _share("attritions", 2).alias("turnover_rate_pct"),
     )
 
 
-def department_turnover(employees: DataFrame) -> DataFrame:
+def department_turnover(staff: Staff) -> DataFrame:
     """Turnover per department, highest first."""
     return (
-        employees.groupBy("department")
-        .agg(headcount(), F.count_if(has_left()).alias("attritions"), turnover_rate())
+        totals(staff, ["department"], "headcount", "attritions")
+        .withColumn("turnover_rate_pct", _share("attritions", 2))
         .orderBy(F.desc("turnover_rate_pct"), "department")
     )
 
@@ -68,57 +69,56 @@ def department_sizes(employees: DataFrame) -> DataFrame:
     )
 
 
-def tenure_turnover(employees: DataFrame) -> DataFrame:
+def tenure_turnover(staff: Staff) -> DataFrame:
     """Turnover per tenure band, highest first."""
     return (
-        employees.groupBy(tenure_band())
-        .agg(headcount(), turnover_rate())
+        totals(staff, ["tenure_band"], "headcount", "attritions")
+        .select("tenure_band", "headcount", _share("attritions", 2).alias("turnover_rate_pct"))
         .orderBy(F.desc("turnover_rate_pct"), "tenure_band")
     )
 
 
-def compensation(employees: DataFrame) -> DataFrame:
+def compensation(staff: Staff) -> DataFrame:
     """Lowest, mean and highest salary per department, and the spread relative to the lowest."""
-    lowest, highest = F.min("annual_salary"), F.max("annual_salary")
+    lowest, highest = F.col("min_salary"), F.col("max_salary")
     return (
-        employees.groupBy("department")
-        .agg(
-            headcount(),
-            lowest.alias("min_salary"),
-            _avg_salary(),
-            highest.alias("max_salary"),
+        totals(staff, ["department"], "headcount", "min_salary", "max_salary", "pay", "salaries")
+        .select(
+            "department",
+            "headcount",
+            lowest,
+            rounded_ratio(F.col("pay"), F.col("salaries"), 0).cast("long").alias("avg_salary"),
+            highest,
             percent(highest.cast("decimal(20,0)") - lowest, lowest, 1).alias("salary_range_pct"),
         )
         .orderBy(F.desc("avg_salary"), "department")
     )
 
 
-def engagement(employees: DataFrame) -> DataFrame:
+def engagement(staff: Staff) -> DataFrame:
     """Mean engagement and the disengaged share per department, most disengaged first."""
+    mean = rounded_ratio(F.col("engagement"), F.col("answers"), 2).cast("double")
     return (
-        employees.groupBy("department")
-        .agg(
-            avg_engagement(),
-            F.count_if(is_disengaged()).alias("low_engagement_count"),
-            headcount(),
-            percent_of_rows(is_disengaged(), 1).alias("low_engagement_pct"),
+        totals(staff, ["department"], "headcount", "low_engagement_count", "engagement", "answers")
+        .select(
+            "department",
+            mean.alias("avg_engagement"),
+            "low_engagement_count",
+            "headcount",
+            _share("low_engagement_count", 1).alias("low_engagement_pct"),
         )
         .orderBy(F.desc("low_engagement_pct"), "department")
     )
 
 
-def overtime(employees: DataFrame) -> DataFrame:
+def overtime(staff: Staff) -> DataFrame:
     """The share on overtime per department, highest first, and the attrition among them."""
-    on_overtime = F.count_if(works_overtime())
-    left_on_overtime = F.count_if(works_overtime() & has_left())
+    attrition = percent(F.col("overtime_leavers"), F.col("overtime_count"), 1)
     return (
-        employees.groupBy("department")
-        .agg(
-            headcount(),
-            on_overtime.alias("overtime_count"),
-            _overtime_pct(),
-            percent(left_on_overtime, on_overtime, 1).alias("overtime_attrition_pct"),
-        )
+        totals(staff, ["department"], "headcount", "overtime_count", "overtime_leavers")
+        .withColumn("overtime_pct", _share("overtime_count", 1))
+        .withColumn("overtime_attrition_pct", attrition)
+        .drop("overtime_leavers")
         .orderBy(F.desc("overtime_pct"), "department")
     )
 
@@ -223,9 +223,9 @@ def department_overview(employees: DataFrame) -> DataFrame:
         .agg(
             headcount(),
             turnover_rate(),
-            _overtime_pct(),
+            percent_of_rows(works_overtime(), 1).alias("overtime_pct"),
             percent_of_rows(is_stagnant(), 1).alias("stagnant_pct"),
-            _avg_salary(),
+            whole_mean("annual_salary").alias("avg_salary"),
             avg_engagement(),
             _avg_days_to_hire(),
         )
@@ -233,12 +233,8 @@ def department_overview(employees: DataFrame) -> DataFrame:
     )
 
 
-def _avg_salary() -> Column:
-    return whole_mean("annual_salary").alias("avg_salary")
-
-
-def _overtime_pct() -> Column:
-    return percent_of_rows(works_overtime(), 1).alias("overtime_pct")
+def _share(people: str, digits: int) -> Column:
+    return percent(F.col(people), F.col("headcount"), digits)
 
 
 def _avg_days_to_hire() -> Column:
@@ -248,13 +244,13 @@ def _avg_days_to_hire() -> Column:
 def _mean_as_printed(value: Column, weight: Column) -> Column:
     """Aggregate: a weighted mean to 2 decimals, taking each double as the decimal it prints as.
 
-    Only thousandths of the sum affect the result. Values in the millions fall back to doubles.
+    Whole and fractional parts are summed apart, so that neither loses a digit. Doubles from 10^20
+    on fit no decimal and have no digits near the point, so their share is added after rounding.
     """
     known = F.sum(F.when(value.isNotNull(), weight))
-    exact = value.try_cast("decimal(24,18)")
-    thousandths = F.call_function(
-        "div", F.sum(exact * weight.cast("decimal(13,0)")), F.expr("0.001")
-    )
-    return F.when(
-        F.count(exact) == F.count(value), rounded_ratio(thousandths, known * 1000, 2).cast("double")
-    ).otherwise(F.round(F.sum(value * weight) / known, 2))
+    exact, times = value.try_cast("decimal(38,18)"), weight.cast("decimal(13,0)")
+    wholes, fractions = F.sum(F.floor(exact) * times), F.sum(F.pmod(exact, F.lit(1)) * times)
+    # Ties fall on whole thousandths, so the middle of one stands for every sum within it.
+    halves = ((F.floor(fractions, 3) + F.ceil(fractions, 3)) * 1000).cast("long")
+    mean = rounded_ratio(wholes * 2000 + halves, known * 2000, 2).cast("double")
+    return mean + F.zeroifnull(F.sum(F.when(exact.isNull(), value * weight)) / known)

@@ -11,7 +11,8 @@ from crewlens.errors import CheckFailed
 from crewlens.jobs import dashboard, publishing
 from crewlens.operators import anomalies, periods, reports
 from crewlens.sinks.releases import OutputFolder
-from tests.support import assert_rows, instant, read_rows, table, write_tables
+from tests.statements import STATEMENTS
+from tests.support import assert_matches_sql, assert_rows, instant, read_rows, table, write_tables
 
 # The column that each report is sorted by, descending, and the one that breaks ties.
 SORT_ORDERS = {
@@ -143,3 +144,36 @@ def test_views_move_on_to_each_new_release(spark, odd_data, small_data, tmp_path
     employees = len(read_rows(small_data, "hris"))
     assert spark.table(f"people.{dashboard.FACT}").count() == employees
     assert spark.table("people.turnover_overall").first().total_employees == employees
+
+
+def test_promotion_gaps_are_exact_at_any_size(spark):
+    means = {
+        (1000000.1, 4.5, 3.0, 8.7): 250004.08,
+        (123456789012.345,): 123456789012.35,
+        (-0.0049,): 0.0,
+        (-1.005,): -1.01,
+        (1e300, 1.0): 5e299,
+    }
+    rows = [
+        {"department": str(mean), "years_since_last_promotion": years}
+        for values, mean in means.items()
+        for years in values
+    ]
+    found = reports.promotion_gaps(table(spark, "hris", rows)).collect()
+    assert {row[0]: row[1] for row in found} == {str(mean): mean for mean in means.values()}
+
+
+def test_the_reports_share_their_scans_and_equal_the_single_ones(
+    spark, odd_data, output_dir, monkeypatch
+):
+    write, scanning = publishing._write_report, []
+
+    def watched(release, name, report):
+        if any("hris" in path for path in report.inputFiles()):
+            scanning.append(name)
+        return write(release, name, report)
+
+    monkeypatch.setattr(publishing, "_write_report", watched)
+    for name, *_ in publishing.publish_sql_reports(spark, odd_data, output_dir).collect():
+        assert_matches_sql(OutputFolder(spark, output_dir).read(name), odd_data, STATEMENTS[name])
+    assert sorted(scanning) == ["promotion_gap", "ticket_vs_attrition"]

@@ -8,19 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The earliest longest block of `piece.a` that is also in `piece.b`. One scan finds it, because a
-# block that ends one character later can beat the best so far by at most one character.
+# block that ends one character later can beat the best so far by at most one character. No piece
+# holds a longer block than the one it was split at, so the search rests once it has that length.
 _ONE_LONGER = "substr(piece.a, ending - length(best), length(best) + 1)"
 _LONGEST_BLOCK = f"""
     aggregate(sequence(1, length(piece.a)), '',
-              (best, ending) -> IF(contains(piece.b, {_ONE_LONGER}), {_ONE_LONGER}, best))"""
+              (best, ending) -> IF(length(best) < piece.most AND contains(piece.b, {_ONE_LONGER}),
+                                   {_ONE_LONGER}, best))"""
+_MOST = "IF(hit.block = '', length(hit.a), length(hit.block)) AS most"
 
 # The pieces before and after the block of each hit, where both words still have characters.
-_OPEN_PIECES = """
+_OPEN_PIECES = f"""
     filter(flatten(transform(state.hits, hit -> array(
                struct(left(hit.a, instr(hit.a, hit.block) - 1) AS a,
-                      left(hit.b, instr(hit.b, hit.block) - 1) AS b),
+                      left(hit.b, instr(hit.b, hit.block) - 1) AS b, {_MOST}),
                struct(substr(hit.a, instr(hit.a, hit.block) + length(hit.block)) AS a,
-                      substr(hit.b, instr(hit.b, hit.block) + length(hit.block)) AS b)))),
+                      substr(hit.b, instr(hit.b, hit.block) + length(hit.block)) AS b, {_MOST})))),
            piece -> piece.a != '' AND piece.b != '')"""
 
 # One level of the search: count the current hits, and find the next ones around them.

@@ -1,9 +1,9 @@
 """Finding the lost hiring record of people whose crosswalk link is missing.
 
 People are never compared with people. Each side is first reduced to its distinct names, and two
-names meet only if they share a surname and one of their rarest letters. That is the prefix filter
-of set-similarity joins, and it is exact: a ratio of 0.6 needs common letters for at least 3/10 of
-both lengths together, so the rarest common letter cannot come late in either name.
+names meet only if they share a surname and two of their rarest letters, and their lengths fit. That
+is the prefix filter of set-similarity joins, and it is exact: a ratio of 0.6 needs common letters
+for at least 3/10 of both lengths together, so the two rarest cannot come late in either name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ NAMES_PER_TILE = 1000
 # The Latin letters from rare to common in first names. The order affects speed only.
 _LETTERS_BY_FREQUENCY = "qxwzfpvgbjkucdmythsolrniea"
 _LETTER_CLASSES = 62
+# Stands in for the second letter where names are so short that one common letter makes a match.
+_NO_LETTER = _LETTER_CLASSES
 
 
 def suggest_links(
@@ -75,61 +77,89 @@ def _full_name() -> Column:
 
 
 def _with_tiles(names: DataFrame, names_per_tile: int) -> DataFrame:
-    """Keep the surnames that occur on both sides, with the number of tiles each side needs."""
-    is_candidate = F.col("is_candidate")
+    """Keep the surnames that occur on both sides, with each side's tiles and length bands.
+
+    A name's `band` is its length rounded down to two binary digits: 1, 2, 3, 4, 6, 8, 12 and so on.
+    """
+    dropped_bits = "greatest(length(bin(length(given))) - 2, 0)"
+    band = F.expr(f"shiftleft(shiftright(length(given), {dropped_bits}), {dropped_bits})")
+    names = names.withColumn("band", band)
+    sides = {"employee": ~F.col("is_candidate"), "candidate": F.col("is_candidate")}.items()
     tiling = (
         names.groupBy("surname")
         .agg(
-            F.ceil(F.count_if(~is_candidate) / names_per_tile).alias("employee_tiles"),
-            F.ceil(F.count_if(is_candidate) / names_per_tile).alias("candidate_tiles"),
+            *(F.ceil(F.count_if(on) / names_per_tile).alias(f"{side}_tiles") for side, on in sides),
+            *(F.collect_set(F.when(on, band)).alias(f"{side}_bands") for side, on in sides),
         )
         .where((F.col("employee_tiles") > 0) & (F.col("candidate_tiles") > 0))
     )
     return lookup(names, tiling, "surname", "inner", spread_by="given")
 
 
-def _plausible_pairs(names: DataFrame) -> DataFrame:
-    """Each pair of an employee's and a candidate's name that could match, exactly once."""
-    block = ["surname", "employee_tile", "candidate_tile", "letter"]
+def _meetings(names: DataFrame) -> DataFrame:
+    """The names of employees (`e`) and candidates (`c`), once for each signature they share."""
+    sides = ("employee_tile", "candidate_tile", "employee_band", "candidate_band")
+    block = ["surname", *sides, "first", "second"]
     # The pairing is heavy on CPU rather than bytes, so its partitions must not be coalesced.
     partitions = shuffle_partitions(names)
     employees = _signatures(names.where(~F.col("is_candidate")), "employee", "candidate")
     candidates = _signatures(names.where(F.col("is_candidate")), "candidate", "employee")
+    return (
+        employees.repartition(partitions, *block)
+        .alias("e")
+        .join(candidates.repartition(partitions, *block).alias("c"), block)
+    )
+
 
-    rarest_common_letter = F.expr("e.letters & c.letters & (shiftleft(1L, letter) - 1) = 0")
+def _plausible_pairs(names: DataFrame) -> DataFrame:
+    """Each pair of an employee's and a candidate's name that could match, exactly once."""
+    # Apart from `first`, once, the names share no letter that is rarer than `second`.
+    rarest_common_letters = F.expr(
+        """((e.letters & c.letters & ~shiftleft(1L, first)) | (e.doubled & c.doubled))
+           & (shiftleft(1L, second) - 1) = 0"""
+    )
     most_matches = F.expr(
-        """least(e.remaining, c.remaining,
+        """least(e.most, c.most,
                  e.size - bit_count(e.letters & ~c.letters),
                  c.size - bit_count(c.letters & ~e.letters))"""
     )
     could_match = 2 * most_matches / (F.col("e.size") + F.col("c.size")) >= MATCH_THRESHOLD
     return (
-        employees.repartition(partitions, *block)
-        .alias("e")
-        .join(candidates.repartition(partitions, *block).alias("c"), block)
-        .where(rarest_common_letter & could_match)
+        _meetings(names)
+        .where(rarest_common_letters & could_match)
         .select("surname", "e.given", F.col("c.given").alias("typed"), "c.bearers", "c.first_id")
     )
 
 
 def _signatures(names: DataFrame, side: str, other_side: str) -> DataFrame:
-    """A row for each name, each letter that could be its rarest in a match, and each tile.
+    """A row for each name, partner band and tile, and each two letters that could be its rarest.
 
-    `letters` is the name's letter set as a bit mask, and `remaining` counts its characters that
-    are no rarer than `letter`.
+    `letters` and `doubled` are bit masks of the letters that the name has once or more and twice or
+    more. `most` is the number of its characters that can match if those two are the rarest.
     """
-    ordered, size, remaining = F.col("ordered"), F.col("size"), F.col("remaining")
-    mask = F.expr("aggregate(ordered, 0L, (bits, class) -> bits | shiftleft(1L, class))")
-    other_tiles = F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)
+    ordered, size, most = F.col("ordered"), F.col("size"), F.col("most")
+    first, second, shortest = F.col("first"), F.col("second"), F.col(f"{other_side}_band")
+    as_mask = "aggregate({}, 0L, (bits, class) -> bits | shiftleft(1L, class))".format
+    measures = {
+        "size": F.length("given"),
+        "letters": F.expr(as_mask("ordered")),
+        "doubled": F.expr(as_mask("filter(ordered, (class, at) -> class = get(ordered, at + 1))")),
+    }
+    later = F.slice(ordered, F.array_position(ordered, first).cast("int") + 1, size)
+    from_second = size - F.array_position(ordered, second) + (first != second).cast("int")
     return (
         names.withColumn("ordered", F.sort_array(F.transform(F.split("given", ""), _letter_class)))
-        .withColumns({"size": F.length("given"), "letters": mask})
-        .withColumn("letter", F.explode(F.array_distinct(ordered)))
-        .withColumn("remaining", size - F.array_position(ordered, F.col("letter")) + 1)
-        .where(2 * remaining / (size + remaining) >= MATCH_THRESHOLD)
-        .drop("ordered")
+        .withColumns(measures)
+        .withColumn(f"{other_side}_band", F.explode(f"{other_side}_bands"))
+        # No name of a band is twice as long as its shortest.
+        .where(4 * shortest / (size + 2 * shortest) >= MATCH_THRESHOLD)
+        .withColumn("first", F.explode(F.array_distinct(ordered)))
+        .withColumn("second", F.explode(F.array_append(F.array_distinct(later), _NO_LETTER)))
+        .withColumn("most", F.when(second == _NO_LETTER, 1).otherwise(1 + from_second))
+        .where(2 * most / (size + F.greatest(most, shortest)) >= MATCH_THRESHOLD)
+        .withColumnRenamed("band", f"{side}_band")
         .withColumn(f"{side}_tile", F.pmod(F.xxhash64("given"), f"{side}_tiles"))
-        .withColumn(f"{other_side}_tile", F.explode(other_tiles))
+        .withColumn(f"{other_side}_tile", F.explode(F.expr(f"sequence(0, {other_side}_tiles - 1)")))
     )
 
 

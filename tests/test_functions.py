@@ -1,5 +1,6 @@
 """The shared column expressions, at their edges. All names are made up."""
 
+import time
 from datetime import date
 from difflib import SequenceMatcher
 from fractions import Fraction
@@ -54,7 +55,7 @@ def test_figures_are_formatted_with_ties_to_even(spark):
 
 
 def test_a_mean_salary_survives_a_sum_beyond_64_bits(spark):
-    rows = [(2**63 - 1,), (2**63 - 3,)]
+    rows = [(2**63 - 1,), (2**63 - 3,)] * 600
     assert evaluate(spark, "pay long", rows, rounding.whole_mean("pay")) == [(2**63 - 2,)]
 
 
@@ -104,6 +105,12 @@ def test_similarity_equals_the_standard_librarys_on_random_words(spark):
     assert found == [(SequenceMatcher(None, *pair, autojunk=False).ratio(),) for pair in pairs]
 
 
+def test_similarity_does_not_stall_on_long_repetitive_words(spark):
+    pairs, started = [("a" * 3000, "ab" * 1500)], time.perf_counter()
+    found = evaluate(spark, "known string, typed string", pairs, similarity("known", "typed"))
+    assert found == [(0.5,)] and time.perf_counter() - started < 20
+
+
 def test_email_keys_keep_only_ascii_letters_of_the_outer_words(spark):
     expected = {
         " Dr. Ana  María O'Neil-Díaz ": "dr.oneildaz@corp.example",

@@ -4,11 +4,13 @@ from datetime import date
 from difflib import SequenceMatcher
 from itertools import pairwise
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
 from crewlens.errors import CheckFailed
 from crewlens.jobs import integration, quality
+from crewlens.operators import linking
 from crewlens.operators.components import connected_components
 from crewlens.operators.identity import cluster_identities, repeated_hires, validate_identities
 from crewlens.operators.linking import suggest_links
@@ -72,6 +74,16 @@ def test_link_suggestions_equal_comparing_all_pairs(spark):
     assert_rows(suggest_links(bridge, ats, names_per_tile=70), expected)
 
 
+def test_far_fewer_than_all_pairs_of_a_surname_meet(spark):
+    random = Random(4)
+    names = [
+        (is_candidate, "lee", "".join(random.choices(ascii_lowercase, k=random.randint(4, 8))))
+        for is_candidate in [False, True] * 300
+    ]
+    names = spark.createDataFrame(names, ["is_candidate", "surname", "given"])
+    assert linking._meetings(linking._with_tiles(names, 1000)).count() < 300 * 300 / 3
+
+
 def test_integration_flags_but_keeps_everyone(spark, tmp_path, output_dir):
     cases = [(n, "k@x", kind, days, 1, None, 0) for n, kind, days in [(1, "Pay", 3), (2, None, 0)]]
     staff = [(1,), (2,), (3,), (4,)]

@@ -56,7 +56,9 @@ def stage_pulls(payloads: DataFrame, output: OutputFolder) -> DataFrame:
         "miscounted_payloads": verdicts.where(F.col("status") == "mismatch").drop("body"),
     }
     with output.publish() as release:
-        staged = release.write_all({name: _dated(t) for name, t in tables.items()}, PULL_DATE)
+        # Gathering each date first keeps every task from writing a file for every date.
+        by_date = {name: _dated(rows).hint("rebalance", PULL_DATE) for name, rows in tables.items()}
+        staged = release.write_all(by_date, PULL_DATE)
         release.write("ticket_summary", _ticket_summary(staged["cases"]), PULL_DATE)
         numbered = _pull_counts(verdicts, staged).withColumn("release", F.lit(release.number))
         counts = release.write(_COUNTS, numbered)

@@ -25,11 +25,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 # from_json ignores whatever follows the first value. So a body is parsed as the first of two array
-# items, and counts as exactly one complete value only if the end mark turns up as the second.
-_BEFORE_BODY, _AFTER_BODY = '{"framed_body":[', ',{"end_of_frame":true}]}'
-_FRAME = """
-    framed_body array<struct<total_records: variant, data: array<string>, end_of_frame: boolean>>,
-    unreadable string"""
+# items, and counts as exactly one complete value only if the second is its own hash, which no body
+# can hold. Any JSON value can be read as text, so no field but `data` can make a body unreadable.
+_FRAMED = '{"framed_body":[%s,{"end_of_frame":"%s"}]}'
+_ENVELOPE = "struct<total_records: string, data: array<string>, end_of_frame: string>"
+_FRAME = f"framed_body array<{_ENVELOPE}>, unreadable string"
+# A JSON string, whose content is captured only if it is a key.
+_STRING = r'"(?:((?:[^"\\]++|\\.)*+)"(?=\s*+:)|(?:[^"\\]++|\\.)*+")'
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -39,29 +41,39 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     'mismatch' and 'ok' payloads are accepted, and differ in how their declared count holds up.
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    framed = F.concat(F.lit(_BEFORE_BODY), F.when(answered, F.col("body")), F.lit(_AFTER_BODY))
-    items = F.col("frame.framed_body")
-    is_complete = F.col("frame.unreadable").isNull() & F.get(items, 1)["end_of_frame"]
-    envelope = F.when(is_complete, F.get(items, 0))
-    records, total = envelope["data"], envelope["total_records"]
-    has_total = records.isNotNull() & (F.schema_of_variant(total) == "BIGINT")
-    declared, received = F.col("declared_records"), F.col("received_records")
+    body, envelope, bare = F.when(answered, F.col("body")), F.col("envelope"), F.col("bare")
+    frame = F.from_json(F.format_string(_FRAMED, body, "mark"), _FRAME, _STRICT_JSON)
+    first, second = (F.get("frame.framed_body", index) for index in (0, 1))
+    is_complete = F.col("frame.unreadable").isNull() & (second["end_of_frame"] == F.col("mark"))
+
+    # Read as text, a quoted number or record looks like the real thing. Where a body might hold
+    # one, it is read again with its strings emptied.
+    quoted_total = F.concat(F.lit('"'), envelope["total_records"], F.lit('"'))
+    in_doubt = envelope["data"].isNotNull() & (body.contains("\\") | body.contains(quoted_total))
+    emptied = F.from_json(F.regexp_replace(body, _STRING, '"$1"'), _ENVELOPE, _STRICT_JSON)
+    records = F.zip_with(
+        envelope["data"], bare["data"], lambda text, shape: F.when(shape.startswith("{"), text)
+    )
+    has_total = envelope["data"].isNotNull() & bare["total_records"].rlike(r"\A-?[0-9]++\z")
+    declared = F.when(has_total, bare["total_records"].try_cast("long"))
+    received = F.array_size(envelope["data"]).cast("long")
     return (
         over_all_cores(payloads, "payload_id")
-        .withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        .withColumn("mark", F.md5(body))
+        .withColumn("frame", computed_once(frame))
+        .withColumn("envelope", F.when(is_complete, first))
+        .withColumn("bare", computed_once(F.when(in_doubt, emptied).otherwise(envelope)))
         .select(
             *payloads.columns,
             records.alias("records"),
-            F.when(has_total, total.try_cast("long")).alias("declared_records"),
-            F.array_size(records).cast("long").alias("received_records"),
-        )
-        .withColumn(
-            "status",
+            declared.alias("declared_records"),
+            received.alias("received_records"),
             F.when(~answered, "http_error")
             .when(received.isNull(), "malformed")
-            .when(declared.isNull(), "no_total")
-            .when(declared != received, "mismatch")
-            .otherwise("ok"),
+            .when(declared == received, "ok")
+            .when(has_total, "mismatch")
+            .otherwise("no_total")
+            .alias("status"),
         )
     )
 

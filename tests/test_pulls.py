@@ -30,8 +30,13 @@ def test_only_one_complete_object_with_a_data_array_is_accepted(spark):
         '{"data": [{}], "total_records": "1"}': ("no_total", None, 1),
         '{"data": [{}], "total_records": 1.0}': ("no_total", None, 1),
         '{"total_records": {"n": [1]}, "data": [{}]}': ("no_total", None, 1),
+        '{"total_records": {"a": 1, "a": 2}, "data": [{}]}': ("no_total", None, 1),
+        '{"total_records": "\\u0031", "data": [{}]}': ("no_total", None, 1),
+        '{"total_records": 1, "data": [{"email": "1"}], "end_of_frame": "x"}': ("ok", 1, 1),
+        '{"total_records": 99999999999999999999, "data": []}': ("mismatch", None, 0),
         **dict.fromkeys(
             [
+                '{"data": [{"case_id": 1}]},{"end_of_frame": true}',
                 '{"data": [{"case_id": 1}, {"case',
                 '{"data": []} trailing',
                 '{"data": []},{"data": []}',
@@ -53,6 +58,16 @@ def test_only_one_complete_object_with_a_data_array_is_accepted(spark):
     assert {r.body: (r.status, r.declared_records, r.received_records) for r in found} == expected
 
 
+def test_only_objects_are_read_as_records(spark):
+    record = {"case_id": 1, "email": 'a":\\'}
+    body = json.dumps({"data": [json.dumps(record), [record], record]})
+    found = endpoint_records(checked(spark, "cases", body), "cases")
+    assert_rows(
+        found.select("position", "case_id", "email"),
+        [(1, None, None), (2, None, None), (3, *record.values())],
+    )
+
+
 def test_a_bad_value_costs_only_its_own_field(spark):
     records = [
         {"case_id": "1", "email": 'zoë\t"𠮷"', "days_to_resolve": 2**31, "escalated": 1},

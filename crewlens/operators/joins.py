@@ -9,8 +9,7 @@ from crewlens.runtime.sizes import fits_broadcast, fits_hash_tables, shuffle_par
 # finds such keys only steers partitioning, never results.
 KEY_SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-MIN_PARTITION_SHARE = 0.5
-MAX_HOT_KEYS = 500
+HOT_KEYS_PER_PARTITION = 2
 MIN_SALTS = 64
 
 
@@ -59,7 +58,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of a column, as far as they are frequent enough to matter."""
     counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).rollup(key).count()
     frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"), key)
-    # The rollup's grand total sorts first.
-    (_, total), *hottest = frequent.take(MAX_HOT_KEYS + 1) or [(None, 0)]
-    enough = MIN_PARTITION_SHARE * total / shuffle_partitions(rows)
-    return [value for value, count in hottest if count >= enough]
+    # No more keys than this can be hot. The rollup's grand total sorts before them.
+    most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
+    (_, total), *hottest = frequent.take(most + 1) or [(None, 0)]
+    return [value for value, count in hottest if count * most >= total]
+
+
+def group_key(name: str) -> Column:
+    """A text column as a join key under which null matches null."""
+    return F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias("group_key")

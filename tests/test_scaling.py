@@ -85,7 +85,7 @@ def test_results_hold_on_the_path_for_large_tables(
 ):
     monkeypatch.setattr(joins, "KEY_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
-    monkeypatch.setattr(joins, "MIN_PARTITION_SHARE", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS_PER_PARTITION", 1000)
     monkeypatch.setattr("crewlens.runtime.sizes.MIN_TASK_BYTES", 1)
     monkeypatch.setattr("crewlens.model.features.MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[name](spark, odd_data), odd_data, STATEMENTS[name])

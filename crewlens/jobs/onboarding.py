@@ -4,7 +4,6 @@ Those jobs rely on one record per id, which exports do not keep to. So besides t
 repeated and conflicting ids go to the quarantine. The output folder serves as a data folder.
 """
 
-from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,11 +15,11 @@ from crewlens.operators.admission import with_id_verdict
 from crewlens.runtime.frames import literal_table, row_counts, stacked
 from crewlens.runtime.scratch import materialized
 from crewlens.runtime.session import concurrently
-from crewlens.schemas import EXPORT_LINES, EXPORT_RECORDS, LONG, TEXT, schema_of
-from crewlens.sinks.releases import OutputFolder
+from crewlens.schemas import EXPORT_LINES, EXPORT_RECORDS, LONG, TABLES, TEXT, schema_of
+from crewlens.sinks.releases import OutputFolder, Release
 from crewlens.sources.csv_files import read_csv_lines
 from crewlens.sources.exports import bad_lines, is_data_line, typed_rows
-from crewlens.sources.tables import CORE_TABLES, read_tables
+from crewlens.sources.tables import CORE_TABLES, present_tables, read_tables
 
 QUARANTINE = "quarantine"
 
@@ -30,43 +29,48 @@ _OUTCOMES = schema_of(export_name=TEXT, outcome=TEXT, lines=LONG)
 def onboard_business_unit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add a joining unit's exports to the source tables, and count what became of each line."""
+    """Add a joining unit's exports to the source tables, and count what became of each line.
+
+    Only the unit's rows are written. The output links to the data folder for all earlier rows.
+    """
     lines, *tables = read_tables(spark, data_dir, "export_lines", *CORE_TABLES)
-    current = dict(zip(CORE_TABLES, tables, strict=True))
-    return add_exports(lines, current, OutputFolder(spark, output_dir))
+    with OutputFolder(spark, output_dir).publish() as release:
+        outcomes = admit_exports(lines, dict(zip(CORE_TABLES, tables, strict=True)), release)
+        for name, locations in present_tables(spark, data_dir).items():
+            release.link(name, locations)
+    return outcomes
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the source tables from a folder of CSV files named `<table>*.csv`."""
     lines = read_csv_lines(spark, data_dir)
     require(not lines.isEmpty(), f"there are no CSV exports in {data_dir}")
-    empty = {name: literal_table(spark, [], record) for name, record in EXPORT_RECORDS.items()}
-    return add_exports(lines, empty, OutputFolder(spark, output_dir))
+    empty = {name: literal_table(spark, [], TABLES[name]) for name in EXPORT_RECORDS}
+    with OutputFolder(spark, output_dir).publish() as release:
+        return admit_exports(lines, empty, release)
 
 
-def add_exports(
-    lines: DataFrame, current: Mapping[str, DataFrame], output: OutputFolder
+def admit_exports(
+    lines: DataFrame, current: Mapping[str, DataFrame], release: Release
 ) -> DataFrame:
-    """Publish the `current` tables with the admitted lines, and a quarantine of all other lines.
+    """Write the lines that may join the `current` tables, and a quarantine of all other lines.
 
-    Returns the lines per export and `outcome`, which is 'added' or the reason for the quarantine.
-    Nothing is published unless those add up to the lines read.
+    Returns the lines per export and `outcome`, which is 'added' or the reason for the quarantine,
+    and fails unless those add up to the lines read.
     """
-    verdicts = concurrently(output.spark, [partial(_judge, lines, *t) for t in current.items()])
+    spark = release.folder.spark
+    verdicts = concurrently(spark, [partial(_judge, lines, *table) for table in current.items()])
     is_admitted, tables, refused = F.col("reason").isNull(), {}, [bad_lines(lines)]
     for (name, table), judged in zip(current.items(), verdicts, strict=True):
-        admitted = judged.where(is_admitted).select(*EXPORT_RECORDS[name].names)
-        tables[name] = stacked([table, admitted])
+        tables[name] = judged.where(is_admitted).to(table.schema)
         refused.append(judged.where(~is_admitted).select(*EXPORT_LINES.names, "reason"))
 
-    with output.publish() as release:
-        written = release.write_all({**tables, QUARANTINE: stacked(refused)})
-        outcomes = written.pop(QUARANTINE).groupBy("export_name", "reason").count().collect()
-        added = Counter(row_counts(written)) - Counter(row_counts(current))
-        outcomes += [(name, "added", count) for name, count in added.items()]
-        read = lines.where(F.col("export_name").isin(*current) & is_data_line()).count()
-        require(sum(count for *_, count in outcomes) == read, "export lines are unaccounted for")
-    return literal_table(output.spark, sorted(outcomes), _OUTCOMES)
+    written = release.write_all({**tables, QUARANTINE: stacked(refused)})
+    outcomes = written.pop(QUARANTINE).groupBy("export_name", "reason").count().collect()
+    outcomes += [(name, "added", count) for name, count in row_counts(written).items() if count]
+    read = lines.where(F.col("export_name").isin(*current) & is_data_line()).count()
+    require(sum(count for *_, count in outcomes) == read, "export lines are unaccounted for")
+    return literal_table(spark, sorted(outcomes), _OUTCOMES)
 
 
 def _judge(lines: DataFrame, export: str, table: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from crewlens.errors import require
 from crewlens.runtime.frames import literal_table, row_counts
 from crewlens.schemas import LONG, TEXT, schema_of
 from crewlens.sinks.releases import OutputFolder
-from crewlens.sources.tables import CORE_TABLES, read_tables
+from crewlens.sources.tables import CORE_TABLES, link_other_tables, read_tables
 
 _COUNTS = schema_of(table_name=TEXT, row_count=LONG)
 
@@ -25,4 +25,5 @@ def publish_snapshot(data_dir: str, output: OutputFolder) -> dict[str, int]:
     with output.publish() as release:
         loaded, expected = row_counts(release.write_all(sources)), row_counts(sources)
         require(loaded == expected, f"loaded {loaded} rows instead of {expected}")
+        link_other_tables(release, data_dir)
     return loaded

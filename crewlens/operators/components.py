@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.operators.joins import lookup
-from crewlens.runtime.scratch import materialized
+from crewlens.runtime.scratch import materialized, tracked_scratch
 
 # About 100 MB of working memory in a task.
 EDGES_PER_CHUNK = 1_000_000
@@ -20,11 +20,13 @@ def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     `links` has two node columns. Roots themselves are not listed. Every pass hooks each node to
     its smallest neighbour and skips one level of those hooks (Liu and Tarjan, "Simple Concurrent
     Labeling Algorithms for Connected Components"), so chains halve and no task needs a whole
-    component. Each pass is written to shared storage.
+    component. Each pass is written to shared storage and replaces the one before.
     """
-    edges = materialized(_collapse_neighbourhoods(_oriented(links), edges_per_chunk))
-    while not _is_star_forest(edges):
-        edges = materialized(_hook_and_shortcut(edges))
+    with tracked_scratch(links.sparkSession) as free:
+        edges = materialized(_collapse_neighbourhoods(_oriented(links), edges_per_chunk))
+        while not _is_star_forest(edges):
+            edges = materialized(_hook_and_shortcut(edges))
+            free(keep=1)
     return edges.toDF("node", "root")
 
 

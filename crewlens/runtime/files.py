@@ -62,6 +62,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that `temporary_folder` made in this application, and nothing else."""
+    file_system, path = _resolve(spark, location)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,8 +5,9 @@ They are kept under the shared folder that the cluster names in `spark.checkpoin
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from crewlens.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tracked_folders: ContextVar[list[str]] = ContextVar("tracked_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared scratch folder, which is also made Spark's checkpoint folder if it has none."""
@@ -29,8 +32,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as this Spark application."""
-    return files.temporary_folder(spark, checkpoint_root(spark))
+    """A new, empty shared folder that lasts until it is freed or this Spark application ends."""
+    folder = files.temporary_folder(spark, checkpoint_root(spark))
+    _tracked_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def tracked_scratch(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """For loops: yields `free(keep)`, which removes the block's scratch folders but the newest."""
+    folders: list[str] = []
+
+    def free(keep: int = 0) -> None:
+        while len(folders) > keep:
+            files.remove_temporary_folder(spark, folders.pop(0))
+
+    outer = _tracked_folders.set(folders)
+    try:
+        yield free
+    finally:
+        _tracked_folders.reset(outer)
 
 
 def checkpointed(table: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 MARKER_FOLDER = "_published"
 SCHEMA_FILE = "_schema.json"
+LINKS_FILE = "_links.json"
 
 # Standard CSV that keeps text as it is; by default Spark trims values and escapes with '\'.
 CSV_OPTIONS = {
@@ -151,10 +152,22 @@ class Release:
         return dict(zip(tables, concurrently(self.folder.spark, writes), strict=True))
 
     def write_with_csv(self, name: str, report: DataFrame) -> DataFrame:
-        """Like `write`, with a copy in `<name>_csv` that has headers and the report's order."""
+        """Write a report, with a CSV copy in `<name>_csv`. Copy and result keep its order."""
         computed = checkpointed(report)
         computed.write.options(**CSV_OPTIONS).csv(self.location(f"{name}_csv"))
-        return self.write(name, computed)
+        self.write(name, computed)
+        return computed
+
+    def link(self, name: str, locations: Iterable[str]) -> None:
+        """Add Parquet data that lies elsewhere to a table. Write its own rows, if any, first."""
+        spark = self.folder.spark
+        linked = json.dumps([files.absolute(spark, location) for location in locations])
+        files.create_file(spark, files.child(self.location(name), LINKS_FILE), linked)
+
+    def locations(self, name: str) -> list[str]:
+        """The table's own folder and all that it links to."""
+        linked = files.read_text(self.folder.spark, files.child(self.location(name), LINKS_FILE))
+        return [self.location(name), *json.loads(linked or "[]")]
 
     def read_csv(self, name: str) -> DataFrame:
         """The CSV copy of a table, under the table's schema."""
@@ -166,10 +179,11 @@ class Release:
         """A Parquet table of this release."""
         if name not in self.folder.schemas:
             self.folder.schemas[name] = self._stored_schema(name)
-        return self.folder.spark.read.schema(self.folder.schemas[name]).parquet(self.location(name))
+        reader = self.folder.spark.read.schema(self.folder.schemas[name])
+        return reader.parquet(*self.locations(name))
 
     def _stored_schema(self, name: str) -> StructType:
         spark, location = self.folder.spark, self.location(name)
         if declared := files.read_text(spark, files.child(location, SCHEMA_FILE)):
             return StructType.fromJson(json.loads(declared))
-        return spark.read.parquet(location).schema
+        return spark.read.parquet(*self.locations(name)).schema

@@ -1,52 +1,97 @@
-"""Upserts into a published table that do not rewrite it for every small change."""
+"""Upserts into a published table, at a cost that follows the change rather than the table."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewlens.operators.latest import latest_per_key
-from crewlens.runtime.frames import stacked
+from crewlens.runtime import files
+from crewlens.runtime.frames import literal_table
 from crewlens.runtime.scratch import materialized
 from crewlens.sinks.releases import OutputFolder, Release
 
-# Part of the stored layout: the release number tells a full copy from a set of changes.
-FULL_COPY_EVERY = 16
+# The number of hash buckets is part of the stored layout: do not change it for an existing table.
+BUCKETS = 16
+MAX_LAYERS = 8
+
+_MANIFEST = "_layers.json"
+
+
+def hash_bucket(name: str, buckets: int = BUCKETS) -> Column:
+    """A partition number that spreads the values of a column evenly."""
+    return F.pmod(F.xxhash64(name), F.lit(buckets))
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, to which every release of a folder adds changes.
 
-    The first release and every 16th after it hold the whole table. The others hold only their
-    changed rows, which readers lay over the last full copy.
+    `partition` is a non-null whole number that follows from a row's key; by default a hash bucket.
+    A release writes a new layer only for the partitions that it changes, and a manifest of the
+    layers in use. A partition with MAX_LAYERS is merged into one, so reads do not grow with time.
     """
 
-    folder: OutputFolder
-    name: str
-    key: str
+    def __init__(
+        self, folder: OutputFolder, name: str, key: str, partition: Column | None = None
+    ) -> None:
+        self.folder, self.name, self.key = folder, name, key
+        self.partition = hash_bucket(key) if partition is None else partition
 
-    def read(self) -> DataFrame:
-        """The table as of the current release."""
-        change_sets = (self.folder.latest().number - 1) % FULL_COPY_EVERY
-        full_copy, *later = self.folder.releases[-1 - change_sets :]
-        if not later:
-            return full_copy.read(self.name)
-        numbered = (r.read(self.name).withColumn("release", F.lit(r.number)) for r in later)
-        changes = latest_per_key(stacked(numbered), [self.key], ["release"])
-        return self._overlay(full_copy.read(self.name), changes.drop("release"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of the current release, or only the partitions of the rows `near`."""
+        return self._current(self._layers() if near is None else self._partitions(near))
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
-        """The current rows with the keys of a stored table. Files outside its range are skipped."""
+        """The current rows with the keys of a stored table.
+
+        Only their partitions are opened, and within those only the row groups in their key range.
+        """
         first, last = changes.agg(F.min(self.key), F.max(self.key)).first()
-        in_range = self.read().where(F.col(self.key).between(first, last))
+        in_range = self.read(near=changes).where(F.col(self.key).between(first, last))
         return in_range.join(changes, self.key, "left_semi")
 
     def upsert(self, release: Release, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, as part of a release being written."""
-        if self.folder.releases and release.number % FULL_COPY_EVERY == 1:
-            changes = self._overlay(self.read(), materialized(changes))
-        release.write(self.name, changes)
+        layers = self._layers() if self.folder.releases else {}
+        if merged := [part for part, versions in layers.items() if len(versions) >= MAX_LAYERS]:
+            changes = self._overlay(self._current(merged), materialized(changes))
+        rows = changes.withColumn("_release", F.lit(release.number))
+        parts = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        location = release.location(self.name)
+        parts.sortWithinPartitions("part", self.key).write.parquet(location, partitionBy="part")
+        for part in files.list_names(self.folder.spark, location):
+            if part.startswith("part="):
+                below = [] if part in merged else layers.get(part, [])
+                layers[part] = [*below, release.version]
+        manifest = json.dumps({"schema": rows.schema.jsonValue(), "layers": layers})
+        files.create_file(self.folder.spark, files.child(location, _MANIFEST), manifest)
+
+    def _manifest(self) -> dict:
+        location = files.child(self.folder.latest().location(self.name), _MANIFEST)
+        return json.loads(files.read_text(self.folder.spark, location))
+
+    def _layers(self) -> dict[str, list[str]]:
+        """For each partition folder, the versions that hold its rows, oldest first."""
+        return self._manifest()["layers"]
+
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        return [f"part={part}" for (part,) in rows.select(self.partition).distinct().collect()]
+
+    def _current(self, parts: Iterable[str]) -> DataFrame:
+        spark, manifest, oldest, later = self.folder.spark, self._manifest(), [], []
+        for part in parts:
+            for age, version in enumerate(manifest["layers"].get(part, [])):
+                location = files.child(self.folder.root, self.name, version, part)
+                (later if age else oldest).append(location)
+        schema = StructType.fromJson(manifest["schema"])
+        reader = spark.read.schema(schema)
+        rows = reader.parquet(*oldest) if oldest else literal_table(spark, [], schema)
+        if later:
+            changes = latest_per_key(reader.parquet(*later), [self.key], ["_release"])
+            rows = self._overlay(rows, changes).select(*schema.names)
+        return rows.drop("_release")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(stored.join(changes.select(self.key), self.key, "left_anti"))

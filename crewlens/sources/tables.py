@@ -1,7 +1,8 @@
 """The source tables of a data folder, read under their declared schemas.
 
 A data folder holds each table as `<name>.parquet`, which is one Parquet file or a folder of them.
-The output of a snapshot or onboarding job is a data folder too, standing for its latest release.
+The output of a job that loads or merges sources is a data folder too: its latest release stands
+for the tables that it holds or links to, and other tables may land beside them as usual.
 Files are listed when a table is read, so everything computed from one DataFrame sees one version.
 """
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewlens import schemas
 from crewlens.runtime import files
-from crewlens.sinks.releases import OutputFolder
+from crewlens.runtime.frames import literal_table, stacked
+from crewlens.sinks.releases import OutputFolder, Release
 
 # The three systems and their crosswalk, in the order that the integration takes them.
 CORE_TABLES = ("hris", "id_bridge", "ats", "case_log")
@@ -27,28 +29,56 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several source tables, in the order named."""
-    locations = _locations(spark, data_dir, names)
-    return [spark.read.schema(schemas.TABLES[name]).parquet(locations[name]) for name in names]
+    locations = table_locations(spark, data_dir, names)
+    return [spark.read.schema(schemas.TABLES[name]).parquet(*locations[name]) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The files that land at `<data_dir>/<name>.parquet` as a stream, oldest first."""
-    # A file stream refuses a single file by name, but accepts a glob that matches it.
-    pattern = files.child(data_dir, f"{{{name}.parquet}}")
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table that counts as empty if the folder lacks it."""
+    if name in present_tables(spark, data_dir):
+        return read_table(spark, data_dir, name)
+    return literal_table(spark, [], schemas.TABLES[name])
+
+
+def stream_files(
+    spark: SparkSession, name: str, locations: Iterable[str], files_per_batch: int
+) -> DataFrame:
+    """The files that land at a table's locations as a stream, oldest first."""
     reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    # A file stream refuses a single file by name, but accepts a glob that matches it.
+    places = (location.rpartition("/") for location in locations)
+    return stacked(reader.parquet(f"{folder}/{{{entry}}}") for folder, _, entry in places)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make the folder's source tables available to `spark.sql` and return their names."""
-    locations = _locations(spark, data_dir, schemas.TABLES)
-    present = [name for name, location in locations.items() if files.exists(spark, location)]
+    present = list(present_tables(spark, data_dir))
     for name, table in zip(present, read_tables(spark, data_dir, *present), strict=True):
         table.createOrReplaceTempView(name)
     return present
 
 
-def _locations(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
-    if loads := OutputFolder(spark, data_dir).releases:
-        return {name: loads[-1].location(name) for name in names}
-    return {name: files.child(data_dir, f"{name}.parquet") for name in names}
+def link_other_tables(release: Release, data_dir: str) -> None:
+    """Complete a release as a data folder, with links to the tables that it has not written."""
+    spark = release.folder.spark
+    for name, locations in present_tables(spark, data_dir).items():
+        if not files.exists(spark, release.location(name)):
+            release.link(name, locations)
+
+
+def present_tables(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The `table_locations` of the source tables that a folder has."""
+    found = table_locations(spark, data_dir, schemas.TABLES).items()
+    return {name: locations for name, locations in found if files.exists(spark, locations[0])}
+
+
+def table_locations(
+    spark: SparkSession, data_dir: str, names: Iterable[str]
+) -> dict[str, list[str]]:
+    """The files or folders that make up each named table."""
+    locations = {name: [files.child(data_dir, f"{name}.parquet")] for name in names}
+    for load in OutputFolder(spark, data_dir).releases[-1:]:
+        loaded = [name for name in locations if files.exists(spark, load.location(name))]
+        locations |= {name: load.locations(name) for name in loaded}
+    return locations

@@ -8,10 +8,11 @@ case to one task, and would have to carry a state that never shrinks.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import utc_date
+from crewlens.functions.dates import month_number, utc_date
+from crewlens.runtime.scratch import materialized
 from crewlens.sinks.releases import OutputFolder, Release
-from crewlens.sources.tables import stream_table
-from crewlens.streaming.runner import FILES_PER_BATCH, drain
+from crewlens.sinks.upserts import KeyedTable
+from crewlens.streaming.runner import FILES_PER_BATCH, drain, follow
 
 LATE_AFTER_HOURS = 48
 DAILY_COUNTS = "daily_case_volume"
@@ -31,9 +32,9 @@ def stream_daily_case_volume(
     """Keep ticket counts per UTC day and category current, counting every case once."""
     output = OutputFolder(spark, output_dir)
     delay = F.unix_micros("logged_at") - F.unix_micros("opened_at")
-    cases = stream_table(spark, data_dir, "case_log", files_per_batch).select(
+    cases = follow(data_dir, "case_log", output, files_per_batch).select(
         "case_id",
-        utc_date("logged_at").alias("logged_date"),
+        month_number(utc_date("logged_at")).alias("logged_month"),
         utc_date("opened_at").alias("opened_date"),
         "ticket_category",
         (F.col("escalated") == 1).alias("is_escalated"),
@@ -44,7 +45,10 @@ def stream_daily_case_volume(
 
 
 def _add_to_daily_counts(batch: DataFrame, release: Release) -> None:
-    new_cases = release.write(LEDGER, _uncounted(batch, release.folder))
+    ledger, new_cases = _ledger(release.folder), materialized(batch.distinct())
+    if release.folder.releases:
+        new_cases = materialized(new_cases.join(ledger.rows_for(new_cases), "case_id", "left_anti"))
+    ledger.upsert(release, new_cases)
     counts = new_cases.groupBy(*_GROUP).agg(
         F.count("*").alias("tickets"),
         F.count_if("is_escalated").alias("escalated_tickets"),
@@ -56,13 +60,6 @@ def _add_to_daily_counts(batch: DataFrame, release: Release) -> None:
     release.write(DAILY_COUNTS, counts)
 
 
-def _uncounted(batch: DataFrame, output: OutputFolder) -> DataFrame:
-    """The batch's cases that the ledger lacks, once each.
-
-    A copy has the log date of its original, so only the batch's span of the ledger is read.
-    """
-    if not output.releases:
-        return batch.distinct()
-    first, last = batch.agg(F.min("logged_date"), F.max("logged_date")).first()
-    counted = output.read_all(LEDGER).where(F.col("logged_date").between(first, last))
-    return batch.distinct().join(counted, "case_id", "left_anti")
+def _ledger(output: OutputFolder) -> KeyedTable:
+    """The counted cases. A copy has the log date of its original, so they are kept by its month."""
+    return KeyedTable(output, LEDGER, "case_id", F.col("logged_month"))

@@ -13,8 +13,8 @@ from crewlens.operators.risk import attrition_rate
 from crewlens.operators.tickets import ticket_totals
 from crewlens.runtime.scratch import checkpointed, materialized
 from crewlens.sinks.releases import OutputFolder, Release
-from crewlens.sources.tables import read_tables, stream_table
-from crewlens.streaming.runner import FILES_PER_BATCH, drain
+from crewlens.sources.tables import read_tables
+from crewlens.streaming.runner import FILES_PER_BATCH, drain, follow
 
 FLAGS = "department_flags"
 ALERTS = "alerts"
@@ -43,7 +43,7 @@ def stream_department_alerts(
     refresh = partial(_refresh_flags, checkpointed(departments), materialized(holders))
 
     output = OutputFolder(spark, output_dir)
-    drain(stream_table(spark, data_dir, "case_log", files_per_batch), output, refresh)
+    drain(follow(data_dir, "case_log", output, files_per_batch), output, refresh)
     z_scores = (f"{name}_z" for name in SIGNALS)
     return output.read(FLAGS).select("department", *SIGNALS, *z_scores, "anomaly_flag")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from crewlens.functions.names import is_match
 from crewlens.operators.identity import link_candidates, with_name_score
 from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import materialized
 from crewlens.sinks.releases import OutputFolder, Release
-from crewlens.sources.tables import read_table, stream_table
-from crewlens.streaming.runner import FILES_PER_BATCH, drain
+from crewlens.sources.tables import read_table
+from crewlens.streaming.runner import FILES_PER_BATCH, drain, follow
 
 REVIEW_QUEUE = "review_queue"
 
@@ -24,21 +25,18 @@ def stream_identity_review(
     """Queue arriving candidates who are not in the crosswalk, or whose name does not match it."""
     output = OutputFolder(spark, output_dir)
     enqueue = partial(_enqueue, read_table(spark, data_dir, "id_bridge"))
-    drain(stream_table(spark, data_dir, "ats", files_per_batch), output, enqueue)
+    drain(follow(data_dir, "ats", output, files_per_batch), output, enqueue)
     return output.read_all(REVIEW_QUEUE)
 
 
 def _enqueue(bridge: DataFrame, candidates: DataFrame, release: Release) -> None:
     # Two joins rather than one outer join, which could not split a candidate with many holders.
-    mismatched = (
-        with_name_score(link_candidates(bridge, candidates, "inner"))
-        .where(~is_match())
-        .select("candidate_id", "employee_id", "name_match_score")
-        .withColumn("reason", F.lit("name_mismatch"))
-    )
+    linked = with_name_score(link_candidates(bridge, candidates, "inner"))
+    linked = materialized(linked.select("candidate_id", "employee_id", "name_match_score"))
+    mismatched = linked.where(~is_match()).withColumn("reason", F.lit("name_mismatch"))
     unclaimed = (
         candidates.select("candidate_id")
-        .join(bridge.select("candidate_id").distinct(), "candidate_id", "left_anti")
+        .join(linked.select("candidate_id").distinct(), "candidate_id", "left_anti")
         .withColumns({"name_match_score": F.lit(0.0), "reason": F.lit("no_bridge_row")})
     )
     release.write(REVIEW_QUEUE, stacked([mismatched, unclaimed]))

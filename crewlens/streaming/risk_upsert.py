@@ -8,8 +8,7 @@ from crewlens.functions.rules import rule_score
 from crewlens.operators.changes import UPDATE_ORDER
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sinks.upserts import KeyedTable
-from crewlens.sources.tables import stream_table
-from crewlens.streaming.runner import FILES_PER_BATCH, drain
+from crewlens.streaming.runner import FILES_PER_BATCH, drain, follow
 
 
 def stream_risk_upsert(
@@ -23,9 +22,10 @@ def stream_risk_upsert(
     Both are maxima in the stream's state, so late and repeated updates cannot undo a newer one.
     Each batch upserts only the employees that it touched.
     """
+    output = OutputFolder(spark, output_dir)
     record = F.struct(*UPDATE_ORDER, "department", "risk_score")
     current = (
-        stream_table(spark, data_dir, "hris_updates", files_per_batch)
+        follow(data_dir, "hris_updates", output, files_per_batch)
         .withColumn("risk_score", rule_score())
         .groupBy("employee_id")
         .agg(F.max(record).alias("latest"), F.max("risk_score").alias("peak_risk_score"))
@@ -38,6 +38,6 @@ def stream_risk_upsert(
             "peak_risk_score",
         )
     )
-    table = KeyedTable(OutputFolder(spark, output_dir), "employee_risk", "employee_id")
-    drain(current, table.folder, lambda batch, release: table.upsert(release, batch))
+    table = KeyedTable(output, "employee_risk", "employee_id")
+    drain(current, output, lambda batch, release: table.upsert(release, batch))
     return table.read()

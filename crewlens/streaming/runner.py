@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewlens.errors import require
 from crewlens.runtime import files
+from crewlens.runtime.frames import literal_table
+from crewlens.runtime.scratch import tracked_scratch
 from crewlens.sinks.releases import OutputFolder, Release
+from crewlens.sources.tables import stream_files, table_locations
 
 FILES_PER_BATCH = 1000
 
@@ -14,23 +18,43 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def follow(data_dir: str, name: str, output: OutputFolder, files_per_batch: int) -> DataFrame:
+    """A source table as the stream that feeds an output folder.
+
+    The folder stays tied to where the table lay at first. A new load holds the old rows again under
+    new file names, so following it would count them twice.
+    """
+    spark, record = output.spark, files.child(output.root, "_source")
+    locations = table_locations(spark, data_dir, [name])[name]
+    source = "\n".join(files.absolute(spark, location) for location in locations)
+    if (before := files.read_text(spark, record)) is None:
+        files.create_file(spark, record, source)
+    require(before in (None, source), f"{name} has moved or was reloaded; use a new output folder")
+    return stream_files(spark, name, locations, files_per_batch)
+
+
 def drain(
     stream: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, Release], None]
 ) -> None:
     """Process all available input, publishing whatever each batch writes as one release.
 
     The stream's checkpoint lives in the output folder. After a stop, Spark replays the last batch;
-    if that batch was already published, it is not applied again.
+    if that batch was already published, it is not applied again. Before the first file lands, an
+    empty batch is published, so that readers always find the tables.
     """
 
+    def apply(batch: DataFrame, key: str) -> None:
+        with tracked_scratch(output.spark) as free, output.publish(key) as release:
+            apply_batch(batch, release)
+            free()
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         if output.find(key):
             # The batch must still be computed, or its state would not be committed.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(key) as release:
-            apply_batch(batch, release)
+        apply(batch, key)
 
     with _state_on_disk(stream.sparkSession):
         query = (
@@ -41,6 +65,8 @@ def drain(
             .start()
         )
     query.awaitTermination()
+    if not output.releases:
+        apply(literal_table(output.spark, [], stream.schema), "start")
 
 
 @contextmanager

@@ -15,8 +15,7 @@ from crewlens.sources.payloads import (
     endpoint_records,
     rejected_payloads,
 )
-from crewlens.sources.tables import stream_table
-from crewlens.streaming.runner import FILES_PER_BATCH, drain
+from crewlens.streaming.runner import FILES_PER_BATCH, drain, follow
 
 QUARANTINE = "quarantine"
 
@@ -33,7 +32,7 @@ def stream_payload_ticket_summary(
     address changed, so a batch rewrites only the requesters that it touches.
     """
     output = OutputFolder(spark, output_dir)
-    payloads = stream_table(spark, data_dir, "api_payloads", files_per_batch)
+    payloads = follow(data_dir, "api_payloads", output, files_per_batch)
     drain(payloads.where(F.col("endpoint") == "cases"), output, _apply_payloads)
     mean_days = F.try_divide("resolve_days", "resolved_tickets").alias("avg_resolve_days")
     totals = stored_totals(output).read().where(F.col("ticket_rows") > 0)
@@ -59,17 +58,17 @@ def _apply_payloads(batch: DataFrame, release: Release) -> None:
     if release.folder.releases:
         known = materialized(cases.rows_for(current))
         current = materialized(latest_per_key(stacked([current, known]), ["case_id"], PULL_ORDER))
-        totals.upsert(release, _adjusted(totals.read(), added=current, removed=known))
+        totals.upsert(release, _adjusted(totals, added=current, removed=known))
     else:
         totals.upsert(release, ticket_totals(current))
     cases.upsert(release, current)
 
 
-def _adjusted(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+def _adjusted(totals: KeyedTable, added: DataFrame, removed: DataFrame) -> DataFrame:
     """The new totals of every address that gains or loses a case."""
-    measures = totals.drop("email").columns
+    gains = ticket_totals(added)
+    measures = gains.drop("email").columns
     losses = ticket_totals(removed).withColumns({name: -F.col(name) for name in measures})
-    changes = stacked([ticket_totals(added), losses])
-    touched = totals.join(changes, "email", "left_semi")
+    changes = materialized(stacked([gains, losses]))
     sums = (F.sum(name).alias(name) for name in measures)
-    return stacked([touched, changes]).groupBy("email").agg(*sums)
+    return stacked([totals.rows_for(changes), changes]).groupBy("email").agg(*sums)

@@ -96,8 +96,9 @@ def test_onboarding_keeps_one_record_per_id_and_sets_the_others_aside(spark, out
     lines = lines_of(spark, "id_bridge", "1,,New,", "2,,Bo,", '2,,"Bo",', "2,,Al,", "2,,,")
     current = {"id_bridge": table(spark, "id_bridge", [(1, None, "Old")])}
     output = OutputFolder(spark, output_dir)
-    onboarding.add_exports(lines, current, output)
-    assert_rows(output.read("id_bridge"), [(1, None, "Old", None), (2, None, "Bo", None)])
+    with output.publish() as release:
+        onboarding.admit_exports(lines, current, release)
+    assert_rows(output.read("id_bridge"), [(2, None, "Bo", None)])
     assert_rows(
         output.read(onboarding.QUARANTINE).select("line_no", "reason"),
         [(2, "known_id"), (4, "repeated_line"), (5, "conflicting_id"), (6, "conflicting_id")],

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewlens.errors import NothingPublished
 from crewlens.jobs import results_sql
@@ -48,8 +49,8 @@ def test_the_csv_copy_keeps_awkward_text(spark, output_dir):
     assert_rows(release.read_csv("report"), rows)
 
 
-def test_upserts_hold_across_full_copies(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(upserts, "FULL_COPY_EVERY", 3)
+def test_upserts_hold_while_layers_are_merged(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LAYERS", 2)
     expected = {}
     for step in range(7):
         changes = {step % 2: f"step {step}", 10 + step: None}
@@ -60,6 +61,18 @@ def test_upserts_hold_across_full_copies(spark, output_dir, monkeypatch):
         assert_rows(stored.read(), expected.items())
 
 
+def test_the_files_read_for_a_change_do_not_grow_over_twenty_releases(spark, output_dir):
+    stored = upserts.KeyedTable(OutputFolder(spark, output_dir), "table", "key", F.col("key") % 2)
+    opened = []
+    for step in range(20):
+        changes = pairs(spark, (2 * step, "even"), *[(1, "odd")] * (step == 0))
+        with stored.folder.publish() as release:
+            stored.upsert(release, changes)
+        opened.append(len(stored.read(near=changes).inputFiles()))
+    assert max(opened) == upserts.MAX_LAYERS and stored.read().count() == 21
+    assert len(list(Path(output_dir).glob("table/*/part=1"))) == 1
+
+
 def test_merging_in_portions_late_twice_and_with_a_stop_equals_one_merge(
     spark, odd_data, output_dir, monkeypatch
 ):
@@ -101,6 +114,16 @@ def test_scratch_tables_live_in_the_shared_checkpoint_folder(spark):
     assert all(name.startswith(root.as_uri()) for name in stored.inputFiles())
 
 
+def test_only_the_scratch_of_a_block_is_freed(spark, tmp_path):
+    before = scratch.scratch_dir(spark)
+    with scratch.tracked_scratch(spark) as free:
+        older, newest = scratch.scratch_dir(spark), scratch.scratch_dir(spark)
+        free(keep=1)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    folders = (before, older, newest, tmp_path)
+    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from crewlens.catalog import JOBS
 from crewlens.runtime import files
-from crewlens.sinks.releases import OutputFolder
+from crewlens.sinks.releases import MARKER_FOLDER, OutputFolder
 from crewlens.streaming import department_alerts, ticket_summary
 from tests.statements import STATEMENTS
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, stop
@@ -44,9 +44,10 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(
     Random(4).shuffle(rows)
     publish = files.create_file
 
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        stop()
+    def publish_and_stop(session, location, *text):
+        publish(session, location, *text)
+        if MARKER_FOLDER in location:
+            stop()
 
     def run():
         return JOBS[name](spark, data_dir, output_dir, files_per_batch=1)
@@ -65,6 +66,23 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(
     assert len(OutputFolder(spark, output_dir).releases) == 4
 
 
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_stream_has_its_result_before_the_first_file_lands(spark, odd_data, tmp_path, name):
+    feed, data_dir = FEEDS[name], str(tmp_path / "data")
+    shutil.copytree(odd_data, data_dir, ignore=shutil.ignore_patterns(f"{feed}.parquet"))
+    Path(data_dir, f"{feed}.parquet").mkdir()
+    result = JOBS[name](spark, data_dir)
+    land(data_dir, feed, [])
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(spark, odd_data, output_dir):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("crewlens-*"))
+    ticket_summary.stream_payload_ticket_summary(spark, odd_data, output_dir)
+    assert set(root.glob("crewlens-*")) == before
+
+
 def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path, output_dir):
     count_tickets = JOBS["stream_daily_case_volume"]
     land(tmp_path, "case_log", [{"case_id": 1, "logged_at": 0}])

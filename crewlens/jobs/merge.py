@@ -1,10 +1,15 @@
-"""Keeping a stored employee table current by merging record changes into it."""
+"""Keeping the stored employee table and its history current by merging record changes in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crewlens.operators import history
 from crewlens.operators.changes import as_untouched, effective_changes
+from crewlens.operators.joins import lookup
+from crewlens.runtime.frames import stacked
+from crewlens.runtime.scratch import materialized
 from crewlens.sinks.releases import OutputFolder
-from crewlens.sinks.upserts import KeyedTable
+from crewlens.sinks.upserts import KeyedTable, hash_bucket
 from crewlens.sources.tables import read_tables
 
 
@@ -29,3 +34,30 @@ def merge_updates(employees: DataFrame, updates: DataFrame, output: OutputFolder
     with output.publish() as release:
         table.upsert(release, effective_changes(table.read(), updates))
     return table.read().drop("last_changed_at")
+
+
+def employee_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each employee record, with the time in which it was valid."""
+    employees, updates = read_tables(spark, data_dir, "hris", "hris_updates")
+    return extend_history(employees, updates, OutputFolder(spark, output_dir))
+
+
+def extend_history(employees: DataFrame, updates: DataFrame, output: OutputFolder) -> DataFrame:
+    """Apply `updates` to the stored history and return it all. `employees` seeds the first call.
+
+    Only the updated employees are worked out again, from all their stored records, so a late update
+    takes its place in time and corrects the versions around it.
+    """
+    table = KeyedTable(output, "employee_history", "record_id", hash_bucket("employee_id"))
+    known = employees
+    if output.releases:
+        touched = materialized(updates.select("employee_id").distinct())
+        stored = table.read(near=touched)
+        known = lookup(stored, touched, "employee_id", "left_semi", spread_by="record_id")
+    records = stacked([known, updates.withColumnRenamed("changed_at", "valid_from")])
+    record_id = F.concat_ws("@", "employee_id", F.unix_micros("valid_from"))
+    with output.publish() as release:
+        table.upsert(release, history.with_versions(records).withColumn("record_id", record_id))
+    return history.versions(table.read())

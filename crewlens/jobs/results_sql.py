@@ -4,6 +4,7 @@ from crewlens.plans import reports_sql
 from crewlens.plans.models_sql import ANALYTICS_READY
 from crewlens.plans.risk_sql import DEPARTMENT_ANOMALIES
 from crewlens.plans.shared_sql import (
+    ATS_TYPES,
     ATTRITION_TEXT,
     CHECKED_PAYLOADS,
     EMPLOYEE_TICKETS,
@@ -18,6 +19,7 @@ from crewlens.plans.shared_sql import (
     checked_lines,
     compared_names,
     half_even,
+    half_up,
     mean,
     pulled_records,
     utc_day,
@@ -244,3 +246,47 @@ def _line_outcomes(export: str) -> str:
 ONBOARDING_OUTCOMES = f"""
 SELECT export_name, outcome, count(*) AS lines
 FROM ({" UNION ALL ".join(map(_line_outcomes, EXPORT_TYPES))}) GROUP BY export_name, outcome"""
+
+_RECORD = ", ".join(HRIS_TYPES)
+
+EMPLOYEE_HISTORY = f"""
+WITH records AS (
+    SELECT *, NULL::BIGINT AS update_id, NULL::TIMESTAMPTZ AS valid_from FROM hris
+    UNION ALL
+    SELECT {_RECORD}, update_id, changed_at FROM hris_updates
+    QUALIFY row_number() OVER (PARTITION BY employee_id, changed_at ORDER BY update_id DESC) = 1),
+opening AS (
+    SELECT * FROM records
+    QUALIFY row({_RECORD}) IS DISTINCT FROM
+        lag(row({_RECORD})) OVER (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST))
+SELECT employee_id, (row_number() OVER in_time)::INTEGER AS version, * EXCLUDE (employee_id),
+       lead(valid_from) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+FROM opening WINDOW in_time AS (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST)"""
+
+TICKETS_AND_LEAVING = f"""
+SELECT year(hire_date)::INTEGER AS hire_year, ticket_category, count(*) AS tickets,
+       count(DISTINCT employee_id) AS employees,
+       count(DISTINCT employee_id) FILTER (attrition = 'Yes') AS attritions,
+       {half_up("100 * attritions", "employees", 2)} AS attrition_rate_pct
+FROM hris JOIN id_bridge USING (employee_id) JOIN case_log USING (email)
+LEFT JOIN ats USING (candidate_id)
+GROUP BY hire_year, ticket_category ORDER BY hire_year NULLS FIRST, ticket_category NULLS FIRST"""
+
+
+def _with_pulls(table: str, endpoint: str, types: dict[str, str]) -> str:
+    key = next(iter(types))
+    return f"""(SELECT {", ".join(types)}, payload_id
+        FROM (SELECT * FROM {pulled_records(endpoint, types)} WHERE {key} IS NOT NULL
+              UNION ALL BY NAME SELECT * FROM {table})
+        QUALIFY row_number() OVER (PARTITION BY {key}
+            ORDER BY pulled_at DESC NULLS LAST, payload_id DESC, position DESC) = 1)"""
+
+
+INTEGRATED_PULLS = f"""
+WITH staff AS MATERIALIZED {_with_pulls("main.hris", "employees", HRIS_TYPES)},
+     hired AS MATERIALIZED {_with_pulls("main.ats", "candidates", ATS_TYPES)},
+     hris AS (SELECT * EXCLUDE (payload_id) FROM staff),
+     ats AS (SELECT * EXCLUDE (payload_id) FROM hired)
+SELECT ready.*, staff.payload_id AS employee_payload_id, hired.payload_id AS candidate_payload_id
+FROM ({ANALYTICS_READY}) ready JOIN staff USING (employee_id)
+LEFT JOIN hired USING (candidate_id)"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewlens.functions.bands import risk_segment
 from crewlens.functions.rules import rule_score
 from crewlens.operators.latest import latest_per_key
+from crewlens.runtime.frames import stacked
 from crewlens.schemas import HRIS, INSTANT, LONG
 from crewlens.sources.payloads import PULL_ORDER
 
@@ -18,6 +19,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates.drop("logged_at"), ["employee_id"], UPDATE_ORDER)
 
 
+def replaced_by(newer: DataFrame, table: DataFrame) -> DataFrame:
+    """A table whose first column is its id, with each `newer` row replacing its own or added."""
+    key = table.columns[0]
+    return stacked([table.join(newer.select(key), key, "left_anti"), newer])
+
+
 def as_untouched(employees: DataFrame) -> DataFrame:
     """Loaded employee records in the layout that `effective_changes` keeps up to date."""
     return employees.withColumns(

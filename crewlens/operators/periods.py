@@ -105,8 +105,9 @@ def monthly_turnover(spells: DataFrame, as_of: date) -> DataFrame:
 
 
 def retention_by_source(spells: DataFrame, hires: DataFrame, as_of: date) -> DataFrame:
-    """Per hire_source of `hires`, the share whose first counted spell outlasted twelve months.
+    """Per hire_source and hire year, the share whose first counted spell outlasted twelve months.
 
+    Years are kept apart because early leavers are often unrecorded, which flatters old cohorts.
     People whose first anniversary is after `as_of` are left out, as their outcome is still open.
     """
     anniversary, end = F.add_months("start_date", RETENTION_MONTHS), F.col("end_date")
@@ -117,12 +118,43 @@ def retention_by_source(spells: DataFrame, hires: DataFrame, as_of: date) -> Dat
         first_spells.select("employee_id", "first.*")
         .where(anniversary <= as_of)
         .join(hires.select("employee_id", "hire_source"), "employee_id")
-        .groupBy("hire_source")
+        .groupBy("hire_source", F.year("start_date").alias("hire_year"))
         .agg(F.count("*").alias("hires"), F.count_if(~F.col("left_early")).alias("retained"))
         .withColumn("retention_rate", F.col("retained") / F.col("hires"))
     )
 
 
+def retention_by_tenure(
+    spells: DataFrame, employees: DataFrame, since: date, as_of: date
+) -> DataFrame:
+    """The Kaplan-Meier chance of staying beyond each length of service, by department.
+
+    A spell is at risk only on its days from `since` to `as_of`, its last day included. So those who
+    joined earlier enter at the tenure they had reached, and those still here are not leavers.
+    """
+    end, day = F.col("end_date"), F.col("tenure_days")
+    enters = F.greatest(F.datediff(F.lit(since), "start_date"), F.lit(0))
+    exits = F.datediff(F.least(end, F.lit(as_of)), "start_date")
+    observed = counted_spells(spells).where(enters <= exits)
+    departments = employees.select("employee_id", "department")
+    is_exit = F.col("is_exit") == 1
+    so_far = Window.partitionBy("department").orderBy(day)
+    at_risk = F.sum(F.col("entries") - F.col("exits")).over(so_far) + F.col("exits")
+    return (
+        lookup(observed, departments, "employee_id", spread_by="spell_id")
+        .select("*", F.posexplode(F.array(enters, exits)).alias("is_exit", "tenure_days"))
+        .groupBy("department", day)
+        .agg(
+            F.count_if(~is_exit).alias("entries"),
+            F.count_if(is_exit).alias("exits"),
+            F.count_if(is_exit & (end <= as_of)).alias("separations"),
+        )
+        .select("department", day, at_risk.alias("at_risk"), "separations")
+        .where(F.col("separations") > 0)
+        .withColumn("retention", F.product(F.expr("1 - separations / at_risk")).over(so_far))
+    )
+
+
 def monthly_case_volume(cases: DataFrame, spells: DataFrame) -> DataFrame:
     """Distinct tickets, month-end headcount and their ratio, for each month with a ticket."""
     tickets = _distinct_tickets(cases, _opened_month()).select("month", F.lit(1).alias("tickets"))

@@ -10,6 +10,8 @@ from crewlens.sources.tables import read_table, read_tables
 
 # The day whose state the employee records show.
 REPORTING_DATE = date(2025, 12, 31)
+# The day from which all separations are recorded.
+RECORDS_COMPLETE_SINCE = date(2024, 1, 1)
 
 
 def headcount_by_month(
@@ -30,11 +32,22 @@ def turnover_by_month(
 def first_year_retention(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Hiring channels compared over the same span: the share of hires who stayed a year."""
+    """Hiring channels compared year by year: the share of hires who stayed a year."""
     spells, bridge, ats = read_tables(spark, data_dir, "employment_spells", "id_bridge", "ats")
     return periods.retention_by_source(spells, link_candidates(bridge, ats, "inner"), as_of)
 
 
+def retention_curve(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = RECORDS_COMPLETE_SINCE,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """How likely each department's staff are to stay beyond each length of service."""
+    tables = read_tables(spark, data_dir, "employment_spells", "hris")
+    return periods.retention_by_tenure(*tables, since, as_of)
+
+
 def case_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets opened per employee per month, the leading indicator of disengagement."""
     tables = read_tables(spark, data_dir, "case_log", "employment_spells")

@@ -78,11 +78,26 @@ LEFT JOIN opened USING (employee_id, month_start)
 GROUP BY month_start, department"""
 
 FIRST_YEAR_RETENTION = f"""
-SELECT hire_source, count(*) AS hires,
+SELECT hire_source, year(start_date)::INTEGER AS hire_year, count(*) AS hires,
        count(*) FILTER (end_date IS NULL OR end_date > anniversary) AS retained,
        retained / hires AS retention_rate
 FROM (SELECT *, start_date + INTERVAL 1 YEAR AS anniversary FROM {_SPELLS}
       QUALIFY row_number() OVER (
           PARTITION BY employee_id ORDER BY start_date, end_date DESC NULLS FIRST) = 1)
 JOIN id_bridge USING (employee_id) JOIN ats USING (candidate_id)
-WHERE anniversary <= DATE '2025-12-31' GROUP BY hire_source"""
+WHERE anniversary <= DATE '2025-12-31' GROUP BY hire_source, hire_year"""
+
+RETENTION_CURVE = f"""
+WITH spells AS (
+    SELECT department, start_date, end_date FROM {_SPELLS} LEFT JOIN hris USING (employee_id)),
+days AS (
+    SELECT DISTINCT department, (end_date - start_date)::INTEGER AS tenure_days FROM spells
+    WHERE end_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31')
+SELECT *, product(1 - separations / at_risk) OVER (PARTITION BY department ORDER BY tenure_days)
+           AS retention
+FROM (SELECT d.department, tenure_days, count(*) AS at_risk,
+             count(*) FILTER (start_date + tenure_days = end_date) AS separations
+      FROM days d JOIN spells s ON s.department IS NOT DISTINCT FROM d.department
+      WHERE start_date + tenure_days BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+        AND coalesce(start_date + tenure_days <= end_date, true)
+      GROUP BY d.department, tenure_days)"""

@@ -8,17 +8,21 @@ from crewlens.jobs import (
     alerts,
     dashboard,
     executive,
+    export_refresh,
     exports,
     governed,
     integration,
     merge,
+    model_views,
     modelling,
     nightly,
     onboarding,
     publishing,
+    pulled_sources,
     pulls,
     quality,
     snapshot,
+    sql_report,
 )
 from crewlens.plans import extracts, identity, models, periods, reports, risk, tickets
 from crewlens.streaming import (
@@ -35,6 +39,7 @@ Job = Callable[..., DataFrame]
 TOPICS: dict[str, tuple[Job, ...]] = {
     "The nightly chain": (
         nightly.nightly_refresh,
+        export_refresh.refresh_from_exports,
         snapshot.load_source_tables,
         pulls.ingest_api_pulls,
         publishing.publish_sql_reports,
@@ -55,7 +60,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         extracts.pull_drift,
         extracts.employees_filtered,
         extracts.candidates_filtered,
+        pulled_sources.integrate_pulled_records,
         merge.merge_hris_updates,
+        merge.employee_history,
     ),
     "Standard reports": (
         reports.turnover_overall,
@@ -74,6 +81,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         reports.ticket_vs_attrition,
         reports.ticket_vs_attrition_null_safe,
         publishing.department_summary,
+        sql_report.sql_text_report,
     ),
     "Identity and data quality": (
         quality.data_quality_report,
@@ -102,6 +110,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         periods.headcount_by_month,
         periods.turnover_by_month,
         periods.first_year_retention,
+        periods.retention_curve,
         periods.case_volume_by_month,
         periods.cases_before_separation,
         periods.department_monthly_signals,
@@ -133,7 +142,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         modelling.attrition_model_metrics,
         modelling.shap_feature_importance,
         modelling.employee_risk_drivers,
+        modelling.top_attrition_drivers,
         modelling.score_updates_with_saved_model,
+        model_views.publish_model_views,
     ),
     "Governed views": (
         governed.tier1_department_metrics,

@@ -23,7 +23,10 @@ _OPTIONS = {
     "model_dir": (str, "use the model that model_and_anomalies published in this folder"),
     "database": (str, "also name the tables as views in this database of the catalog"),
     "run_number": (int, "record only this run, over the current staff"),
-    "run_id": (str, "names the run, so that a retry resumes it; by default the UTC date"),
+    "run_id": (str, "names the run, so that a repeat resumes or returns it"),
+    "report_name": (str, "the name under which the answer is published"),
+    "top": (int, "how many drivers to name for each group"),
+    "since": (date.fromisoformat, "the day from which all separations are recorded"),
     "pull_date": (date.fromisoformat, "stage only this UTC date"),
     "as_of": (date.fromisoformat, "the reporting date"),
     "cutoff": (date.fromisoformat, "the day from which to predict"),

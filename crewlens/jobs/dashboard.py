@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import require
 from crewlens.jobs.integration import require_same_employees
-from crewlens.jobs.modelling import IMPORTANCE, SCORED
+from crewlens.jobs.modelling import IMPORTANCE
+from crewlens.model.store import published_model, require_scores
 from crewlens.operators import reports
 from crewlens.operators.anomalies import anomaly_flags, assess_departments
 from crewlens.operators.integration import ANALYTICS_READY_COLUMNS, integrate
@@ -34,14 +35,15 @@ def dashboard_dataset_refresh(
     With a `database`, each table is also a view there.
     """
     employees, *others = read_tables(spark, data_dir, *CORE_TABLES)
-    scores, importance = None, rule_importance(employees)
+    score, importance = with_risk, rule_importance(employees)
     if model_dir:
-        model = OutputFolder(spark, model_dir).latest()
-        scores, importance = model.read(SCORED), model.read(IMPORTANCE)
+        models = OutputFolder(spark, model_dir)
+        score, importance = published_model(models).score, models.read(IMPORTANCE)
     rows = integrate(employees, *others).select(*ANALYTICS_READY_COLUMNS, "ticket_rows")
 
     with OutputFolder(spark, output_dir).publish() as release:
-        fact = release.write(FACT, with_risk(rows, scores))
+        fact = release.write(FACT, score(rows).drop("candidate_id"))
+        require_scores(fact)
         written = release.write_all(
             {
                 DEPARTMENTS: anomaly_flags(assess_departments(fact)),

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.errors import require
-from crewlens.jobs.modelling import SCORED
+from crewlens.model.store import model_scores, require_scores
 from crewlens.operators import sheets
 from crewlens.operators.anomalies import assess_departments
 from crewlens.operators.risk import with_risk
@@ -27,9 +27,11 @@ def executive_report(
 
     Risk comes from the rule, or from the model that `model_and_anomalies` left in `model_dir`.
     """
-    employees, bridge, cases = read_tables(spark, data_dir, "hris", "id_bridge", "case_log")
-    scores = OutputFolder(spark, model_dir).read(SCORED) if model_dir else None
-    scored = with_ticket_count(with_risk(employees, scores), bridge, cases)
+    if model_dir:
+        scored = model_scores(spark, data_dir, model_dir)
+    else:
+        employees, bridge, cases = read_tables(spark, data_dir, "hris", "id_bridge", "case_log")
+        scored = with_ticket_count(with_risk(employees), bridge, cases)
     needed = scored.select(*sheets.HIGH_RISK_COLUMNS, "attrition", "ticket_count")
     return publish_sheets(materialized(needed), OutputFolder(spark, output_dir))
 
@@ -39,6 +41,7 @@ def publish_sheets(scored: DataFrame, output: OutputFolder) -> DataFrame:
 
     The high-risk list names individuals, so it goes to a folder of its own for HR partners.
     """
+    require_scores(scored)
     contents = {
         SUMMARY: sheets.summary_sheet(scored, assess_departments(scored)),
         BREAKDOWN: sheets.department_sheet(scored),

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewlens.model.store import published_model
 from crewlens.operators import governance
 from crewlens.operators.governance import Tier
 from crewlens.operators.integration import integrate
+from crewlens.plans.models import stored_analytics_ready
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import CORE_TABLES, read_table, read_tables
 
@@ -24,9 +26,19 @@ def tier1_department_metrics(
     return publish_for(Tier.LEADERS, "department_metrics", view, output_dir)
 
 
-def tier2_risk_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish what HR partners may see: each person's risk segment and its main cause."""
-    view = governance.partner_view(read_table(spark, data_dir, "hris"))
+def tier2_risk_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Publish what HR partners may see: each person's risk segment and its main cause.
+
+    Both come from the rule, or from the model that `model_and_anomalies` left in `model_dir`.
+    """
+    if model_dir:
+        model = published_model(OutputFolder(spark, model_dir))
+        explained = model.explain(stored_analytics_ready(spark, data_dir))
+    else:
+        explained = governance.explained_by_rule(read_table(spark, data_dir, "hris"))
+    view = governance.partner_view(explained)
     return publish_for(Tier.HR_PARTNERS, "risk_view", view, output_dir)
 
 

@@ -2,13 +2,16 @@
 
 import logging
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.jobs.integration import require_same_employees
 from crewlens.model.boosting import STANDARD_TREES, RiskModel, TreeSettings, train_attrition_model
+from crewlens.model.drivers import TOP_DRIVERS, top_drivers
 from crewlens.model.evaluation import holdout_metrics
+from crewlens.model.store import MODEL, published_model
 from crewlens.operators.anomalies import alerts_for, anomaly_flags, assess_departments
 from crewlens.operators.changes import latest_updates
 from crewlens.operators.integration import integrate
@@ -16,12 +19,11 @@ from crewlens.plans.models import stored_analytics_ready
 from crewlens.runtime.frames import stacked
 from crewlens.runtime.scratch import materialized
 from crewlens.sinks.outbox import Notifier, post_alerts
-from crewlens.sinks.releases import OutputFolder
+from crewlens.sinks.releases import OutputFolder, Release
 from crewlens.sources.tables import CORE_TABLES, read_tables
 
 log = logging.getLogger(__name__)
 
-MODEL = "model"
 SCORED = "attrition_scored"
 METRICS = "metrics"
 IMPORTANCE = "feature_importance"
@@ -39,23 +41,30 @@ def model_and_anomalies(
     settings: TreeSettings = STANDARD_TREES,
     notify: Notifier | None = None,
 ) -> DataFrame:
-    """Train the model, score everyone, explain it, flag anomalous departments and alert."""
-    output = OutputFolder(spark, output_dir)
-    scored = publish_model(stored_analytics_ready(spark, data_dir), output, settings)
-    announce_model(output, history=output, run_id=run_id or todays_run_id(), notify=notify)
-    return scored.select(
+    """Train the model, score everyone, explain it, flag anomalous departments and alert.
+
+    Every call is a new run. Given the `run_id` of an earlier one, it returns that run's scores.
+    """
+    output, run_id = OutputFolder(spark, output_dir), run_id or new_run_id()
+    release = output.find(run_id) or publish_model(
+        stored_analytics_ready(spark, data_dir), output, run_id, settings
+    )
+    announce_model(release, output, notify)
+    return release.read(SCORED).select(
         "employee_id", "department", "label", "is_train", "risk_score", "risk_segment"
     )
 
 
-def publish_model(ready: DataFrame, output: OutputFolder, settings: TreeSettings) -> DataFrame:
-    """Train on a stored analytics-ready table, and return every employee as scored.
+def publish_model(
+    ready: DataFrame, output: OutputFolder, run_id: str, settings: TreeSettings
+) -> Release:
+    """Train on a stored analytics-ready table, and publish the result under a run id.
 
     The model is published together with the scores, its holdout `metrics`, the importance of its
     features, the department flags and their alerts.
     """
     training = train_attrition_model(ready, settings)
-    with output.publish() as release:
+    with output.publish(run_id) as release:
         training.model.save(release.location(MODEL))
         scored = release.write(SCORED, training.model.score(training.rows))
         require_same_employees(scored, ready)
@@ -63,21 +72,19 @@ def publish_model(ready: DataFrame, output: OutputFolder, settings: TreeSettings
         release.write_all({METRICS: holdout_metrics(scored), ALERTS: alerts_for(departments)})
         release.write_with_csv(IMPORTANCE, training.model.importance(training.holdout))
         release.write_with_csv(FLAGS, anomaly_flags(departments))
-    return scored
+    return release
 
 
-def announce_model(
-    output: OutputFolder, history: OutputFolder, run_id: str, notify: Notifier | None = None
-) -> None:
+def announce_model(release: Release, history: OutputFolder, notify: Notifier | None = None) -> None:
     """Add a published model's metrics to the log in `history`, and its alerts to the outbox there.
 
     The scores are already published, so trouble with alerts is reported and fails nothing.
     """
-    log_metrics(history, run_id, output.read(METRICS))
+    log_metrics(history, release.key, release.read(METRICS))
     try:
-        post_alerts(history.subfolder(OUTBOX), output.read(ALERTS), notify)
+        post_alerts(history.subfolder(OUTBOX), release.read(ALERTS), notify)
     except Exception:
-        log.exception("the alerts in %s were not posted", output.latest().location(ALERTS))
+        log.exception("the alerts in %s were not posted", release.location(ALERTS))
 
 
 def attrition_model_metrics(
@@ -87,13 +94,19 @@ def attrition_model_metrics(
     run_id: str | None = None,
     settings: TreeSettings = STANDARD_TREES,
 ) -> DataFrame:
-    """Train the model, and log and return its ROC-AUC and top-15% precision on the holdout."""
+    """Train the model, and log and return its ROC-AUC and top-15% precision on the holdout.
+
+    Every call is a new run. Given the `run_id` of a logged one, it returns that run's metrics.
+    """
+    output, run_id = OutputFolder(spark, output_dir), run_id or new_run_id()
+    if logged := output.subfolder(MODEL_LOG).find(run_id):
+        return logged.read("runs").drop("run_id")
     training = train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
     scored = training.model.score(training.rows)
     metrics = holdout_metrics(
         materialized(scored.select("employee_id", "label", "is_train", "risk_score"))
     )
-    log_metrics(OutputFolder(spark, output_dir), run_id or todays_run_id(), metrics)
+    log_metrics(output, run_id, metrics)
     return metrics
 
 
@@ -131,6 +144,26 @@ def employee_risk_drivers(
     return OutputFolder(spark, output_dir).replace("hr_partners/risk_drivers", drivers)
 
 
+def top_attrition_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    top: int = TOP_DRIVERS,
+    settings: TreeSettings = STANDARD_TREES,
+) -> DataFrame:
+    """The strongest drivers of the company and of each department, so that a flag has reasons.
+
+    With a `model_dir`, the run published there is explained. Without it, a model is trained.
+    """
+    if model_dir:
+        output = OutputFolder(spark, model_dir)
+        model, rows = published_model(output), output.read(SCORED).drop("risk_score")
+    else:
+        training = train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
+        model, rows = training.model, training.rows
+    return top_drivers(model.explain(rows), model.encoder.features, top)
+
+
 def score_updates_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -144,18 +177,21 @@ def score_updates_with_saved_model(
     model and keeps it in the output folder, and later runs use that one.
     """
     output = OutputFolder(spark, output_dir)
-    models = OutputFolder(spark, model_dir) if model_dir else output.subfolder("saved")
-    if not model_dir and not models.releases:
-        training = train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
-        with models.publish() as release:
-            training.model.save(release.location(MODEL))
+    model = stored_model(data_dir, output, model_dir, settings)
     tables = read_tables(spark, data_dir, "hris_updates", *CORE_TABLES)
-    return output.replace("rescored", rescore(published_model(models), *tables))
+    return output.replace("rescored", rescore(model, *tables))
 
 
-def published_model(output: OutputFolder) -> RiskModel:
-    """The model that was last published in an output folder, with its category codes."""
-    return RiskModel.load(output.spark, output.latest().location(MODEL))
+def stored_model(
+    data_dir: str, output: OutputFolder, model_dir: str | None, settings: TreeSettings
+) -> RiskModel:
+    """The model in `model_dir`, or else the one kept in `output`, which is trained if need be."""
+    models = OutputFolder(output.spark, model_dir) if model_dir else output.subfolder("saved")
+    if not model_dir and not models.releases:
+        training = train_attrition_model(stored_analytics_ready(output.spark, data_dir), settings)
+        with models.publish() as release:
+            training.model.save(release.location(MODEL))
+    return published_model(models)
 
 
 def rescore(
@@ -193,6 +229,6 @@ def read_model_log(history: OutputFolder) -> DataFrame:
     return history.subfolder(MODEL_LOG).read_all("runs")
 
 
-def todays_run_id() -> str:
-    """The run id of jobs that are given none: the UTC date, so that a retry is the same run."""
-    return datetime.now(UTC).date().isoformat()
+def new_run_id() -> str:
+    """An id that no other run has, and that sorts by its UTC start."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:6]}"

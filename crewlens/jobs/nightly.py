@@ -6,7 +6,7 @@ once all its stages are done.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -21,7 +21,7 @@ from crewlens.runtime.frames import literal_table, row_counts
 from crewlens.schemas import INSTANT, LONG, TEXT, schema_of
 from crewlens.sinks.outbox import Notifier
 from crewlens.sinks.releases import OutputFolder
-from crewlens.sources.tables import CORE_TABLES, read_table
+from crewlens.sources.tables import CORE_TABLES, read_optional_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ _STAGE_LOG = "stage_log"
 _LOG_ENTRY = schema_of(
     stage=TEXT, status=TEXT, logged_at=INSTANT, row_counts=MapType(TEXT, LONG), error=TEXT
 )
+_START = schema_of(run_id=TEXT, started_at=INSTANT)
 _NOTICE = schema_of(run_id=TEXT, completed_at=INSTANT, message=TEXT)
 
 
@@ -54,6 +55,10 @@ class Run:
         return [load.read(name) for name in CORE_TABLES]
 
 
+# What a stage does in its folder, and the stage whose output it reads.
+Stage = tuple[Callable[[Run, OutputFolder], RowCounts], str | None]
+
+
 def nightly_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -64,16 +69,41 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run or resume the whole nightly chain, publish it, and return each output's row count.
 
+    Without a `run_id`, the last run is resumed if it is unfinished, on whatever day it began.
+    Otherwise a new one starts. A data folder without API responses has none to stage.
+    """
+    run = start_run(data_dir, OutputFolder(spark, output_dir), run_id, settings, notify)
+    complete_run(run, STAGES)
+    entries = read_stage_log(run.output, run.run_id)
+    return entries.select(F.explode("row_counts").alias("output_name", "row_count"))
+
+
+def start_run(
+    data_dir: str,
+    output: OutputFolder,
+    run_id: str | None,
+    settings: TreeSettings,
+    notify: Notifier | None,
+) -> Run:
+    """The named run, or else the last one if it is unfinished, or else a new one."""
+    started = output.subfolder("started")
+    if not run_id:
+        is_open = started.releases and not output.find(started.latest().key)
+        run_id = started.latest().key if is_open else modelling.new_run_id()
+    entry = (run_id, datetime.now(UTC))
+    started.append_once("runs", literal_table(output.spark, [entry], _START), key=run_id)
+    return Run(data_dir, output, run_id, settings, notify)
+
+
+def complete_run(run: Run, stages: Mapping[str, Stage]) -> None:
+    """Run the unfinished stages, and then publish the run with a notice.
+
     A failed stage blocks the stages that need it. The others still run, and then the failures are
     raised together.
     """
-    output = OutputFolder(spark, output_dir)
-    run = Run(data_dir, output, run_id or modelling.todays_run_id(), settings, notify)
-    _run_stages(run)
-    notice = (run.run_id, datetime.now(UTC), "The nightly refresh has completed.")
-    output.append_once("notice", literal_table(spark, [notice], _NOTICE), key=run.run_id)
-    entries = read_stage_log(output, run.run_id)
-    return entries.select(F.explode("row_counts").alias("output_name", "row_count"))
+    _run_stages(run, stages)
+    notice = [(run.run_id, datetime.now(UTC), "The nightly refresh has completed.")]
+    run.output.append_once("notice", literal_table(run.output.spark, notice, _NOTICE), run.run_id)
 
 
 def published_run(spark: SparkSession, output_dir: str) -> OutputFolder:
@@ -92,7 +122,7 @@ def read_stage_log(output: OutputFolder, run_id: str) -> DataFrame:
     return run_folder(output, run_id).subfolder(_STAGE_LOG).read_all("entries")
 
 
-def _run_stages(run: Run) -> None:
+def _run_stages(run: Run, stages: Mapping[str, Stage]) -> None:
     stage_log, failures = run.folder(_STAGE_LOG), []
 
     def finished(stage: str) -> bool:
@@ -106,7 +136,7 @@ def _run_stages(run: Run) -> None:
         with stage_log.publish(f"{stage}.{status}") as release:
             release.write("entries", literal_table(stage_log.spark, [entry], _LOG_ENTRY))
 
-    for stage, (action, needs) in STAGES.items():
+    for stage, (action, needs) in stages.items():
         if finished(stage):
             continue
         if needs and not finished(needs):
@@ -128,7 +158,8 @@ def _load_sources(run: Run, folder: OutputFolder) -> RowCounts:
 
 
 def _stage_pulls(run: Run, folder: OutputFolder) -> RowCounts:
-    counts = pulls.stage_pulls(read_table(folder.spark, run.data_dir, "api_payloads"), folder)
+    payloads = read_optional_table(folder.spark, run.data_dir, "api_payloads")
+    counts = pulls.stage_pulls(payloads, folder)
     return {"staged_records": _total(counts, "staged_records")}
 
 
@@ -144,8 +175,9 @@ def _integrate(run: Run, folder: OutputFolder) -> RowCounts:
 
 def _train_model(run: Run, folder: OutputFolder) -> RowCounts:
     ready = run.folder("integration").read(integration.ANALYTICS_READY)
-    modelling.publish_model(ready, folder, run.settings)
-    modelling.announce_model(folder, run.output, run.run_id, run.notify)
+    if not folder.releases:
+        modelling.publish_model(ready, folder, run.run_id, run.settings)
+    modelling.announce_model(folder.latest(), run.output, run.notify)
     tables = (modelling.SCORED, modelling.IMPORTANCE, modelling.FLAGS, modelling.ALERTS)
     return _row_counts(folder, *tables)
 
@@ -163,8 +195,8 @@ def _total(table: DataFrame, column: str) -> int:
     return table.agg(F.zeroifnull(F.sum(column))).first()[0]
 
 
-# The stages in running order, each with the stage whose output it reads.
-STAGES: dict[str, tuple[Callable[[Run, OutputFolder], RowCounts], str | None]] = {
+# In running order.
+STAGES: dict[str, Stage] = {
     "sources": (_load_sources, None),
     "pulls": (_stage_pulls, None),
     "reports": (_publish_reports, "sources"),

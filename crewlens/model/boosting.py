@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,15 +17,23 @@ from crewlens.model import shapley, splits
 from crewlens.model.features import ATTRITION_FEATURES, FeatureEncoder
 from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
-from crewlens.runtime.scratch import checkpointed
+from crewlens.runtime.scratch import checkpointed, materialized
 from crewlens.runtime.session import concurrently
 from crewlens.runtime.sizes import over_all_cores
 
-# Every tree level is one Spark job, so tasks must be large enough to be worth scheduling.
+log = logging.getLogger(__name__)
+
+# Every tree level is one Spark job, so tasks must be large enough to be worth scheduling. The
+# layout decides which splits Spark tries, so it follows from the rows alone, never the cluster.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_SMALL_TASKS = 128
 TREES_PER_CHECKPOINT = 10
 
+# A fold's model watches its loss on one in this many of its rows, and stops at a smaller gain.
+VALIDATION_PARTS = 8
+MIN_RELATIVE_GAIN = 1e-3
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -36,10 +45,14 @@ class TreeSettings:
     min_leaf_rows: int = 10
     bins: int = 64
 
+    def __post_init__(self) -> None:
+        if self.depth > shapley.MAX_DEPTH:
+            raise ValueError(f"only trees up to depth {shapley.MAX_DEPTH} can be explained")
+
 
 STANDARD_TREES = TreeSettings()
-# Five models are fitted and every tree level is a pass over the rows, so these stay small.
-FOLD_TREES = TreeSettings(trees=20, depth=2, learning_rate=0.5)
+# The standard trees in larger steps, since each fold boosts only until its loss stops falling.
+FOLD_TREES = TreeSettings(learning_rate=0.2)
 
 
 @dataclass(frozen=True)
@@ -62,14 +75,14 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk_score` and `risk_segment`. Nulls and unseen categories count as missing."""
-        return _with_score(self.trees, self.encoder.with_features(rows)).drop("features")
+        return _with_score(self.trees, self._encoded(rows)).drop("features")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add the score, its Shapley `contributions` around `base_value`, and the `top_driver`.
 
         The top driver is the feature that raises the log-odds most; null if none raises them.
         """
-        encoded = self.encoder.with_features(over_all_cores(rows, "employee_id"))
+        encoded = self._encoded(over_all_cores(rows, "employee_id"))
         greatest = F.array_max("contributions")
         place = F.array_position("contributions", greatest).cast("int")
         top_driver = F.when(greatest > 0, F.element_at(F.lit(list(self.encoder.features)), place))
@@ -96,10 +109,13 @@ class RiskModel:
             )
         )
 
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        return rows if "features" in rows.columns else self.encoder.with_features(rows)
+
 
 @dataclass(frozen=True)
 class Training:
-    """A model and all the rows it was given, with their `label` and `is_train`."""
+    """A model and all the rows it was given, with their `label`, `is_train` and `features`."""
 
     model: RiskModel
     rows: DataFrame
@@ -115,9 +131,9 @@ def train_attrition_model(ready: DataFrame, settings: TreeSettings = STANDARD_TR
     labelled = ready.select("*", attrition_label())
     encoder = FeatureEncoder.fit(labelled, ATTRITION_FEATURES)
     holdout = splits.stratified_holdout(labelled)
-    rows = labelled.withColumn("is_train", holdout.is_train)
-    examples = _examples(encoder.with_features(rows.where("is_train")), holdout.training)
-    return Training(RiskModel(encoder, _learner(settings).fit(examples)), rows)
+    rows = materialized(encoder.with_features(labelled.withColumn("is_train", holdout.is_train)))
+    examples = _examples(rows.where("is_train"), holdout.training)
+    return Training(RiskModel(encoder, _fit(examples, settings)), rows)
 
 
 def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES) -> DataFrame:
@@ -125,10 +141,18 @@ def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES
     labelled = ready.select("*", attrition_label())
     counts = splits.count_labels(labelled)
     encoded = FeatureEncoder.fit(labelled, ATTRITION_FEATURES).with_features(labelled)
-    examples = _examples(encoded, counts, splits.stratified_fold(labelled, counts).alias("fold"))
+    fold = splits.stratified_fold(labelled, counts).alias("fold")
+    watched = (F.pmod(F.hash("employee_id"), F.lit(VALIDATION_PARTS)) == 0).alias("watched")
+    examples = _examples(encoded, counts, fold, watched)
 
     def score_fold(number: int) -> DataFrame:
-        trees = _learner(settings).fit(examples.where(F.col("fold") != number))
+        others = examples.where(F.col("fold") != number)
+        if others.select("watched").distinct().count() == 2:
+            stopping = {"validationIndicatorCol": "watched", "validationTol": MIN_RELATIVE_GAIN}
+            trees = _learner(settings).setParams(**stopping).fit(others)
+        else:
+            # With a handful of rows, nothing can show that a second tree helps.
+            trees = _fit(others, replace(settings, trees=1))
         predicted = trees.transform(examples.where(F.col("fold") == number))
         return predicted.select("employee_id", "label", "fold", _risk_score())
 
@@ -142,18 +166,27 @@ def _examples(rows: DataFrame, counts: splits.LabelCounts, *kept: Column) -> Dat
 
     Spark samples its split candidates per partition, so a fixed layout makes a fit repeatable.
     """
-    if counts.total == 0:
-        raise ValueError("there are no employees to train on")
     weight = counts.balancing_weight() if counts.negatives else F.lit(1.0)
     return checkpointed(
         rows.select("employee_id", "label", *kept, "features")
-        .repartition(_training_tasks(rows.sparkSession, counts.total), "employee_id")
+        .repartition(_training_tasks(counts.total), "employee_id")
         .sortWithinPartitions("employee_id")
         .withColumns({"vector": array_to_vector("features"), "weight": weight})
         .drop("features")
     )
 
 
+def _fit(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+    """The boosted trees. Without examples, one leaf that gives everyone even odds."""
+    if not examples.isEmpty():
+        return _learner(settings).fit(examples)
+    log.warning("there are no employees to train on")
+    vector = array_to_vector(F.array_repeat(F.lit(0.0), len(ATTRITION_FEATURES)))
+    one_of_each = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    alike = one_of_each.withColumns({"vector": vector, "weight": F.lit(1.0)})
+    return _learner(replace(settings, trees=1)).fit(alike)
+
+
 def _learner(settings: TreeSettings) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="vector",
@@ -168,9 +201,9 @@ def _learner(settings: TreeSettings) -> GBTClassifier:
     )
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(2, one_wave, math.ceil(rows / MAX_ROWS_PER_TASK))
+def _training_tasks(rows: int) -> int:
+    small_tasks = min(MAX_SMALL_TASKS, math.ceil(rows / MIN_ROWS_PER_TASK))
+    return max(2, small_tasks, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def _with_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:

@@ -21,26 +21,46 @@ _METRICS = schema_of(n_train=LONG, n_test=LONG, k=LONG, roc_auc=DOUBLE, precisio
 
 def roc_auc(scored: DataFrame) -> DataFrame:
     """One row: the chance that a leaver scores above a stayer, with ties counting half."""
+    return _roc_auc(_score_levels(scored))
+
+
+def precision_at_top(scored: DataFrame, percent: int = TOP_PERCENT) -> DataFrame:
+    """The share of leavers among the k highest scores; no row for an empty table.
+
+    k is `percent` of the rows, rounded down but at least 1. Ties go to the smaller employee_id.
+    """
+    employees = scored.count()
+    rows = [_precision(scored, _score_levels(scored), employees, percent)] if employees else []
+    return literal_table(scored.sparkSession, rows, _PRECISION)
+
+
+def holdout_metrics(scored: DataFrame) -> DataFrame:
+    """One row: the size of both sets, and ROC-AUC and top precision where `is_train` is false."""
+    is_train = F.col("is_train")
+    n_train, n_test = scored.agg(F.count_if(is_train), F.count_if(~is_train)).first()
+    holdout = scored.where(~is_train)
+    levels, k, precision = _score_levels(holdout), 1, None
+    if n_test:
+        _, k, _, precision, _ = _precision(holdout, levels, n_test, TOP_PERCENT)
+    metrics = (n_train, n_test, k, _roc_auc(levels).first().roc_auc, precision)
+    return literal_table(scored.sparkSession, [metrics], _METRICS)
+
+
+def _roc_auc(levels: DataFrame) -> DataFrame:
     leavers, stayers = F.col("leavers"), F.col("employees") - F.col("leavers")
     wins = F.sum(stayers * (F.col("leavers_above") + leavers / 2))
-    return _score_levels(scored).agg(
+    return levels.agg(
         F.zeroifnull(F.sum(leavers)).alias("leavers"),
         F.zeroifnull(F.sum(stayers)).alias("stayers"),
         F.try_divide(wins, F.sum(leavers).cast("double") * F.sum(stayers)).alias("roc_auc"),
     )
 
 
-def precision_at_top(scored: DataFrame, percent: int = TOP_PERCENT) -> DataFrame:
-    """The share of leavers among the k highest scores; no row for an empty table.
-
-    k is `percent` of the rows, rounded down but at least 1. Ties go to the smaller employee_id.
-    """
-    spark, employees = scored.sparkSession, scored.count()
-    if not employees:
-        return literal_table(spark, [], _PRECISION)
+def _precision(scored: DataFrame, levels: DataFrame, employees: int, percent: int) -> tuple:
+    """The values of the row that `precision_at_top` returns."""
     k = max(1, employees * percent // 100)
     above, tied = F.col("employees_above"), F.col("employees")
-    (cutoff,) = _score_levels(scored).where((above < k) & (k <= above + tied)).collect()
+    (cutoff,) = levels.where((above < k) & (k <= above + tied)).collect()
 
     hits = cutoff.leavers_above + cutoff.leavers
     if (places := k - cutoff.employees_above) < cutoff.employees:
@@ -48,17 +68,7 @@ def precision_at_top(scored: DataFrame, percent: int = TOP_PERCENT) -> DataFrame
         ids = cutoff.first_id, cutoff.last_id
         (last_taken,) = values_at_ranks(scored, employee_id, [(at_cutoff, places)], within=ids)
         hits -= scored.where(at_cutoff & (employee_id > last_taken) & (F.col("label") == 1)).count()
-    return literal_table(spark, [(employees, k, hits, hits / k, cutoff.risk_score)], _PRECISION)
-
-
-def holdout_metrics(scored: DataFrame) -> DataFrame:
-    """One row: the size of both sets, and ROC-AUC and top precision where `is_train` is false."""
-    is_train = F.col("is_train")
-    n_train, n_test = scored.agg(F.count_if(is_train), F.count_if(~is_train)).first()
-    holdout = scored.where(~is_train)
-    top = precision_at_top(holdout).first()
-    metrics = (n_train, n_test, top.k, roc_auc(holdout).first().roc_auc, top.precision_at_k)
-    return literal_table(scored.sparkSession, [metrics], _METRICS)
+    return employees, k, hits, hits / k, cutoff.risk_score
 
 
 def _score_levels(scored: DataFrame) -> DataFrame:

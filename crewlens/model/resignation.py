@@ -6,7 +6,7 @@ The learner is an unweighted logistic regression, so that a score can be read as
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from crewlens.functions.bands import risk_segment
 from crewlens.functions.dates import utc_date
 from crewlens.functions.rules import SIGNALS, signal
+from crewlens.model.features import FeatureEncoder
 from crewlens.model.splits import stratified_holdout
 from crewlens.operators.joins import lookup
 from crewlens.operators.periods import WARNING_SPAN_DAYS
 from crewlens.runtime.scratch import materialized
 from crewlens.schemas import TEXT
 
-# Categories are hashed, so the model keeps this size however many departments and roles there are.
-HASHED_FEATURES = 4096
 RIDGE_PENALTY = 0.01
 TOLERANCE = 1e-5
 
@@ -57,33 +56,41 @@ def resignation_examples(
 
 
 def resignation_scores(examples: DataFrame) -> DataFrame:
-    """Train on a stratified four fifths of the `resignation_examples` and score all of them."""
+    """Train on a stratified four fifths of the `resignation_examples` and score all of them.
+
+    If that leaves nobody to train on, the odds are even.
+    """
     stored = materialized(examples)
     holdout = stratified_holdout(stored)
-    if holdout.training.total == 0:
-        raise ValueError("there are no employees to train on")
-    rows = _with_features(stored).withColumn("is_train", holdout.is_train)
-    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(rows.where("is_train"))
-    score = vector_to_array(F.col("probability"))[1].alias("risk_score")
-    scored = model.transform(rows).select("employee_id", "label", "is_train", score)
+    rows, score = stored.withColumn("is_train", holdout.is_train), F.lit(0.5)
+    if holdout.training.total:
+        rows = with_features(stored).withColumn("is_train", holdout.is_train)
+        learner = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE)
+        rows = learner.fit(rows.where("is_train")).transform(rows)
+        score = vector_to_array(F.col("probability"))[1]
+    scored = rows.select("employee_id", "label", "is_train", score.alias("risk_score"))
     return scored.withColumn("risk_segment", risk_segment())
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    """Add `features`: the rule's signals, each text as a category and each number's logarithm.
+def with_features(examples: DataFrame) -> DataFrame:
+    """The id, label and `features`: a slot for each signal, category and number's logarithm.
 
     Logarithms keep a mistyped salary or a shared mailbox from outweighing everything else.
     """
-    inputs = {f"{name}_signal": signal(name).cast("double") for name in SIGNALS}
-    for column in examples.drop("employee_id", "label").schema:
-        value = F.col(column.name)
-        is_number = column.dataType != TEXT
-        inputs[column.name] = F.signum(value) * F.log1p(F.abs(value * 1.0)) if is_number else value
+    inputs = examples.drop("employee_id", "label").schema
+    texts = [column.name for column in inputs if column.dataType == TEXT]
+    numbers = {f"{name}_signal": signal(name).cast("double") for name in SIGNALS}
+    for name in inputs.names:
+        if name not in texts:
+            numbers[name] = F.signum(name) * F.log1p(F.abs(F.col(name) * 1.0))
     # Declared as two classes, so that training data without any resignation still gives a model.
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    rows = examples.select("employee_id", label, *(v.alias(name) for name, v in inputs.items()))
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*inputs], outputCol="features")
-    return hasher.transform(rows)
+    known = (F.zeroifnull(value).alias(name) for name, value in numbers.items())
+    rows = FeatureEncoder.fit(examples, texts).encode(examples, "employee_id", label, *known)
+    rows, flags = materialized(rows), [f"{name}_flags" for name in texts]
+    one_hot = OneHotEncoder(inputCols=texts, outputCols=flags, dropLast=False).fit(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+    return assembler.transform(one_hot.transform(rows)).select("employee_id", "label", "features")
 
 
 def _ticket_history(cases: DataFrame, cutoff: date) -> DataFrame:

@@ -67,15 +67,14 @@ def leader_view(employees: DataFrame) -> DataFrame:
     )
 
 
-def partner_view(employees: DataFrame) -> DataFrame:
-    """Each person's rule-based segment and strongest signal; a raw score would feign precision."""
-    return with_risk(employees).select(
-        "employee_id",
-        "department",
-        "job_role",
-        "risk_segment",
-        strongest_signal().alias("top_driver"),
-    )
+def explained_by_rule(employees: DataFrame) -> DataFrame:
+    """Add the rule's score and segment, and its strongest signal as `top_driver`."""
+    return with_risk(employees).withColumn("top_driver", strongest_signal())
+
+
+def partner_view(explained: DataFrame) -> DataFrame:
+    """Each person's risk segment and top driver; a raw score would feign precision."""
+    return explained.select("employee_id", "department", "job_role", "risk_segment", "top_driver")
 
 
 def governed_table(integrated: DataFrame) -> DataFrame:

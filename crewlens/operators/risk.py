@@ -13,12 +13,9 @@ SALARY_BIN_WIDTH = 10_000
 RISK_BINS = 10
 
 
-def with_risk(employees: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """Add `risk_score` and `risk_segment`: by the rule, or from `scores` by employee_id."""
-    if scores is None:
-        scored = employees.withColumn("risk_score", rules.rule_score())
-    else:
-        scored = employees.join(scores.select("employee_id", "risk_score"), "employee_id", "left")
+def with_risk(employees: DataFrame) -> DataFrame:
+    """Add `risk_score` and `risk_segment` by the rule."""
+    scored = employees.withColumn("risk_score", rules.rule_score())
     return scored.withColumn("risk_segment", risk_segment())
 
 

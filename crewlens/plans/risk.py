@@ -1,13 +1,20 @@
-"""Queries on the rule-based risk score, which needs no training and can be checked by hand."""
+"""Queries on the risk score.
+
+By default it comes from the rule, which needs no training and can be checked by hand. A query that
+takes a `model_dir` can use the model that `model_and_anomalies` published there instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.functions.bands import attrition_label
 from crewlens.model import evaluation
+from crewlens.model.store import model_scores
 from crewlens.operators import anomalies, risk, sheets
 from crewlens.operators.changes import segment_moves
 from crewlens.operators.identity import with_hiring_record
 from crewlens.operators.tickets import with_ticket_count
+from crewlens.runtime.scratch import materialized
+from crewlens.schemas import HRIS
 from crewlens.sources.tables import read_table, read_tables
 
 
@@ -31,14 +38,16 @@ def rule_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_at_top(_scored(spark, data_dir).select("*", attrition_label()))
 
 
-def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_calibration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Actual attrition for each tenth of the score, to choose the score from which HR acts."""
-    return risk.calibration(_scored(spark, data_dir))
+    return risk.calibration(_scored(spark, data_dir, model_dir))
 
 
-def risk_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_segment_counts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How many employees fall in each risk segment, and how many of them left."""
-    return risk.segment_counts(_scored(spark, data_dir))
+    return risk.segment_counts(_scored(spark, data_dir, model_dir))
 
 
 def risk_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,35 +55,42 @@ def risk_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_moves(*read_tables(spark, data_dir, "hris", "hris_updates"))
 
 
-def kpi_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_department(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The dashboard's four headline measures, for the company and for each department."""
-    return risk.headline_measures(_scored(spark, data_dir))
+    return risk.headline_measures(_scored(spark, data_dir, model_dir))
 
 
-def avg_risk_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_risk_by_tenure(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The mean risk score of each tenure band."""
-    return risk.risk_by_tenure(_scored(spark, data_dir))
+    return risk.risk_by_tenure(_scored(spark, data_dir, model_dir))
 
 
-def salary_risk_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_risk_bins(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Salary against risk as a two-dimensional histogram."""
-    return risk.salary_risk_histogram(_scored(spark, data_dir))
+    return risk.salary_risk_histogram(_scored(spark, data_dir, model_dir))
 
 
-def hire_source_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def hire_source_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Attrition beside predicted risk per hiring channel; unlinked staff form the null group."""
     bridge, ats = read_tables(spark, data_dir, "id_bridge", "ats")
-    return risk.risk_by_source(with_hiring_record(_scored(spark, data_dir), bridge, ats))
+    scored = _scored(spark, data_dir, model_dir)
+    return risk.risk_by_source(with_hiring_record(scored, bridge, ats))
 
 
-def high_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_list(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All high-risk employees, riskiest first, for HR partners."""
-    return sheets.high_risk_sheet(_scored(spark, data_dir))
+    return sheets.high_risk_sheet(_scored(spark, data_dir, model_dir))
 
 
-def department_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_breakdown(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The formatted department sheet of the executive report."""
-    return sheets.department_sheet(_scored(spark, data_dir))
+    return sheets.department_sheet(_scored(spark, data_dir, model_dir))
 
 
 def department_anomalies(
@@ -86,5 +102,8 @@ def department_anomalies(
     return anomalies.anomaly_flags(anomalies.assess_departments(employees, threshold))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    if model_dir:
+        scored = model_scores(spark, data_dir, model_dir)
+        return materialized(scored.select(*HRIS.names, "risk_score", "risk_segment"))
     return risk.with_risk(read_table(spark, data_dir, "hris"))

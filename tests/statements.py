@@ -13,6 +13,10 @@ from crewlens.plans import (
 from crewlens.streaming import results_sql as streams_sql
 
 STATEMENTS = {
+    "employee_history": jobs_sql.EMPLOYEE_HISTORY,
+    "integrate_pulled_records": jobs_sql.INTEGRATED_PULLS,
+    "retention_curve": periods_sql.RETENTION_CURVE,
+    "sql_text_report": jobs_sql.TICKETS_AND_LEAVING,
     "turnover_overall": reports_sql.TURNOVER_OVERALL,
     "turnover_by_dept": reports_sql.TURNOVER_BY_DEPT,
     "turnover_by_tenure": reports_sql.TURNOVER_BY_TENURE,

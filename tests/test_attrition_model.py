@@ -3,14 +3,19 @@
 import math
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from crewlens.jobs import dashboard, executive, modelling
-from crewlens.model import shapley, splits
+from crewlens.catalog import JOBS
+from crewlens.errors import CheckFailed
+from crewlens.jobs import dashboard, executive, model_views, modelling
+from crewlens.model import boosting, shapley, splits
 from crewlens.model.boosting import TreeSettings, train_attrition_model
 from crewlens.model.features import ATTRITION_FEATURES
 from crewlens.plans.models import stored_analytics_ready
+from crewlens.runtime.scratch import materialized
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import CORE_TABLES
 from tests.support import assert_rows, pairwise_auc, read_rows, stop, write_tables
@@ -112,16 +117,107 @@ def test_metrics_and_importance_describe_the_holdout(published):
 def test_the_separate_jobs_train_the_same_model(spark, small_data, published):
     importance = modelling.shap_feature_importance(spark, small_data, settings=FEW_TREES)
     assert_rows(importance, published.read(modelling.IMPORTANCE).collect())
-    again = modelling.attrition_model_metrics(spark, small_data, published.root, "first", FEW_TREES)
+    again = modelling.attrition_model_metrics(spark, small_data, settings=FEW_TREES)
     assert_rows(again, published.read(modelling.METRICS).collect())
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, small_data, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 2000)
+    # Spark samples its split candidates from 10,000 rows on.
+    new_ids = F.expr("explode(transform(sequence(1, 40), copy -> xxhash64(employee_id, copy)))")
+    ready = stored_analytics_ready(spark, small_data).withColumn("employee_id", new_ids)
+    salary = F.expr("pmod(employee_id, 100000) + IF(attrition = 'Yes', 0, 50000)")
+    ready = materialized(ready.withColumn("annual_salary", salary))
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = train_attrition_model(ready, TreeSettings(trees=1))
+        return scores_of(training.model.score(training.rows))
+
+    assert scores(2) == pytest.approx(scores(6))
+
+
+def test_a_model_too_deep_to_explain_is_refused_before_training():
+    with pytest.raises(ValueError, match="depth"):
+        TreeSettings(depth=shapley.MAX_DEPTH + 1)
+
+
+def test_a_repeated_run_id_returns_the_stored_run(spark, odd_data, published, monkeypatch):
+    monkeypatch.setattr(modelling, "train_attrition_model", stop)
+    again = modelling.model_and_anomalies(spark, odd_data, published.root, "first")
+    assert scores_of(again) == scores_of(published.read(modelling.SCORED))
+    metrics = modelling.attrition_model_metrics(spark, odd_data, published.root, "first")
+    assert_rows(metrics, published.read(modelling.METRICS).collect())
     assert modelling.read_model_log(published).count() == 1
 
 
+def test_every_training_is_logged_even_an_empty_one(spark, odd_data, empty_data, output_dir):
+    modelling.attrition_model_metrics(spark, odd_data, output_dir, settings=TreeSettings(1))
+    assert modelling.model_and_anomalies(spark, empty_data, output_dir).isEmpty()
+    logged = modelling.read_model_log(OutputFolder(spark, output_dir))
+    assert_rows(logged.select("n_train", "n_test"), [(48, 12), (0, 0)])
+    assert modelling.top_attrition_drivers(spark, empty_data, output_dir).isEmpty()
+
+
+def test_top_drivers_are_the_greatest_mean_contributions(spark, small_data, published):
+    scored = published.read(modelling.SCORED).drop("risk_score")
+    rows = modelling.published_model(published).explain(scored).collect()
+    groups, expected = {(True, None): [row for row in rows if not row.is_train]}, []
+    for row in rows:
+        groups.setdefault((False, row.department), []).append(row)
+    for group, members in groups.items():
+        if group != (False, None) and len(members) >= 5:
+            values = np.array([row.contributions for row in members])
+            ranked = sorted(zip(-abs(values).mean(axis=0), ATTRITION_FEATURES, values.mean(axis=0)))
+            for rank, (negated, name, signed) in enumerate(ranked[:5], start=1):
+                expected.append((*group, rank, name, -negated, signed, len(members)))
+    assert_rows(modelling.top_attrition_drivers(spark, small_data, published.root), expected)
+    assert_rows(modelling.top_attrition_drivers(spark, small_data, settings=FEW_TREES), expected)
+
+
+def test_the_partners_view_covers_todays_records(spark, small_data, published, output_dir):
+    rescored = modelling.score_updates_with_saved_model(spark, small_data, None, published.root)
+    scores = scores_of(published.read(modelling.SCORED)) | scores_of(rescored)
+    rows = model_views.publish_model_views(spark, small_data, output_dir, published.root).collect()
+    assert sorted(row.employee_id for row in rows) == sorted(scores)
+    for row in rows:
+        own = np.array([scores[peer.employee_id] for peer in rows if peer[1] == row.department])
+        mean = pytest.approx(own.mean()) if len(own) >= 5 else None
+        assert row[-3:] == (len(own), sum(own > 0.66), mean)
+        assert (row.risk_segment == "High") == (scores[row.employee_id] > 0.66)
+    view = OutputFolder(spark, output_dir).read(model_views.VIEW)
+    assert view.columns == ["employee_id", "department", "job_role", "risk_segment", "top_driver"]
+
+
+def test_later_hires_are_scored_wherever_the_model_is_used(spark, small_data, published, tmp_path):
+    tables = {name: read_rows(small_data, name) for name in CORE_TABLES}
+    tables["hris"] += [row | {"employee_id": -row["employee_id"]} for row in tables["hris"]]
+    data_dir = write_tables(tmp_path, **tables)
+
+    def run(name):
+        return JOBS[name](spark, data_dir, model_dir=published.root)
+
+    scores = scores_of(run("dashboard_dataset_refresh"))
+    high = [key for key, score in scores.items() if score > 0.66]
+    assert len(scores) == len(tables["hris"]) and min(high) < 0
+    assert run("executive_report").where("position = 3").first().value == str(len(high))
+    assert run("kpi_by_department").where("is_total").first().high_risk_count == len(high)
+    view = run("tier2_risk_view").where("risk_segment = 'High'").collect()
+    assert len(view) == len(high) and {row.top_driver for row in view} <= set(ATTRITION_FEATURES)
+
+
+def test_sheets_with_a_missing_score_are_not_published(spark, published, output_dir):
+    gaps = F.when(F.col("is_train"), F.col("risk_score"))
+    scored = published.read(modelling.SCORED).withColumn("risk_score", gaps)
+    with pytest.raises(CheckFailed, match="lack a risk score"):
+        executive.publish_sheets(scored, OutputFolder(spark, output_dir))
+
+
 def test_a_broken_outbox_is_reported_and_fails_nothing(
     spark, published, output_dir, monkeypatch, caplog
 ):
     monkeypatch.setattr(modelling, "post_alerts", stop)
-    modelling.announce_model(published, OutputFolder(spark, output_dir), "run")
+    modelling.announce_model(published.latest(), OutputFolder(spark, output_dir))
     assert "were not posted" in caplog.text
     assert modelling.read_model_log(OutputFolder(spark, output_dir)).count() == 1
 

@@ -137,3 +137,15 @@ def test_resignation_examples_know_nothing_after_the_cutoff(spark):
     assert "attrition" not in examples.columns
     found = examples.select("employee_id", "label", "tickets")
     assert_rows(found, [(1, 1, 1), (2, 0, 0), (3, 0, 0)])
+
+
+def test_no_two_resignation_inputs_share_a_slot(spark):
+    examples = table(spark, "hris", [(key, 30, f"Bureau {key}") for key in range(5000)])
+    rows = resignation.with_features(examples.drop("attrition").withColumn("label", F.lit(0)))
+    slots = Counter(slot for row in rows.collect() for slot in row.features.indices)
+    assert Counter(slots.values())[1] == 5000 and set(slots.values()) == {1, 5000}
+
+
+@pytest.mark.parametrize("job", [models.out_of_fold_risk_scores, models.six_month_resignation_risk])
+def test_no_employees_give_no_scores(spark, empty_data, job):
+    assert job(spark, empty_data).isEmpty()

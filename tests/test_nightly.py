@@ -34,7 +34,8 @@ def test_a_broken_run_resumes_and_ends_like_an_unbroken_one(
     with pytest.raises(NothingPublished):
         nightly.published_run(spark, output_dir)
 
-    assert_matches_sql(refresh("monday"), medium_data, NIGHTLY_ROW_COUNTS)
+    # Without an id the unfinished run is resumed, whatever the date has become.
+    assert_matches_sql(refresh(None), medium_data, NIGHTLY_ROW_COUNTS)
     assert_matches_sql(refresh("monday"), medium_data, NIGHTLY_ROW_COUNTS)
     assert statuses(spark, output_dir, "monday") == [
         "sources finished",
@@ -64,3 +65,13 @@ def test_a_broken_run_resumes_and_ends_like_an_unbroken_one(
     high = current.subfolder("model").read(modelling.SCORED).where("risk_segment = 'High'")
     listed = current.subfolder("executive").read(executive.HIGH_RISK_LIST)
     assert_rows(listed, high.select(*listed.columns).collect())
+
+
+def test_a_finished_run_is_followed_by_a_new_one(spark, output_dir):
+    def start():
+        return nightly.start_run("", OutputFolder(spark, output_dir), None, TreeSettings(), None)
+
+    first = start()
+    assert start().run_id == first.run_id
+    nightly.complete_run(first, {})
+    assert start().run_id != first.run_id

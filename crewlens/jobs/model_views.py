@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.errors import require
-from crewlens.functions.bands import is_high_risk
 from crewlens.jobs.integration import require_same_employees
 from crewlens.jobs.modelling import stored_model
 from crewlens.model.boosting import STANDARD_TREES, TreeSettings
@@ -60,8 +59,8 @@ def publish_model_views(
 
 
 def _require_agreement(tables: dict[str, DataFrame]) -> None:
-    """Fail unless all tables count the same people, and those that tell the same high risks."""
-    high_risks = F.when(is_high_risk(), F.col("employees")).otherwise(0)
+    """Fail unless all tables count the same people, and the same high risks where they say."""
+    high_risks = F.when(F.col("risk_segment") == "High", F.col("employees")).otherwise(0)
     counted = tables | {
         VIEW: tables[VIEW].withColumn("employees", F.lit(1)),
         HEADLINES: tables[HEADLINES].where("is_total").withColumnRenamed("headcount", "employees"),

@@ -142,7 +142,8 @@ def encode_columns(columns: list[pa.Array], vocabulary: Vocabulary) -> Iterator[
 def decode_column(ids: pa.ListArray, token_bytes: pa.BinaryArray) -> pa.StringArray:
     """The text of each list of token ids."""
     flat, unknown = ids.flatten().fill_null(_NOTHING).to_numpy(), len(token_bytes) - 1
-    data, offsets = Texts.of(token_bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+    flat = np.where((flat < 0) | (flat > unknown), unknown, flat)
+    data, offsets = Texts.of(token_bytes.take(flat))
     edges = offsets[arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())].tolist()
     return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(edges)], pa.string())
 

@@ -1,10 +1,23 @@
-"""The columns that the operators read from a table of documents."""
+"""How the operators read a table of documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.runtime.scratch import materialized
+
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id` and `text`, with null text as empty. Other columns go, so no name can clash."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+
+
+def replayable(table: DataFrame) -> DataFrame:
+    """The table itself if it is a plain scan, and otherwise a stored copy.
+
+    Either way it is cheap to read again, and a retried task meets the same rows in the same order.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return table if plan.children().isEmpty() else materialized(table)

@@ -32,9 +32,9 @@ class Frequent(NamedTuple):
 
 
 def frequent_hashes(
-    texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], fraction: float
+    texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], total: int, fraction: float
 ) -> Frequent:
-    """The hashes that recur in a sample of the `text` column.
+    """The hashes that recur in a sample of the `text` column, which has about `total` in all.
 
     The sample only steers partitioning. Results are the same whichever hashes it finds.
     """
@@ -45,7 +45,9 @@ def frequent_hashes(
             yield pa.record_batch({"hash": hashes.view(np.int64), "n": counts})
 
     counts = texts.select("text").sample(fraction, seed=0).mapInArrow(count, "hash long, n long")
-    recurring = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_SAMPLED)
+    # Only about MAX_FREQUENT hashes can reach this count, so few rows meet in the final sort.
+    enough = max(MIN_SAMPLED, fraction * total / MAX_FREQUENT)
+    recurring = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= enough)
     top = recurring.orderBy(F.desc("n"), "hash").limit(MAX_FREQUENT).toArrow()["hash"].to_numpy()
     flags = np.zeros(1 << (SLOTS_PER_HASH * len(top)).bit_length(), bool)
     flags[top & (len(flags) - 1)] = True

@@ -12,7 +12,7 @@ One tree over the corpus would fit no task, so the join narrows down in three st
 Shingles are compared as 64-bit fingerprints.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,7 @@ def similar_groups(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are linked, directly or not, by a Jaccard similarity.
 
@@ -55,6 +56,8 @@ def similar_groups(
     shingle is one shingle. Two documents link if their shared shingles are at least `min_percent`
     of all their shingles. Returns one row per input row: `doc_id`, `n_shingles`, `component_id`
     (the smallest id within reach) and `copy_of` (the smallest id with the very same shingles).
+    `count_links` adds `n_links`, the exact number of documents that each links with. That takes
+    work in the square of a group of near copies, which the components alone do not.
 
     A null or wordless text links with nothing. So does a row without id, whose component is null.
     Rows that share an id count as one document with the links of all their texts. Other columns
@@ -75,16 +78,14 @@ def similar_groups(
         return rtree.connect(points, tiles, joined, min_percent)
 
     def by_shingles(payloads: pa.Array, tiles: np.ndarray, joined: np.ndarray) -> np.ndarray:
-        sets = _sets(payloads, shingle_words)
-
-        def verify(left: int, right: int) -> bool:
-            one, other = sets.at(left), sets.at(right)
-            shared = overlap(one, other)
-            return 100 * shared >= min_percent * (len(one) + len(other) - shared)
-
-        points = rtree.Points.of(sets, FINE_GROUPS_PER_TOKEN)
+        points, verify = _fine_view(payloads, shingle_words, min_percent)
         return rtree.connect(points, tiles, joined, min_percent, verify)
 
+    def pairs(payloads: pa.Array, tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple]:
+        points, verify = _fine_view(payloads, shingle_words, min_percent)
+        hopeful = rtree.candidate_pairs(points, tiles, sides, np.arange(len(tiles)), min_percent)
+        return (pair for pair in hopeful if verify(*pair))
+
     n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     cells = _cells(named, shingle_words, min_percent, n_shingles)
     points = originals.select("id", F.col("point").alias("payload"))
@@ -93,8 +94,17 @@ def similar_groups(
 
     near = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id"))
     near = near.distinct().join(originals.select("id", (8 * F.col("n")).alias("weight")), "id")
-    roots = connect_groups(near, named.toDF("id", "payload"), by_shingles, block_bytes)
-    return _memberships(profiles, originals, roots)
+    texts = named.toDF("id", "payload")
+    rows = _memberships(profiles, originals, connect_groups(near, texts, by_shingles, block_bytes))
+    if not count_links:
+        return rows
+    copies = rows.groupBy(F.col("copy_of").alias("id")).agg(F.count_distinct("doc_id"))
+    copies = materialized(copies.toDF("id", "copies"))
+    partners = count_partners(near.join(copies, "id"), texts, pairs, block_bytes)
+    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
+    links = copies.join(partners, "id", "left").select("id", n_links).toDF("copy_of", "n_links")
+    linked = lookup(rows, materialized(links), "copy_of", spread_by="doc_id")
+    return linked.select(*rows.columns, F.zeroifnull("n_links").alias("n_links"))
 
 
 def keep_one_per_group(
@@ -119,6 +129,20 @@ def _sets(column: pa.Array, width: int, token_of=None) -> Sets:
     return shingle_sets(texts, texts.words(), width, token_of)
 
 
+def _fine_view(
+    texts: pa.Array, width: int, percent: int
+) -> tuple[rtree.Points, Callable[[int, int], bool]]:
+    """The fine count vectors of some texts, and the exact test for any two of them."""
+    sets = _sets(texts, width)
+
+    def verify(left: int, right: int) -> bool:
+        one, other = sets.at(left), sets.at(right)
+        shared = overlap(one, other)
+        return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    return rtree.Points.of(sets, FINE_GROUPS_PER_TOKEN), verify
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
     """Each row's set size, coarse count vector and, if it can link at all, a digest of its set."""
 
@@ -147,7 +171,9 @@ def _cells(docs: DataFrame, width: int, percent: int, n_shingles: int) -> DataFr
     boilerplate comes last. A cell is named after its members, so that the many shingles which the
     same documents share give one cell. Frequent shingles are passed on without being gathered.
     """
-    frequent = frequent_hashes(docs, lambda column: _sets(column, width).tokens, SAMPLE_FRACTION)
+    frequent = frequent_hashes(
+        docs, lambda column: _sets(column, width).tokens, n_shingles, SAMPLE_FRACTION
+    )
     buckets = max(shuffle_partitions(docs), n_shingles // SHINGLES_PER_BUCKET)
 
     def rarest_first(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:

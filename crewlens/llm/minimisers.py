@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm import arrays
-from crewlens.llm.documents import id_and_text
+from crewlens.llm.documents import id_and_text, replayable
 from crewlens.llm.frequent import Frequent, frequent_hashes
 from crewlens.llm.texts import Spans, Texts, chunks, lists
 from crewlens.runtime.frames import stacked
@@ -34,14 +34,13 @@ HELD_BYTES = 24 << 20
 # Pieces are searched in shards of about SHARD_BYTES, which hold all pieces of their minimisers.
 SHARD_BYTES = 1 << 19
 MAX_GROUP_BYTES = 1 << 20
-MAX_WINDOWS_PER_PIECE = 2048
 
 # A piece has `windows` windows from unit `first` of the document that `id` and `digest` name.
 # `echo` says that its minimiser occurs in it twice, so that it may repeat its own windows.
 _HEAD = np.dtype(
     {
         "names": ["bucket", "minimiser", "id", "digest", "first", "windows", "size", "echo"],
-        "formats": ["<u4", "<u4", "<i8", "<i8", "<i4", "<i2", "<i4", "?"],
+        "formats": ["<u4", "<u4", "<i8", "<i8", "<i4", "<i4", "<i4", "?"],
     }
 )
 _FINDINGS = "id long, digest long, first int, windows int, text binary"
@@ -52,6 +51,8 @@ class Windows(NamedTuple):
 
     length: int
     gram: int
+    # The typical size of a unit, and the share of texts in which to look for frequent grams.
+    unit_bytes: int
     sample_fraction: float
     units: Callable[[Texts], Spans]
     gram_hashes: Callable[[Texts, Spans, int], np.ndarray]
@@ -81,7 +82,7 @@ def with_repeats(
     docs: DataFrame, windows: Windows, max_group_bytes: int = MAX_GROUP_BYTES
 ) -> DataFrame:
     """`doc_id`, `text` and `repeats`: overlapping unit ranges that repeated windows cover."""
-    keyed = id_and_text(docs).withColumns(
+    keyed = replayable(id_and_text(docs)).withColumns(
         {"id": F.coalesce("doc_id", F.lit(0)), "digest": F.xxhash64("text")}
     )
     pending = keyed.select("id", "digest", F.lit(0).alias("first"), F.col("text").cast("binary"))
@@ -126,7 +127,7 @@ def _search(texts: DataFrame, windows: Windows, max_group_bytes: float) -> DataF
 
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts), total // TEXT_BYTES_PER_BUCKET)
-    frequent = frequent_hashes(texts, grams, windows.sample_fraction)
+    frequent = frequent_hashes(texts, grams, total // windows.unit_bytes, windows.sample_fraction)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (_cut(chunk, windows, frequent, buckets) for chunk in chunks(batches))
@@ -167,10 +168,11 @@ def _cut(chunk: pa.RecordBatch, windows: Windows, frequent: Frequent, buckets: i
     stops = np.maximum(units.offsets[1:] - windows.length + 1, units.offsets[:-1])
     cuts = np.unique(np.concatenate([arrays.run_offsets(minima), units.offsets, stops]))
     rows = np.searchsorted(units.offsets, cuts[:-1], "right") - 1
-    parts = np.where(cuts[:-1] < stops[rows], -(-np.diff(cuts) // MAX_WINDOWS_PER_PIECE), 0)
+    # Only periodic text keeps its minimiser for longer. Cut up, it folds into a few pieces.
+    parts = np.where(cuts[:-1] < stops[rows], -(-np.diff(cuts) // choices), 0)
     runs = arrays.owners(parts)
-    firsts = cuts[runs] + MAX_WINDOWS_PER_PIECE * arrays.ranges(np.zeros_like(parts), parts)
-    counts, rows = np.minimum(cuts[runs + 1] - firsts, MAX_WINDOWS_PER_PIECE), rows[runs]
+    firsts = cuts[runs] + choices * arrays.ranges(np.zeros_like(parts), parts)
+    counts, rows = np.minimum(cuts[runs + 1] - firsts, choices), rows[runs]
     starts, ends = units.starts[firsts], units.ends[firsts + counts + windows.length - 2]
 
     chosen = grams[grams == arrays.sliding(np.maximum, np.pad(minima, choices - 1), choices)]
@@ -254,7 +256,6 @@ def _repeated_runs(shard: _Pieces, windows: Windows) -> np.ndarray:
 
 
 def _findings(heads: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
-    columns = {name: np.ascontiguousarray(heads[name]) for name in ("id", "digest", "first")}
-    columns["windows"] = heads["windows"].astype(np.int32)
+    columns = {name: heads[name].copy() for name in ("id", "digest", "first", "windows")}
     columns["text"] = pa.nulls(len(heads), pa.binary()) if texts is None else texts
     return pa.record_batch(columns)

@@ -77,7 +77,8 @@ def _tree_sql(node: JavaObject, weight: float) -> str:
         return f"{weight * node.prediction()}D"
     split = node.split()
     left, right = _tree_sql(node.leftChild(), weight), _tree_sql(node.rightChild(), weight)
-    return f"IF(candidate.features[{split.featureIndex()}] <= {split.threshold()}D, {left}, {right})"
+    test = f"candidate.features[{split.featureIndex()}] <= {split.threshold()}D"
+    return f"IF({test}, {left}, {right})"
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> list[float]:

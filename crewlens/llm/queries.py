@@ -119,7 +119,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     template, text = chat.Template(), F.col("text")
     formatted = chat.format_conversations(conversations.withColumn("parts", chat.text_parts(text)))
     newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
     read_back = record(
         segment=F.col("segment"),
         turns=F.array_join(lines, ""),

@@ -74,9 +74,7 @@ def connect(
     The `joined` points of a tile are known to be connected. Pairs that are connected already are
     skipped by whole nodes, so a group of near copies costs about one test per member.
     """
-    sizes, dimensions = arrays.sums(points.counts, points.offsets), np.diff(points.offsets)
-    order = np.lexsort((sizes, joined, tiles))
-    labels, members = np.arange(len(sizes)), {}
+    labels, members = np.arange(len(tiles)), {}
 
     def unite(left: int, right: int) -> None:
         few, many = sorted((members.pop(at, [at]) for at in labels[[left, right]]), key=len)
@@ -84,17 +82,32 @@ def connect(
         many += few
         members[many[0]] = many
 
-    known = order[joined[order]]
+    known = np.flatnonzero(joined)[np.argsort(tiles[joined])]
     for at in np.flatnonzero(~arrays.changes(tiles[known])):
         unite(known[at - 1], known[at])
-    for width in np.unique(dimensions):
+    for left, right in candidate_pairs(points, tiles, joined, labels, percent):
+        if labels[left] != labels[right] and (verify is None or verify(left, right)):
+            unite(left, right)
+    return labels
+
+
+def candidate_pairs(
+    points: Points, tiles: np.ndarray, sides: np.ndarray, labels: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """Each pair of one tile, once, whose labels differ and whose bound allows `percent`.
+
+    There is a tree for each number of dimensions, which also holds the finer points within reach of
+    its own. Points are packed by tile, side and size.
+    """
+    sizes, dimensions = arrays.sums(points.counts, points.offsets), np.diff(points.offsets)
+    order, widths = np.lexsort((sizes, sides, tiles)), dimensions.tolist()
+    for width in set(widths):
         in_reach = percent * sizes <= 100 * sizes[dimensions == width].max()
         rows = order[(in_reach & (dimensions >= width))[order]]
         leaves = _Level(points.matrix(rows, width), *[sizes[rows]] * 2, *[tiles[rows]] * 2)
         for left, right in _surviving_pairs(leaves, rows, labels, percent):
-            if labels[left] != labels[right] and (verify is None or verify(left, right)):
-                unite(left, right)
-    return labels
+            if width in (widths[left], widths[right]):
+                yield left, right
 
 
 def _surviving_pairs(

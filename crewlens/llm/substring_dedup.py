@@ -16,6 +16,7 @@ from crewlens.llm.texts import Spans, Texts, chunks, lists
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
+TYPICAL_WORD_BYTES = 6
 SAMPLE_FRACTION = 0.01
 
 _RESULT = (
@@ -43,7 +44,13 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     windows = minimisers.Windows(
-        window_words, MINIMISER_WORDS, SAMPLE_FRACTION, Texts.words, _gram_hashes, _counted_twice
+        length=window_words,
+        gram=MINIMISER_WORDS,
+        unit_bytes=TYPICAL_WORD_BYTES,
+        sample_fraction=SAMPLE_FRACTION,
+        units=Texts.words,
+        gram_hashes=_gram_hashes,
+        repeated=_counted_twice,
     )
     return minimisers.with_repeats(docs, windows, max_group_bytes).mapInArrow(_remove, _RESULT)
 

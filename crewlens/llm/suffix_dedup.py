@@ -41,7 +41,13 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("a match needs at least one byte")
     windows = minimisers.Windows(
-        min_bytes, MINIMISER_BYTES, SAMPLE_FRACTION, _bytes, _gram_hashes, _repeated
+        length=min_bytes,
+        gram=MINIMISER_BYTES,
+        unit_bytes=1,
+        sample_fraction=SAMPLE_FRACTION,
+        units=_bytes,
+        gram_hashes=_gram_hashes,
+        repeated=_repeated,
     )
     limit = min(max_group_bytes, minimisers.MAX_GROUP_BYTES)
     return minimisers.with_repeats(docs, windows, limit).mapInArrow(_remove, _RESULT)

@@ -19,6 +19,8 @@ BRIDGES = 32
 # Takes the payloads, tiles and `joined` flags of some members. Returns for each the position of a
 # member that stands for all those it reaches within its tile.
 Connect = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+# Takes payloads, tiles and block numbers, and yields the positions of each linked pair once.
+Pairs = Callable[[pa.Array, np.ndarray, np.ndarray], Iterator[tuple[int, int]]]
 
 
 def connect_groups(
@@ -33,9 +35,8 @@ def connect_groups(
     """
 
     def links(tiled: DataFrame) -> DataFrame:
-        loaded = tiled.join(payloads, "id").distinct()
-        ordered = loaded.repartition("tile").sortWithinPartitions("tile")
-        return ordered.mapInArrow(lambda rows: _links(rows, connect), "id long, other long")
+        loaded = _loaded(tiled, payloads)
+        return loaded.mapInArrow(lambda rows: _links(rows, connect), "id long, other long")
 
     members = materialized(members)
     totals = members.groupBy("group").agg(
@@ -52,6 +53,45 @@ def connect_groups(
     return connected_components(materialized(roots.union(missed)))
 
 
+def count_partners(
+    members: DataFrame, payloads: DataFrame, pairs: Pairs, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """For each linked `id`, the sum of the `copies` of all members that it is linked with.
+
+    Unlike `connect_groups` this has to test every hopeful pair. The work is spread over all pairs
+    of a group's blocks, and only sums leave the tasks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            copies, own, partner = (rows[name].to_numpy() for name in ("copies", "own", "partner"))
+            found = np.zeros(len(rows), np.int64)
+            for left, right in pairs(rows["payload"], rows["tile"].to_numpy(), own):
+                if partner[left] == own[right]:
+                    found[left] += copies[right]
+                    found[right] += copies[left]
+            yield pa.record_batch({"id": rows["id"], "partners": found})
+
+    members = materialized(members)
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
+    tiled = (
+        lookup(members, materialized(sizes), "group", spread_by="id")
+        .withColumn("own", _block(F.col("blocks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(_tile(F.col("own")), "id", "copies", "own", "partner")
+    )
+    counts = _loaded(tiled, payloads).mapInArrow(count, "id long, partners long")
+    return counts.groupBy("id").agg(F.sum("partners").alias("partners"))
+
+
+def _loaded(tiled: DataFrame, payloads: DataFrame) -> DataFrame:
+    return tiled.join(payloads, "id").distinct().repartition("tile").sortWithinPartitions("tile")
+
+
+def _tile(own: Column) -> Column:
+    return F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner")).alias("tile")
+
+
 def _block(count: Column) -> Column:
     return F.pmod(F.xxhash64("id"), count)
 
@@ -78,11 +118,10 @@ def _crossed(members: DataFrame, block_bytes: int) -> DataFrame:
     joined = F.col("family") == F.col("largest")
     own = F.when(joined, strays + _block(settled)).otherwise(_block(strays))
     partners = F.sequence(F.lit(0), F.when(joined, strays).otherwise(strays + settled) - 1)
-    tile = F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
         lookup(members, layout, "group", "inner", spread_by="id")
         .withColumn("partner", F.explode(partners))
-        .select(tile.alias("tile"), "id", joined.alias("joined"))
+        .select(_tile(own), "id", joined.alias("joined"))
     )
 
 

@@ -47,7 +47,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library, packed):
     def unpacked(ids):
         return struct.unpack(f"<{len(ids) // 4}I", ids) if packed else tuple(ids)
 
-    assert Counter((row.doc_id, unpacked(row.token_ids), row.text) for row in result.collect()) == Counter(
+    found = Counter((row.doc_id, unpacked(row.token_ids), row.text) for row in result.collect())
+    assert found == Counter(
         (doc_id, tuple(library.encode(text or "").ids), text or "") for doc_id, text in rows
     )
 

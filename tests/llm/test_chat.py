@@ -25,7 +25,7 @@ def test_hostile_texts_read_back_exactly(spark):
         for conv_id, size in [(None, 3), (-5, 900), *((number, 6) for number in range(60))]
     }
     conversations[99] = [("assistant", "é<" * 200_000)]
-    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(key, at, *turn) for key, own in conversations.items() for at, turn in enumerate(own)]
     rng.shuffle(rows)
     clashing = dict.fromkeys(["parts", "turns", "segment"], F.lit("extra"))
     result = conversation_digests(spark.createDataFrame(rows, TEXT_ROWS).withColumns(clashing))
@@ -67,7 +67,7 @@ def test_parts_become_ordered_placeholders(spark):
 
 
 def test_tied_turns_all_stay_and_null_turns_come_last(spark):
-    turns = [(None, "user", "z"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (0, "tool", "c")]
+    turns = [(None, "user", "z"), (0, "user", "b"), *[(0, "user", "a")] * 2, (0, "tool", "c")]
     rows = [(1, turn, role, [{"text": text}]) for turn, role, text in turns]
     segments = format_conversations(spark.createDataFrame(rows, PART_ROWS)).orderBy("segment")
     texts = segments.select(Template().turns(F.col("text"))["text"]).collect()

@@ -50,7 +50,8 @@ def test_only_the_leaking_row_goes_where_ids_repeat(spark):
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([rows[1], rows[3]])
-    flags = [(row.doc_id, row.contaminated, *row.item_ids) for row in contamination(docs, items).collect()]
+    verdicts = contamination(docs, items).collect()
+    flags = [(row.doc_id, row.contaminated, *row.item_ids) for row in verdicts]
     assert Counter(flags) == Counter([(1, True, 7), (1, False), (None, True, 7), (None, False)])
 
 

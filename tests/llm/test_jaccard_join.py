@@ -14,12 +14,14 @@ from tests.llm.corpora import bag, edited, frame, prose, tangled_rows
 def brute_force(rows, width, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
     for (one, left), (other, right) in combinations(sets, 2):
-        if left and None not in (one, other) and 100 * len(left & right) >= percent * len(left | right):
+        similar = left and 100 * len(left & right) >= percent * len(left | right)
+        if similar and None not in (one, other):
             low, high = sorted([component[one], component[other]])
             component = {key: low if root == high else root for key, root in component.items()}
     return Counter((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
@@ -44,6 +46,16 @@ def test_a_mass_of_near_copies_is_split_without_losing_a_link(spark, configure,
     check(spark, rows, 4, 85, block_bytes=20_000)
 
 
+def test_links_are_counted_exactly_across_blocks(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, n_words, 10**6) for n_words in (64, 130)]
+    texts = [edited(rng, rng.choice(texts), rng.randint(0, 8)) for _ in range(90)] + ["", "alone"]
+    sets = [set(text.split()) for text in texts]
+    links = [sum(100 * len(a & b) >= 85 * len(a | b) for b in sets) - 1 for a in sets]
+    result = similar_groups(frame(spark, list(enumerate(texts))), 1, 85, 9000, count_links=True)
+    assert bag(result, "doc_id", "n_links") == Counter(enumerate(links))
+
+
 def test_the_threshold_itself_links_and_long_texts_are_whole(spark):
     words = [f"w{number}" for number in range(20)]
     long_text = prose(random.Random(2), 120_000, vocabulary=10**6)

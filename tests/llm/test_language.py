@@ -49,7 +49,7 @@ def test_words_come_first_and_unseen_words_back_off(spark):
     expected = [*enumerate(cases.values()), (None, "de"), (None, "de")]
     assert Counter(row[:2] for row in found.elements()) == Counter(expected)
     scores = {doc_id: score for doc_id, _, score in found}
-    # One of 3 Russian words, against half a count among the 11 English ones for each other language.
+    # One of 3 Russian words, against half a count in 11 English ones for both other languages.
     assert scores[5] == pytest.approx((1 / 3) / (1 / 3 + 2 * 0.5 / 11), abs=1e-3)
     assert (scores[6], scores[8], scores[10]) == (pytest.approx(1 / 3), 0, 0)
 

@@ -80,7 +80,7 @@ def test_unseen_examples_are_judged_well(spark, model):
 
 
 def test_the_plan_has_no_python_and_no_shuffle(spark, model):
-    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     plan = redact(docs, model)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
 

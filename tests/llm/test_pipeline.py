@@ -49,5 +49,6 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
 
 
 def test_empty_tables_give_no_rows(spark, small_data, tmp_path):
-    tables = (pq.read_table(f"{small_data}/{name}.parquet")[:0] for name in ("documents", "benchmark"))
+    names = ("documents", "benchmark")
+    tables = (pq.read_table(f"{small_data}/{name}.parquet")[:0] for name in names)
     assert corpus_pipeline.run(spark, write_folder(tmp_path, *tables)).isEmpty()

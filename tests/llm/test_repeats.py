@@ -18,7 +18,9 @@ from tests.llm.corpora import bag, frame, prose, tangled_rows
 
 
 def removal_marks(sequences, length):
-    windows = [[units[at : at + length] for at in range(len(units) - length + 1)] for units in sequences]
+    windows = [
+        [units[at : at + length] for at in range(len(units) - length + 1)] for units in sequences
+    ]
     counts = Counter(window for own in windows for window in own)
     for units, own in zip(sequences, windows):
         gone = [False] * len(units)
@@ -78,6 +80,11 @@ def test_a_match_may_overlap_itself_but_not_span_documents(spark):
     assert dict(result.select("doc_id", "n_removed").collect()) == {1: 0, 2: 401, 3: 0, 4: 0, 5: 0}
 
 
+def test_runs_of_one_byte_in_every_length_fit_one_shard(spark):
+    result = remove_repeated_bytes(frame(spark, [(size, "-" * size) for size in range(400, 3000)]))
+    assert bag(result, "kept") == {(b"",): 2600}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_text(spark, rows):
     check_words(spark, rows, 35)

@@ -21,7 +21,8 @@ RULES = [
 
 
 def pages(spark, urls):
-    return frame(spark, urls).withColumnsRenamed({"doc_id": "page_id", "text": "url", "key": "host"})
+    names = {"doc_id": "page_id", "text": "url", "key": "host"}
+    return frame(spark, urls).withColumnsRenamed(names)
 
 
 def rules(spark, rows):

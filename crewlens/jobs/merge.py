@@ -32,7 +32,7 @@ def merge_updates(employees: DataFrame, updates: DataFrame, output: OutputFolder
         with output.publish() as release:
             table.upsert(release, as_untouched(employees))
     with output.publish() as release:
-        table.upsert(release, effective_changes(table.read(), updates))
+        table.upsert(release, effective_changes(table.read(near=updates), updates))
     return table.read().drop("last_changed_at")
 
 

@@ -50,4 +50,4 @@ def totals(staff: Staff, by: Sequence[str], *measures: str) -> DataFrame:
     else:
         rows = staff.withColumn("tenure_band", tenure_band()) if "tenure_band" in by else staff
         values = [_MEASURES[name]() for name in measures]
-    return rows.groupBy(*by).agg(*values).toDF(*by, *measures)
+    return rows.groupBy(*by).agg(*(value.alias(name) for value, name in zip(values, measures)))

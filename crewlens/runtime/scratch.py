@@ -52,6 +52,7 @@ def tracked_scratch(spark: SparkSession) -> Iterator[Callable[..., None]]:
         yield free
     finally:
         _tracked_folders.reset(outer)
+        _tracked_folders.get([]).extend(folders)
 
 
 def checkpointed(table: DataFrame) -> DataFrame:

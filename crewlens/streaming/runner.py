@@ -29,7 +29,7 @@ def follow(data_dir: str, name: str, output: OutputFolder, files_per_batch: int)
     source = "\n".join(files.absolute(spark, location) for location in locations)
     if (before := files.read_text(spark, record)) is None:
         files.create_file(spark, record, source)
-    require(before in (None, source), f"{name} has moved or was reloaded; use a new output folder")
+    require(not before or before == source, f"{name} was reloaded; use a new output folder")
     return stream_files(spark, name, locations, files_per_batch)
 
 

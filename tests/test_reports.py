@@ -123,7 +123,7 @@ def test_each_report_is_published_as_a_table_and_as_sorted_csv(spark, odd_data,
 
 def test_reports_that_miss_people_are_not_published(spark, odd_data, output_dir, monkeypatch):
     whole = reports.overtime
-    monkeypatch.setattr(reports, "overtime", lambda rows: whole(rows.dropna(subset="department")))
+    monkeypatch.setattr(reports, "overtime", lambda rows: whole(rows).dropna(subset="department"))
     with pytest.raises(CheckFailed, match="overtime_by_dept"):
         publishing.publish_sql_reports(spark, odd_data, output_dir)
     assert not OutputFolder(spark, output_dir).releases

@@ -16,9 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StructType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -26,10 +27,11 @@ from crewlens.llm import arrays
 from crewlens.llm.characters import byte_classes, starts_character
 from crewlens.llm.texts import Texts, chunks, lists
 from crewlens.runtime import files
+from crewlens.schemas import INT, TEXT
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The text whose pieces share one index.
-INDEXED_BYTES = 12 << 20
+INDEXED_BYTES = 4 << 20
 
 # The parts of the byte-level split pattern: its character classes and English contractions.
 CLASS_PATTERNS = (r"\s", r"\p{L}", r"\p{N}")
@@ -83,13 +85,18 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Replace the column `text` by `token_ids`, as the tokenizers library would encode it.
 
     No special token is added, but one that is spelled out in a text gets its id. The ids are an
-    array, or with `packed` little-endian 32-bit integers, as in training files. A null or empty
-    text has no tokens, and no text is cut short. Each row is encoded alone, so repeated rows stay
-    and an empty table gives no rows. Other columns are kept; an earlier `token_ids` is replaced.
+    array, or with `packed` little-endian 32-bit integers, as in training files. `verify` decodes
+    them again in the same task and adds `round_trips`: whether that gives the text back.
+
+    A null or empty text has no tokens, and no text is cut short. Each row is encoded alone, so
+    repeated rows stay and an empty table gives no rows. Other columns are kept, unless they have
+    the name of a new one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
@@ -98,13 +105,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
         for indexed in chunks(batches, limit=INDEXED_BYTES):
             parts = list(chunks([indexed]))
             for part, ids in zip(parts, encode_columns([part["text"] for part in parts], model)):
-                column = _pack(ids) if packed else ids
-                yield part.drop_columns("text").append_column("token_ids", column)
+                part = part.append_column("token_ids", _pack(ids) if packed else ids)
+                if verify:
+                    decoded = decode_column(ids, model.token_bytes)
+                    part = part.append_column("round_trips", pc.equal(decoded, part["text"]))
+                yield part.drop_columns("text")
 
-    kind = BinaryType() if packed else ArrayType(IntegerType())
-    rows = docs.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))
-    schema = StructType([*rows.drop("text").schema]).add("token_ids", kind)
-    return rows.mapInArrow(encode_batches, schema)
+    added = StructType().add("token_ids", BinaryType() if packed else ArrayType(INT))
+    if verify:
+        added.add("round_trips", BooleanType())
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    rows = docs.drop(*added.names).withColumn("text", text)
+    return rows.mapInArrow(encode_batches, StructType([*rows.drop("text").schema, *added]))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -124,7 +136,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield batch[start:end].append_column("text", texts)
 
     rows = tokens.drop("text")
-    return rows.mapInArrow(decode_batches, StructType([*rows.schema]).add("text", StringType()))
+    return rows.mapInArrow(decode_batches, StructType([*rows.schema]).add("text", TEXT))
 
 
 def encode_columns(columns: list[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:

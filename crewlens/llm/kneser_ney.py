@@ -24,7 +24,7 @@ ORDER = 4
 MAX_ORDER = 5
 # The discounts of counts 1, 2 and above, where a language has too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-COUNTED_BYTES = 2 << 20
+COUNTED_BYTES = 1 << 20
 
 # No UTF-8 text holds this byte, so it can stand for the time before a text begins.
 _START = 0xFF

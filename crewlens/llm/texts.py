@@ -108,6 +108,8 @@ def chunks(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in arrays.portions(sizes, limit):
             yield batch.slice(start, end - start)
+    # Workers are reused, and would otherwise hold on to the peak of every task before.
+    pa.default_memory_pool().release_unused()
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -34,15 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`; `round_trips` says that they decode to it."""
-    vocabulary = bpe.load_vocabulary(spark)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    tokens = bpe.encode(docs.withColumn("text_sha256", digest), vocabulary)
-    return (
-        bpe.decode(tokens, vocabulary)
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trips", digest == F.col("text_sha256"))
-        .drop("text")
-    )
+    tokens = bpe.encode(docs, bpe.load_vocabulary(spark), verify=True)
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -73,7 +73,8 @@ def head_and_tail(
     table: DataFrame, width: int, max_bytes: int
 ) -> tuple[SortedCosts, DataFrame | None]:
     """Split a stored table by use, such that the head takes at most `max_bytes`."""
-    tier = F.floor(8 * F.log2("uses"))
+    # Most rows have one of the few lowest counts, so their keys break ties to fill the head.
+    tier = 16 * F.floor(8 * F.log2("uses")) + F.pmod("key", F.lit(16))
     # An entry takes its key, up to four directory slots and its costs.
     room = max_bytes // (8 + 16 + 4 * width)
     for level, rows in sorted(table.groupBy(tier).count().collect(), reverse=True):

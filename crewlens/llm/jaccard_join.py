@@ -25,7 +25,7 @@ from crewlens.llm import arrays, rtree
 from crewlens.llm.documents import id_and_text
 from crewlens.llm.frequent import frequent_hashes
 from crewlens.llm.texts import Sets, Texts, chunks, overlap, shingle_sets
-from crewlens.llm.tiles import BLOCK_BYTES, connect_groups
+from crewlens.llm.tiles import BLOCK_BYTES, connect_groups, count_partners
 from crewlens.operators.components import connected_components
 from crewlens.operators.joins import lookup
 from crewlens.runtime.scratch import materialized

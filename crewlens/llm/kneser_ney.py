@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewlens.llm import arrays, costs
+from crewlens.llm import arrays
+from crewlens.llm.costs import cost, tallied
 from crewlens.llm.expressions import record
 from crewlens.llm.texts import Texts, chunks
 from crewlens.operators.joins import lookup
@@ -68,7 +69,7 @@ def estimate(docs: DataFrame, is_reference: IsReference, order: int = ORDER) ->
         shorter = grams.select("model", F.col("gram").alias("suffix"), chance.alias("shorter"))
         grams = level(length).join(shorter, ["model", "suffix"])
     grams = grams.where(F.col("uses") > 0)
-    grams = grams.select("model", "gram", "uses", F.array(costs.cost(chance)).alias("costs"))
+    grams = grams.select("model", "gram", "uses", F.array(cost(chance)).alias("costs"))
     return materialized(grams.mapInArrow(keyed, "uses long, costs array<int>, key long"))
 
 
@@ -97,7 +98,7 @@ def _counted(docs: DataFrame, is_reference: IsReference, order: int) -> DataFram
         return pa.table(columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return costs.tallied(map(counts, chunks(batches, limit=COUNTED_BYTES)), ["model", "gram"])
+        return tallied(map(counts, chunks(batches, limit=COUNTED_BYTES)), ["model", "gram"])
 
     def total(name: str, half: int) -> Column:
         return F.sum(F.when(F.col("model").bitwiseAND(1) == half, F.col(name)).otherwise(0))

@@ -14,8 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm import arrays, costs
+from crewlens.llm import arrays
 from crewlens.llm.characters import byte_classes, starts_character
+from crewlens.llm.costs import (
+    COST_UNIT,
+    MAX_HEAD_BYTES,
+    SortedCosts,
+    cost,
+    head_and_tail,
+    missed_keys,
+    tallied,
+    with_tail,
+)
 from crewlens.llm.documents import id_and_text
 from crewlens.llm.texts import Spans, Texts, chunks, lists
 from crewlens.runtime.scratch import materialized
@@ -33,16 +43,16 @@ class LanguageModel(NamedTuple):
     """Costs by language, the most common language first."""
 
     languages: list[str]
-    words: costs.SortedCosts
-    grams: costs.SortedCosts
+    words: SortedCosts
+    grams: SortedCosts
     # For the words too rare for `words`: by how much their own costs differ from their n-grams'.
     rare_words: DataFrame | None
 
 
 def learn_languages(
     docs: DataFrame,
-    max_word_bytes: int = costs.MAX_HEAD_BYTES,
-    max_gram_bytes: int = costs.MAX_HEAD_BYTES,
+    max_word_bytes: int = MAX_HEAD_BYTES,
+    max_gram_bytes: int = MAX_HEAD_BYTES,
 ) -> LanguageModel:
     """Count all words (lower-cased runs of letters) and their n-grams in `text`, by `lang`.
 
@@ -60,18 +70,18 @@ def learn_languages(
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_word_counts(chunk, languages) for chunk in chunks(batches))
-        return costs.tallied(parts, ["word", "language"])
+        return tallied(parts, ["word", "language"])
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _gram_counts(batch, width))
-        return costs.tallied(parts, ["key", "language"])
+        return tallied(parts, ["key", "language"])
 
     words = labelled.mapInArrow(count_words, "word string, language int, n long")
     words = materialized(_by_language(words, "word", width))
     grams = words.mapInArrow(count_grams, "key long, language int, n long")
     letters = _totals(words, F.length("word"), width)
     grams = materialized(_priced(_by_language(grams, "key", width), letters))
-    grams, _ = costs.head_and_tail(grams, width, max_gram_bytes)
+    grams, _ = head_and_tail(grams, width, max_gram_bytes)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +96,7 @@ def learn_languages(
 
     words = _priced(words, _totals(words, F.lit(1), width))
     words = words.mapInArrow(keyed, "word string, uses long, costs array<int>, key long")
-    head, tail = costs.head_and_tail(materialized(words), width, max_word_bytes)
+    head, tail = head_and_tail(materialized(words), width, max_word_bytes)
     if tail is not None:
         tail = tail.mapInArrow(against_grams, "key long, costs array<long>")
     return LanguageModel(languages, head, grams, tail)
@@ -116,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": chunk["doc_id"],
                     "n_words": np.diff(spans.offsets),
                     "costs": _rows(arrays.sums(found, spans.offsets)),
-                    "missed": costs.missed_keys(keys, missed, spans.offsets),
+                    "missed": missed_keys(keys, missed, spans.offsets),
                 }
             )
 
@@ -124,12 +134,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = rows.mapInArrow(weigh, _WEIGHED)
     lowest = F.array_min("costs")
     winner = F.element_at(F.lit(languages), F.array_position("costs", lowest).cast("int"))
-    per_word = costs.COST_UNIT / F.col("n_words")
+    per_word = COST_UNIT / F.col("n_words")
     odds = F.aggregate(
         "costs", F.lit(0.0), lambda total, own: total + F.exp((lowest - own) * per_word)
     )
     decided = (F.col("n_words") > 0) & F.lit(languages != [UNDETERMINED])
-    return costs.with_tail(rows, rare_words, width).select(
+    return with_tail(rows, rare_words, width).select(
         "doc_id",
         F.when(decided, winner).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(decided, 1 / odds).otherwise(0.0).alias("score"),
@@ -152,7 +162,7 @@ def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return texts.hashes(edges[starts], edges[starts + length]), sizes
 
 
-def _backoff(words: pa.Array, grams: costs.SortedCosts, width: int) -> np.ndarray:
+def _backoff(words: pa.Array, grams: SortedCosts, width: int) -> np.ndarray:
     """Each word's mean costs over its known n-grams, of the greatest length that has any."""
     means, pending = np.zeros((len(words), width), np.int64), np.arange(len(words))
     for length in range(LONGEST_GRAM, 0, -1):
@@ -198,7 +208,7 @@ def _totals(words: DataFrame, weight: Column, width: int) -> list[int]:
 def _priced(counts: DataFrame, totals: list[int]) -> DataFrame:
     floor = F.lit(UNSEEN_COUNT / max(totals))
     shares = (F.greatest(F.col("counts")[at] / total, floor) for at, total in enumerate(totals))
-    return counts.withColumn("costs", F.array(*map(costs.cost, shares))).drop("counts")
+    return counts.withColumn("costs", F.array(*map(cost, shares))).drop("counts")
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:

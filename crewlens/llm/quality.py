@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm import arrays, costs, kneser_ney
+from crewlens.llm import arrays
 from crewlens.llm.characters import starts_character
+from crewlens.llm.costs import COST_UNIT, MAX_HEAD_BYTES, head_and_tail, missed_keys, with_tail
 from crewlens.llm.documents import id_and_text
+from crewlens.llm.kneser_ney import ORDER, estimate, gram_keys, scoring_model
 from crewlens.llm.texts import Spans, Texts, chunks, lists
 from crewlens.llm.verdicts import fingerprint, without
 from crewlens.operators.joins import lookup
@@ -45,7 +47,7 @@ _MEASURED = (
 
 
 def assess_quality(
-    docs: DataFrame, order: int = kneser_ney.ORDER, max_head_bytes: int = costs.MAX_HEAD_BYTES
+    docs: DataFrame, order: int = ORDER, max_head_bytes: int = MAX_HEAD_BYTES
 ) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`, `lang`), with its measures and verdict.
 
@@ -63,15 +65,15 @@ def assess_quality(
     Repeated rows count each time, and ids may be null. Other columns are ignored, and an empty
     table gives no rows. `max_head_bytes` bounds the broadcast and changes no result.
     """
-    model = kneser_ney.scoring_model(F.col("lang"), F.col("text")).alias("model")
+    model = scoring_model(F.col("lang"), F.col("text")).alias("model")
     rows = id_and_text(docs, fingerprint("text", "lang"), model)
-    head, tail = costs.head_and_tail(kneser_ney.estimate(rows, _is_prose, order), 1, max_head_bytes)
+    head, tail = head_and_tail(estimate(rows, _is_prose, order), 1, max_head_bytes)
     has_tail = tail is not None
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             texts = Texts.of(chunk["text"])
-            keys = kneser_ney.gram_keys(texts, chunk["model"].to_numpy(), order)
+            keys = gram_keys(texts, chunk["model"].to_numpy(), order)
             known, found = head.find(keys)
             total = arrays.sums(found.ravel(), texts.offsets)
             yield pa.record_batch(
@@ -80,12 +82,12 @@ def assess_quality(
                 | {
                     "n_bytes": np.diff(texts.offsets),
                     "costs": lists(total, np.arange(len(chunk) + 1)),
-                    "missed": costs.missed_keys(keys, ~known & has_tail, texts.offsets),
+                    "missed": missed_keys(keys, ~known & has_tail, texts.offsets),
                 }
             )
 
-    measured = costs.with_tail(rows.mapInArrow(measure, _MEASURED), tail, 1)
-    surprise = F.try_divide(F.col("costs")[0] * costs.COST_UNIT, "n_bytes")
+    measured = with_tail(rows.mapInArrow(measure, _MEASURED), tail, 1)
+    surprise = F.try_divide(F.col("costs")[0] * COST_UNIT, "n_bytes")
     measured = materialized(measured.withColumn("surprise", surprise))
     lower, upper = F.col("lower"), F.col("upper") + F.try_divide(F.lit(ALLOWANCE), "n_bytes")
     return lookup(measured, _bands(measured), "model", spread_by="fingerprint").select(

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from crewlens.llm import arrays, minimisers
+from crewlens.llm import arrays
+from crewlens.llm.minimisers import MAX_GROUP_BYTES, Windows, removed_units, with_repeats
 from crewlens.llm.texts import Spans, Texts, chunks, lists
 
 WINDOW_WORDS = 35
@@ -28,7 +29,7 @@ _RESULT = (
 def remove_repeated_passages(
     docs: DataFrame,
     window_words: int = WINDOW_WORDS,
-    max_group_bytes: int = minimisers.MAX_GROUP_BYTES,
+    max_group_bytes: int = MAX_GROUP_BYTES,
 ) -> DataFrame:
     """Remove each word covered by a window whose words also occur anywhere else, in that order.
 
@@ -43,7 +44,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows = minimisers.Windows(
+    windows = Windows(
         length=window_words,
         gram=MINIMISER_WORDS,
         unit_bytes=TYPICAL_WORD_BYTES,
@@ -52,7 +53,7 @@ def remove_repeated_passages(
         gram_hashes=_gram_hashes,
         repeated=_counted_twice,
     )
-    return minimisers.with_repeats(docs, windows, max_group_bytes).mapInArrow(_remove, _RESULT)
+    return with_repeats(docs, windows, max_group_bytes).mapInArrow(_remove, _RESULT)
 
 
 def _gram_hashes(texts: Texts, words: Spans, width: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
         words = texts.words()
-        gone, runs = minimisers.removed_units(chunk["repeats"], words.offsets)
+        gone, runs = removed_units(chunk["repeats"], words.offsets)
         n_words, n_removed = np.diff(words.offsets), arrays.sums(gone, words.offsets)
         kept = lists(texts.strings(words).filter(~gone), arrays.offsets_of(n_words - n_removed))
         yield pa.record_batch(

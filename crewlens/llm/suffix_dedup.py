@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewlens.llm import arrays, minimisers
+from crewlens.llm import arrays
 from crewlens.llm.burrows_wheeler import repeat_starts
+from crewlens.llm.minimisers import MAX_GROUP_BYTES, Windows, removed_units, with_repeats
 from crewlens.llm.texts import Spans, Texts, chunks
 
 MIN_BYTES = 400
@@ -25,7 +26,7 @@ _RESULT = (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes: int = minimisers.MAX_GROUP_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes: int = MAX_GROUP_BYTES
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -40,7 +41,7 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("a match needs at least one byte")
-    windows = minimisers.Windows(
+    windows = Windows(
         length=min_bytes,
         gram=MINIMISER_BYTES,
         unit_bytes=1,
@@ -49,8 +50,8 @@ def remove_repeated_bytes(
         gram_hashes=_gram_hashes,
         repeated=_repeated,
     )
-    limit = min(max_group_bytes, minimisers.MAX_GROUP_BYTES)
-    return minimisers.with_repeats(docs, windows, limit).mapInArrow(_remove, _RESULT)
+    limit = min(max_group_bytes, MAX_GROUP_BYTES)
+    return with_repeats(docs, windows, limit).mapInArrow(_remove, _RESULT)
 
 
 def _bytes(texts: Texts) -> Spans:
@@ -71,7 +72,7 @@ def _repeated(texts: Texts, _: Spans, length: int) -> np.ndarray:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         data, offsets = Texts.of(chunk["text"])
-        gone, runs = minimisers.removed_units(chunk["repeats"], offsets)
+        gone, runs = removed_units(chunk["repeats"], offsets)
         n_bytes, n_removed = np.diff(offsets), arrays.sums(gone, offsets)
         yield pa.record_batch(
             {

@@ -20,7 +20,8 @@ def write_folder(folder, documents, benchmark):
 def test_every_stage_takes_effect(spark, small_data, tmp_path):
     given = pq.read_table(f"{small_data}/documents.parquet")
     benchmark = pq.read_table(f"{small_data}/benchmark.parquet")
-    words = [word for text in benchmark["text"].to_pylist() for word in text.split()]
+    english = " ".join(row["text"] for row in given.to_pylist() if row["lang"] == "en")
+    words = [word for word in english.split() if word.isalpha()]
     rng = random.Random(1)
     first, second, third = (" ".join(rng.choices(words, k=300)) for _ in range(3))
     # The address is made up for the test.
@@ -28,7 +29,7 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
         (-9, first),
         (-9, first),
         (-8, f"{first} the"),
-        (-7, f"{second} {benchmark['text'][3]}"),
+        (-7, f"{second} {benchmark['text'][0]}"),
         (-6, f"{third} kim@mail.example"),
         (-5, None),
         (-4, ""),

@@ -8,14 +8,7 @@ unless a function says otherwise.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewlens.functions.bands import (
-    has_left,
-    is_disengaged,
-    is_stagnant,
-    tenure_band,
-    ticket_band,
-    works_overtime,
-)
+from crewlens.functions.bands import has_left, is_stagnant, ticket_band, works_overtime
 from crewlens.functions.rounding import (
     percent,
     percent_of_rows,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewlens.llm import bpe, decontamination, jaccard_join, pii, quality
 from crewlens.llm.queries import read_corpus_table
-from crewlens.runtime.scratch import materialized
+from crewlens.runtime.scratch import materialized, tracked_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     table gives no rows.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, data_dir))
+    with tracked_scratch(spark) as free:
+        for _, stage in STAGES:
+            docs = materialized(stage(spark, docs, data_dir))
+            free(keep=1)
     return docs

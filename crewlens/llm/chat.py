@@ -109,6 +109,11 @@ def text_parts(text: Column) -> Column:
     return F.array(record(**fields))
 
 
+def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment of its conversation that a turn number falls in."""
+    return F.floor(_place(turn) / turns_per_segment)
+
+
 def format_conversations(
     messages: DataFrame,
     template: Template = Template(),
@@ -140,20 +145,24 @@ def format_conversations(
             visited = F.when(part["type"] == kind, placeholder).otherwise(visited)
         return visited
 
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = let(
         F.transform(F.coalesce("parts", F.array()), visit),
         lambda parts: record(
-            place=place,
+            place=_place(F.col("turn")),
             role=template.escape(F.col("role")),
             content=F.array_join(parts["content"], ""),
             attachments=F.array_compact(parts["attachment"]),
         ),
     )
-    segments = messages.groupBy("conv_id", F.floor(place / turns_per_segment).alias("segment"))
+    segment = segment_of(F.col("turn"), turns_per_segment).alias("segment")
+    segments = messages.groupBy("conv_id", segment)
     return _assembled(segments.agg(F.sort_array(F.collect_list(turn)).alias("turns")), template)
 
 
+def _place(turn: Column) -> Column:
+    return F.coalesce(turn.cast("long"), F.lit(2**63 - 1))
+
+
 def _assembled(segments: DataFrame, template: Template) -> DataFrame:
     def written(turn: Column) -> Column:
         opening, separator, closing = map(F.lit, template[:3])

@@ -17,6 +17,7 @@ from crewlens.llm import (
 from crewlens.llm.expressions import record
 from crewlens.llm.pii_candidates import BASE_KINDS, KINDS
 from crewlens.runtime import files
+from crewlens.runtime.scratch import materialized
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,29 +115,47 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, and digest what reads back from that.
 
-    SHA-256 cannot be combined from parts, so this check joins up each conversation's segments.
+    SHA-256 cannot be combined from parts, so this check joins up a conversation that has several
+    segments. All others are digested where they were formatted, and their text moves no further.
     """
-    template, text = chat.Template(), F.col("text")
-    formatted = chat.format_conversations(conversations.withColumn("parts", chat.text_parts(text)))
-    newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    read_back = record(
-        segment=F.col("segment"),
-        turns=F.array_join(lines, ""),
-        loss=template.text_under(text, F.col("loss_spans")),
+
+    def digests(lines: Column, loss: Column) -> Column:
+        return record(
+            turns_sha256=F.sha2(lines, 256),
+            loss_chars=F.length(loss).cast("long"),
+            loss_sha256=F.sha2(loss, 256),
+        )
+
+    whole, piece = F.col("whole"), F.struct("segment", "lines", "loss")
+    by_conversation = _read_back(conversations).groupBy("conv_id")
+    totals = by_conversation.agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.max(F.when(whole, digests(F.col("lines"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~whole, piece))).alias("pieces"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
-    segments = formatted.withColumn("turns", template.turns(text))
-    whole = segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length(text)).alias("formatted_chars"),
+    joined = digests(F.array_join("pieces.lines", ""), F.array_join("pieces.loss", ""))
+    return totals.withColumn("digests", F.coalesce("digests", joined)).select(
+        "conv_id", "n_turns", "digests.*", "formatted_chars"
     )
-    loss = F.array_join("segments.loss", "")
-    return whole.select(
+
+
+def _read_back(conversations: DataFrame) -> DataFrame:
+    """Each formatted segment's `lines` and `loss` text, and whether it is known to be `whole`."""
+    template, text, newline = chat.Template(), F.col("text"), F.lit("\n")
+    formatted = chat.format_conversations(conversations.withColumn("parts", chat.text_parts(text)))
+    # The segments are already partitioned by both keys of this join, so it shuffles no text.
+    longer = conversations.where(chat.segment_of(F.col("turn")) != 0).select("conv_id").distinct()
+    openings = longer.withColumns({"segment": F.lit(0).cast("long"), "continued": F.lit(True)})
+    segments = formatted.join(materialized(openings), ["conv_id", "segment"], "left")
+    whole = F.col("conv_id").isNotNull() & (F.col("segment") == 0) & F.col("continued").isNull()
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    return segments.withColumn("turns", template.turns(text)).select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("segments.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        "segment",
+        whole.alias("whole"),
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        template.text_under(text, F.col("loss_spans")).alias("loss"),
+        F.length(text).alias("formatted_chars"),
     )

@@ -41,6 +41,19 @@ def test_hostile_texts_read_back_exactly(spark):
     }
 
 
+def test_digests_do_not_depend_on_how_turns_fall_into_segments(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numberings = {1: (0, 1), 2: (255, 256), 3: (-1, 0), 4: (300, 301), 5: (0, None), None: (0, 999)}
+    rows = [
+        (conv_id, turn, "assistant", said)
+        for conv_id, turns in numberings.items()
+        for turn, said in zip(turns, ("b", "a"))
+    ]
+    found = conversation_digests(spark.createDataFrame(rows, TEXT_ROWS)).collect()
+    lines, loss = (sha256(text).hexdigest() for text in (b"assistant\nb\nassistant\na\n", b"ba"))
+    assert {row[0]: row[1:5] for row in found} == dict.fromkeys(numberings, (2, lines, 2, loss))
+
+
 def test_parts_become_ordered_placeholders(spark):
     asked = [
         {"type": "text", "text": "see <"},

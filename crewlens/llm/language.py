@@ -28,6 +28,7 @@ from crewlens.llm.costs import (
 )
 from crewlens.llm.documents import id_and_text
 from crewlens.llm.texts import Spans, Texts, chunks, lists
+from crewlens.runtime.frames import stacked
 from crewlens.runtime.scratch import materialized
 
 UNDETERMINED = "und"
@@ -37,6 +38,7 @@ MAX_LANGUAGES = 500
 UNSEEN_COUNT = 0.5
 
 _WEIGHED = "doc_id long, n_words long, costs array<long>, missed array<long>"
+_TALLIED = "key long, length int, guess array<long>, costs array<long>, missed array<long>"
 
 
 class LanguageModel(NamedTuple):
@@ -47,6 +49,8 @@ class LanguageModel(NamedTuple):
     grams: SortedCosts
     # For the words too rare for `words`: by how much their own costs differ from their n-grams'.
     rare_words: DataFrame | None
+    # The costs of the n-grams too rare for `grams`.
+    rare_grams: DataFrame | None
 
 
 def learn_languages(
@@ -57,8 +61,8 @@ def learn_languages(
     """Count all words (lower-cased runs of letters) and their n-grams in `text`, by `lang`.
 
     Rows with a null language or text teach nothing, and repeated rows count each time. Every word
-    is kept: `max_word_bytes` only sets how many are broadcast, and changes no result. The n-grams
-    are the most frequent ones that fit `max_gram_bytes`; a rarer one backs off to shorter ones.
+    and n-gram is kept: `max_word_bytes` and `max_gram_bytes` only set how many are broadcast, and
+    change no result.
     """
     labelled = docs.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     labelled = labelled.dropna()
@@ -81,13 +85,11 @@ def learn_languages(
     grams = words.mapInArrow(count_grams, "key long, language int, n long")
     letters = _totals(words, F.length("word"), width)
     grams = materialized(_priced(_by_language(grams, "key", width), letters))
-    grams, _ = head_and_tail(grams, width, max_gram_bytes)
+    grams, rare_grams = head_and_tail(grams, width, max_gram_bytes)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = Texts.of(batch["word"])
-            keys = texts.hashes(texts.offsets[:-1], texts.offsets[1:])
-            yield batch.append_column("key", pa.array(keys.view(np.int64)))
+            yield batch.append_column("key", pa.array(_keys(batch["word"]).view(np.int64)))
 
     def against_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +101,7 @@ def learn_languages(
     head, tail = head_and_tail(materialized(words), width, max_word_bytes)
     if tail is not None:
         tail = tail.mapInArrow(against_grams, "key long, costs array<long>")
-    return LanguageModel(languages, head, grams, tail)
+    return LanguageModel(languages, head, grams, tail, rare_grams)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,8 +112,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned nothing are `und` with score 0. Ids are only passed on, so they may be null or repeated.
     Other columns are ignored, and an empty table gives no rows.
     """
-    languages, words, grams, rare_words = model
-    width, has_tail = len(languages), rare_words is not None
+    languages, words, grams, *_ = model
+    rows = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    corrections = _corrections(rows, model)
+    width, has_tail = len(languages), corrections is not None
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -130,7 +134,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    rows = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     rows = rows.mapInArrow(weigh, _WEIGHED)
     lowest = F.array_min("costs")
     winner = F.element_at(F.lit(languages), F.array_position("costs", lowest).cast("int"))
@@ -139,13 +142,65 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "costs", F.lit(0.0), lambda total, own: total + F.exp((lowest - own) * per_word)
     )
     decided = (F.col("n_words") > 0) & F.lit(languages != [UNDETERMINED])
-    return with_tail(rows, rare_words, width).select(
+    return with_tail(rows, corrections, width).select(
         "doc_id",
         F.when(decided, winner).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(decided, 1 / odds).otherwise(0.0).alias("score"),
     )
 
 
+def _corrections(docs: DataFrame, model: LanguageModel) -> DataFrame | None:
+    """By word `key`, the `costs` to add to the guess that the broadcast tables give, if any.
+
+    Those of rare words are part of the model. A word that it has never seen needs one only if some
+    n-grams were not broadcast; each distinct such word then meets these once, in a join.
+    """
+    languages, words, grams, rare_words, rare_grams = model
+    if rare_grams is None:
+        return rare_words
+    width = len(languages)
+
+    def beyond_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            texts, spans = _words(chunk["text"])
+            distinct = texts.strings(spans).unique()
+            keys = _keys(distinct)
+            known, _ = words.find(keys)
+            yield pa.record_batch({"key": keys.view(np.int64), "word": distinct}).filter(~known)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each word and length: the number of known n-grams, followed by their total costs."""
+        for chunk in chunks(batches, "word"):
+            guess = _rows(_backoff(chunk["word"], grams, width))
+            for length in range(1, LONGEST_GRAM + 1):
+                keys, sizes = _grams(chunk["word"], length)
+                offsets, (known, found) = arrays.offsets_of(sizes), grams.find(keys)
+                yield pa.record_batch(
+                    {
+                        "key": chunk["key"],
+                        "length": np.full(len(chunk), length, np.int32),
+                        "guess": guess,
+                        "costs": _rows(arrays.sums(np.column_stack([known, found]), offsets)),
+                        "missed": missed_keys(keys, ~known, offsets),
+                    }
+                )
+
+    unseen = docs.select("text").mapInArrow(beyond_head, "key long, word string").distinct()
+    if rare_words is not None:
+        unseen = unseen.join(rare_words, "key", "left_anti")
+    counted = rare_grams.select("key", F.array_prepend("costs", 1).alias("costs"))
+    tallies = with_tail(unseen.mapInArrow(tally, _TALLIED), counted, width + 1)
+    gap = F.expr("transform(guess, (guessed, at) -> costs[at + 1] div costs[0] - guessed)")
+    longest = tallies.where(F.col("costs")[0] > 0).groupBy("key")
+    gaps = materialized(longest.agg(F.max_by(gap, "length").alias("costs")))
+    return stacked(table for table in (gaps, rare_words) if table is not None)
+
+
+def _keys(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:])
+
+
 def _words(column: pa.Array) -> tuple[Texts, Spans]:
     texts = Texts.of(pc.utf8_lower(column))
     return texts, Spans.marked(byte_classes(texts.data, str.isalpha).view(bool), texts.offsets)

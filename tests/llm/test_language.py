@@ -1,5 +1,6 @@
 """Language identification: held-out accuracy, the backoff and odd rows."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -62,3 +63,22 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     model = learn_languages(frame(spark, [], lang=[]))
     assert identify_languages(frame(spark, [(1, "word")]), model).collect() == [(1, "und", 0.0)]
     assert identify_languages(frame(spark, []), model).isEmpty()
+
+
+def test_unseen_words_score_alike_however_few_grams_are_broadcast(spark):
+    rng = random.Random(4)
+
+    def coined(letters, n_words):
+        return " ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(n_words))
+
+    lessons = frame(spark, [(1, coined("abcdé", 300)), (2, coined("cdéfg", 200))], lang=["x", "y"])
+    texts = [None, "", "12", "zzz", *(coined("abcdéfgz", rng.choice([1, 30])) for _ in range(60))]
+    docs = frame(spark, list(enumerate(texts)))
+
+    def predictions(model):
+        return bag(identify_languages(docs, model), "doc_id", "lang_pred", "score")
+
+    expected = predictions(learn_languages(lessons))
+    for limits in ({"max_gram_bytes": 0}, {"max_gram_bytes": 6000, "max_word_bytes": 2000}):
+        model = learn_languages(lessons, **limits)
+        assert model.rare_grams is not None and predictions(model) == expected

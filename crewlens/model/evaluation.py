@@ -1,9 +1,10 @@
 """Exact ranking metrics of a table with employee_id, a 0/1 `label` and a `risk_score`.
 
 Rows are first counted per distinct score, so ties cost nothing and employees are never sorted.
+A `stepped` score can take only a fixed, small set of values, so its levels are summed in one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.operators.ranking import values_at_ranks, with_preceding_totals
@@ -19,18 +20,21 @@ _PRECISION = schema_of(
 _METRICS = schema_of(n_train=LONG, n_test=LONG, k=LONG, roc_auc=DOUBLE, precision_at_k=DOUBLE)
 
 
-def roc_auc(scored: DataFrame) -> DataFrame:
+def roc_auc(scored: DataFrame, stepped: bool = False) -> DataFrame:
     """One row: the chance that a leaver scores above a stayer, with ties counting half."""
-    return _roc_auc(_score_levels(scored))
+    return _roc_auc(_score_levels(scored, stepped))
 
 
-def precision_at_top(scored: DataFrame, percent: int = TOP_PERCENT) -> DataFrame:
+def precision_at_top(
+    scored: DataFrame, percent: int = TOP_PERCENT, stepped: bool = False
+) -> DataFrame:
     """The share of leavers among the k highest scores; no row for an empty table.
 
     k is `percent` of the rows, rounded down but at least 1. Ties go to the smaller employee_id.
     """
-    employees = scored.count()
-    rows = [_precision(scored, _score_levels(scored), employees, percent)] if employees else []
+    rows = []
+    if employees := scored.count():
+        rows.append(_precision(scored, _score_levels(scored, stepped), employees, percent))
     return literal_table(scored.sparkSession, rows, _PRECISION)
 
 
@@ -71,7 +75,7 @@ def _precision(scored: DataFrame, levels: DataFrame, employees: int, percent: in
     return employees, k, hits, hits / k, cutoff.risk_score
 
 
-def _score_levels(scored: DataFrame) -> DataFrame:
+def _score_levels(scored: DataFrame, stepped: bool = False) -> DataFrame:
     """The employees and leavers at each distinct score, and those above it."""
     levels = scored.groupBy("risk_score").agg(
         F.count("*").alias("employees"),
@@ -80,4 +84,9 @@ def _score_levels(scored: DataFrame) -> DataFrame:
         F.max("employee_id").alias("last_id"),
     )
     totals = {"employees_above": F.col("employees"), "leavers_above": F.col("leavers")}
-    return with_preceding_totals(levels, F.desc("risk_score"), totals)
+    if not stepped:
+        return with_preceding_totals(levels, F.desc("risk_score"), totals)
+    above = Window.orderBy(F.desc("risk_score")).rowsBetween(Window.unboundedPreceding, -1)
+    return levels.withColumns(
+        {name: F.zeroifnull(F.sum(count).over(above)) for name, count in totals.items()}
+    )

@@ -21,7 +21,8 @@ def with_preceding_totals(
     """Add, for each entry of `totals`, the sum of its expression over all earlier rows.
 
     `order` must be unique within a `restart_by` group. The rows are cut into even ranges that are
-    summed in parallel; only one subtotal per range and group is brought together and broadcast.
+    summed in parallel; only one subtotal per range and group is brought together. Joining these
+    back shares its shuffle with the sums, so it needs no broadcast.
     """
     ranged = checkpointed(
         rows.withColumns(dict(totals))
@@ -41,7 +42,7 @@ def with_preceding_totals(
         name: F.zeroifnull(F.col(f"_offset.{name}")) + F.zeroifnull(F.sum(name).over(earlier_rows))
         for name in totals
     }
-    return ranged.join(F.broadcast(offsets), block).withColumns(sums).drop("_range", "_offset")
+    return ranged.join(offsets, block).withColumns(sums).drop("_range", "_offset")
 
 
 def values_at_ranks(

@@ -30,12 +30,13 @@ def rule_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rule separates leavers from stayers."""
-    return evaluation.roc_auc(_scored(spark, data_dir).select("*", attrition_label()))
+    return evaluation.roc_auc(_scored(spark, data_dir).select("*", attrition_label()), stepped=True)
 
 
 def rule_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the top 15% by score really left, since HR can act on only a few."""
-    return evaluation.precision_at_top(_scored(spark, data_dir).select("*", attrition_label()))
+    labelled = _scored(spark, data_dir).select("*", attrition_label())
+    return evaluation.precision_at_top(labelled, stepped=True)
 
 
 def risk_calibration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

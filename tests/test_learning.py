@@ -55,8 +55,11 @@ def test_ranking_metrics_equal_brute_force(spark, distinct_scores):
     scored = spark.createDataFrame(rows, "employee_id long, label int, risk_score double")
     top = sorted(rows, key=lambda row: (-row[2], row[0]))[:149]
     hits = sum(label for _, label, _ in top)
-    assert_rows(evaluation.precision_at_top(scored), [(999, 149, hits, hits / 149, top[-1][2])])
-    assert evaluation.roc_auc(scored).first()[-1] == pytest.approx(pairwise_auc(scored.collect()))
+    auc = pytest.approx(pairwise_auc(scored.collect()))
+    for stepped in (False, True):
+        precision = evaluation.precision_at_top(scored, stepped=stepped)
+        assert_rows(precision, [(999, 149, hits, hits / 149, top[-1][2])])
+        assert evaluation.roc_auc(scored, stepped).first()[-1] == auc
 
 
 def test_signal_weights_equal_a_regression_over_all_rows(spark, medium_data):

@@ -99,6 +99,11 @@ def test_preceding_totals_equal_a_running_sum(spark):
     assert_rows(found.select("id", "before"), expected)
 
 
+def test_the_rule_is_ranked_in_one_scan_without_a_checkpoint(spark, small_data, capsys):
+    plan = plan_of(JOBS["rule_roc_auc"](spark, small_data), capsys)
+    assert plan.count("ReadSchema") == 1 and "ExistingRDD" not in plan
+
+
 def test_values_at_ranks_equal_sorting(spark):
     random = Random(2)
     values = [-(2**63), 2**63 - 1, *[5] * 300, *(random.randrange(-9000, 9000) for _ in range(700))]

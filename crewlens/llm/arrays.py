@@ -97,7 +97,9 @@ class SortedHashes(NamedTuple):
         bits = len(keys).bit_length() + 1
         sizes = np.bincount((keys >> (64 - bits)).view(np.int64), minlength=1 << bits)
         stopper = np.array([np.iinfo(np.uint64).max], np.uint64)
-        return cls(np.concatenate([keys, stopper]), offsets_of(sizes)[:-1].astype(np.int32))
+        directory = np.zeros(len(sizes), np.int32)
+        np.cumsum(sizes[:-1], dtype=np.int32, out=directory[1:])
+        return cls(np.concatenate([keys, stopper]), directory)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The first position of each hash, or -1 if it is absent."""

@@ -30,12 +30,8 @@ class SortedCosts(NamedTuple):
 
     @classmethod
     def of(cls, head: DataFrame, width: int) -> Self:
-        rows = head.select("key", "costs").toArrow()
-        keys = rows["key"].to_numpy().view(np.uint64)
-        costs = rows["costs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        order = np.argsort(keys)
-        costs = np.vstack([costs[order], np.zeros((1, width), costs.dtype)])
-        return cls(head.sparkSession.sparkContext.broadcast((*SortedHashes.of(keys[order]), costs)))
+        keys, costs = _sorted_by_key(head, width)
+        return cls(head.sparkSession.sparkContext.broadcast((*SortedHashes.of(keys), costs)))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is there, and its costs, which are 0 if it is not."""
@@ -99,3 +95,16 @@ def with_tail(rows: DataFrame, tail: DataFrame | None, width: int) -> DataFrame:
     rows = rows.join(found.groupBy("row").agg(totals.alias("more")), "row", "left")
     costs = F.coalesce(F.zip_with("costs", "more", lambda own, more: own + more), "costs")
     return rows.withColumn("costs", costs).drop("row", "missed", "more")
+
+
+def _sorted_by_key(head: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and their costs with a last row of zeros. Copies one batch at a time."""
+    rows = head.select("key", "costs").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    places = np.empty(len(keys), np.int32)
+    places[np.argsort(keys)] = np.arange(len(keys), dtype=np.int32)
+    costs = np.zeros((len(keys) + 1, width), np.int32)
+    for batch in rows["costs"].chunks:
+        own, places = np.split(places, [len(batch)])
+        costs[own] = batch.flatten().to_numpy().reshape(-1, width)
+    return np.sort(keys), costs

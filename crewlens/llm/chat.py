@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.expressions import let, record, running
+from crewlens.operators.joins import lookup
+from crewlens.operators.ranking import with_preceding_totals
+from crewlens.runtime.scratch import materialized
 
 ASSISTANT = "assistant"
 TURNS_PER_SEGMENT = 256
@@ -122,8 +125,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `parts` (structs of PART_FIELDS).
 
-    Returns one row for each `conv_id` and `segment` of `turns_per_segment` turn numbers, so that an
-    endless conversation is spread over tasks. In order of segment, the texts add up to the whole.
+    Returns one row for each `conv_id`, `segment` of `turns_per_segment` turn numbers, and `piece`.
+    That is 0, unless repeated or null numbers crowd more turns into a segment, which is then cut
+    into pieces counted from 1. So no row has more than `turns_per_segment` turns, and an endless
+    conversation is spread over tasks. In order of segment and piece, the texts add up to the whole.
 
     - `text`, with `n_turns` turns;
     - `loss_spans`: the content of each assistant turn, in half-open code points of that text;
@@ -155,14 +160,51 @@ def format_conversations(
         ),
     )
     segment = segment_of(F.col("turn"), turns_per_segment).alias("segment")
-    segments = messages.groupBy("conv_id", segment)
-    return _assembled(segments.agg(F.sort_array(F.collect_list(turn)).alias("turns")), template)
+    turns = messages.select("conv_id", segment, turn.alias("message"))
+    return _assembled(_gathered(turns, turns_per_segment), template)
 
 
 def _place(turn: Column) -> Column:
     return F.coalesce(turn.cast("long"), F.lit(2**63 - 1))
 
 
+def _gathered(turns: DataFrame, size: int) -> DataFrame:
+    """The ordered `turns` of each segment or piece. Counting them first moves no text."""
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list("message")).alias("turns")
+        segments = rows.groupBy("conv_id", "segment").agg(in_order)
+        return segments.withColumn("piece", F.lit(0).cast("long"))
+
+    # Unlike the id itself, this key also joins where the id is null.
+    key = F.concat_ws("@", "segment", "conv_id").alias("key")
+    counts = turns.groupBy("conv_id", "segment").count()
+    crowded = materialized(counts.where(F.col("count") > size).select(key))
+    if crowded.isEmpty():
+        return uncut(turns)
+    few, many = (
+        lookup(turns.select("*", key), crowded, "key", how, spread_by="message")
+        for how in ("left_anti", "left_semi")
+    )
+    return uncut(few).unionByName(_in_pieces(many, size))
+
+
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Cut each segment after every `size` turns. Copies of a turn travel as one row and a count."""
+    distinct = materialized(turns.groupBy("key", "conv_id", "segment", "message").count())
+    placed = with_preceding_totals(distinct, "message", {"before": F.col("count")}, ["key"])
+    start, end, piece = F.col("before"), F.col("before") + F.col("count"), F.col("piece")
+    copies = F.least(end, piece * size) - F.greatest(start, (piece - 1) * size)
+    runs = F.sort_array(F.collect_list(record(message=F.col("message"), copies=copies.cast("int"))))
+    in_order = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.message, run.copies)))
+    reached = F.sequence(F.floor(start / size) + 1, F.ceil(end / size))
+    return (
+        placed.withColumn("piece", F.explode(reached))
+        .groupBy("conv_id", "segment", "piece")
+        .agg(in_order.alias("turns"))
+    )
+
+
 def _assembled(segments: DataFrame, template: Template) -> DataFrame:
     def written(turn: Column) -> Column:
         opening, separator, closing = map(F.lit, template[:3])
@@ -181,6 +223,7 @@ def _assembled(segments: DataFrame, template: Template) -> DataFrame:
     return segments.withColumn("written", F.transform("turns", written)).select(
         "conv_id",
         "segment",
+        "piece",
         F.array_join("written", "").alias("text"),
         F.size("turns").alias("n_turns"),
         let(running(F.transform("written", F.length)), loss_spans).alias("loss_spans"),

@@ -116,7 +116,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, and digest what reads back from that.
 
     SHA-256 cannot be combined from parts, so this check joins up a conversation that has several
-    segments. All others are digested where they were formatted, and their text moves no further.
+    rows. All others are digested where they were formatted, and their text moves no further.
     """
 
     def digests(lines: Column, loss: Column) -> Column:
@@ -126,7 +126,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
             loss_sha256=F.sha2(loss, 256),
         )
 
-    whole, piece = F.col("whole"), F.struct("segment", "lines", "loss")
+    whole, piece = F.col("whole"), F.struct("segment", "piece", "lines", "loss")
     by_conversation = _read_back(conversations).groupBy("conv_id")
     totals = by_conversation.agg(
         F.sum("n_turns").alias("n_turns"),
@@ -148,11 +148,13 @@ def _read_back(conversations: DataFrame) -> DataFrame:
     longer = conversations.where(chat.segment_of(F.col("turn")) != 0).select("conv_id").distinct()
     openings = longer.withColumns({"segment": F.lit(0).cast("long"), "continued": F.lit(True)})
     segments = formatted.join(materialized(openings), ["conv_id", "segment"], "left")
-    whole = F.col("conv_id").isNotNull() & (F.col("segment") == 0) & F.col("continued").isNull()
+    opens_uncut = (F.col("segment") == 0) & (F.col("piece") == 0)
+    whole = F.col("conv_id").isNotNull() & opens_uncut & F.col("continued").isNull()
     lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
     return segments.withColumn("turns", template.turns(text)).select(
         "conv_id",
         "segment",
+        "piece",
         whole.alias("whole"),
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),

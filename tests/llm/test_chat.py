@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from crewlens.llm.chat import PART_FIELDS, Template, format_conversations
@@ -87,5 +88,29 @@ def test_tied_turns_all_stay_and_null_turns_come_last(spark):
     assert [row[0] for row in texts] == [["c", "a", "a", "b"], ["z"]]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_crowded_segments_are_cut_into_bounded_pieces(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    said = sorted(["copy"] * 21 + [f"line {number}" for number in range(13)] + ["a"] * 3)
+    turns = [(key, turn, text) for key, turn in [(1, 0), (None, None)] for text in said]
+    turns += [(1, 9, "end"), (2, 0, "b"), (2, 0, "a")]
+    rows = [(key, turn, "user", [{"text": text}]) for key, turn, text in turns]
+    random.Random(1).shuffle(rows)
+    pieces = format_conversations(spark.createDataFrame(rows, PART_ROWS), turns_per_segment=4)
+    texts = Template().turns(F.col("text"))["text"]
+    found = {}
+    for key, own in pieces.orderBy("segment", "piece").select("conv_id", texts).collect():
+        found.setdefault(key, []).append(own)
+    by_four = [said[at : at + 4] for at in range(0, len(said), 4)]
+    assert found == {1: [*by_four, ["end"]], None: by_four, 2: [["a", "b"]]}
+
+
+def test_digests_cover_all_pieces_of_a_crowded_segment(spark):
+    said = sorted(str(number % 400) for number in range(700))
+    rows = [(1, 0, "assistant", text) for text in said]
+    (row,) = conversation_digests(spark.createDataFrame(rows, TEXT_ROWS)).collect()
+    assert (row.n_turns, row.loss_sha256) == (700, sha256("".join(said).encode()).hexdigest())
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert conversation_digests(spark.createDataFrame([], TEXT_ROWS)).isEmpty()

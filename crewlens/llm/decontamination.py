@@ -5,7 +5,8 @@ serve all pairs. As in LSH Ensemble (Zhu et al.), items and documents are partit
 each pair of partitions gets the length that its worst case needs. Signatures use one permutation
 (Li, Owen and Zhang): the hash range is split into bins, each bin's minimum is one value, and all
 lengths come from a single sort. A document and an item that agree in any value are candidates,
-and their exact containment decides.
+and their exact containment decides. Wording that many items share, such as a prompt template, is
+left out of their signatures, so that quoting it does not make them all candidates.
 
 The index is broadcast, in blocks of bounded size, so no document is shuffled to search it.
 """
@@ -33,6 +34,8 @@ MIN_PERCENT = 80
 MISS_PROBABILITY = 1e-7
 # An index of about 80 MB.
 SHINGLES_PER_BLOCK = 2_000_000
+# A shingle that more items of a block have counts as shared wording. This changes no result.
+COMMON_ITEMS = 8
 
 _LEAKS = "doc_id long, fingerprint long, item_id long, containment double"
 
@@ -127,15 +130,31 @@ def _leads_bin(sets: Sets, bits: np.ndarray) -> np.ndarray:
     return leads
 
 
+def _distinctive(items: Sets, percent: int) -> tuple[Sets, np.ndarray]:
+    """The items without shared wording, and how many of the other shingles a leak must hold.
+
+    An item gives up its commonest shingles first, and always fewer than a leak of it holds.
+    """
+    _, numbers, counts = np.unique(items.tokens, return_inverse=True, return_counts=True)
+    holders, owners = counts[numbers], arrays.owners(items.sizes)
+    ranks = np.empty(len(owners), np.int64)
+    ranks[np.lexsort((-holders, owners))] = np.arange(len(owners)) - items.offsets[owners] + 1
+    needed = (items.sizes * percent + 99) // 100
+    left_out = (holders > COMMON_ITEMS) & (ranks < needed[owners])
+    fewer = arrays.sums(left_out, items.offsets)
+    return Sets(items.tokens[~left_out], arrays.offsets_of(items.sizes - fewer)), needed - fewer
+
+
 def _ensemble(items: Sets, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each partition of items: its bits by document partition, its values and their items.
 
     A longer signature holds all values of the shorter ones, so only the longest is stored.
     """
+    items, needed = _distinctive(items, percent)
     partitions, owners = _size_partitions(items), arrays.owners(items.sizes)
     for partition in np.unique(partitions).tolist():
         inside = partitions == partition
-        shared = math.ceil(items.sizes[inside].min() * percent / 100)
+        shared = int(needed[inside].min())
         bits = np.array([signature_bits(2**size + 2**partition, shared) for size in range(32)])
         values = np.flatnonzero(inside[owners] & _leads_bin(items, np.full(len(inside), bits[-1])))
         values = values[np.argsort(items.tokens[values])]

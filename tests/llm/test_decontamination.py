@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from crewlens.llm import decontamination
 from crewlens.llm.decontamination import contamination, find_leaks, signature_bits, without_leaks
 from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, prose
 
@@ -15,6 +18,16 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 5, 0) + 1)} - {()}
 
 
+def brute_force(rows, items):
+    item_sets = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))]
+    return Counter(
+        (doc_id, item_id, len(own & held) / len(own))
+        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
+        for item_id, own in item_sets
+        if 100 * len(own & held) >= 80 * len(own)
+    )
+
+
 def items_frame(spark, items):
     return frame(spark, items).withColumnRenamed("doc_id", "item_id")
 
@@ -31,18 +44,34 @@ def test_pairs_equal_brute_force(spark, shingles_per_block):
         rows.append((number, f"{prose(rng, around)} {planted} {prose(rng, 10)}"))
     items += [items[0], (50, None), (51, ""), (52, "zwei wörter"), (None, items[1][1])]
 
-    item_sets = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))]
-    expected = Counter(
-        (doc_id, item_id, len(own & held) / len(own))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
-        for item_id, own in item_sets
-        if 100 * len(own & held) >= 80 * len(own)
-    )
+    expected = brute_force(rows, items)
     leaks = find_leaks(frame(spark, rows), items_frame(spark, items), 5, 80, shingles_per_block)
     assert bag(leaks, "doc_id", "item_id", "containment") == expected
     assert any(share < 1 for *_, share in expected)
 
 
+def test_items_with_a_shared_template_equal_brute_force(spark):
+    rng = random.Random(2)
+    template = prose(rng, 24, 5000)
+    items = [(number, f"{template} {prose(rng, 1 + number % 30, 5000)}") for number in range(120)]
+    rows = [(-1, template)]
+    for number, text in items:
+        start = " ".join(text.split()[: rng.randint(24, len(text.split()))])
+        rows.append((number, f"{prose(rng, rng.choice([0, 3000]))} {start} {prose(rng, 10)}"))
+    expected = brute_force(rows, items)
+    leaks = find_leaks(frame(spark, rows), items_frame(spark, items))
+    assert bag(leaks, "doc_id", "item_id", "containment") == expected
+    assert any(share == 0.8 for *_, share in expected)
+
+
+def test_a_shared_template_leads_to_no_item():
+    rng = random.Random(3)
+    template = prose(rng, 24, 5000)
+    texts = pa.array([f"{template} {prose(rng, 10, 5000)}" for _ in range(500)])
+    for *_, postings, _ in decontamination._ensemble(decontamination._sets(texts, 5), 80):
+        assert np.diff(postings).max() <= decontamination.COMMON_ITEMS
+
+
 def test_only_the_leaking_row_goes_where_ids_repeat(spark):
     item = "what is the tallest tower in the land"
     rows = [(1, f"Quiz: {item}?"), (1, "clean"), (None, item), (None, None)]

@@ -61,7 +61,7 @@ def stage_pulls(payloads: DataFrame, output: OutputFolder) -> DataFrame:
         staged = release.write_all(by_date, PULL_DATE)
         release.write("ticket_summary", _ticket_summary(staged["cases"]), PULL_DATE)
         numbered = _pull_counts(verdicts, staged).withColumn("release", F.lit(release.number))
-        counts = release.write(_COUNTS, numbered)
+        counts = release.append(_COUNTS, numbered)
         lost = counts.where(F.col("received_records") != F.col("staged_records")).first()
         require(lost is None, f"a snapshot does not hold the records received: {lost}")
     return counts.drop("received_records", "release")

@@ -32,7 +32,8 @@ def post_alerts(
     pending = identified
     if outbox.releases:
         pending = identified.join(posted_alerts(outbox), "alert_id", "left_anti")
-    attempts = outbox.replace(_TABLE, pending.withColumn("error", _delivery_error(notify)))
+    with outbox.publish() as release:
+        attempts = release.append(_TABLE, pending.withColumn("error", _delivery_error(notify)))
     if notify and (failures := attempts.where(F.col("error").isNotNull()).count()):
         log.warning("%d alerts failed; see %s", failures, outbox.latest().location(_TABLE))
     return posted_alerts(outbox).join(identified, "alert_id", "left_semi").select(*alerts.columns)

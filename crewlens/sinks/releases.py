@@ -9,6 +9,9 @@ release in place, and nothing is ever overwritten or deleted::
 
 Each table keeps one stable parent folder, to which access rules can be attached. An output folder
 belongs to one job and has one writer at a time.
+
+Where every release adds rows to a table, each 8th also stores the rows of the last 8 together, each
+64th those of the last 64, and so on. Readers then open a few dozen folders even after years.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ log = logging.getLogger(__name__)
 MARKER_FOLDER = "_published"
 SCHEMA_FILE = "_schema.json"
 LINKS_FILE = "_links.json"
+# Part of the stored layout: do not change it for an existing folder.
+MERGED_RELEASES = 8
 
 # Standard CSV that keeps text as it is; by default Spark trims values and escapes with '\'.
 CSV_OPTIONS = {
@@ -83,7 +88,7 @@ class OutputFolder:
         """Add rows to a table that `read_all` reads, unless this key has been added before."""
         if not self.find(key):
             with self.publish(key) as release:
-                release.write(name, rows)
+                release.append(name, rows)
 
     def find(self, key: str) -> Release | None:
         """The latest release published under a key, if there is one."""
@@ -102,7 +107,7 @@ class OutputFolder:
     def read_all(self, name: str) -> DataFrame:
         """A table to which every release adds rows."""
         reader = self.spark.read.schema(self.read(name).schema)
-        return reader.parquet(*(release.location(name) for release in self.releases))
+        return reader.parquet(*_appended_locations(self.releases, name))
 
 
 @dataclass(frozen=True)
@@ -130,10 +135,22 @@ class Release:
         """The name of the file whose existence publishes this release."""
         return f"{self.version}-{quote(self.key, safe='')}"
 
+    @property
+    def span(self) -> int:
+        """How many releases, ending with this one, `append` stores together."""
+        span = 1
+        while self.number % (span * MERGED_RELEASES) == 0:
+            span *= MERGED_RELEASES
+        return span
+
     def location(self, name: str) -> str:
         """The folder that holds this release's files of a table."""
         return files.child(self.folder.root, name, self.version)
 
+    def merged_location(self, name: str) -> str:
+        """The folder for the rows that the last `span` releases added to a table."""
+        return f"{self.location(name)}-merged"
+
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
         table.write.parquet(self.location(name), partitionBy=partition_by)
@@ -144,6 +161,16 @@ class Release:
         self.folder.schemas[name] = table.schema
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that `read_all` reads, and return these rows as read back."""
+        written = self.write(name, rows)
+        if self.span > 1:
+            recent = [own for own in self.folder.releases if own.number > self.number - self.span]
+            reader = self.folder.spark.read.schema(rows.schema)
+            merged = reader.parquet(self.location(name), *_appended_locations(recent, name))
+            merged.hint("rebalance").write.parquet(self.merged_location(name))
+        return written
+
     def write_all(
         self, tables: Mapping[str, DataFrame], partition_by: str | None = None
     ) -> dict[str, DataFrame]:
@@ -187,3 +214,16 @@ class Release:
         if declared := files.read_text(spark, files.child(location, SCHEMA_FILE)):
             return StructType.fromJson(json.loads(declared))
         return spark.read.parquet(*self.locations(name)).schema
+
+
+def _appended_locations(releases: list[Release], name: str) -> Iterator[str]:
+    """The fewest folders that hold, once each, the rows that these releases added to a table."""
+    covered = range(0)
+    for release in reversed(releases):
+        if release.number in covered:
+            continue
+        if release.span > 1 and files.exists(release.folder.spark, release.merged_location(name)):
+            covered = range(release.number - release.span + 1, release.number)
+            yield release.merged_location(name)
+        else:
+            yield release.location(name)

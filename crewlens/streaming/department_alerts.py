@@ -67,5 +67,5 @@ def _refresh_flags(
         .fillna({"tickets": 0, "was_flagged": False})
         .withColumn("avg_tickets", F.col("tickets") / F.col("headcount"))
     )
-    flags = with_anomaly_flag(checkpointed(current))
-    release.write_all({FLAGS: flags, ALERTS: alerts_for(flags.where(~F.col("was_flagged")))})
+    flags = release.write(FLAGS, with_anomaly_flag(checkpointed(current)))
+    release.append(ALERTS, alerts_for(flags.where(~F.col("was_flagged"))))

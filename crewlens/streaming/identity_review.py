@@ -39,4 +39,4 @@ def _enqueue(bridge: DataFrame, candidates: DataFrame, release: Release) -> None
         .join(linked.select("candidate_id").distinct(), "candidate_id", "left_anti")
         .withColumns({"name_match_score": F.lit(0.0), "reason": F.lit("no_bridge_row")})
     )
-    release.write(REVIEW_QUEUE, stacked([mismatched, unclaimed]))
+    release.append(REVIEW_QUEUE, stacked([mismatched, unclaimed]))

@@ -52,7 +52,7 @@ def stored_totals(output: OutputFolder) -> KeyedTable:
 def _apply_payloads(batch: DataFrame, release: Release) -> None:
     cases, totals = stored_cases(release.folder), stored_totals(release.folder)
     checked = check_and_store(batch)
-    release.write(QUARANTINE, rejected_payloads(checked))
+    release.append(QUARANTINE, rejected_payloads(checked))
     records = endpoint_records(checked, "cases").dropna(subset="case_id")
     current = materialized(latest_per_key(records, ["case_id"], PULL_ORDER))
     if release.folder.releases:

@@ -12,7 +12,7 @@ from crewlens.jobs.merge import merge_updates
 from crewlens.runtime import files, scratch
 from crewlens.runtime.frames import literal_table
 from crewlens.schemas import LONG, TEXT, schema_of
-from crewlens.sinks import outbox, upserts
+from crewlens.sinks import outbox, releases, upserts
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import read_tables
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stop
@@ -42,6 +42,30 @@ def test_a_key_is_appended_once(spark, output_dir):
     assert_rows(logged, [(0, "2026-01-05"), (1, "retry: a/b %")])
 
 
+def test_a_growing_table_is_read_from_few_folders(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(releases, "MERGED_RELEASES", 3)
+    opened = []
+    for number in range(1, 14):
+        OutputFolder(spark, output_dir).append_once("log", pairs(spark, (number, "")), str(number))
+        logged = OutputFolder(spark, output_dir).read_all("log")
+        assert_rows(logged, [(key, "") for key in range(1, number + 1)])
+        opened.append(len({Path(name).parent for name in logged.inputFiles()}))
+    assert opened == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+
+
+def test_stopped_and_unmerged_releases_lose_and_double_no_row(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(releases, "MERGED_RELEASES", 2)
+    output, rows = OutputFolder(spark, output_dir), [(number, "kept") for number in range(4)]
+    for row in rows[:3]:
+        output.replace("log", pairs(spark, row))
+    with pytest.raises(Stopped), output.publish() as release:
+        release.append("log", pairs(spark, (3, "unchecked")))
+        stop()
+    assert_rows(output.read_all("log"), rows[:3])
+    output.append_once("log", pairs(spark, rows[3]), "last")
+    assert_rows(OutputFolder(spark, output_dir).read_all("log"), rows)
+
+
 def test_the_csv_copy_keeps_awkward_text(spark, output_dir):
     rows = list(enumerate([" padded ", 'a "b", c', "two\nlines", "back\\", "", None, "𠮷"]))
     with OutputFolder(spark, output_dir).publish() as release:

@@ -22,6 +22,8 @@ FEATURES = 1 << 16
 REGULARIZATION = 1e-3
 MAX_LABELLED = 200_000
 BLOCK_PROBABILITY = 0.5
+# Up to this many rules of one host are gathered in a row. More are joined by their paths.
+RULES_PER_ROW = 256
 
 
 class UrlModel(NamedTuple):
@@ -66,7 +68,11 @@ def train_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Ur
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: float = BLOCK_PROBABILITY
+    pages: DataFrame,
+    rules: DataFrame,
+    model: UrlModel,
+    threshold: float = BLOCK_PROBABILITY,
+    rules_per_row: int = RULES_PER_ROW,
 ) -> DataFrame:
     """One row per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict` and `score`.
 
@@ -78,24 +84,22 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path and gets the model's prior. A rule
     without host or verdict is ignored, and one without path fits every path. URLs are read whole,
     repeated rows are judged each, other columns are ignored, and either table may be empty.
+    A host may have any number of rules; `rules_per_row` changes no result.
     """
     prefix = F.coalesce("path", F.lit(""))
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
     name = F.concat(domain, prefix)
     rule = record(length=F.length(name), verdict=F.col("verdict"), name=name, prefix=prefix)
     rules = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    by_domain = rules.groupBy(domain.alias("domain"))
-    rules = materialized(by_domain.agg(F.collect_set(rule).alias("rules")))
+    rules = rules.select(domain.alias("domain"), rule.alias("rule"))
+    crowded = materialized(rules.groupBy("domain").count().where(F.col("count") > rules_per_row))
 
     host, path = host_and_path(F.col("url"))
-    no_rule = F.lit(None).cast(rules.schema["rules"].dataType.elementType)
+    no_rule = F.lit(None).cast(rules.schema["rule"].dataType)
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), no_rule.alias("best"))
-    fitting = F.array_max(F.filter("rules", lambda own: F.col("path").startswith(own["prefix"])))
-    # One join for each number of labels that the rules' hosts have.
-    for (labels,) in rules.select(F.size(F.split("domain", r"\."))).distinct().collect():
-        rows = rows.withColumn("domain", F.substring_index("host", ".", -labels))
-        rows = lookup(rows, rules, "domain", spread_by="page_id")
-        rows = rows.select("page_id", "host", "path", F.greatest("best", fitting).alias("best"))
+    rows = _best_by_host(rows, lookup(rules, crowded, "domain", "left_anti", spread_by="rule"))
+    if not crowded.isEmpty():
+        rows = _best_by_path(rows, lookup(rules, crowded, "domain", "left_semi", spread_by="rule"))
 
     learned = F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
     return rows.withColumn("score", model.probability(F.col("host"), F.col("path"))).select(
@@ -108,6 +112,47 @@ def judge_urls(
     )
 
 
+def _domains(hosts: DataFrame) -> list[Column]:
+    """The ends of a page's host, one for each number of labels that the rules' hosts have."""
+    counts = hosts.select(F.size(F.split("domain", r"\."))).distinct().collect()
+    return [F.substring_index("host", ".", -labels) for (labels,) in counts]
+
+
+def _improved(rows: DataFrame, rule: Column | str) -> DataFrame:
+    return rows.select("page_id", "host", "path", F.greatest("best", rule).alias("best"))
+
+
+def _best_by_host(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Update each page's `best` rule by trying all rules of its host and of those above it."""
+    hosts = materialized(rules.groupBy("domain").agg(F.collect_set("rule").alias("rules")))
+    fitting = F.array_max(F.filter("rules", lambda own: F.col("path").startswith(own["prefix"])))
+    for domain in _domains(hosts):
+        met = lookup(rows.withColumn("domain", domain), hosts, "domain", spread_by="page_id")
+        rows = _improved(met, fitting)
+    return rows
+
+
+def _best_by_path(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Update each page's `best` rule by looking up its path, cut to each length that rules have."""
+
+    def joined(host: str, path: Column | str) -> Column:
+        return F.concat_ws("?", host, path)
+
+    lengths = F.collect_set(F.length("rule.prefix")).alias("lengths")
+    hosts = materialized(rules.groupBy("domain").agg(lengths))
+    by_start = rules.groupBy(joined("domain", "rule.prefix").alias("start"))
+    by_start = materialized(by_start.agg(F.max("rule").alias("rule")))
+
+    rows = rows.withColumn("address", joined("host", "path"))
+    places = rows.select("address", "path", F.explode(F.array(*_domains(hosts))).alias("domain"))
+    places = materialized(lookup(places, hosts, "domain", "inner", spread_by="address").distinct())
+    starts = F.transform("lengths", lambda length: joined("domain", F.left("path", length)))
+    asked = places.select("address", F.explode(F.array_distinct(starts)).alias("start"))
+    found = lookup(asked, by_start, "start", "inner", spread_by="address")
+    found = materialized(found.groupBy("address").agg(F.max("rule").alias("rule")))
+    return _improved(lookup(rows, found, "address", spread_by="page_id"), "rule")
+
+
 def _grams(host: Column, path: Column) -> Column:
     """Hashes of the overlapping n-grams of host and path, which are told apart."""
 

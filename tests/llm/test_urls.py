@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crewlens.llm.urls import judge_urls, train_url_model
+from crewlens.llm.urls import UrlModel, judge_urls, train_url_model
 from tests.llm.corpora import bag, frame
 
 RULES = [
@@ -29,8 +29,9 @@ def rules(spark, rows):
     return spark.createDataFrame(rows, "host string, path string, verdict string")
 
 
+@pytest.mark.parametrize("rules_per_row", [0, 256])
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_the_longest_fitting_rule_decides(spark, configure, broadcast_limit):
+def test_the_longest_fitting_rule_decides(spark, configure, broadcast_limit, rules_per_row):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     long_path = "/en/" + "é" * 100_000
     cases = {
@@ -48,11 +49,38 @@ def test_the_longest_fitting_rule_decides(spark, configure, broadcast_limit):
     }
     untrained = train_url_model(spark.createDataFrame([], "url string, blocked boolean"))
     urls = pages(spark, [(None, url) for url in cases] * 2)
-    result = judge_urls(urls, rules(spark, RULES), untrained)
+    result = judge_urls(urls, rules(spark, RULES), untrained, rules_per_row=rules_per_row)
     assert bag(result, "host", "path", "rule", "verdict") == Counter([*cases.values()] * 2)
     assert judge_urls(pages(spark, []), rules(spark, RULES), untrained).isEmpty()
 
 
+def test_a_host_with_thousands_of_rules_equals_trying_every_rule(spark):
+    rng = random.Random(2)
+    hosts = ["example", "big.example", "a.big.example", "b.big.example", "other.test"]
+
+    def path(longest):
+        return "".join(rng.choices("ab/é", k=rng.randint(2, longest)))
+
+    given = [
+        (host, f"/{path(12)}", rng.choice(["allow", "block"]))
+        for host in ["big.example"] * 3000 + ["example", "a.big.example"] * 20
+    ]
+    places = [(rng.choice(hosts), f"/{path(14)}") for _ in range(300)]
+
+    def decision(host, start):
+        fitting = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for domain, prefix, verdict in given
+            if f".{host}".endswith(f".{domain}") and start.startswith(prefix)
+        ]
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    urls = pages(spark, [(at, f"http://{host}{own}") for at, (host, own) in enumerate(places)])
+    result = judge_urls(urls, rules(spark, given), UrlModel([0.0], -9.0))
+    expected = Counter((at, *decision(*place)) for at, place in enumerate(places))
+    assert bag(result, "page_id", "verdict", "rule") == expected
+
+
 def test_the_classifier_judges_unseen_urls(spark):
     rng = random.Random(1)
 

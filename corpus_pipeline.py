@@ -3,12 +3,21 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.llm import bpe, decontamination, jaccard_join, pii, quality
 from crewlens.llm.queries import read_corpus_table
+from crewlens.runtime.frames import literal_table
 from crewlens.runtime.scratch import materialized, tracked_scratch
+from crewlens.runtime.session import build_session
+from crewlens.schemas import LONG, TEXT, schema_of
+from crewlens.sinks.releases import OutputFolder
+
+_REPORT = schema_of(stage=TEXT, rows_in=LONG, rows_out=LONG, location=TEXT)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,3 +69,37 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             docs = materialized(stage(spark, docs, data_dir))
             free(keep=1)
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str, run_id: str) -> DataFrame:
+    """Like `run`, but keep each stage's result, so that a stopped run can be resumed by its id.
+
+    Returns one row per stage: the rows that it took and gave, and the `location` of its Parquet.
+    """
+    docs, report = read_corpus_table(spark, data_dir, "documents"), []
+    rows_in = docs.count()
+    for name, stage in STAGES:
+        folder = OutputFolder(spark, output_dir).subfolder(name)
+        if not (release := folder.find(run_id)):
+            with tracked_scratch(spark) as free, folder.publish(run_id) as release:
+                release.write("documents", stage(spark, docs, data_dir))
+                free()
+        docs = release.read("documents")
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, release.location("documents")))
+        rows_in = rows_out
+    return literal_table(spark, report, _REPORT)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="the folder for each stage's result")
+    parser.add_argument("--run-id", required=True, help="names the run; a repeat resumes it")
+    arguments = vars(parser.parse_args(argv))
+    publish(build_session(), **arguments).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

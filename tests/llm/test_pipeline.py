@@ -5,10 +5,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crewlens.llm.bpe import DEFAULT_TOKENIZER
+from tests.support import Stopped, stop
 
 
 def write_folder(folder, documents, benchmark):
@@ -49,6 +51,26 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
     assert left == [(-9, first), (-6, f"{third} [EMAIL]")]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    pq.write_table(pa.table({"doc_id": range(12)}), tmp_path / "documents.parquet")
+
+    def multiples(factor):
+        return lambda spark, docs, data_dir: docs.where(docs.doc_id % factor == 0)
+
+    def publish(run_id, first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.publish(spark, str(tmp_path), output_dir, run_id).collect()
+
+    with pytest.raises(Stopped):
+        publish("monday", multiples(2), stop)
+    report = publish("monday", stop, multiples(3))
+    assert [row[:3] for row in report] == [("first", 12, 6), ("second", 6, 2)]
+    assert sorted(spark.read.parquet(report[-1].location).collect()) == [(0,), (6,)]
+    assert [row.rows_out for row in publish("tuesday", multiples(1), multiples(4))] == [12, 3]
+
+
 def test_empty_tables_give_no_rows(spark, small_data, tmp_path):
     names = ("documents", "benchmark")
     tables = (pq.read_table(f"{small_data}/{name}.parquet")[:0] for name in names)

@@ -33,9 +33,9 @@ _START = 0xFF
 IsReference = Callable[[Texts], np.ndarray]
 
 
-def scoring_model(lang: Column, text: Column) -> Column:
-    """The id of the model that scores a text. The ids of a pair differ in their last bit."""
-    return F.xxhash64(lang.cast("string")).bitwiseXOR(F.xxhash64(text).bitwiseAND(1))
+def scoring_model(lang: Column, family: Column) -> Column:
+    """The id of the model that scores a family of copies. A pair's ids differ in their last bit."""
+    return F.xxhash64(lang.cast("string")).bitwiseXOR(family.bitwiseAND(1))
 
 
 def gram_keys(texts: Texts, models: np.ndarray, order: int) -> np.ndarray:
@@ -43,16 +43,19 @@ def gram_keys(texts: Texts, models: np.ndarray, order: int) -> np.ndarray:
     return _key(_grams(texts, order), np.repeat(models, np.diff(texts.offsets)))
 
 
-def estimate(docs: DataFrame, is_reference: IsReference, order: int = ORDER) -> DataFrame:
+def estimate(
+    docs: DataFrame, is_reference: IsReference, order: int = ORDER, weight: Column | float = 1.0
+) -> DataFrame:
     """The `key`, `uses` and `costs` of every n-gram that is needed to score `docs`.
 
     `docs` has `text` and its scoring `model`. Probabilities come from all texts for which
     `is_reference` holds. N-grams that these lack are listed too, with their backoff worked out,
-    so that scoring takes one look-up for each byte.
+    so that scoring takes one look-up for each byte. A row trains with its `weight`; those of equal
+    texts must add up to a whole number, since the discounts go by whole counts.
     """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 2 to {MAX_ORDER}")
-    counts = materialized(_counted(docs, is_reference, order))
+    counts = materialized(_counted(docs.withColumn("weight", F.lit(weight)), is_reference, order))
     terms = materialized(_terms(materialized(_adjusted(counts, order))))
 
     def level(length: int) -> DataFrame:
@@ -90,11 +93,15 @@ def _counted(docs: DataFrame, is_reference: IsReference, order: int) -> DataFram
 
     def counts(chunk: pa.RecordBatch) -> pa.Table:
         texts = Texts.of(chunk["text"])
-        models, numbers = np.unique(chunk["model"].to_numpy(), return_inverse=True)
-        tags = np.repeat(2 * numbers + is_reference(texts), np.diff(texts.offsets))
+        models = chunk["model"].to_numpy()
+        weights = chunk["weight"].to_numpy() * is_reference(texts)
+        kinds = np.column_stack([models, weights.view(np.int64)])
+        _, firsts, numbers = np.unique(kinds, axis=0, return_index=True, return_inverse=True)
+        tags = np.repeat(numbers, np.diff(texts.offsets))
         tagged, uses = np.unique(tags << 8 * order | _grams(texts, order), return_counts=True)
         tags, grams = np.divmod(tagged, 1 << 8 * order)
-        columns = {"model": models[tags // 2], "gram": grams, "n": tags % 2 * uses, "uses": uses}
+        rows = firsts[tags]
+        columns = {"model": models[rows], "gram": grams, "n": weights[rows] * uses, "uses": uses}
         return pa.table(columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +111,12 @@ def _counted(docs: DataFrame, is_reference: IsReference, order: int) -> DataFram
         return F.sum(F.when(F.col("model").bitwiseAND(1) == half, F.col(name)).otherwise(0))
 
     def of_model(half: int) -> Column:
-        return record(half=F.lit(half), n=total("n", 1 - half), uses=total("uses", half))
+        n = F.rint(total("n", 1 - half)).cast("long")
+        return record(half=F.lit(half), n=n, uses=total("uses", half))
 
-    schema = "model long, gram long, n long, uses long"
+    schema = "model long, gram long, n double, uses long"
     return (
-        docs.select("text", "model")
+        docs.select("text", "model", F.col("weight").cast("double"))
         .mapInArrow(count, schema)
         .groupBy(F.col("model").bitwiseAND(~1).alias("pair"), "gram")
         .agg(F.array(of_model(0), of_model(1)).alias("halves"))

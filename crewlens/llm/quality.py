@@ -3,6 +3,7 @@
 The corpus is its own yardstick. Every document that passes the base rules and reads like prose
 trains a Kneser-Ney model of its language, and is scored by a model that never saw it. A document
 far above the median perplexity under its model is noise or markup, and one far below is a template.
+A family of exact or near copies counts once, in the models and in the bands, however large it is.
 """
 
 import string
@@ -18,6 +19,7 @@ from crewlens.llm import arrays
 from crewlens.llm.characters import starts_character
 from crewlens.llm.costs import COST_UNIT, MAX_HEAD_BYTES, head_and_tail, missed_keys, with_tail
 from crewlens.llm.documents import id_and_text
+from crewlens.llm.families import with_families
 from crewlens.llm.kneser_ney import ORDER, estimate, gram_keys, scoring_model
 from crewlens.llm.texts import Spans, Texts, chunks, lists
 from crewlens.llm.verdicts import fingerprint, without
@@ -41,7 +43,7 @@ ALLOWANCE = 150.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED = (
-    f"doc_id long, fingerprint long, model long, {' long, '.join(COUNTS)} long,"
+    f"doc_id long, fingerprint long, family long, model long, {' long, '.join(COUNTS)} long,"
     " base_failed boolean, n_bytes long, costs array<long>, missed array<long>"
 )
 
@@ -62,12 +64,13 @@ def assess_quality(
 
     A null text is empty: its counts are 0, it has no perplexity and it fails. Null is a language of
     its own, a text right on a limit is kept, and a language without any prose rejects nothing more.
-    Repeated rows count each time, and ids may be null. Other columns are ignored, and an empty
-    table gives no rows. `max_head_bytes` bounds the broadcast and changes no result.
+    Every copy gets its own score and verdict, and ids may be null. Other columns are ignored, and
+    an empty table gives no rows. `max_head_bytes` bounds each broadcast and changes no result.
     """
-    model = scoring_model(F.col("lang"), F.col("text")).alias("model")
-    rows = id_and_text(docs, fingerprint("text", "lang"), model)
-    head, tail = head_and_tail(estimate(rows, _is_prose, order), 1, max_head_bytes)
+    rows = id_and_text(docs, fingerprint("text", "lang"), F.col("lang"))
+    rows = with_families(rows, _is_prose, max_head_bytes)
+    rows = rows.withColumn("model", scoring_model(F.col("lang"), F.col("family"))).drop("lang")
+    head, tail = head_and_tail(estimate(rows, _is_prose, order, F.col("weight")), 1, max_head_bytes)
     has_tail = tail is not None
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +80,7 @@ def assess_quality(
             known, found = head.find(keys)
             total = arrays.sums(found.ravel(), texts.offsets)
             yield pa.record_batch(
-                {name: chunk[name] for name in ("doc_id", "fingerprint", "model")}
+                {name: chunk[name] for name in ("doc_id", "fingerprint", "family", "model")}
                 | _base_measures(texts)
                 | {
                     "n_bytes": np.diff(texts.offsets),
@@ -108,12 +111,14 @@ def without_low_quality(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _bands(measured: DataFrame) -> DataFrame:
-    """The `lower` and `upper` log perplexity under each model."""
+    """The `lower` and `upper` log perplexity under each model, from one value per family."""
+    pooled = (F.sum(F.col("costs")[0]) / F.sum("n_bytes") * COST_UNIT).alias("surprise")
+    families = measured.where(~F.col("base_failed")).groupBy("model", "family").agg(pooled)
     # Rounding leaves a few thousand distinct values, which the exact percentile counts map-side.
     quartiles = F.percentile(F.round("surprise", 3), [0.25, 0.5, 0.75]).alias("quartiles")
     first, median, third = (F.col("quartiles")[at] for at in range(3))
     reach = BAND_RANGES * (third - first)
-    models = measured.where(~F.col("base_failed")).groupBy("model").agg(quartiles)
+    models = families.groupBy("model").agg(quartiles)
     return materialized(
         models.select(
             "model",

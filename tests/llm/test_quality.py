@@ -14,7 +14,7 @@ from crewlens.llm import costs, kneser_ney
 from crewlens.llm.quality import COUNTS, assess_quality, without_low_quality
 from crewlens.llm.queries import read_corpus_table
 from crewlens.llm.texts import Texts
-from tests.llm.corpora import bag, frame, prose, tangled_rows
+from tests.llm.corpora import bag, edited, frame, prose, tangled_rows
 
 
 def base_measures(text):
@@ -111,5 +111,37 @@ def test_clean_documents_stay_and_both_bands_reject(spark, medium_data):
     assert np.mean(clean) > 0.97 and np.mean(junk) < 0.1 and not kept & {-1, -2}
 
 
+@pytest.mark.parametrize(("is_junk", "edits"), [(True, 0), (True, 1), (False, 1)])
+def test_a_family_with_a_third_of_the_rows_sways_no_band(spark, medium_data, is_junk, edits):
+    rng = random.Random(4)
+    docs = read_corpus_table(spark, medium_data, "documents").select("doc_id", "text", "lang")
+    labels = read_corpus_table(spark, medium_data, "labels").collect()
+    junk, clean = ({row.doc_id for row in labels if row.quality == own} for own in (0, 1))
+    rows = sorted(docs.collect())
+    english = (row.text for row in rows if row.doc_id in clean and row.lang == "en")
+    # Made up for the test: random letters, copies with a word changed, and unrelated dull forms.
+    noise = " ".join("".join(rng.choices("bcdfgjkpqvxz", k=6)) for _ in range(200))
+    text = noise if is_junk else next(own for own in english if 200 < len(own.split()) < 600)
+    added = [(-1, edited(rng, text, edits), "en") for _ in range(len(rows) // 2 + 6)]
+    forms = [" ".join("a" * length for length in rng.sample(range(40, 90), 20)) for _ in range(12)]
+    added += [(-2, form, "en") for form in forms]
+    verdicts = assess_quality(docs.union(spark.createDataFrame(added, docs.schema))).collect()
+    kept = Counter(row.doc_id for row in verdicts if row.kept)
+    assert len(verdicts) == len(rows) + len(added)
+    assert kept[-1] == (0 if is_junk else len(added) - len(forms))
+    assert len(clean & set(kept)) > 0.97 * len(clean) and len(junk & set(kept)) < 0.1 * len(junk)
+    assert all(row.perplexity < row.min_perplexity for row in verdicts if row.doc_id == -2)
+
+
+def test_repeated_rows_change_no_score_and_no_band(spark):
+    def judged(rows):
+        verdicts = assess_quality(frame(spark, rows, lang=["xx"] * len(rows)))
+        return set(bag(verdicts, "doc_id", "perplexity", "min_perplexity", "max_perplexity"))
+
+    rng = random.Random(5)
+    rows = [(number, prose(rng, 80)) for number in range(40)]
+    assert judged(rows + rows[:1] * 48 + rows[1:2] * 2) == judged(rows)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert assess_quality(frame(spark, [], lang=[])).isEmpty()

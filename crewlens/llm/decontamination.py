@@ -12,6 +12,7 @@ The index is broadcast, in blocks of bounded size, so no document is shuffled to
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm import arrays
-from crewlens.llm.characters import byte_classes
+from crewlens.llm.characters import byte_classes, starts_character
 from crewlens.llm.documents import id_and_text
 from crewlens.llm.texts import Sets, Spans, Texts, chunks, lists, overlap, shingle_sets
 from crewlens.llm.verdicts import fingerprint, without
@@ -36,7 +37,26 @@ MISS_PROBABILITY = 1e-7
 SHINGLES_PER_BLOCK = 2_000_000
 # A shingle that more items of a block have counts as shared wording. This changes no result.
 COMMON_ITEMS = 8
-
+# How Unicode's names start for the letters of scripts that put no spaces between words.
+UNSPACED_SCRIPTS = (
+    "CJK",
+    "IDEOGRAPHIC",
+    "HIRAGANA",
+    "KATAKANA",
+    "HALFWIDTH KATAKANA",
+    "BOPOMOFO",
+    "YI ",
+    "THAI",
+    "LAO",
+    "KHMER",
+    "MYANMAR",
+    "TAI ",
+    "NEW TAI",
+    "BALINESE",
+    "JAVANESE",
+)
+
+_SEPARATOR, _LETTER, _UNSPACED = range(3)
 _LEAKS = "doc_id long, fingerprint long, item_id long, containment double"
 
 
@@ -50,30 +70,34 @@ def find_leaks(
     """The pairs in which a document holds at least `min_percent` of an item's distinct shingles.
 
     `benchmark` has `item_id` and `text`. Words are lower-cased runs of letters and digits, so case,
-    punctuation and line breaks hide nothing. Returns `doc_id`, the row's `fingerprint`, `item_id`
-    and the exact `containment`.
+    punctuation and line breaks hide nothing; in a script without spaces, each letter is a word.
+    Returns `doc_id`, the row's `fingerprint`, `item_id` and the exact `containment`.
 
-    Null and wordless texts match nothing. An item shorter than a shingle matches only a document
-    of just those words. Repeated items count once, repeated documents each, and ids may be null.
-    Other columns are ignored, and an empty table on either side gives no pairs.
+    Null and wordless texts match nothing. An item shorter than a shingle matches every document
+    that has its words in a row. Repeated items count once, repeated documents each, and ids may be
+    null. Other columns are ignored, and an empty table on either side gives no pairs.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            tokens, offsets = _sets(chunk["text"], shingle_words)
-            columns = {"item_id": chunk["item_id"], "tokens": lists(tokens.view(np.int64), offsets)}
-            yield pa.record_batch(columns).filter(np.diff(offsets) > 0)
+            _, words = _words(chunk["text"])
+            widths = np.minimum(np.diff(words.offsets), shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                sets = _sets(chunk["text"], width)
+                tokens = lists(sets.tokens.view(np.int64), sets.offsets)
+                columns = {"item_id": chunk["item_id"], "width": widths, "tokens": tokens}
+                yield pa.record_batch(columns).filter(widths == width)
 
     readable = F.make_valid_utf8("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), readable).distinct()
-    items = materialized(items.mapInArrow(shingled, "item_id long, tokens array<long>"))
+    items = materialized(items.mapInArrow(shingled, "item_id long, width long, tokens array<long>"))
     blocks = (items.agg(F.sum(F.size("tokens"))).first()[0] or 0) // shingles_per_block + 1
     block = F.pmod(F.xxhash64("item_id", "tokens"), F.lit(blocks))
     rows = id_and_text(docs, fingerprint("text")).withColumn("text", readable)
     return stacked(
-        _search(rows, items.where(block == number).toArrow(), shingle_words, min_percent)
+        _search(rows, items.where(block == number).toArrow(), min_percent)
         for number in range(blocks)
     )
 
@@ -112,10 +136,23 @@ def signature_bits(union_size: int, shared: int) -> int:
     return 64
 
 
-def _sets(column: pa.Array, width: int) -> Sets:
+def _class_of(character: str) -> int:
+    if not character.isalnum():
+        return _SEPARATOR
+    return _UNSPACED if unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS) else _LETTER
+
+
+def _words(column: pa.Array) -> tuple[Texts, Spans]:
     texts = Texts.of(pc.utf8_lower(column))
-    words = Spans.marked(byte_classes(texts.data, str.isalnum).view(bool), texts.offsets)
-    return shingle_sets(texts, words, width)
+    classes = byte_classes(texts.data, _class_of)
+    unspaced = classes == _UNSPACED
+    cuts = np.flatnonzero((unspaced[:-1] | unspaced[1:]) & starts_character(texts.data[1:])) + 1
+    words = Spans.marked(classes != _SEPARATOR, np.concatenate([texts.offsets, cuts]))
+    return texts, words._replace(offsets=words.offsets[: len(texts.offsets)])
+
+
+def _sets(column: pa.Array, width: int) -> Sets:
+    return shingle_sets(*_words(column), width)
 
 
 def _size_partitions(sets: Sets) -> np.ndarray:
@@ -163,35 +200,48 @@ def _ensemble(items: Sets, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield bits, *index, postings, owners[values]
 
 
-def _search(docs: DataFrame, block: pa.Table, width: int, percent: int) -> DataFrame:
+def _index(block: pa.Table, width: int, percent: int) -> tuple:
+    """The ids, sets and ensemble of the block's items whose shingles have `width` words."""
+    block = block.filter(pc.equal(block["width"], width))
     tokens = block["tokens"].combine_chunks()
     sizes = tokens.value_lengths().to_numpy()
     indexed = Sets(tokens.flatten().to_numpy().view(np.uint64), arrays.offsets_of(sizes))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (block["item_id"].combine_chunks(), tuple(indexed), list(_ensemble(indexed, percent)))
-    )
+    return block["item_id"].combine_chunks(), tuple(indexed), list(_ensemble(indexed, percent))
+
+
+def _leaks(
+    docs: pa.RecordBatch, sets: Sets, index: tuple, percent: int
+) -> Iterator[pa.RecordBatch]:
+    item_ids, items, ensemble = index
+    items = Sets(*items)
+    item_sizes = items.sizes
+    partitions, owners = _size_partitions(sets), arrays.owners(sets.sizes)
+    for bits, keys, directory, postings, posted in ensemble:
+        values = _leads_bin(sets, bits[partitions])
+        hits = arrays.SortedHashes(keys, directory).find(sets.tokens[values])
+        rows, hits = owners[values][hits >= 0], hits[hits >= 0]
+        counts = postings[hits + 1] - postings[hits]
+        found = posted[arrays.ranges(postings[hits], counts)]
+        rows, found = np.divmod(np.unique(np.repeat(rows, counts) << 32 | found), 1 << 32)
+        held = np.array([overlap(items.at(i), sets.at(r)) for r, i in zip(rows, found)])
+        columns = {
+            "doc_id": docs["doc_id"].take(rows),
+            "fingerprint": docs["fingerprint"].take(rows),
+            "item_id": item_ids.take(found),
+            "containment": held / item_sizes[found],
+        }
+        yield pa.record_batch(columns).filter(100 * held >= percent * item_sizes[found])
+
+
+def _search(docs: DataFrame, block: pa.Table, percent: int) -> DataFrame:
+    widths = block["width"].unique().to_pylist()
+    indexes = {width: _index(block, width, percent) for width in widths}
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, items, ensemble = shared.value
-        items = Sets(*items)
-        item_sizes = items.sizes
         for chunk in chunks(batches):
-            sets = _sets(chunk["text"], width)
-            partitions, owners = _size_partitions(sets), arrays.owners(sets.sizes)
-            for bits, keys, directory, postings, posted in ensemble:
-                values = _leads_bin(sets, bits[partitions])
-                hits = arrays.SortedHashes(keys, directory).find(sets.tokens[values])
-                rows, hits = owners[values][hits >= 0], hits[hits >= 0]
-                counts = postings[hits + 1] - postings[hits]
-                found = posted[arrays.ranges(postings[hits], counts)]
-                rows, found = np.divmod(np.unique(np.repeat(rows, counts) << 32 | found), 1 << 32)
-                held = np.array([overlap(items.at(i), sets.at(r)) for r, i in zip(rows, found)])
-                columns = {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "fingerprint": chunk["fingerprint"].take(rows),
-                    "item_id": item_ids.take(found),
-                    "containment": held / item_sizes[found],
-                }
-                yield pa.record_batch(columns).filter(100 * held >= percent * item_sizes[found])
+            texts, words = _words(chunk["text"])
+            for width, index in shared.value.items():
+                yield from _leaks(chunk, shingle_sets(texts, words, width), index, percent)
 
     return docs.mapInArrow(probe, _LEAKS)

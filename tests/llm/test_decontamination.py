@@ -13,16 +13,20 @@ from crewlens.llm.decontamination import contamination, find_leaks, signature_bi
 from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, prose
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 5, 0) + 1)} - {()}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+
+
+def runs(text):
+    return set().union(*(shingles(text, width) for width in range(1, 6)))
 
 
 def brute_force(rows, items):
     item_sets = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))]
     return Counter(
         (doc_id, item_id, len(own & held) / len(own))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
+        for doc_id, held in ((doc_id, runs(text)) for doc_id, text in rows)
         for item_id, own in item_sets
         if 100 * len(own & held) >= 80 * len(own)
     )
@@ -64,6 +68,28 @@ def test_items_with_a_shared_template_equal_brute_force(spark):
     assert any(share == 0.8 for *_, share in expected)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    rng = random.Random(4)
+    items = [(number, prose(rng, 1 + number % 6, 5000)) for number in range(24)]
+    rows = [*enumerate(ODD_TEXTS, 100)]
+    for number, text in items:
+        rows.append((number, f"{prose(rng, rng.choice([1, 30, 9000]))} {text} {prose(rng, 3)}"))
+    expected = brute_force(rows, items)
+    leaks = find_leaks(frame(spark, rows), items_frame(spark, items))
+    assert bag(leaks, "doc_id", "item_id", "containment") == expected
+    assert all((number, number, 1.0) in expected for number, _ in items)
+
+
+def test_items_without_spaces_are_found_inside_running_text(spark):
+    # Questions and sentences made up for the test.
+    items = [(1, "世界上最高的山是哪一座"), (2, "ภูเขาลูกไหนสูงที่สุด"), (3, "Tower 7")]
+    rows = [(1, f"老师问{items[0][1]}呢"), (2, f"ครูถามว่า{items[1][1]}ในโลก")]
+    rows += [(3, "これはtower 7です"), (4, "世界上最长的河"), (5, "watchtower 7")]
+    leaks = find_leaks(frame(spark, rows), items_frame(spark, items))
+    expected = Counter((number, number, 1.0) for number, _ in items)
+    assert bag(leaks, "doc_id", "item_id", "containment") == expected
+
+
 def test_a_shared_template_leads_to_no_item():
     rng = random.Random(3)
     template = prose(rng, 24, 5000)

@@ -32,9 +32,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: 4-word shingles, Jaccard similarity of 85% or more."""
+    """Each document's group and number of links: 4-word shingles, similarity of 85% or more."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_join.similar_groups(docs, shingle_words=4, min_percent=85)
+    return jaccard_join.similar_groups(docs, shingle_words=4, min_percent=85, count_links=True)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

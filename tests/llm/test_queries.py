@@ -4,7 +4,7 @@ import os
 import re
 import struct
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, permutations
 
 import pytest
 from tokenizers import Tokenizer
@@ -27,10 +27,23 @@ def texts(small_data):
 
 
 def test_near_duplicate_groups(spark, small_data, texts):
-    found = queries.near_duplicate_groups(spark, small_data).drop("copy_of")
+    found = queries.near_duplicate_groups(spark, small_data).drop("copy_of", "n_links")
     assert_rows(found, brute_force(texts.items(), 4, 85))
 
 
+def test_near_duplicate_groups_count_every_link(spark, small_data, texts):
+    def shingles(text):
+        words = text.encode().lower().split()
+        return {tuple(words[at : at + 4]) for at in range(max(len(words) - 4, 0) + 1)} - {()}
+
+    sets, links = {key: shingles(text) for key, text in texts.items()}, dict.fromkeys(texts, 0)
+    for (key, own), (_, other) in permutations(sets.items(), 2):
+        links[key] += bool(own) and 100 * len(own & other) >= 85 * len(own | other)
+    found = queries.near_duplicate_groups(spark, small_data)
+    assert_rows(found.select("doc_id", "n_links"), list(links.items()))
+    assert any(links.values())
+
+
 def test_repeated_passages(spark, small_data, texts):
     marks = removal_marks([tuple(text.encode().split()) for text in texts.values()], 35)
     expected = [

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.bands import attrition_label, risk_segment
-from crewlens.model import shapley, splits
+from crewlens.model import binned, shapley, splits
 from crewlens.model.features import ATTRITION_FEATURES, FeatureEncoder
 from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
@@ -29,6 +29,8 @@ MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 128
 TREES_PER_CHECKPOINT = 10
+# From here on, counting binned blocks saves more time than it takes to start Python tasks.
+MIN_BINNED_ROWS = 200_000
 
 # A fold's model watches its loss on one in this many of its rows, and stops at a smaller gain.
 VALIDATION_PARTS = 8
@@ -179,7 +181,7 @@ def _examples(rows: DataFrame, counts: splits.LabelCounts, *kept: Column) -> Dat
 def _fit(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
     """The boosted trees. Without examples, one leaf that gives everyone even odds."""
     if not examples.isEmpty():
-        return _learner(settings).fit(examples)
+        return _boost(_learner(settings), examples)
     log.warning("there are no employees to train on")
     vector = array_to_vector(F.array_repeat(F.lit(0.0), len(ATTRITION_FEATURES)))
     one_of_each = examples.sparkSession.range(2, numPartitions=1).toDF("label")
@@ -187,6 +189,13 @@ def _fit(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
     return _learner(replace(settings, trees=1)).fit(alike)
 
 
+def _boost(learner: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
+    """The learner's model, fitted in the way that is faster for this many examples."""
+    if examples.count() < MIN_BINNED_ROWS:
+        return learner.fit(examples)
+    return binned.fit(learner, examples)
+
+
 def _learner(settings: TreeSettings) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="vector",

@@ -5,7 +5,8 @@ local explanations to global understanding with explainable AI for trees". A lea
 value times one factor per feature on its path: 0 or 1 if the feature is present, by whether the
 row meets the path's conditions on it, and the share of training weight that does if it is absent.
 The Shapley values of such a product are integrals of a polynomial (Owen, "Multilinear extensions
-of games"). They depend only on which conditions a row meets, so they are tabulated once per leaf.
+of games"). They depend only on which conditions a row meets, so they are tabulated beforehand, for
+as many leaves together as a byte of comparisons can tell apart.
 """
 
 import math
@@ -21,14 +22,20 @@ from pyspark.sql import functions as F
 from crewlens.runtime import files
 from crewlens.runtime.scratch import scratch_dir
 
-# The tables grow fourfold with each level, and a row's turns in a tree must fit 64 bits.
+# The number of tables doubles with each level, and a leaf's path must fit one of them.
 MAX_DEPTH = 6
+_TESTS_PER_TABLE = 8
 # Spark's boosted trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
 
 # A path's condition on one feature: low < value <= high, met by this share of the training weight.
 Condition = tuple[float, float, float]
 _ALWAYS: Condition = (-math.inf, math.inf, 1.0)
+# A leaf's value, and its path's condition per feature.
+Leaf = tuple[float, dict[int, Condition]]
+
+# Gauss-Legendre quadrature on -1..1, exact for the polynomial of the longest path.
+_POINTS, _POINT_WEIGHTS = np.polynomial.legendre.leggauss(math.ceil(MAX_DEPTH / 2))
 
 
 def with_contributions(rows: DataFrame, model: GBTClassificationModel) -> DataFrame:
@@ -40,8 +47,8 @@ def with_contributions(rows: DataFrame, model: GBTClassificationModel) -> DataFr
         leaves = list(_leaves(nodes, nodes[0], _LOG_ODDS_PER_MARGIN * weight, {}))
         base_value += sum(v * math.prod(share for *_, share in path.values()) for v, path in leaves)
         if len(leaves) > 1:
-            tables.append((*_splits(nodes), *_tabulate(leaves)))
-    # The size follows from the tree settings alone: about 3 MB for 300 trees of depth 4.
+            tables += map(_tabulate, _neighbours(leaves))
+    # The size follows from the tree settings alone: at most 10 MB for 300 trees of depth 4.
     shared_tables = rows.sparkSession.sparkContext.broadcast(tables)
     width = model.numFeatures
 
@@ -49,16 +56,13 @@ def with_contributions(rows: DataFrame, model: GBTClassificationModel) -> DataFr
     def contributions(features: pa.Array) -> pa.Array:
         values = np.ascontiguousarray(features.flatten().to_numpy().reshape(-1, width).T)
         total = np.zeros_like(values)
-        for tested, threshold, feature, low, high, effects in shared_tables.value:
-            # Rows that turn the same way at every split of a tree share its contributions.
-            turns = values[tested] <= threshold
-            routes = (1 << np.arange(len(tested))) @ turns
-            _, examples, route_of_row = np.unique(routes, return_index=True, return_inverse=True)
-            on_paths = values[:, examples][feature]
-            met = (1 << np.arange(feature.shape[1])) @ ((on_paths > low) & (on_paths <= high))
-            by_condition = np.take_along_axis(effects, met[:, None, :], axis=2)
-            for index in np.unique(tested):
-                total[index] += by_condition[feature == index].sum(axis=0)[route_of_row]
+        for tests, effects in shared_tables.value:
+            turns = np.zeros(len(features), np.uint8)
+            for feature, threshold in reversed(tests):
+                turns += turns + (values[feature] <= threshold).view(np.uint8)
+            routes = turns.astype(np.intp)
+            for feature, by_route in effects.items():
+                total[feature] += by_route.take(routes)
         return pa.ListArray.from_arrays(np.arange(0, total.size + 1, width), total.T.ravel())
 
     return rows.withColumns(
@@ -78,7 +82,7 @@ def tree_nodes(spark: SparkSession, model: GBTClassificationModel) -> list[dict[
 
 def _leaves(
     nodes: Mapping[int, Row], node: Row, scale: float, path: dict[int, Condition]
-) -> Iterator[tuple[float, dict[int, Condition]]]:
+) -> Iterator[Leaf]:
     """The value of each leaf under a node, with its path's condition per feature."""
     if node.leftChild < 0:
         yield scale * node.prediction, path
@@ -94,26 +98,40 @@ def _leaves(
         yield from _leaves(nodes, child, scale, {**path, feature: condition})
 
 
-def _splits(nodes: Mapping[int, Row]) -> tuple[np.ndarray, np.ndarray]:
-    """The feature and the threshold of each split in a tree."""
-    splits = [node.split for node in nodes.values() if node.leftChild >= 0]
-    thresholds = np.array([split.leftCategoriesOrThreshold for split in splits])
-    return np.array([split.featureIndex for split in splits]), thresholds
-
-
-def _tabulate(leaves: list[tuple[float, dict[int, Condition]]]) -> tuple[np.ndarray, ...]:
-    """By leaf and condition: feature, both bounds, and Shapley value per set of conditions met."""
-    slots = max(len(path) for _, path in leaves)
-    padded = [[*path.items(), *[(0, _ALWAYS)] * (slots - len(path))] for _, path in leaves]
-    feature = np.array([[index for index, _ in path] for path in padded])
-    conditions = np.array([[condition for _, condition in path] for path in padded])
-    low, high, share = np.split(conditions, 3, axis=2)
-
-    met = (np.arange(1 << slots) >> np.arange(slots)[:, None]) & 1
-    integral = np.zeros((len(leaves), *met.shape))
-    points, weights = np.polynomial.legendre.leggauss(slots)
-    for presence, weight in zip((points + 1) / 2, weights / 2, strict=True):
-        factors = presence * met + (1 - presence) * share
-        integral += weight * factors.prod(axis=1, keepdims=True) / factors
-    leaf_values = np.array([value for value, _ in leaves])[:, None, None]
-    return feature, low, high, leaf_values * (met - share) * integral
+def _neighbours(leaves: list[Leaf]) -> Iterator[list[Leaf]]:
+    """A tree's leaves in runs that each fit one table."""
+    run: list[Leaf] = []
+    for leaf in leaves:
+        if len(_tests([*run, leaf])) > _TESTS_PER_TABLE:
+            yield run
+            run = []
+        run.append(leaf)
+    yield run
+
+
+def _tests(leaves: list[Leaf]) -> list[tuple[int, float]]:
+    """The feature and the threshold of each comparison that the leaves' conditions rest on."""
+    conditions = (item for _, path in leaves for item in path.items())
+    bounds = {(feature, bound) for feature, (low, high, _) in conditions for bound in (low, high)}
+    return sorted(test for test in bounds if math.isfinite(test[1]))
+
+
+def _tabulate(leaves: list[Leaf]) -> tuple[list[tuple[int, float]], dict[int, np.ndarray]]:
+    """The leaves' tests, and each feature's Shapley value by route, which has a bit per test."""
+    tests, effects = _tests(leaves), defaultdict(float)
+    routes, presence = np.arange(1 << len(tests)), (_POINTS[:, None, None] + 1) / 2
+    at_most = {test: (routes >> bit) & 1 for bit, test in enumerate(tests)}
+    for value, path in leaves:
+        met = np.array(
+            [
+                at_most.get((feature, high), 1) * (1 - at_most.get((feature, low), 0))
+                for feature, (low, high, _) in path.items()
+            ]
+        )
+        shares = np.array([[share] for *_, share in path.values()])
+        factors = presence * met + (1 - presence) * shares
+        others = factors.prod(axis=1, keepdims=True) / factors
+        integral = np.average(others, axis=0, weights=_POINT_WEIGHTS)
+        for feature, effect in zip(path, value * (met - shares) * integral, strict=True):
+            effects[feature] += effect
+    return tests, dict(effects)

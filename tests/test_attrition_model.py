@@ -73,6 +73,24 @@ def test_contributions_equal_the_definition_of_shapley_values(spark, published):
         assert row.contributions == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_deepest_trees_are_explained_from_tables_of_one_byte(spark, small_data, monkeypatch):
+    settings = TreeSettings(trees=1, depth=shapley.MAX_DEPTH, min_leaf_rows=15)
+    training = train_attrition_model(stored_analytics_ready(spark, small_data), settings)
+    (nodes,) = shapley.tree_nodes(spark, training.model.trees)
+    tabulate, tables = shapley._tabulate, []
+
+    def recorded(leaves):
+        tables.append(tabulate(leaves))
+        return tables[-1]
+
+    monkeypatch.setattr(shapley, "_tabulate", recorded)
+    for row in shapley.with_contributions(training.rows, training.model.trees).take(8):
+        expected = [2 * value for value in shapley_by_definition(nodes, row.features)]
+        assert row.contributions == pytest.approx(expected, abs=1e-9)
+    assert len(tables) > 1
+    assert max(len(by_route) for _, effects in tables for by_route in effects.values()) <= 256
+
+
 @pytest.mark.parametrize("reuse_model", [True, False])
 def test_contributions_add_up_to_the_log_odds(spark, odd_data, published, reuse_model):
     model_dir = published.root if reuse_model else None

@@ -151,7 +151,7 @@ def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES
         others = examples.where(F.col("fold") != number)
         if others.select("watched").distinct().count() == 2:
             stopping = {"validationIndicatorCol": "watched", "validationTol": MIN_RELATIVE_GAIN}
-            trees = _learner(settings).setParams(**stopping).fit(others)
+            trees = _boost(_learner(settings).setParams(**stopping), others)
         else:
             # With a handful of rows, nothing can show that a second tree helps.
             trees = _fit(others, replace(settings, trees=1))

@@ -82,3 +82,12 @@ def test_labels_that_leave_little_to_split_give_sparks_model(ready, attrition, m
     expected = trained_scores(rows, settings)
     monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
     assert trained_scores(rows, settings) == pytest.approx(expected, abs=1e-8)
+
+
+def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
+    settings = replace(SETTINGS, trees=40, learning_rate=0.8, depth=3)
+    expected = scores_of(boosting.cross_validated_scores(ready, settings))
+    monkeypatch.setattr(GBTClassifier, "fit", stop)
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
+    found = scores_of(boosting.cross_validated_scores(ready, settings))
+    assert found == pytest.approx(expected, abs=1e-8)

@@ -8,6 +8,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from crewlens.catalog import JOBS
 from crewlens.model import binned, boosting, shapley
 from crewlens.model.boosting import RiskModel, TreeSettings, train_attrition_model
 from crewlens.plans.models import stored_analytics_ready
@@ -91,3 +92,20 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
     monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
     found = scores_of(boosting.cross_validated_scores(ready, settings))
     assert found == pytest.approx(expected, abs=1e-8)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "attrition_model_metrics",
+    ],
+)
+def test_jobs_give_the_same_rows_from_binned_training(spark, small_data, job, monkeypatch):
+    def rows():
+        found = JOBS[job](spark, small_data, settings=TreeSettings(trees=2, depth=2)).collect()
+        return [[v for x in row for v in (x if type(x) is list else [x])] for row in sorted(found)]
+
+    expected = [pytest.approx(row, abs=1e-8) for row in rows()]
+    monkeypatch.setattr(GBTClassifier, "fit", stop)
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
+    assert rows() == expected != []

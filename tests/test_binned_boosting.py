@@ -98,6 +98,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
     "job",
     [
         "attrition_model_metrics",
+        "shap_feature_importance",
     ],
 )
 def test_jobs_give_the_same_rows_from_binned_training(spark, small_data, job, monkeypatch):

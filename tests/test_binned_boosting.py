@@ -98,6 +98,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
     "job",
     [
         "attrition_model_metrics",
+        "nightly_refresh",
         "shap_feature_importance",
     ],
 )

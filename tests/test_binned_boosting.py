@@ -97,6 +97,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
 @pytest.mark.parametrize(
     "job",
     [
+        "score_updates_with_saved_model",
         "attrition_model_metrics",
         "nightly_refresh",
         "shap_feature_importance",

@@ -100,6 +100,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
         "score_updates_with_saved_model",
         "attrition_model_metrics",
         "nightly_refresh",
+        "employee_risk_drivers",
         "shap_feature_importance",
     ],
 )

@@ -102,6 +102,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
         "nightly_refresh",
         "employee_risk_drivers",
         "shap_feature_importance",
+        "publish_model_views",
     ],
 )
 def test_jobs_give_the_same_rows_from_binned_training(spark, small_data, job, monkeypatch):

@@ -103,6 +103,7 @@ def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
         "employee_risk_drivers",
         "shap_feature_importance",
         "publish_model_views",
+        "refresh_from_exports",
     ],
 )
 def test_jobs_give_the_same_rows_from_binned_training(spark, small_data, job, monkeypatch):

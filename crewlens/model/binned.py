@@ -2,14 +2,18 @@
 
 The model is that of `GBTClassifier`: the same split candidates, gains, leaves and stopping rule.
 But its learner handles each row as several objects at every tree level. Here the rows stay on the
-executors as a byte per feature and a margin, and one job per level adds up their histograms with
-array operations. The size of a histogram follows from the tree settings, not from the rows.
+executors as a byte per feature and a margin, and jobs add up their histograms with array
+operations. The size of a histogram follows from the tree settings, not from the rows.
+
+A job counts all levels of the tree that `forecast` expects. Only where the counts call for another
+split does a further job count the branch below it, so a tree never takes more jobs than levels.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crewlens.model import histograms
+from crewlens.model.forecast import Forecast, Path
 from crewlens.model.histograms import RESIDUAL_UNIT, Levels, Step
 from crewlens.runtime import files
 from crewlens.runtime.frames import literal_table
@@ -59,6 +64,7 @@ _NODE = schema_of(
 class _Node:
     """The training rows in a node, their weight and weighted residual, and how they are split."""
 
+    path: Path
     rows: float
     weight: float
     residual: float
@@ -84,12 +90,15 @@ def fit(learner: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
     for label, *measured in rows.groupBy("label").agg(*measures).collect():
         by_label[label] = measured
     weights, n_training, n_watched = by_label.T
-    thresholds = _thresholds(rows.where("NOT watched"), n_training, weights, learner)
+    thresholds, forecast = _sampled(rows.where("NOT watched"), n_training, weights, learner)
 
     trees, rates, best_loss = [], [], math.inf
     with closing(_Blocks(rows, n_training.sum() + n_watched.sum(), thresholds)) as blocks:
-        while True:
-            (root,), losses = blocks.totals([], [1])
+        while stops_early or len(trees) < learner.getMaxIter():
+            # The first tree fits the labels as -1 and 1, which is half the residual at margin 0.
+            scale, rate = (1.0, learner.getStepSize()) if trees else (0.5, 1.0)
+            tree = _Tree(forecast, weights, scale * RESIDUAL_UNIT, learner)
+            losses = tree.count(blocks)
             if stops_early and trees:
                 loss = RESIDUAL_UNIT * (losses @ weights) / (n_watched @ weights)
                 if best_loss - loss < learner.getValidationTol() * max(loss, 0.01):
@@ -98,12 +107,13 @@ def fit(learner: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
                 best_loss = loss
             if len(trees) == learner.getMaxIter():
                 break
-            # The first tree fits the labels as -1 and 1, which is half the residual at margin 0.
-            scale, rate = (1.0, learner.getStepSize()) if trees else (0.5, 1.0)
-            tree, levels = _grow(blocks, root, weights, scale * RESIDUAL_UNIT, learner)
-            trees.append(tree)
+            while tree.uncounted:
+                tree.count(blocks)
+            trees.append(tree.nodes)
             rates.append(rate)
-            blocks.add(_step(tree, levels, rate))
+            step = _step(tree.nodes, tree.levels, rate)
+            blocks.add(step)
+            forecast.advance(tree.upper_histograms(), step)
     return _spark_model(examples.sparkSession, learner, trees, rates, thresholds)
 
 
@@ -128,14 +138,19 @@ class _Blocks:
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(partial(histograms.first_block, thresholds)))
 
-    def totals(self, levels: Levels, nodes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """`histograms.totals` over all rows."""
-        task = partial(histograms.totals, self._sizes, self._steps, levels, nodes)
+    def totals(
+        self, levels: Levels, nodes: Sequence[int], with_loss: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """`histograms.totals` over all rows, by node, measure, label, feature and bin."""
+        task = partial(histograms.totals, self._sizes, self._steps, levels, nodes, with_loss)
         parts = self._cached[-1].mapPartitions(task)
         merge = parts.reduce if parts.getNumPartitions() <= MAX_DIRECT_RESULTS else parts.treeReduce
-        merged = merge(lambda one, other: (one[0] + other[0], one[1] + other[1]))
+        packed, losses = merge(lambda one, other: (one[0] + other[0], one[1] + other[1]))
         self.close(keep=1)
-        return merged
+        in_use = np.greater.outer(self._sizes, range(max(self._sizes)))
+        padded = np.zeros((*packed.shape[:-1], *in_use.shape), np.int64)
+        padded[..., in_use] = packed
+        return padded, losses
 
     def add(self, step: Step) -> None:
         """Count a finished tree into the margins."""
@@ -156,10 +171,88 @@ class _Blocks:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def _thresholds(
+class _Tree:
+    """A growing tree. Its splits are guesses until no node is `uncounted`."""
+
+    def __init__(
+        self, forecast: Forecast, weights: np.ndarray, unit: float, learner: GBTClassifier
+    ) -> None:
+        self._forecast, self._weights, self._unit = forecast, weights, unit
+        self._depth, self._min_rows = learner.getMaxDepth(), learner.getMinInstancesPerNode()
+        self._counted: dict[Path, np.ndarray] = {}
+        self._grow()
+
+    def count(self, blocks: _Blocks) -> np.ndarray:
+        """Count the guessed branches in one job, and regrow. The first call returns the losses.
+
+        Below a counted node, the end with the most rows gets what the other ends leave over.
+        """
+        branches = defaultdict(list)
+        for end in sorted(self.uncounted, key=lambda number: -self.nodes[number].rows):
+            top = end
+            while top and self.nodes[top].path not in self._counted:
+                top //= 2
+            branches[top].append(end)
+        wanted = [end for top, ends in branches.items() for end in (ends[1:] if top else ends)]
+        bits = max(wanted).bit_length()
+        reached = [end << (bits - end.bit_length()) for end in wanted]
+        totals, losses = blocks.totals(self.levels[: bits - 1], reached, not self._counted)
+        found = dict(zip(wanted, totals, strict=True))
+        for top, ends in branches.items():
+            if top:
+                found[ends[0]] = self._counted[self.nodes[top].path] - sum(map(found.get, ends[1:]))
+            for end in ends:
+                for length in range(top.bit_length(), end.bit_length()):
+                    path = self.nodes[end].path[:length]
+                    self._counted[path] = self._counted.get(path, 0) + found[end]
+        self._grow()
+        return losses
+
+    def upper_histograms(self) -> dict[Path, np.ndarray]:
+        """What was counted above the last level, whose splits need no guess."""
+        return {path: found for path, found in self._counted.items() if len(path) + 1 < self._depth}
+
+    def _grow(self) -> None:
+        root = self._measures(self._histogram(())[:, :, 0].sum(axis=-1))
+        self.nodes, self.levels, open_nodes = {1: _Node((), *root)}, [], [1]
+        self.uncounted = set() if self._counted else {1}
+        for depth in range(1, self._depth + 1):
+            for number in open_nodes:
+                if self.nodes[number].path not in self._counted:
+                    self.uncounted.add(number)
+                if depth < self._depth or number not in self.uncounted:
+                    self._split(number)
+            if not (level := {n: self.nodes[n].split for n in open_nodes if self.nodes[n].split}):
+                break
+            self.levels.append(level)
+            self.uncounted -= set(level)
+            open_nodes = [2 * number + side for number in level for side in (0, 1)]
+
+    def _split(self, number: int) -> None:
+        node = self.nodes[number]
+        running = self._histogram(node.path).cumsum(axis=-1)
+        left, right = self._measures(running), self._measures(running[..., -1:] - running)
+        gains = _gains(left, right, self._min_rows)
+        best = divmod(int(gains.argmax()), gains.shape[1])
+        if gains[best] > MIN_GAIN:
+            node.gain, node.split = gains[best], best
+            self.nodes[2 * number] = _Node((*node.path, (*best, False)), *left[:, *best])
+            self.nodes[2 * number + 1] = _Node((*node.path, (*best, True)), *right[:, *best])
+
+    def _histogram(self, path: Path) -> np.ndarray:
+        return self._counted[path] if path in self._counted else self._forecast.histogram(path)
+
+    def _measures(self, histogram: np.ndarray) -> np.ndarray:
+        (negatives, positives), (below, above) = histogram
+        weight = self._weights[0] * negatives + self._weights[1] * positives
+        residual = self._unit * (self._weights[1] * above - self._weights[0] * below)
+        return np.array([negatives + positives, weight, residual])
+
+
+def _sampled(
     training: DataFrame, counts: np.ndarray, weights: np.ndarray, learner: GBTClassifier
-) -> list[np.ndarray]:
-    """Each feature's split candidates, from the very rows that `learner.fit` would draw."""
+) -> tuple[list[np.ndarray], Forecast]:
+    """Each feature's split candidates and a forecast, from the rows that `learner.fit` draws."""
     spark, bins = training.sparkSession, min(learner.getMaxBins(), int(counts.sum()))
     fraction = min(1.0, max(bins * bins, CANDIDATE_ROWS) / float(counts.sum()))
     if fraction < 1:
@@ -170,7 +263,9 @@ def _thresholds(
     sample = training.collect()
     columns = np.array([row.vector.toArray() for row in sample]).T
     row_weights, total = np.array([row.weight for row in sample]), fraction * (counts @ weights)
-    return [_even_cuts(column, row_weights, total, bins) for column in columns]
+    thresholds = [_even_cuts(column, row_weights, total, bins) for column in columns]
+    labels, sizes = np.array([row.label for row in sample]), [len(cuts) + 1 for cuts in thresholds]
+    return thresholds, Forecast(labels, histograms.bins_of(thresholds, columns), sizes, counts)
 
 
 def _even_cuts(column: np.ndarray, weights: np.ndarray, total: float, bins: int) -> np.ndarray:
@@ -190,39 +285,6 @@ def _even_cuts(column: np.ndarray, weights: np.ndarray, total: float, bins: int)
     return midpoints[chosen]
 
 
-def _grow(
-    blocks: _Blocks, root: np.ndarray, weights: np.ndarray, unit: float, learner: GBTClassifier
-) -> tuple[dict[int, _Node], Levels]:
-    """One tree's nodes and levels. Of two siblings, only the smaller one's rows are counted."""
-
-    def measures(histogram: np.ndarray) -> np.ndarray:
-        (negatives, positives), (below, above) = histogram
-        weight = weights[0] * negatives + weights[1] * positives
-        residual = unit * (weights[1] * above - weights[0] * below)
-        return np.array([negatives + positives, weight, residual])
-
-    tree, levels, open_nodes = {1: _Node(*measures(root[:, :, 0].sum(axis=-1)))}, [], {1: root}
-    for depth in range(learner.getMaxDepth()):
-        if depth:
-            pairs = ((2 * node, 2 * node + 1) for node in levels[-1])
-            smaller = [min(pair, key=lambda child: tree[child].rows) for pair in pairs]
-            counted = dict(zip(smaller, blocks.totals(levels, smaller)[0], strict=True))
-            others = {node ^ 1: open_nodes[node // 2] - part for node, part in counted.items()}
-            open_nodes = counted | others
-        for node, histogram in open_nodes.items():
-            running = histogram.cumsum(axis=-1)
-            left, right = measures(running), measures(running[..., -1:] - running)
-            gains = _gains(left, right, learner.getMinInstancesPerNode())
-            best = divmod(int(gains.argmax()), gains.shape[1])
-            if gains[best] > MIN_GAIN:
-                tree[node].gain, tree[node].split = gains[best], best
-                tree[2 * node], tree[2 * node + 1] = _Node(*left[:, *best]), _Node(*right[:, *best])
-        if not (level := {node: tree[node].split for node in open_nodes if tree[node].split}):
-            break
-        levels.append(level)
-    return tree, levels
-
-
 def _gains(left: np.ndarray, right: np.ndarray, min_rows: int) -> np.ndarray:
     """How far each split lowers the residuals' variance; 0 if it leaves a side too small."""
     rows, weights, residuals = np.stack([left, right], axis=1)

@@ -35,8 +35,7 @@ def binned(
 
     def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         values = batch["features"].flatten().to_numpy().reshape(-1, len(thresholds)).T
-        bins = np.array(list(map(np.searchsorted, thresholds, values)), _bin_type(thresholds))
-        return np.asarray(batch["label"]), np.asarray(batch["watched"]), bins
+        return np.asarray(batch["label"]), np.asarray(batch["watched"]), bins_of(thresholds, values)
 
     for parts in batched(map(columns, batches), BATCHES_PER_BLOCK):
         labels, watching, bins = (np.concatenate(part, axis=-1) for part in zip(*parts))
@@ -45,6 +44,11 @@ def binned(
                 yield pa.record_batch({"label": [label], "watched": [watched], "bins": [packed]})
 
 
+def bins_of(thresholds: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """The bin of each value, by feature and row."""
+    return np.array(list(map(np.searchsorted, thresholds, values)), _bin_type(thresholds))
+
+
 def first_block(thresholds: Sequence[np.ndarray], row: tuple[int, bool, bytes]) -> Block:
     """One of the `BINNED_ROWS` as a block that no tree has scored yet."""
     label, watched, packed = row
@@ -55,7 +59,19 @@ def first_block(thresholds: Sequence[np.ndarray], row: tuple[int, bool, bytes])
 def advanced(steps: Sequence[Step], block: Block) -> Block:
     """The block with the output of some more trees in its margins."""
     label, watched, bins, margins = block
-    return label, watched, bins, _margins(steps, bins, margins)
+    return label, watched, bins, margins_after(steps, bins, margins)
+
+
+def margins_after(steps: Sequence[Step], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The rows' margins with the output of some more trees."""
+    for levels, values in steps:
+        margins = margins + values.take(_nodes(levels, bins))
+    return margins
+
+
+def residual_units(label: int | np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The size of each row's residual, in whole multiples of `RESIDUAL_UNIT`."""
+    return np.rint(4 / RESIDUAL_UNIT / (1 + np.exp((4.0 * label - 2.0) * margins)))
 
 
 def totals(
@@ -63,12 +79,13 @@ def totals(
     steps: Sequence[Step],
     levels: Levels,
     nodes: Sequence[int],
+    with_loss: bool,
     blocks: Iterable[Block],
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The histograms of some `nodes` below `levels`, after adding `steps` to the margins.
 
-    They hold the rows and the residual units, by node, measure, label, feature and bin. With the
-    root's histogram comes the loss of the watched rows by label, in the same units.
+    They hold the rows and the residual units, by node, measure, label and the bins of one feature
+    after another. `with_loss` adds up the loss of the watched rows by label, in the same units.
     """
     groups, loss = _joint_groups(sizes), np.zeros(2, np.int64)
     shapes = [(len(nodes), *(sizes[feature] for feature in group)) for group in groups]
@@ -77,19 +94,17 @@ def totals(
     slot_of_node[list(nodes)] = range(len(nodes))
 
     for label, watched, bins, margins in blocks:
-        doubled_sign = 4.0 * label - 2.0
         if watched:
-            if not levels:
-                losses = 2 * np.logaddexp(0, -doubled_sign * _margins(steps, bins, margins))
+            if with_loss:
+                signed = (4.0 * label - 2.0) * margins_after(steps, bins, margins)
+                losses = 2 * np.logaddexp(0, -signed)
                 loss[label] += np.rint(losses / RESIDUAL_UNIT).astype(np.int64).sum()
             continue
-        slots = np.zeros(len(margins), np.int8)
-        if levels:
-            slots = slot_of_node.take(_nodes(levels, bins))
+        slots = slot_of_node.take(_nodes(levels, bins))
+        if slots.min() < 0:
             rows = np.flatnonzero(slots >= 0)
             slots, bins, margins = slots.take(rows), bins.take(rows, axis=1), margins.take(rows)
-        odds = np.exp(doubled_sign * _margins(steps, bins, margins))
-        units = np.rint(4 / RESIDUAL_UNIT / (1 + odds))
+        units = residual_units(label, margins_after(steps, bins, margins))
         for group, (counts, sums) in zip(groups, joint, strict=True):
             width = counts.shape[1]
             cells = slots.astype(np.min_scalar_type(width))
@@ -100,13 +115,13 @@ def totals(
             counts[label] += np.bincount(cells, minlength=width)
             sums[label] += np.bincount(cells, units, width).astype(np.int64)
 
-    histograms = np.zeros((2, 2, len(nodes), len(sizes), max(sizes)), np.int64)
+    by_feature = {}
     for group, shape, table in zip(groups, shapes, joint, strict=True):
         table = table.reshape(2, 2, *shape)
         for feature in group:
-            by_bin = table.reshape(*table.shape[:4], -1).sum(axis=4)
-            histograms[..., feature, : sizes[feature]] = by_bin
+            by_feature[feature] = table.reshape(*table.shape[:4], -1).sum(axis=4)
             table = table.sum(axis=3)
+    histograms = np.concatenate([by_feature[feature] for feature in sorted(by_feature)], axis=-1)
     yield np.moveaxis(histograms, 2, 0), loss
 
 
@@ -136,9 +151,3 @@ def _nodes(levels: Levels, bins: np.ndarray) -> np.ndarray:
             children += ((nodes == node) & (bins[feature] > last_left)).view(np.uint8)
         nodes = children
     return nodes
-
-
-def _margins(steps: Sequence[Step], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    for levels, values in steps:
-        margins = margins + values.take(_nodes(levels, bins))
-    return margins

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from crewlens.catalog import JOBS
-from crewlens.model import binned, boosting, shapley
+from crewlens.model import binned, boosting, forecast, shapley
 from crewlens.model.boosting import RiskModel, TreeSettings, train_attrition_model
 from crewlens.plans.models import stored_analytics_ready
 from crewlens.runtime.scratch import materialized
@@ -77,6 +77,25 @@ def test_tasks_and_checkpoints_change_no_bit_and_leave_nothing_cached(spark, rea
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_forecasts_save_jobs_and_wrong_ones_change_no_bit(ready, monkeypatch):
+    settings, totals, jobs = replace(SETTINGS, learning_rate=0.05), binned._Blocks.totals, []
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(binned._Blocks, "totals", lambda *args: jobs.append(1) or totals(*args))
+    rows = copies(ready, 10)
+    expected, forecast_jobs = trained_scores(rows, settings), len(jobs)
+    assert forecast_jobs < 3 * settings.trees
+
+    histogram, random = forecast.Forecast.histogram, np.random.default_rng(0)
+
+    def misleading(self, path):
+        guess = histogram(self, path)
+        return guess * random.random(guess.shape) * (random.random() < 0.8)
+
+    monkeypatch.setattr(forecast.Forecast, "histogram", misleading)
+    assert trained_scores(rows, settings) == expected
+    assert forecast_jobs < len(jobs) - forecast_jobs <= settings.depth * settings.trees
+
+
 @pytest.mark.parametrize("attrition", ["'No'", "'Yes'", "over_time"])
 def test_labels_that_leave_little_to_split_give_sparks_model(ready, attrition, monkeypatch):
     rows, settings = ready.withColumn("attrition", F.expr(attrition)), replace(SETTINGS, trees=3)

@@ -102,10 +102,10 @@ def attrition_model_metrics(
     if logged := output.subfolder(MODEL_LOG).find(run_id):
         return logged.read("runs").drop("run_id")
     training = train_attrition_model(stored_analytics_ready(spark, data_dir), settings)
-    scored = training.model.score(training.rows)
-    metrics = holdout_metrics(
-        materialized(scored.select("employee_id", "label", "is_train", "risk_score"))
-    )
+    scored = training.model.score(training.holdout)
+    holdout = scored.select("employee_id", "label", "is_train", "risk_score")
+    trained_on = training.rows.where("is_train").select("is_train")
+    metrics = holdout_metrics(materialized(stacked([holdout, trained_on])))
     log_metrics(output, run_id, metrics)
     return metrics
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.bands import attrition_label, risk_segment
-from crewlens.model import binned, shapley, splits
+from crewlens.model import binned, scoring, shapley, splits
 from crewlens.model.features import ATTRITION_FEATURES, FeatureEncoder
 from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
@@ -77,7 +77,9 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk_score` and `risk_segment`. Nulls and unseen categories count as missing."""
-        return _with_score(self.trees, self._encoded(rows)).drop("features")
+        score = scoring.risk_score(rows.sparkSession, self.trees)
+        scored = self._encoded(rows).select("*", score.alias("risk_score"))
+        return scored.withColumn("risk_segment", risk_segment()).drop("features")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add the score, its Shapley `contributions` around `base_value`, and the `top_driver`.

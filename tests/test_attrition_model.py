@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from crewlens.catalog import JOBS
@@ -139,6 +140,29 @@ def test_the_separate_jobs_train_the_same_model(spark, small_data, published):
     assert_rows(again, published.read(modelling.METRICS).collect())
 
 
+def test_batches_get_sparks_scores_without_its_row_by_row_walk(spark, small_data, monkeypatch):
+    settings = TreeSettings(trees=2, depth=shapley.MAX_DEPTH, min_leaf_rows=5)
+    training = train_attrition_model(stored_analytics_ready(spark, small_data), settings)
+    gaps = "transform(features, (v, at) -> IF(hash(employee_id, at) % 9 = 0, double('NaN'), v))"
+    rows, trees = training.rows.withColumn("features", F.expr(gaps)), training.model.trees
+    predicted = trees.transform(rows.withColumn("vector", array_to_vector("features"))).collect()
+    expected = {row.employee_id: row.probability[1] for row in predicted}
+    monkeypatch.setattr(type(trees), "transform", stop)
+    assert scores_of(training.model.score(rows)) == pytest.approx(expected, abs=1e-14)
+
+
+def test_the_metrics_count_training_rows_without_scoring_them(spark, odd_data, monkeypatch):
+    score, scored = boosting.RiskModel.score, []
+
+    def recorded(model, rows):
+        scored.append(rows.count())
+        return score(model, rows)
+
+    monkeypatch.setattr(boosting.RiskModel, "score", recorded)
+    metrics = modelling.attrition_model_metrics(spark, odd_data, settings=TreeSettings(1)).first()
+    assert (metrics.n_train, metrics.n_test, scored) == (48, 12, [12])
+
+
 def test_the_model_does_not_depend_on_the_number_of_cores(spark, small_data, monkeypatch):
     monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 2000)
     # Spark samples its split candidates from 10,000 rows on.

@@ -3,6 +3,8 @@
 Every stage writes under `runs/<run id>/<stage>` and logs how it ended. Starting a run again skips
 the stages that it has finished. Readers go through `published_run`, which moves on to a run only
 once all its stages are done.
+
+A stage starts once the one it reads is logged as finished, so independent stages run side by side.
 """
 
 import logging
@@ -18,6 +20,7 @@ from pyspark.sql.types import MapType
 from crewlens.jobs import executive, integration, modelling, publishing, pulls, snapshot
 from crewlens.model.boosting import STANDARD_TREES, TreeSettings
 from crewlens.runtime.frames import literal_table, row_counts
+from crewlens.runtime.session import side_by_side
 from crewlens.schemas import INSTANT, LONG, TEXT, schema_of
 from crewlens.sinks.outbox import Notifier
 from crewlens.sinks.releases import OutputFolder
@@ -136,19 +139,22 @@ def _run_stages(run: Run, stages: Mapping[str, Stage]) -> None:
         with stage_log.publish(f"{stage}.{status}") as release:
             release.write("entries", literal_table(stage_log.spark, [entry], _LOG_ENTRY))
 
-    for stage, (action, needs) in stages.items():
-        if finished(stage):
-            continue
-        if needs and not finished(needs):
-            record(stage, "blocked")
-            continue
-        try:
-            counts = action(run, run.folder(stage))
-        except Exception as failure:
-            failures.append(failure)
-            record(stage, "failed", error=repr(failure))
-        else:
-            record(stage, "finished", counts)
+    unfinished, started = {name: stage for name, stage in stages.items() if not finished(name)}, {}
+    with side_by_side(stage_log.spark) as start:
+        for stage in unfinished:
+            for name, (action, needs) in unfinished.items():
+                if name not in started and (not needs or finished(needs)):
+                    started[name] = start(action, run, run.folder(name))
+            if stage not in started:
+                record(stage, "blocked")
+                continue
+            try:
+                counts = started[stage].result()
+            except Exception as failure:
+                failures.append(failure)
+                record(stage, "failed", error=repr(failure))
+            else:
+                record(stage, "finished", counts)
     if failures:
         raise ExceptionGroup(f"run {run.run_id} is incomplete and was not published", failures)
 
@@ -195,7 +201,7 @@ def _total(table: DataFrame, column: str) -> int:
     return table.agg(F.zeroifnull(F.sum(column))).first()[0]
 
 
-# In running order.
+# In the order that they are logged, each after the one it reads.
 STAGES: dict[str, Stage] = {
     "sources": (_load_sources, None),
     "pulls": (_stage_pulls, None),

@@ -1,5 +1,7 @@
 """The nightly chain across failures and restarts."""
 
+from threading import Barrier
+
 import pytest
 
 from crewlens.errors import NothingPublished
@@ -75,3 +77,20 @@ def test_a_finished_run_is_followed_by_a_new_one(spark, output_dir):
     assert start().run_id == first.run_id
     nightly.complete_run(first, {})
     assert start().run_id != first.run_id
+
+
+def test_independent_stages_overlap_and_the_others_wait_for_their_input(spark, output_dir):
+    both_running = Barrier(2, timeout=60)
+
+    def meeting(run, folder):
+        both_running.wait()
+        return {}
+
+    def following(run, folder):
+        assert run.folder("stage_log").find("second.finished")
+        return {}
+
+    stages = {"first": (meeting, None), "second": (meeting, None), "third": (following, "second")}
+    run = nightly.start_run("", OutputFolder(spark, output_dir), "monday", TreeSettings(), None)
+    nightly.complete_run(run, stages)
+    assert statuses(spark, output_dir, "monday") == [f"{stage} finished" for stage in stages]

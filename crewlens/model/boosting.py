@@ -36,6 +36,8 @@ MIN_BINNED_ROWS = 200_000
 VALIDATION_PARTS = 8
 MIN_RELATIVE_GAIN = 1e-3
 
+_EXPLANATION = ("risk_score", "risk_segment", "base_value", "contributions", "top_driver")
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -90,8 +92,15 @@ class RiskModel:
         greatest = F.array_max("contributions")
         place = F.array_position("contributions", greatest).cast("int")
         top_driver = F.when(greatest > 0, F.element_at(F.lit(list(self.encoder.features)), place))
-        explained = shapley.with_contributions(_with_score(self.trees, encoded), self.trees)
-        return explained.withColumn("top_driver", top_driver).drop("features")
+        # The contributions add up to the log-odds, so no row needs to walk the trees again.
+        parts = (F.get("contributions", index) for index in range(len(self.encoder.features)))
+        score = 1 - 1 / (1 + F.exp(sum(parts, F.col("base_value"))))
+        return (
+            shapley.with_contributions(encoded, self.trees)
+            .withColumn("risk_score", score)
+            .withColumns({"risk_segment": risk_segment(), "top_driver": top_driver})
+            .select(*rows.drop("features", *_EXPLANATION).columns, *_EXPLANATION)
+        )
 
     def importance(self, rows: DataFrame) -> DataFrame:
         """The features ranked by their mean absolute Shapley contribution over `rows`."""
@@ -217,10 +226,5 @@ def _training_tasks(rows: int) -> int:
     return max(2, small_tasks, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def _with_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    predicted = trees.transform(rows.withColumn("vector", array_to_vector("features")))
-    return predicted.select(*rows.columns, _risk_score()).withColumn("risk_segment", risk_segment())
-
-
 def _risk_score() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("risk_score")

@@ -105,6 +105,15 @@ def test_contributions_add_up_to_the_log_odds(spark, odd_data, published, reuse_
         assert row.top_driver == (name if greatest > 0 else None)
 
 
+def test_explaining_gives_the_models_scores_in_one_pass_over_the_trees(published, monkeypatch):
+    model, scored = modelling.published_model(published), published.read(modelling.SCORED)
+    monkeypatch.setattr(type(model.trees), "transform", stop)
+    explained = model.explain(scored.drop("risk_score", "risk_segment"))
+    assert scores_of(explained) == pytest.approx(scores_of(scored), abs=1e-14)
+    segments = ["employee_id", "risk_segment"]
+    assert_rows(explained.select(segments), scored.select(segments).collect())
+
+
 def test_holdout_labels_do_not_reach_the_model(spark, small_data, published, monkeypatch):
     scored = published.read(modelling.SCORED)
     is_train = F.col("employee_id").isin(*scores_of(scored.where("is_train")))

@@ -11,7 +11,7 @@ from crewlens.model.store import require_scores
 from crewlens.operators import risk
 from crewlens.operators.changes import latest_updates, replaced_by
 from crewlens.operators.governance import MIN_GROUP_SIZE, Tier, cleared_for, partner_view
-from crewlens.operators.integration import analytics_ready, integrate
+from crewlens.operators.integration import analytics_ready, employee_links, with_links
 from crewlens.operators.joins import group_key, lookup
 from crewlens.runtime.frames import stacked
 from crewlens.runtime.scratch import materialized
@@ -43,10 +43,10 @@ def publish_model_views(
     it, the first run trains a model and keeps it in the output folder for later runs.
     """
     output = OutputFolder(spark, output_dir)
-    model = stored_model(data_dir, output, model_dir, settings)
     updates, employees, *others = read_tables(spark, data_dir, "hris_updates", *CORE_TABLES)
+    model, links = stored_model(employees, employee_links(*others), output, model_dir, settings)
     current = replaced_by(materialized(latest_updates(updates)), employees)
-    ready = materialized(analytics_ready(integrate(current, *others)))
+    ready = materialized(analytics_ready(with_links(current, links)))
     explained = materialized(model.explain(ready).drop("contributions"))
     require_scores(explained)
     view = cleared_for(Tier.HR_PARTNERS, partner_view(explained))

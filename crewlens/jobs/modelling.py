@@ -14,7 +14,7 @@ from crewlens.model.evaluation import holdout_metrics
 from crewlens.model.store import MODEL, published_model
 from crewlens.operators.anomalies import alerts_for, anomaly_flags, assess_departments
 from crewlens.operators.changes import latest_updates
-from crewlens.operators.integration import integrate
+from crewlens.operators.integration import NAME_COLUMNS, analytics_ready, employee_links, with_links
 from crewlens.plans.models import stored_analytics_ready
 from crewlens.runtime.frames import stacked
 from crewlens.runtime.scratch import materialized
@@ -177,37 +177,41 @@ def score_updates_with_saved_model(
     model and keeps it in the output folder, and later runs use that one.
     """
     output = OutputFolder(spark, output_dir)
-    model = stored_model(data_dir, output, model_dir, settings)
-    tables = read_tables(spark, data_dir, "hris_updates", *CORE_TABLES)
-    return output.replace("rescored", rescore(model, *tables))
+    updates, employees, *others = read_tables(spark, data_dir, "hris_updates", *CORE_TABLES)
+    model, links = stored_model(employees, employee_links(*others), output, model_dir, settings)
+    return output.replace("rescored", rescore(model, updates, employees, links))
 
 
 def stored_model(
-    data_dir: str, output: OutputFolder, model_dir: str | None, settings: TreeSettings
-) -> RiskModel:
-    """The model in `model_dir`, or else the one kept in `output`, which is trained if need be."""
+    employees: DataFrame,
+    links: DataFrame,
+    output: OutputFolder,
+    model_dir: str | None,
+    settings: TreeSettings,
+) -> tuple[RiskModel, DataFrame]:
+    """The model in `model_dir`, or else the one kept in `output`, which is trained if need be.
+
+    Also returns the `employee_links` to score with, which a training has already computed.
+    """
     models = OutputFolder(output.spark, model_dir) if model_dir else output.subfolder("saved")
     if not model_dir and not models.releases:
-        training = train_attrition_model(stored_analytics_ready(output.spark, data_dir), settings)
+        links = materialized(links.drop(*NAME_COLUMNS, "role_hired_for"))
+        ready = materialized(analytics_ready(with_links(employees, links)))
+        training = train_attrition_model(ready, settings)
         with models.publish() as release:
             training.model.save(release.location(MODEL))
-    return published_model(models)
+    return published_model(models), links
 
 
 def rescore(
-    model: RiskModel,
-    updates: DataFrame,
-    employees: DataFrame,
-    bridge: DataFrame,
-    ats: DataFrame,
-    cases: DataFrame,
+    model: RiskModel, updates: DataFrame, employees: DataFrame, links: DataFrame
 ) -> DataFrame:
     """Each updated employee's score under their latest record, beside that of the loaded one.
 
     Both versions go through the integration together, so the other systems are joined only once.
     """
     loaded = employees.join(updates.select("employee_id").distinct(), "employee_id", "left_semi")
-    scored = model.score(integrate(stacked([latest_updates(updates), loaded]), bridge, ats, cases))
+    scored = model.score(with_links(stacked([latest_updates(updates), loaded]), links))
     is_update, score = F.col("update_id").isNotNull(), F.col("risk_score")
     return scored.groupBy("employee_id").agg(
         F.max("update_id").alias("update_id"),

@@ -21,6 +21,7 @@ LINKED_COLUMNS = (
     "avg_resolve_days",
 )
 ANALYTICS_READY_COLUMNS = (*HRIS.names, *LINKED_COLUMNS)
+NAME_COLUMNS = ("true_name", "candidate_name")
 
 
 def integrate(
@@ -32,8 +33,19 @@ def integrate(
     narrow crosswalk collects the hiring and ticket columns first, so the wide employee rows are
     shuffled only once.
     """
+    linked = with_links(employees, employee_links(bridge, ats, cases))
+    details = (*NAME_COLUMNS, "has_candidate", "ticket_rows")
+    return linked.select(*employees.columns, *LINKED_COLUMNS, *details)
+
+
+def employee_links(bridge: DataFrame, ats: DataFrame, cases: DataFrame) -> DataFrame:
+    """The first half of `integrate`: crosswalk rows with hiring record, name score and tickets."""
     scored = with_name_score(link_candidates(bridge, ats))
-    links = lookup(scored, ticket_totals(cases), "email", keys_like=bridge)
+    return lookup(scored, ticket_totals(cases), "email", keys_like=bridge).drop("email")
+
+
+def with_links(employees: DataFrame, links: DataFrame) -> DataFrame:
+    """The second half of `integrate`, for any version of the employee records."""
     return (
         employees.join(links, "employee_id", "left")
         .fillna(0, ["name_match_score", "ticket_count", "ticket_rows"])
@@ -45,14 +57,6 @@ def integrate(
                 "avg_resolve_days": F.zeroifnull(F.try_divide("resolve_days", "resolved_tickets")),
             }
         )
-        .select(
-            *employees.columns,
-            *LINKED_COLUMNS,
-            "true_name",
-            "candidate_name",
-            "has_candidate",
-            "ticket_rows",
-        )
     )
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crewlens.catalog import JOBS
@@ -240,6 +241,19 @@ def test_the_partners_view_covers_todays_records(spark, small_data, published, o
     assert view.columns == ["employee_id", "department", "job_role", "risk_segment", "top_driver"]
 
 
+@pytest.mark.parametrize("job", ["publish_model_views", "score_updates_with_saved_model"])
+def test_training_and_scoring_share_one_pass_over_the_tickets(spark, odd_data, job, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer, *args, **options):
+        plans.append(writer._df.inputFiles())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert not JOBS[job](spark, odd_data, settings=TreeSettings(1)).isEmpty()
+    assert sum(any("case_log" in name for name in inputs) for inputs in plans) == 1
+
+
 def test_later_hires_are_scored_wherever_the_model_is_used(spark, small_data, published, tmp_path):
     tables = {name: read_rows(small_data, name) for name in CORE_TABLES}
     tables["hris"] += [row | {"employee_id": -row["employee_id"]} for row in tables["hris"]]

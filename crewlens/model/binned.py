@@ -22,7 +22,6 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -75,14 +74,15 @@ class _Node:
 def fit(learner: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
     """What `learner.fit` gives for stored examples whose weight depends only on the label.
 
-    Of splits with equal gains the first is taken, where `learner.fit` leaves it to rounding.
+    The vectors' values are read from the array `features`. Of splits with equal gains the first is
+    taken, where `learner.fit` leaves it to rounding.
     """
     stops_early = learner.isSet(learner.validationIndicatorCol)
     watched = F.col(learner.getValidationIndicatorCol()) if stops_early else F.lit(False)
     rows = examples.select(
         F.col(learner.getLabelCol()).cast("int").alias("label"),
         F.col(learner.getWeightCol()).alias("weight"),
-        F.col(learner.getFeaturesCol()).alias("vector"),
+        "features",
         watched.alias("watched"),
     )
     by_label = np.zeros((2, 3))
@@ -128,7 +128,7 @@ class _Blocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         waves = math.ceil(count / cores / MAX_ROWS_PER_TASK)
         packed = (
-            rows.select("label", "watched", vector_to_array(F.col("vector")).alias("features"))
+            rows.select("label", "watched", "features")
             .coalesce(min(cores * waves, math.ceil(count / MIN_ROWS_PER_TASK)))
             .mapInArrow(partial(histograms.binned, thresholds), histograms.BINNED_ROWS)
         )
@@ -261,7 +261,7 @@ def _sampled(
         drawn = spark._jsparkSession.createDataFrame(drawn, training._jdf.schema())
         training = DataFrame(drawn, spark)
     sample = training.collect()
-    columns = np.array([row.vector.toArray() for row in sample]).T
+    columns = np.array([row.features for row in sample]).T
     row_weights, total = np.array([row.weight for row in sample]), fraction * (counts @ weights)
     thresholds = [_even_cuts(column, row_weights, total, bins) for column in columns]
     labels, sizes = np.array([row.label for row in sample]), [len(cuts) + 1 for cuts in thresholds]

@@ -17,7 +17,7 @@ from crewlens.model import binned, scoring, shapley, splits
 from crewlens.model.features import ATTRITION_FEATURES, FeatureEncoder
 from crewlens.runtime import files
 from crewlens.runtime.frames import stacked
-from crewlens.runtime.scratch import checkpointed, materialized
+from crewlens.runtime.scratch import checkpointed
 from crewlens.runtime.session import concurrently
 from crewlens.runtime.sizes import over_all_cores
 
@@ -144,7 +144,7 @@ def train_attrition_model(ready: DataFrame, settings: TreeSettings = STANDARD_TR
     labelled = ready.select("*", attrition_label())
     encoder = FeatureEncoder.fit(labelled, ATTRITION_FEATURES)
     holdout = splits.stratified_holdout(labelled)
-    rows = materialized(encoder.with_features(labelled.withColumn("is_train", holdout.is_train)))
+    rows = encoder.with_features(labelled.withColumn("is_train", holdout.is_train))
     examples = _examples(rows.where("is_train"), holdout.training)
     return Training(RiskModel(encoder, _fit(examples, settings)), rows)
 
@@ -175,18 +175,17 @@ def cross_validated_scores(ready: DataFrame, settings: TreeSettings = FOLD_TREES
 
 
 def _examples(rows: DataFrame, counts: splits.LabelCounts, *kept: Column) -> DataFrame:
-    """Stored rows of employee_id, `label`, the `kept` columns, a `vector` and a class `weight`.
+    """Stored rows of employee_id, `label`, `kept`, `features`, their `vector` and a class `weight`.
 
     Spark samples its split candidates per partition, so a fixed layout makes a fit repeatable.
     """
     weight = counts.balancing_weight() if counts.negatives else F.lit(1.0)
-    return checkpointed(
+    stored = checkpointed(
         rows.select("employee_id", "label", *kept, "features")
         .repartition(_training_tasks(counts.total), "employee_id")
         .sortWithinPartitions("employee_id")
-        .withColumns({"vector": array_to_vector("features"), "weight": weight})
-        .drop("features")
     )
+    return stored.withColumns({"vector": array_to_vector("features"), "weight": weight})
 
 
 def _fit(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:

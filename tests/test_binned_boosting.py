@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crewlens.catalog import JOBS
@@ -104,6 +105,20 @@ def test_labels_that_leave_little_to_split_give_sparks_model(ready, attrition, m
     assert trained_scores(rows, settings) == pytest.approx(expected, abs=1e-8)
 
 
+def test_training_and_ranking_features_write_no_second_employee_table(ready, monkeypatch):
+    write, written = DataFrameWriter.parquet, set()
+
+    def recorded(writer, *args, **options):
+        written.update(writer._df.columns)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
+    training = train_attrition_model(ready, replace(SETTINGS, trees=1))
+    assert len(training.model.importance(training.holdout).collect()) == 19
+    assert written and "employee_id" not in written
+
+
 def test_binned_fold_models_stop_where_sparks_do(ready, monkeypatch):
     settings = replace(SETTINGS, trees=40, learning_rate=0.8, depth=3)
     expected = scores_of(boosting.cross_validated_scores(ready, settings))

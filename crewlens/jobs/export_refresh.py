@@ -3,6 +3,8 @@
 It is a nightly run with another first stage, so it resumes and publishes in the same way.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from crewlens.model.boosting import STANDARD_TREES, TreeSettings
 from crewlens.operators.joins import group_key, lookup
 from crewlens.runtime.frames import row_counts, stacked
 from crewlens.runtime.scratch import materialized
+from crewlens.runtime.session import concurrently
 from crewlens.schemas import EXPORT_LINES, TABLES
 from crewlens.sinks.outbox import Notifier
 from crewlens.sinks.releases import OutputFolder
@@ -46,14 +49,10 @@ def _load_exports(run: nightly.Run, folder: OutputFolder) -> nightly.RowCounts:
     """Publish the typed tables. Bad lines and all but the first of an id go to the quarantine."""
     lines = read_table(folder.spark, run.data_dir, "export_lines")
     tables, refused = {"case_log": typed_rows(lines, "case_log")}, [bad_lines(lines)]
-    is_first = F.col("line_id") == F.col("first_line")
-    for name in KEYED_EXPORTS:
-        rows, key = materialized(typed_rows(lines, name, EXPORT_LINES.names)), TABLES[name].names[0]
-        firsts = rows.groupBy(key).agg(F.min("line_id").alias("first_line"))
-        rows = materialized(lookup(rows, firsts, key, "inner", spread_by="line_id"))
-        tables[name] = rows.where(is_first)
-        reason = F.lit("repeated_id").alias("reason")
-        refused.append(rows.where(~is_first).select(*EXPORT_LINES.names, reason))
+    keyed = concurrently(folder.spark, [partial(_first_and_later, lines, n) for n in KEYED_EXPORTS])
+    for name, (first, later) in zip(KEYED_EXPORTS, keyed, strict=True):
+        tables[name] = first
+        refused.append(later.select(*EXPORT_LINES.names, F.lit("repeated_id").alias("reason")))
     typed = {name: rows.to(TABLES[name]) for name, rows in tables.items()}
     with folder.publish() as release:
         counts = row_counts(release.write_all({**typed, QUARANTINE: stacked(refused)}))
@@ -62,6 +61,19 @@ def _load_exports(run: nightly.Run, folder: OutputFolder) -> nightly.RowCounts:
     return counts
 
 
+def _first_and_later(lines: DataFrame, export: str) -> tuple[DataFrame, DataFrame]:
+    """An export's good lines that are the first of their id, and the other good lines.
+
+    Only the ids that repeat are joined back, so the rows are not shuffled while those are few.
+    """
+    rows, key = materialized(typed_rows(lines, export, EXPORT_LINES.names)), TABLES[export].names[0]
+    ids = rows.groupBy(key).agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
+    repeated = materialized(ids.where(F.col("lines") > 1).drop("lines"))
+    rows = lookup(rows, repeated, key, spread_by="line_id")
+    is_first = F.col("line_id") == F.coalesce("first_line", "line_id")
+    return rows.where(is_first), rows.where(~is_first)
+
+
 def _overview(run: nightly.Run) -> DataFrame:
     model, department = run.folder("model"), group_key("department")
     rows = model.read(modelling.SCORED).select(

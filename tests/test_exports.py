@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.errors import CheckFailed
-from crewlens.jobs import exports, onboarding
+from crewlens.jobs import export_refresh, exports, onboarding
 from crewlens.plans.reports import turnover_overall
 from crewlens.sinks.envelopes import write_envelopes
 from crewlens.sinks.releases import OutputFolder
@@ -114,3 +114,15 @@ def test_envelopes_are_bounded_and_declare_their_size(spark, output_dir):
     for envelope in envelopes:
         assert envelope["source"] == "case_log" and envelope["total_records"] <= 10
         assert envelope["data"] == [{"case_id": 7}] * envelope["total_records"]
+
+
+def test_a_few_repeated_ids_are_set_aside_without_shuffling_the_export(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    ids = [*range(5000), 7, 4999, 7]
+    lines = lines_of(spark, "id_bridge", *(f"{key},{key},Ann Lee,ann@corp.example" for key in ids))
+    first, later = export_refresh._first_and_later(lines, "id_bridge")
+    assert_rows(first.select("employee_id", "line_id"), [(key, key + 2) for key in range(5000)])
+    assert_rows(later.select("employee_id", "line_id"), [(7, 5002), (4999, 5003), (7, 5004)])
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -168,7 +168,9 @@ class _Blocks:
             self._cached.pop(0).unpersist()
 
     def _cache(self, blocks: RDD) -> None:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        # Every job has to decompress a serialized cache, so renewed blocks are kept as they are.
+        level = StorageLevel.MEMORY_AND_DISK_DESER if self._trees else StorageLevel.MEMORY_AND_DISK
+        self._cached.append(blocks.persist(level))
 
 
 class _Tree:

@@ -65,7 +65,7 @@ def advanced(steps: Sequence[Step], block: Block) -> Block:
 def margins_after(steps: Sequence[Step], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """The rows' margins with the output of some more trees."""
     for levels, values in steps:
-        margins = margins + values.take(_nodes(levels, bins))
+        margins = margins + _take(values, _nodes(levels, bins))
     return margins
 
 
@@ -100,10 +100,10 @@ def totals(
                 losses = 2 * np.logaddexp(0, -signed)
                 loss[label] += np.rint(losses / RESIDUAL_UNIT).astype(np.int64).sum()
             continue
-        slots = slot_of_node.take(_nodes(levels, bins))
+        slots = _take(slot_of_node, _nodes(levels, bins))
         if slots.min() < 0:
             rows = np.flatnonzero(slots >= 0)
-            slots, bins, margins = slots.take(rows), bins.take(rows, axis=1), margins.take(rows)
+            slots, bins, margins = _take(slots, rows), _take(bins, rows), _take(margins, rows)
         units = residual_units(label, margins_after(steps, bins, margins))
         for group, (counts, sums) in zip(groups, joint, strict=True):
             width = counts.shape[1]
@@ -142,6 +142,11 @@ def _joint_groups(sizes: Sequence[int]) -> list[list[int]]:
     return groups
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places on the last axis. All are in range, and clipping beats checking that."""
+    return values.take(places, axis=-1, mode="clip")
+
+
 def _nodes(levels: Levels, bins: np.ndarray) -> np.ndarray:
     """The node that each row reaches. A node that is not split passes its rows on to the left."""
     nodes = np.ones(bins.shape[1], np.uint8)

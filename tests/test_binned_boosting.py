@@ -78,6 +78,22 @@ def test_tasks_and_checkpoints_change_no_bit_and_leave_nothing_cached(spark, rea
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_no_counting_job_has_to_unpack_renewed_blocks(spark, ready, monkeypatch):
+    context, totals, caches = spark.sparkContext._jsc, binned._Blocks.totals, []
+    others = set(context.getPersistentRDDs())
+
+    def recorded(*args):
+        found = totals(*args)
+        (cache,) = (rdd for rdd in context.sc().getRDDStorageInfo() if rdd.id() not in others)
+        caches.append((cache.storageLevel().deserialized(), cache.storageLevel().useDisk()))
+        return found
+
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(binned._Blocks, "totals", recorded)
+    train_attrition_model(ready, replace(SETTINGS, trees=binned.TREES_PER_UPDATE + 1, depth=1))
+    assert caches == [(False, True)] * binned.TREES_PER_UPDATE + [(True, True)]
+
+
 def test_forecasts_save_jobs_and_wrong_ones_change_no_bit(ready, monkeypatch):
     settings, totals, jobs = replace(SETTINGS, learning_rate=0.05), binned._Blocks.totals, []
     monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 0)

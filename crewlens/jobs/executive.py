@@ -36,14 +36,19 @@ def executive_report(
     return publish_sheets(materialized(needed), OutputFolder(spark, output_dir))
 
 
-def publish_sheets(scored: DataFrame, output: OutputFolder) -> DataFrame:
+def publish_sheets(
+    scored: DataFrame, output: OutputFolder, flags: DataFrame | None = None
+) -> DataFrame:
     """Publish all sheets, as tables and CSV, from one stored table of scored employees.
 
-    The high-risk list names individuals, so it goes to a folder of its own for HR partners.
+    The high-risk list names individuals, so it goes to a folder of its own for HR partners. Pass
+    the departments' anomaly `flags` if they have been worked out from these scores already.
     """
     require_scores(scored)
+    if flags is None:
+        flags = assess_departments(scored)
     contents = {
-        SUMMARY: sheets.summary_sheet(scored, assess_departments(scored)),
+        SUMMARY: sheets.summary_sheet(scored, flags),
         BREAKDOWN: sheets.department_sheet(scored),
         HIGH_RISK_LIST: sheets.high_risk_sheet(scored),
     }

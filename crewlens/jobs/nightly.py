@@ -9,17 +9,20 @@ A stage starts once the one it reads is logged as finished, so independent stage
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from urllib.parse import quote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from crewlens.jobs import executive, integration, modelling, publishing, pulls, snapshot
 from crewlens.model.boosting import STANDARD_TREES, TreeSettings
-from crewlens.runtime.frames import literal_table, row_counts
+from crewlens.operators.tickets import ticket_totals
+from crewlens.runtime.frames import literal_table, stored_row_counts
 from crewlens.runtime.session import side_by_side
 from crewlens.schemas import INSTANT, LONG, TEXT, schema_of
 from crewlens.sinks.outbox import Notifier
@@ -47,6 +50,7 @@ class Run:
     run_id: str
     settings: TreeSettings
     notify: Notifier | None
+    cleanup: ExitStack = field(default_factory=ExitStack)
 
     def folder(self, name: str) -> OutputFolder:
         """The folder of one of this run's stages, or of its log."""
@@ -57,6 +61,14 @@ class Run:
         load = self.folder("sources").latest()
         return [load.read(name) for name in CORE_TABLES]
 
+    def share(self, table: DataFrame) -> None:
+        """Have Spark compute a table once for all stages whose plans contain it.
+
+        It stays on the executors' disks until the stages have ended. Lost parts are recomputed.
+        """
+        if not table.storageLevel.useDisk:
+            self.cleanup.callback(table.persist(StorageLevel.DISK_ONLY).unpersist)
+
 
 # What a stage does in its folder, and the stage whose output it reads.
 Stage = tuple[Callable[[Run, OutputFolder], RowCounts], str | None]
@@ -104,7 +116,8 @@ def complete_run(run: Run, stages: Mapping[str, Stage]) -> None:
     A failed stage blocks the stages that need it. The others still run, and then the failures are
     raised together.
     """
-    _run_stages(run, stages)
+    with run.cleanup:
+        _run_stages(run, stages)
     notice = [(run.run_id, datetime.now(UTC), "The nightly refresh has completed.")]
     run.output.append_once("notice", literal_table(run.output.spark, notice, _NOTICE), run.run_id)
 
@@ -170,12 +183,16 @@ def _stage_pulls(run: Run, folder: OutputFolder) -> RowCounts:
 
 
 def _publish_reports(run: Run, folder: OutputFolder) -> RowCounts:
-    totals = publishing.publish_reports(*run.loaded_sources(), folder)
+    employees, bridge, ats, cases = run.loaded_sources()
+    run.share(ticket_totals(cases))
+    totals = publishing.publish_reports(employees, bridge, ats, cases, folder)
     return {"sql_reports": _total(totals, "row_count")}
 
 
 def _integrate(run: Run, folder: OutputFolder) -> RowCounts:
-    integration.publish_integration(*run.loaded_sources(), folder)
+    employees, bridge, ats, cases = run.loaded_sources()
+    run.share(ticket_totals(cases))
+    integration.publish_integration(employees, bridge, ats, cases, folder)
     return _row_counts(folder, integration.ANALYTICS_READY, integration.QUALITY_REPORT)
 
 
@@ -189,12 +206,14 @@ def _train_model(run: Run, folder: OutputFolder) -> RowCounts:
 
 
 def _publish_sheets(run: Run, folder: OutputFolder) -> RowCounts:
-    executive.publish_sheets(run.folder("model").read(modelling.SCORED), folder)
+    model = run.folder("model")
+    executive.publish_sheets(model.read(modelling.SCORED), folder, model.read(modelling.FLAGS))
     return _row_counts(folder, executive.SUMMARY, executive.BREAKDOWN)
 
 
 def _row_counts(folder: OutputFolder, *tables: str) -> RowCounts:
-    return row_counts({table.rpartition("/")[2]: folder.read(table) for table in tables})
+    written = {table.rpartition("/")[2]: folder.read(table) for table in tables}
+    return stored_row_counts(folder.spark, written)
 
 
 def _total(table: DataFrame, column: str) -> int:

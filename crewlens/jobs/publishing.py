@@ -10,7 +10,7 @@ from crewlens.operators import reports
 from crewlens.operators.identity import with_hiring_record
 from crewlens.operators.tickets import with_ticket_count
 from crewlens.operators.totals import StaffTotals
-from crewlens.runtime.frames import literal_table, stacked
+from crewlens.runtime.frames import literal_table, stacked, stored_row_counts
 from crewlens.runtime.scratch import materialized
 from crewlens.runtime.session import concurrently
 from crewlens.schemas import LONG, TEXT, schema_of
@@ -64,10 +64,12 @@ def publish_reports(
         "time_to_hire": reports.hiring_speed(hires),
         "hire_source_effectiveness": reports.source_attrition(hires),
     }
-    headcount, hired = on_everyone["turnover_overall"].first().total_employees, hires.count()
+    headcount = on_everyone["turnover_overall"].first().total_employees
+    hired = stored_row_counts(output.spark, {"hires": hires})["hires"]
     with output.publish() as release:
-        named = (on_everyone | on_hires).items()
-        totals = concurrently(output.spark, [partial(_write_report, release, *n) for n in named])
+        named = on_everyone | on_hires
+        writes = [partial(_write_report, release, *report) for report in named.items()]
+        totals = _written_totals(dict(zip(named, concurrently(output.spark, writes), strict=True)))
         for name, _, people in totals:
             expected = hired if name in on_hires else headcount
             require(people == expected, f"{name} covers {people} people instead of {expected}")
@@ -84,13 +86,23 @@ def department_summary(
         return release.write_with_csv("department_summary", reports.department_overview(employees))
 
 
-def _write_report(release: Release, name: str, report: DataFrame) -> tuple[str, int, int]:
-    """Write a report and return its name, its rows and the people in it."""
+def _write_report(release: Release, name: str, report: DataFrame) -> DataFrame:
+    """Write a report and return its rows `in_table`, with their `people`, and those `in_csv`."""
     (people_column,) = _PEOPLE_COLUMNS.intersection(report.columns)
     release.write_with_csv(name, report)
-    table = release.read(name).select(people_column, F.lit(1).alias("in_table"))
+    table = release.read(name).select(people_column, F.lit(1)).toDF("people", "in_table")
     text = release.read_csv(name).select(F.lit(1).alias("in_csv"))
-    totals = F.count("in_table"), F.count("in_csv"), F.zeroifnull(F.sum(people_column))
-    rows, csv_rows, people = stacked([table, text]).agg(*totals).first()
-    require(csv_rows == rows, f"the table and the CSV of {name} differ in length")
-    return name, rows, people
+    return stacked([table, text])
+
+
+def _written_totals(written: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
+    """Each written report's name, its rows and the people in it, read back in one query."""
+    lines = stacked(rows.withColumn("report", F.lit(name)) for name, rows in written.items())
+    measures = F.count("in_table"), F.count("in_csv"), F.zeroifnull(F.sum("people"))
+    found = {name: counts for name, *counts in lines.groupBy("report").agg(*measures).collect()}
+    totals = []
+    for name in written:
+        rows, csv_rows, people = found.get(name, (0, 0, 0))
+        require(csv_rows == rows, f"the table and the CSV of {name} differ in length")
+        totals.append((name, rows, people))
+    return totals

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.errors import require
-from crewlens.runtime.frames import literal_table, row_counts
+from crewlens.runtime.frames import literal_table, stored_row_counts
 from crewlens.schemas import LONG, TEXT, schema_of
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import CORE_TABLES, link_other_tables, read_tables
@@ -23,7 +23,8 @@ def publish_snapshot(data_dir: str, output: OutputFolder) -> dict[str, int]:
     """Replace the last load, provided that every written table has as many rows as its source."""
     sources = dict(zip(CORE_TABLES, read_tables(output.spark, data_dir, *CORE_TABLES), strict=True))
     with output.publish() as release:
-        loaded, expected = row_counts(release.write_all(sources)), row_counts(sources)
+        loaded = stored_row_counts(output.spark, release.write_all(sources))
+        expected = stored_row_counts(output.spark, sources)
         require(loaded == expected, f"loaded {loaded} rows instead of {expected}")
         link_other_tables(release, data_dir)
     return loaded

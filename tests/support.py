@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -60,6 +62,23 @@ def stop(*_: object, **__: object) -> None:
     raise Stopped
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """Yields a list that, after the block, holds Spark's counters of each stage in it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session forgets skipped stages first.
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages += map(store.lastStageAttempt, known)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -2,15 +2,25 @@
 
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 
-from crewlens.errors import NothingPublished
+from crewlens.errors import CheckFailed, NothingPublished
 from crewlens.jobs import executive, modelling, nightly, publishing, snapshot
 from crewlens.jobs.results_sql import NIGHTLY_ROW_COUNTS
 from crewlens.model.boosting import TreeSettings
 from crewlens.sinks.outbox import posted_alerts
-from crewlens.sinks.releases import OutputFolder
-from tests.support import assert_matches_sql, assert_rows, stop
+from crewlens.sinks.releases import OutputFolder, Release
+from tests import odd_rows
+from tests.statements import STATEMENTS
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    recorded_stages,
+    stop,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -94,3 +104,70 @@ def test_independent_stages_overlap_and_the_others_wait_for_their_input(spark, o
     run = nightly.start_run("", OutputFolder(spark, output_dir), "monday", TreeSettings(), None)
     nightly.complete_run(run, stages)
     assert statuses(spark, output_dir, "monday") == [f"{stage} finished" for stage in stages]
+
+
+def test_a_run_reads_the_tickets_only_to_load_them_and_to_sum_them_once(
+    spark, tmp_path, output_dir, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = odd_rows.tables(seed=1)
+    # So many copies that only a scan of the tickets reads as many rows.
+    tables["case_log"] *= 100
+    data_dir = write_tables(tmp_path / "data", **tables)
+    with monkeypatch.context() as patch, recorded_stages(spark) as stages:
+        patch.setattr(executive, "assess_departments", stop)
+        counts = nightly.nightly_refresh(spark, data_dir, output_dir, "a/b 1%", TreeSettings(1))
+    assert sum(stage.inputRecords() >= len(tables["case_log"]) for stage in stages) == 2
+    assert_matches_sql(counts, data_dir, NIGHTLY_ROW_COUNTS)
+
+    def published(stage, name):
+        return nightly.published_run(spark, output_dir).subfolder(stage).read(name)
+
+    bands = published("reports", "ticket_vs_attrition")
+    ready = published("integration", "analytics_ready")
+    assert_matches_sql(bands, data_dir, STATEMENTS["ticket_vs_attrition"])
+    assert_matches_sql(ready, data_dir, STATEMENTS["integrate_and_validate"])
+    afresh = executive.publish_sheets(published("model", modelling.SCORED), OutputFolder(spark))
+    assert_rows(published("executive", executive.SUMMARY), afresh.collect())
+
+
+def test_a_shared_table_is_freed_even_after_a_failed_stage(spark, output_dir):
+    rows = spark.range(7)
+
+    def sharing(run, folder):
+        run.share(rows)
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+        return {}
+
+    run = nightly.start_run("", OutputFolder(spark, output_dir), "monday", TreeSettings(), None)
+    with pytest.raises(ExceptionGroup):
+        nightly.complete_run(run, {"first": (sharing, None), "second": (stop, "first")})
+    assert statuses(spark, output_dir, "monday") == ["first finished", "second failed"]
+    assert not rows.storageLevel.useDisk
+
+
+def test_a_load_counts_its_rows_without_scanning_them_again(spark, tmp_path, output_dir):
+    parts = {
+        "hris": {"part [1] 5%.parquet": [(1,)] * 900, "part{2}.parquet": [(None,)] * 100},
+        "id_bridge": {"empty.parquet": []},
+        "ats": {},
+        "case_log": {"a+b.parquet": [(1,)]},
+    }
+    for name, files in parts.items():
+        (folder := tmp_path / "data" / f"{name}.parquet").mkdir(parents=True)
+        for file_name, rows in files.items():
+            pq.write_table(arrow_table(name, rows), folder / file_name)
+    settings = spark.conf.getAll
+    with recorded_stages(spark) as stages:
+        counts = snapshot.publish_snapshot(str(tmp_path / "data"), OutputFolder(spark, output_dir))
+    assert counts == {"hris": 1000, "id_bridge": 0, "ats": 0, "case_log": 1}
+    assert 1001 <= sum(stage.inputRecords() for stage in stages) < 1100
+    assert spark.conf.getAll == settings
+
+
+def test_a_load_that_loses_rows_is_not_published(spark, odd_data, output_dir, monkeypatch):
+    write = Release.write
+    monkeypatch.setattr(Release, "write", lambda to, name, rows, _: write(to, name, rows.limit(1)))
+    with pytest.raises(CheckFailed):
+        snapshot.load_source_tables(spark, odd_data, output_dir)
+    assert not OutputFolder(spark, output_dir).releases

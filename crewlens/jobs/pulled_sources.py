@@ -34,11 +34,11 @@ def integrate_pulled_records(
     output = OutputFolder(spark, output_dir)
     staged, sources = output.subfolder(PULLS), output.subfolder(SOURCES)
     stage_pulls(read_table(spark, data_dir, "api_payloads"), staged)
-    merged = merge_pulls(data_dir, staged, sources)
+    latest = merge_pulls(data_dir, staged, sources)
     ready = rows = publish_integration(*read_tables(spark, sources.root, *CORE_TABLES), output)
     for name, person in (("hris", "employee"), ("ats", "candidate")):
         origin = F.col("payload_id").alias(f"{person}_payload_id")
-        pulled = merged[name].dropna(subset="payload_id").select(f"{person}_id", origin)
+        pulled = latest[name].dropna(subset="payload_id").select(f"{person}_id", origin)
         rows = lookup(rows, pulled, f"{person}_id", keys_like=ready)
     return rows.select(*ready.columns, "employee_payload_id", "candidate_payload_id")
 
@@ -47,18 +47,19 @@ def merge_pulls(data_dir: str, staged: OutputFolder, sources: OutputFolder) -> d
     """Publish a data folder in which each id's latest pulled record replaces its row or is added.
 
     Pulled rows remember their pull, so an older one that lands later changes nothing. Pulls are
-    partial, so all other rows stay.
+    partial, so all other rows stay. Returns the pulled records that each table now holds.
     """
-
-    def merged(name: str) -> DataFrame:
+    latest, merged = {}, {}
+    for name in ENDPOINTS:
         table = read_table(sources.spark, data_dir, name)
         key = table.columns[0]
         records = [read_staged(staged, ENDPOINTS[name]).drop(PULL_DATE).dropna(subset=key)]
         if sources.releases:
             records.append(sources.read(name).dropna(subset="payload_id"))
-        return replaced_by(materialized(latest_per_key(stacked(records), [key], PULL_ORDER)), table)
+        latest[name] = materialized(latest_per_key(stacked(records), [key], PULL_ORDER))
+        merged[name] = replaced_by(latest[name], table)
 
     with sources.publish() as release:
-        tables = release.write_all({name: merged(name) for name in ENDPOINTS})
+        release.write_all(merged)
         link_other_tables(release, data_dir)
-    return tables
+    return latest

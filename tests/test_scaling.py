@@ -10,7 +10,7 @@ from crewlens.catalog import JOBS
 from crewlens.operators import joins
 from crewlens.operators.ranking import values_at_ranks, with_preceding_totals
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, recorded_stages, rows_of
 
 
 @pytest.fixture
@@ -41,6 +41,15 @@ def test_a_salted_lookup_equals_the_plain_join(without_broadcasts, skewed, dimen
     assert_rows(joins.lookup(skewed, dimension, "key", how), expected)
 
 
+def test_a_lookup_spread_by_its_own_key_samples_nothing(
+    spark, without_broadcasts, skewed, dimension
+):
+    with recorded_stages(spark) as stages:
+        joined = joins.lookup(skewed, dimension, "key", spread_by="key")
+    assert not stages
+    assert_rows(joined, rows_of(skewed.join(dimension, "key", "left")))
+
+
 def test_only_keys_that_would_crowd_a_partition_are_hot(spark, skewed):
     assert set(joins.hot_keys(skewed, "key")) == {7, None}
     assert joins.hot_keys(skewed.where("key = 7"), "key") == [7]

@@ -120,3 +120,14 @@ def test_a_sql_report_replaces_only_its_own_answer(spark, odd_data, output_dir):
         publish("command", "DROP TABLE hris")
     with pytest.raises(ValueError, match="report name"):
         publish("../elsewhere", "SELECT 1")
+
+
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_payload_ids_are_found_without_reading_the_merged_tables_again(
+    spark, request, data, output_dir, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = request.getfixturevalue(data)
+    rows = pulled_sources.integrate_pulled_records(spark, data_dir, output_dir)
+    assert not any(f"{output_dir}/{pulled_sources.SOURCES}" in path for path in rows.inputFiles())
+    assert_matches_sql(rows, data_dir, STATEMENTS["integrate_pulled_records"])

@@ -1,12 +1,14 @@
 """The dated versions of each employee record.
 
-One employee may have a large share of all updates, so no window runs over all of theirs. Versions
-are found within each hour, and only one summary per hour meets the employee's other hours.
+One shuffle brings an employee's records together, and a window numbers them. But an employee may
+have a large share of all updates, and then no window runs over all of theirs. Their versions are
+found within each hour, and only one summary per hour meets their other hours.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crewlens.operators.joins import hot_keys
 from crewlens.operators.latest import latest_per_key
 from crewlens.runtime.scratch import materialized
 from crewlens.schemas import HRIS
@@ -24,16 +26,37 @@ def with_versions(records: DataFrame) -> DataFrame:
     equals the one before it opens no version and has a null `version`. It stays all the same, since
     a late update before it would make it a change.
     """
-    hour = F.floor(F.unix_seconds("valid_from") / _SECONDS_PER_HOUR)
-    in_hour = Window.partitionBy("employee_id", "hour").orderBy("valid_from")
-    records = records.select(*RECORD_COLUMNS)
-    rows = materialized(
-        latest_per_key(records, ["employee_id", "valid_from"], ["update_id"])
-        .withColumn("hour", F.coalesce(hour, F.lit(_BEFORE_ALL_HOURS)))
-        .withColumn("differs", ~_values().eqNullSafe(F.lag(_values()).over(in_hour)))
-        .withColumn("place", F.count_if("differs").over(in_hour))
-        .withColumn("next_from", _earliest_later(_change_time(), ["hour"], "valid_from"))
+    records = records.select(*RECORD_COLUMNS).where(F.col("employee_id").isNotNull())
+    hot = hot_keys(records.where(F.col("valid_from").isNotNull()), "employee_id")
+    if not hot:
+        return _by_employee(records)
+    is_hot = F.col("employee_id").isin(hot)
+    return _by_employee(records.where(~is_hot)).unionByName(_by_hour(records.where(is_hot)))
+
+
+def versions(history: DataFrame) -> DataFrame:
+    """The rows of `with_versions` that open a version; the last of each employee `is_current`."""
+    is_current = F.col("valid_to").isNull().alias("is_current")
+    return history.dropna(subset="version").select(
+        "employee_id", "version", *RECORD_COLUMNS[1:], "valid_to", is_current
+    )
+
+
+def _by_employee(records: DataFrame) -> DataFrame:
+    """`with_versions` in one shuffle, which serves both the aggregate and the windows."""
+    rows = _with_changes(_one_per_instant(records.repartition("employee_id")), [])
+    return rows.select(
+        *RECORD_COLUMNS,
+        F.when(F.col("differs"), F.col("place")).cast("int").alias("version"),
+        F.col("next_from").alias("valid_to"),
     )
+
+
+def _by_hour(records: DataFrame) -> DataFrame:
+    """`with_versions` for employees whose records would crowd one task."""
+    hour = F.floor(F.unix_seconds("valid_from") / _SECONDS_PER_HOUR)
+    timed = _one_per_instant(records).withColumn("hour", F.coalesce(hour, F.lit(_BEFORE_ALL_HOURS)))
+    rows = materialized(_with_changes(timed, ["hour"]))
     number = F.col("place") - F.col("continued")
     version = F.when(F.col("differs") & (number > 0), F.col("versions_before") + number)
     return rows.join(_hours(rows), ["employee_id", "hour"]).select(
@@ -43,11 +66,19 @@ def with_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def versions(history: DataFrame) -> DataFrame:
-    """The rows of `with_versions` that open a version; the last of each employee `is_current`."""
-    is_current = F.col("valid_to").isNull().alias("is_current")
-    return history.dropna(subset="version").select(
-        "employee_id", "version", *RECORD_COLUMNS[1:], "valid_to", is_current
+def _one_per_instant(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, ["employee_id", "valid_from"], ["update_id"])
+
+
+def _with_changes(records: DataFrame, within: list[str]) -> DataFrame:
+    """Add whether a record `differs` from the last, its `place` in the changes, and `next_from`."""
+    in_order = Window.partitionBy("employee_id", *within).orderBy("valid_from")
+    return (
+        records.withColumn("differs", ~_values().eqNullSafe(F.lag(_values()).over(in_order)))
+        .withColumn("changed_at", _change_time())
+        .withColumn("place", F.count_if("differs").over(in_order))
+        .withColumn("next_from", _earliest_later("changed_at", in_order))
+        .drop("changed_at")
     )
 
 
@@ -59,10 +90,9 @@ def _change_time() -> Column:
     return F.when(F.col("differs"), F.col("valid_from"))
 
 
-def _earliest_later(time: Column, within: list[str], order: str) -> Column:
-    # Running backwards, since Spark computes a frame that reaches forward anew for every row.
-    backwards = Window.partitionBy("employee_id", *within).orderBy(F.desc(order))
-    return F.min(time).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+def _earliest_later(time: str, in_order: WindowSpec) -> Column:
+    # Not a minimum, since Spark computes a frame that reaches forward anew for every row.
+    return F.expr(f"lead({time}) IGNORE NULLS").over(in_order)
 
 
 def _hours(rows: DataFrame) -> DataFrame:
@@ -82,11 +112,12 @@ def _hours(rows: DataFrame) -> DataFrame:
             F.min("next_from").alias("second_from"),
         )
         .withColumn("continued", continued)
+        .withColumn("opens_at", opens_at)
         .select(
             "employee_id",
             "hour",
             "continued",
             (F.sum(opened).over(in_order) - opened).alias("versions_before"),
-            _earliest_later(opens_at, [], "hour").alias("next_hours_from"),
+            _earliest_later("opens_at", in_order).alias("next_hours_from"),
         )
     )

@@ -3,12 +3,23 @@
 from datetime import date, timedelta
 from random import Random
 
+import pytest
+
 from crewlens.jobs.merge import extend_history
 from crewlens.jobs.results_sql import EMPLOYEE_HISTORY
 from crewlens.operators import periods
+from crewlens.operators.history import versions, with_versions
 from crewlens.sinks.releases import OutputFolder
 from crewlens.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, instant, table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    instant,
+    read_rows,
+    recorded_stages,
+    table,
+    write_tables,
+)
 
 
 def test_late_and_repeated_portions_give_the_history_of_all_updates(spark, tmp_path, output_dir):
@@ -29,6 +40,61 @@ def test_late_and_repeated_portions_give_the_history_of_all_updates(spark, tmp_p
     assert_matches_sql(history, data_dir, EMPLOYEE_HISTORY)
 
 
+@pytest.mark.parametrize("hot", [[], [1], [1, 2, 3]])
+def test_odd_records_get_the_same_versions_whoever_is_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr("crewlens.operators.history.hot_keys", lambda *_: hot, raising=False)
+    times = ("08:00", "09:00", "09:30", "11:00")
+    first, second, third, fourth = (instant(f"2026-01-01T{time}") for time in times)
+    employees = table(spark, "hris", [(1, 30), (1, 30), (2, 40), (None, 50)])
+    updates = [
+        (1, first, None, 1, 99),
+        *[(2, first, None, 1, None)] * 2,
+        (3, second, None, 1, None),
+        (4, third, None, 1, 30),
+        (5, fourth, None, 1, 30),
+        (6, None, None, 2, 41),
+        (7, second, None, 3, None),
+        (8, second, None, None, 51),
+    ]
+    history = extend_history(employees, table(spark, "hris_updates", updates), OutputFolder(spark))
+    assert_rows(
+        history.select("employee_id", "version", "age", "update_id", "valid_from", "valid_to"),
+        [
+            (1, 1, 30, None, None, first),
+            (1, 2, None, 2, first, third),
+            (1, 3, 30, 4, third, None),
+            (2, 1, 41, 6, None, None),
+            (3, 1, None, 7, second, None),
+        ],
+    )
+
+
+def test_records_are_shuffled_only_to_be_numbered_and_to_be_stored(spark, odd_data):
+    with recorded_stages(spark) as stages:
+        extend_history(*read_tables(spark, odd_data, "hris", "hris_updates"), OutputFolder(spark))
+    employees = len(read_rows(odd_data, "hris"))
+    assert sum(stage.shuffleWriteRecords() >= employees for stage in stages) == 2
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 20])
+def test_no_task_gets_all_updates_of_a_busy_employee(spark, tmp_path, configure, seconds_apart):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random, start, step = Random(2), instant("2026-01-01"), timedelta(seconds=seconds_apart)
+    updates = [
+        (n, start + n * step, None, 1 if n % 3 else n, random.choice([30, 30, None]))
+        for n in range(12_000)
+    ]
+    data_dir = write_tables(tmp_path, hris_updates=updates)
+    (stored,) = read_tables(spark, data_dir, "hris_updates")
+    with recorded_stages(spark) as stages:
+        history = versions(with_versions(stored.withColumnRenamed("changed_at", "valid_from")))
+        assert_matches_sql(history, data_dir, EMPLOYEE_HISTORY)
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = [store.taskList(stage.stageId(), 0, stage.numTasks()) for stage in stages]
+    tasks = [own.apply(place).taskMetrics().get() for own in lists for place in range(own.size())]
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 4000
+
+
 def test_first_year_retention_keeps_the_hire_years_apart(spark):
     spells = [
         (1, 1, None, date(2010, 5, 1)),
